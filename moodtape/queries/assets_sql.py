@@ -41,7 +41,7 @@ FORMAT_SNAPSHOT = f"""
 
 VOLUME_TILES = f"""
     SELECT symbol, value AS volume, change_pct, {compact("value")} AS label
-    FROM (SELECT DISTINCT symbol FROM {BARS}) LEFT JOIN {latest_change(BARS, "volume", 5, "symbol")} USING (symbol)"""
+    FROM {latest_change(BARS, "volume", 5, "symbol")}"""
 
 MAX_DRAWDOWN = f"""
     WITH falls AS (
@@ -89,9 +89,7 @@ DAILY_RETURNS = f"SELECT symbol, date, close, returns FROM {FEATURED_BARS}"
 ROLLING_VOLATILITY = f"SELECT symbol, date, volatility FROM {FEATURED_BARS}"
 VOLUME_CHANGE = f"SELECT symbol, date, volume, volume_change FROM {FEATURED_BARS}"
 
-PCT_DELTA = f"""
-    SELECT * FROM (SELECT DISTINCT symbol FROM {BARS})
-    LEFT JOIN {latest_change(BARS, "close", 7, "symbol")} USING (symbol)"""
+PCT_DELTA = f"SELECT * FROM {latest_change(BARS, 'close', 7, 'symbol')}"
 
 TRAILING_MEAN = f"""
     SELECT symbol, avg(volatility) AS avg_volatility FROM (SELECT * FROM {COMBINED} QUALIFY {_AGE} <= 7) GROUP BY symbol"""

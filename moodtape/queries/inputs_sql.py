@@ -75,13 +75,17 @@ def compact(value: str) -> str:
 
 
 def latest_change(series: str, value: str, periods: int, by: str = "") -> str:
-    """The last non-null value of a series, or of each symbol's, and its change over some observations."""
-    group = f"PARTITION BY {by}" if by else ""
+    """One row for a series, or for each group of it: the last non-null value and its change."""
+    group = by or "true"
+    groups = f"SELECT DISTINCT {by} AS grp FROM {series}" if by else "SELECT true AS grp"
     return f"""(
-    SELECT {by and by + ","} {value} AS value, date, lead(date, {periods}) OVER back AS base_date,
-        ({value} / nullif(lead({value}, {periods}) OVER back, 0) - 1) * 100 AS change_pct
-    FROM {series} WHERE {value} IS NOT NULL
-    WINDOW back AS ({group} ORDER BY date DESC, {value} DESC) QUALIFY row_number() OVER back = 1)"""
+    WITH latest AS (
+        SELECT {group} AS grp, {value} AS value, date, lead(date, {periods}) OVER back AS base_date,
+            ({value} / nullif(lead({value}, {periods}) OVER back, 0) - 1) * 100 AS change_pct
+        FROM {series} WHERE {value} IS NOT NULL
+        WINDOW back AS (PARTITION BY {group} ORDER BY date DESC, {value} DESC) QUALIFY row_number() OVER back = 1)
+    SELECT {f"grp AS {by}," if by else ""} value, change_pct, date, base_date
+    FROM ({groups}) LEFT JOIN latest USING (grp))"""
 
 
 def metric_cells(rows: str) -> str:

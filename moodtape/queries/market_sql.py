@@ -35,8 +35,9 @@ DRIVER_SERIES = f"""
     FROM {RECENT}"""
 
 CORRELATION_MATRIX = f"""
+    WITH at_least_one_row AS (SELECT * FROM {COMBINED} RIGHT JOIN (SELECT 1) ON true)
     SELECT metric_x, metric_y, count(x + y) AS pair_count, {correlation("x", "y")} AS corr
-    FROM {metric_cells(COMBINED)} GROUP BY metric_x, metric_y"""
+    FROM {metric_cells("at_least_one_row")} GROUP BY metric_x, metric_y"""
 
 DAILY_MOVERS = f"""
     SELECT date, CASE WHEN returns > 0 THEN 'gainer' ELSE 'loser' END AS side,

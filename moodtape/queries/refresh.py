@@ -52,7 +52,7 @@ def nightly_run(spark: SparkSession, folder: str, night: datetime = AUDIT_TIME)
     inputs = Inputs(spark, folder)
     store = inputs.empty_store()
     audit.adopt_audit_log(store, inputs.audit_log)
-    audit.nightly_run(store, inputs, night)
+    audit.nightly_run(store, inputs.price_bars, inputs.sentiment_feed, inputs.tracked_symbols, night)
     return store.read(AUDIT_LOG, released=True)
 
 

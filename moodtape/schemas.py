@@ -53,3 +53,14 @@ AUDIT_LOG = Table(
     "audit_log", "rule_name string, record_count bigint, issues_found bigint, timestamp timestamp_ntz"
 )
 DATA_TABLES = (PRICE_DATA, SENTIMENT_INDEX, COMBINED_METRICS)
+
+FEEDS = {
+    "price_bars": LANDED_BARS,
+    "price_updates": LANDED_BARS,
+    "price_downloads": PRICE_DOWNLOADS,
+    "sentiment_feed": SENTIMENT_FEED,
+    "sentiment_payloads": SENTIMENT_PAYLOADS,
+    "tracked_symbols": TRACKED_SYMBOLS,
+    "watchlists": WATCHLISTS,
+    "audit_log": AUDIT_LOG.schema,
+}

@@ -17,42 +17,46 @@ class Feeds:
     @property
     def price_bars(self) -> DataFrame:
         """Daily bars, one row per delivery. ``seq`` is the order of arrival."""
-        return self._read("price_bars", schemas.LANDED_BARS)
+        return self._read("price_bars")
 
     @property
     def price_updates(self) -> DataFrame:
         """Bars delivered since the last full refresh: new days, late days and corrections."""
-        return self._read("price_updates", schemas.LANDED_BARS)
+        return self._read("price_updates")
 
     @property
     def price_downloads(self) -> DataFrame:
         """The price source's raw answers, one row per attempt."""
-        return self._read("price_downloads", schemas.PRICE_DOWNLOADS)
+        return self._read("price_downloads")
 
     @property
     def sentiment_feed(self) -> DataFrame:
         """The sentiment history in use, still as text."""
-        return self._read("sentiment_feed", schemas.SENTIMENT_FEED)
+        return self._read("sentiment_feed")
 
     @property
     def sentiment_payloads(self) -> DataFrame:
         """The sentiment source's raw answers, one row per call."""
-        return self._read("sentiment_payloads", schemas.SENTIMENT_PAYLOADS)
+        return self._read("sentiment_payloads")
 
     @property
     def tracked_symbols(self) -> DataFrame:
         """The hand-kept list of tickers to load."""
-        return self._read("tracked_symbols", schemas.TRACKED_SYMBOLS)
+        return self._read("tracked_symbols")
 
     @property
     def watchlists(self) -> DataFrame:
         """Saved dashboard settings: symbols, lookback and momentum window."""
-        return self._read("watchlists", schemas.WATCHLISTS)
+        return self._read("watchlists")
 
     @property
     def audit_log(self) -> DataFrame:
         """What earlier audits logged."""
-        return self._read("audit_log", schemas.AUDIT_LOG.schema)
+        return self._read("audit_log")
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def path(self, name: str) -> str:
+        """Where a feed lies."""
+        return f"{self.folder}/{name}.parquet"
+
+    def _read(self, name: str) -> DataFrame:
+        return self.spark.read.schema(schemas.FEEDS[name]).parquet(self.path(name))
