@@ -10,6 +10,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from moodtape.distributed.partitions import shuffle_partitions
 from moodtape.sources.scratch import checkpoint, materialize
 
 Order = Sequence[Column | str]
@@ -22,8 +23,7 @@ _PLACE_MASK = 2**33 - 1
 
 def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFrame:
     """Number all rows from 1 without gaps. The result is in order, within and across its partitions."""
-    spark = rows.sparkSession
-    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), MAX_SORTED_PARTITIONS)
+    partitions = min(shuffle_partitions(rows), MAX_SORTED_PARTITIONS)
     ordered = checkpoint(rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(partitions)), initial=1))

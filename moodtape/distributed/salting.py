@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.distributed.partitions import spread
+
 MAX_HOT_KEYS = 20_000
 SLICE_ROWS = 250_000
 
@@ -29,16 +31,21 @@ class HotKeys:
         other: DataFrame,
         spread_by: Sequence[str],
         also_on: Sequence[str] = (),
+        fans_out: bool = False,
     ) -> DataFrame:
         """Inner join on the key and ``also_on``.
 
         A hot key's rows in ``crowded`` are dealt into its slices by a hash of ``spread_by``, and
-        its rows in ``other`` are copied to every slice.
+        its rows in ``other`` are copied to every slice. A join that ``fans_out`` has both sides
+        partitioned by slice even when one is broadcast, as its cost lies in the rows it produces.
         """
         slices = F.coalesce("slices", F.lit(1))
         dealt = self._with_slices(crowded).withColumn("salt", F.pmod(F.xxhash64(*spread_by), slices))
         copied = self._with_slices(other).withColumn("salt", F.explode(F.sequence(F.lit(0), slices - 1)))
-        return dealt.drop("slices").join(copied.drop("slices"), [self._key, *also_on, "salt"]).drop("salt")
+        keys = [self._key, *also_on, "salt"]
+        if fans_out:
+            dealt, copied = spread(dealt, *keys), spread(copied, *keys)
+        return dealt.drop("slices").join(copied.drop("slices"), keys).drop("salt")
 
     def _with_slices(self, rows: DataFrame) -> DataFrame:
         return rows.join(self._hot, self._key, "left")

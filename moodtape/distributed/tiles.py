@@ -1,6 +1,7 @@
 """Comparing the members of a group with each other, in pieces of bounded size."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -8,31 +9,71 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-Compare = Callable[[pa.Table, np.ndarray], pa.Table]
+from moodtape.distributed.partitions import spread
+
+Arrays = dict[str, np.ndarray]
+Compare = Callable[[Arrays, np.ndarray], Arrays]
+
+_PAIRS_PER_BATCH = 50_000
 
 
 def compare_in_tiles(members: DataFrame, group: Sequence[str], compare: Compare, schema: str) -> DataFrame:
-    """Run ``compare`` on every tile of every group.
+    """Run ``compare`` on every tile of every group. The ``group`` columns are whole numbers.
 
-    Each member names its ``block`` and the number of ``blocks`` in its group. A tile is one block
-    or two, so a large group becomes many small tasks. ``compare`` gets the tile's members in
-    ``symbol`` order and a boolean matrix of the pairs that are this tile's to judge; over all
-    tiles, each pair of a group is marked exactly once.
+    Each member has a ``symbol``, its ``block`` and the number of ``blocks`` in its group. A tile is
+    one block or two, so a large group becomes many small pieces of work. ``compare`` gets the
+    tile's columns in symbol order and a boolean matrix of the pairs that are this tile's to judge;
+    over all tiles, each pair of a group is marked once. It returns the columns of ``schema``, in
+    which NaN stands for null.
     """
+    key = [*group, "low_block", "high_block"]
 
-    def run(tile: pa.Table) -> pa.Table:
-        tile = tile.sort_by("symbol")
-        block = tile["block"].to_numpy()
-        one_block = tile["low_block"][0] == tile["high_block"][0]
-        return compare(tile, np.triu(one_block | (block[:, None] != block), 1))
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, pairs = [], 0
+        for tile in _tiles(batches, key):
+            one_block = tile["low_block"][0] == tile["high_block"][0]
+            result = compare(tile, np.triu(one_block | (tile["block"][:, None] != tile["block"]), 1))
+            if size := min(map(len, result.values())):
+                found.append(result)
+                pairs += size
+            if pairs >= _PAIRS_PER_BATCH:
+                yield _as_batch(found)
+                found, pairs = [], 0
+        if found:
+            yield _as_batch(found)
 
     partners = members.withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    tiles = partners.withColumns(
-        {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
-    )
-    return tiles.drop("partner", "blocks").groupBy(*group, "low_block", "high_block").applyInArrow(run, schema)
+    sides = {"low_block": F.least("block", "partner"), "high_block": F.greatest("block", "partner")}
+    tiles = partners.withColumns(sides).drop("partner", "blocks")
+    return spread(tiles, *key).sortWithinPartitions(*key, "symbol").mapInArrow(run, schema)
+
+
+def as_numpy(column: pa.Array | pa.ChunkedArray) -> np.ndarray:
+    """A column as an array, or one of equally long lists as a matrix. Null numbers become NaN."""
+    if pa.types.is_list(column.type):
+        return as_numpy(pc.list_flatten(column)).reshape(len(column), -1)
+    return column.to_numpy(zero_copy_only=False)
+
+
+def _tiles(batches: Iterator[pa.RecordBatch], key: Sequence[str]) -> Iterator[Arrays]:
+    """The runs of equal ``key`` in sorted batches.
+
+    Most tiles hold a handful of rows, and slicing them out of large batches costs far less than
+    having Spark send each one by itself.
+    """
+    unfinished = None
+    for batch in batches:
+        rows = batch if unfinished is None else pa.concat_batches([unfinished, batch])
+        columns = {name: as_numpy(rows[name]) for name in rows.column_names}
+        changes = np.any([columns[name][1:] != columns[name][:-1] for name in key], axis=0)
+        starts = [0, *np.flatnonzero(changes) + 1]
+        for start, end in pairwise(starts):
+            yield {name: values[start:end] for name, values in columns.items()}
+        unfinished = rows.slice(starts[-1])
+    if unfinished is not None:
+        yield {name: as_numpy(unfinished[name]) for name in unfinished.column_names}
 
 
-def as_matrix(lists: pa.Array | pa.ChunkedArray) -> np.ndarray:
-    """Equally long lists as the rows of a matrix. Nulls become NaN."""
-    return pc.list_flatten(lists).to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+def _as_batch(found: list[Arrays]) -> pa.RecordBatch:
+    joined = {name: np.concatenate([part[name] for part in found]) for name in found[0]}
+    return pa.record_batch({name: pa.array(values, from_pandas=True) for name, values in joined.items()})

@@ -3,10 +3,14 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from moodtape.functions.numeric import finite
 from moodtape.functions.times import utc_day
 
 
+def once(value: Column) -> Column:
+    """The value, computed once per row. Spark copies a plain column's expression into every filter on it."""
+    return F.explode(F.array(value))
+
+
 def matching(text: Column, pattern: str) -> Column:
     """The text if all of it matches. Unlike ``$``, ``\\z`` lets no trailing line break through."""
     return F.when(text.rlike(rf"\A(?:{pattern})\z"), text)
@@ -25,10 +29,9 @@ def score_value(text: Column) -> Column:
     return matching(text, "-?[0-9]{1,9}").cast("int")
 
 
-def price_value(text: Column) -> Column:
-    """A finite decimal number, with optional sign and exponent."""
-    number = matching(text, r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
-    return finite(number.cast("double"))
+def decimal_value(text: Column) -> Column:
+    """A decimal number, with optional sign and exponent. A huge exponent makes it infinite."""
+    return matching(text, r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?").cast("double")
 
 
 def volume_value(text: Column) -> Column:

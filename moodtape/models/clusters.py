@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from moodtape.distributed.ordering import number_rows
 from moodtape.functions.numeric import clamp
 from moodtape.functions.stats import varies
+from moodtape.sources.scratch import materialize
 
 Centres = dict[int, tuple[float, float]]
 
@@ -28,7 +29,8 @@ def risk_return_clusters(prices: DataFrame, groups: int = 4, unsettled_share: fl
     mean. Each step is one aggregate with a row per group.
     """
     medians = prices.groupBy("symbol").agg(F.median("volatility").alias("risk"), F.median("returns").alias("reward"))
-    points, count = _standardise(number_rows(medians.where(F.col("risk").isNotNull()), ["risk", "symbol"]))
+    rated = materialize(medians.where(F.col("risk").isNotNull()))
+    points, count = _standardise(number_rows(rated, ["risk", "symbol"]))
 
     cluster = F.floor((F.col("position") - 1) * groups / max(count, 1)).cast("int")
     centres = _regroup(points, cluster, cluster).centres

@@ -49,12 +49,12 @@ def tracked_since(bars: DataFrame, symbols: Symbols, start: Day = HISTORY_START)
 
 def first_bars(landed: DataFrame, arrival: Sequence[str] = ("seq",)) -> DataFrame:
     """The first delivery of each symbol and day. Rows that tie on ``arrival`` must be copies."""
-    return _one_per_day(landed, F.min_by, arrival)
+    return _one_per_day(landed, "min_by", arrival)
 
 
 def last_bars(landed: DataFrame, arrival: Sequence[str] = ("seq",)) -> DataFrame:
     """The last delivery of each symbol and day. Rows that tie on ``arrival`` must be copies."""
-    return _one_per_day(landed, F.max_by, arrival)
+    return _one_per_day(landed, "max_by", arrival)
 
 
 def dedup_prices(landed: DataFrame) -> DataFrame:
@@ -89,12 +89,12 @@ def period_bars(bars: DataFrame, grains: Sequence[str] = GRAINS) -> DataFrame:
     )
 
 
-def _one_per_day(landed: DataFrame, pick, arrival: Sequence[str]) -> DataFrame:
+def _one_per_day(landed: DataFrame, pick: str, arrival: Sequence[str]) -> DataFrame:
     """An aggregate rather than a ranking, so a bar delivered endlessly shrinks before the shuffle.
 
     Picking column by column keeps the buffers fixed-width and lets Spark drop unused ones.
     """
     bars = dated_bars(landed)
-    order = F.struct(*arrival) if len(arrival) > 1 else F.col(arrival[0])
-    values = [pick(name, order).alias(name) for name in bars.columns if name not in BAR_KEY]
+    order = ", ".join(arrival)
+    values = [F.expr(f"{pick}(`{name}`, ({order})) AS `{name}`") for name in bars.columns if name not in BAR_KEY]
     return bars.groupBy(*BAR_KEY).agg(*values)

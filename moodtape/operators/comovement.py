@@ -5,13 +5,12 @@ give their correlations. Daily returns are never joined to each other, and only
 """
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape.distributed.components import connected_components
 from moodtape.distributed.salting import HotKeys
-from moodtape.distributed.tiles import as_matrix, compare_in_tiles
+from moodtape.distributed.tiles import Arrays, compare_in_tiles
 from moodtape.operators.profiles import return_profiles
 from moodtape.operators.watchlists import LISTINGS_PER_SLICE, listed_symbols
 from moodtape.sources.scratch import materialize
@@ -28,11 +27,11 @@ def watchlist_pair_correlation(
 ) -> DataFrame:
     """The correlation of recent returns for every two symbols that share a watchlist and ``min_days`` days."""
 
-    def correlate(tile: pa.Table, own: np.ndarray) -> pa.Table:
-        days, corr = _shared_day_correlations(as_matrix(tile["profile"]))
+    def correlate(tile: Arrays, own: np.ndarray) -> Arrays:
+        days, corr = _shared_day_correlations(tile["profile"])
         a, b = np.nonzero(own & (days >= min_days))
-        columns = [tile["symbol"].take(a), tile["symbol"].take(b), tile["lists"].take(a), days[a, b]]
-        return pa.table([*columns, pa.array(corr[a, b], from_pandas=True)], ["a", "b", "lists", "days", "corr"])
+        symbols = tile["symbol"]
+        return {"a": symbols[a], "b": symbols[b], "lists": tile["lists"][a], "days": days[a, b], "corr": corr[a, b]}
 
     members = _listed_profiles(return_profiles(prices), watchlists, min_days, block_symbols)
     pairs = compare_in_tiles(members, ["list_id"], correlate, "a string, b string, lists long, days long, corr double")
@@ -54,11 +53,11 @@ def comovement_groups(
     passes on at most one link per symbol, however many of its pairs are correlated.
     """
 
-    def link(tile: pa.Table, own: np.ndarray) -> pa.Table:
-        days, corr = _shared_day_correlations(as_matrix(tile["profile"]))
+    def link(tile: Arrays, own: np.ndarray) -> Arrays:
+        days, corr = _shared_day_correlations(tile["profile"])
         lowest = _lowest_connected(own & (days >= min_days) & (corr >= min_corr))
         linked = np.flatnonzero(lowest != np.arange(len(lowest)))
-        return pa.table({"a": tile["symbol"].take(lowest[linked]), "b": tile["symbol"].take(linked)})
+        return {"a": tile["symbol"][lowest[linked]], "b": tile["symbol"][linked]}
 
     profiles = materialize(return_profiles(prices))
     members = _listed_profiles(profiles, watchlists, min_days, block_symbols)

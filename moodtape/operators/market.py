@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.distributed.median import aggregate_with_median
 from moodtape.distributed.ordering import ordered_blocks
 from moodtape.functions.numeric import total
 from moodtape.functions.text import compact_number, percent
+from moodtape.operators.scores import add_market_health
 from moodtape.operators.series import pct_delta
 
 DRIVERS = ("close", "volume", "volatility", "market_health")
@@ -18,14 +19,32 @@ TILE_PERIODS = 5
 
 
 def daily_series(combined: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Per day: mean health, total volume (0 if all are null) and mean volatility. Repeated rows count."""
-    return combined.groupBy(*by, "date").agg(*_daily_figures())
+    """Per day: its rows, mean health, total volume (0 if all are null) and mean volatility. Repeats count."""
+    return combined.groupBy(*by, "date").agg(
+        F.count("*").alias("row_count"),
+        F.avg("market_health").alias("mean_health"),
+        total("volume").alias("total_volume"),
+        F.avg("volatility").alias("mean_volatility"),
+    )
 
 
-def daily_market_series(combined: DataFrame) -> DataFrame:
-    """``daily_series`` with the number of rows and of distinct symbols behind each day."""
-    counts = F.count("*").alias("row_count"), F.count_distinct("symbol").alias("symbol_count")
-    return combined.groupBy("date").agg(*counts, *_daily_figures())
+def daily_market_series(prices: DataFrame, scores: DataFrame) -> DataFrame:
+    """The ``daily_series`` of the combined table, with the number of distinct symbols behind each day.
+
+    Health is linear in the score, so each bar is scored once with its day's mean, and the totals are
+    then multiplied by the day's number of scores. That spares a distinct count over all rows.
+    """
+    days = scores.groupBy("date").agg(F.avg("fear_greed").alias("fear_greed"), F.count("*").alias("copies"))
+    # One row per scored day: the calendar bounds the broadcast.
+    scored = add_market_health(prices.join(F.broadcast(days), "date", "left")).fillna({"copies": 1})
+    return daily_series(scored, by=["copies"]).select(
+        "date",
+        (F.col("row_count") * F.col("copies")).alias("row_count"),
+        F.col("row_count").alias("symbol_count"),
+        "mean_health",
+        (F.col("total_volume") * F.col("copies")).alias("total_volume"),
+        "mean_volatility",
+    )
 
 
 def daily_health(combined: DataFrame) -> DataFrame:
@@ -120,11 +139,3 @@ def liquidity_concentration(bars: DataFrame) -> DataFrame:
         F.col("top.symbol").alias("top_symbol"),
         (-F.col("top.minus_volume") / F.col("total_volume")).alias("top_share"),
     ).agg((F.max("bars_before") + F.count_if("needed")).alias("symbols_for_90"))
-
-
-def _daily_figures() -> list[Column]:
-    return [
-        F.avg("market_health").alias("mean_health"),
-        total("volume").alias("total_volume"),
-        F.avg("volatility").alias("mean_volatility"),
-    ]

@@ -1,11 +1,9 @@
 """Each symbol's recent returns as one fixed-length vector."""
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.distributed.tiles import as_matrix
 from moodtape.operators.scope import DEFAULT_LOOKBACK, latest_date
 
 PROFILE_DAYS = DEFAULT_LOOKBACK + 1
@@ -36,8 +34,7 @@ def filled_profiles(prices: DataFrame, min_returns: int = 60) -> DataFrame:
     )
 
 
-def unit_vectors(profiles: pa.Array | pa.ChunkedArray) -> np.ndarray:
+def unit_vectors(profiles: np.ndarray) -> np.ndarray:
     """Filled profiles centred and scaled to length 1, so that the dot product of two is their correlation."""
-    matrix = as_matrix(profiles)
-    centred = matrix - matrix.mean(axis=1, keepdims=True)
+    centred = profiles - profiles.mean(axis=1, keepdims=True)
     return centred / np.linalg.norm(centred, axis=1, keepdims=True)

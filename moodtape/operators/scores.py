@@ -62,12 +62,24 @@ def merge_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:
     return merged.select("date", score, before, "payload_id", action.alias("action"))
 
 
-def restate_rows(combined: DataFrame, newest: DataFrame) -> DataFrame:
-    """One rescored row for each bar that is not stored as a single row with its day's ``newest`` score.
+def revised_scores(prices: DataFrame, combined: DataFrame, newest: DataFrame) -> DataFrame:
+    """The ``newest`` score of each day on which some bar is not stored as one row with that score.
 
-    Each comes with its highest ``old_score`` and the number of ``rows_replaced``.
+    Only per-day summaries of the two tables are shuffled.
     """
+    outdated = F.bool_or(~F.equal_null("old_score", "fear_greed")).alias("outdated")
     stored = join_daily_score(combined.withColumnRenamed("fear_greed", "old_score"), newest, "inner")
+    days = stored.groupBy("date", "fear_greed").agg(outdated, F.count("*").alias("rows"))
+    compared = days.join(prices.groupBy("date").agg(F.count("*").alias("bars")), "date")
+    return compared.where(F.col("outdated") | (F.col("rows") > F.col("bars"))).select("date", "fear_greed")
+
+
+def restate_rows(combined: DataFrame, revised: DataFrame) -> DataFrame:
+    """One rescored row for each bar that is not stored as a single row with its day's ``revised`` score.
+
+    Each comes with its highest ``old_score`` and the number of ``rows_replaced``.
+    """
+    stored = join_daily_score(combined.withColumnRenamed("fear_greed", "old_score"), revised, "inner")
     # A bar's stored rows differ only in score and health, so grouping by the rest folds them into one.
     bars = stored.groupBy(*BAR_KEY, *BAR_VALUES, *FEATURES, "fear_greed").agg(
         F.count("*").alias("rows_replaced"), F.max("old_score").alias("old_score")

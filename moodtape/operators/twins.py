@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.distributed.tiles import as_matrix, compare_in_tiles
+from moodtape.distributed.tiles import Arrays, as_numpy, compare_in_tiles
 from moodtape.operators.profiles import PROFILE_DAYS, filled_profiles, unit_vectors
 from moodtape.sources.scratch import materialize
 
@@ -37,19 +37,19 @@ def approx_correlated_pairs(
     @F.arrow_udf("array<bigint>")
     def buckets(batch: pa.Array) -> pa.Array:
         planes = np.random.default_rng(seed).standard_normal((bands, PROFILE_DAYS, bits))
-        vectors = unit_vectors(batch)
+        vectors = unit_vectors(as_numpy(batch))
         keys = np.column_stack([(vectors @ band > 0) @ (1 << np.arange(bits)) for band in planes])
         return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * bands, keys.ravel())
 
-    def verify(tile: pa.Table, own: np.ndarray) -> pa.Table:
-        vectors, keys = unit_vectors(tile["profile"]), as_matrix(tile["buckets"])
+    def verify(tile: Arrays, own: np.ndarray) -> Arrays:
+        vectors, keys = unit_vectors(tile["profile"]), tile["buckets"]
         corr = np.minimum(vectors @ vectors.T, 1.0)
         a, b = np.nonzero(own & (corr >= min_corr))
         # Only the first band in which a pair meets reports it, so no shuffle has to remove repeats.
-        for earlier in range(tile["band"][0].as_py()):
+        for earlier in range(tile["band"][0]):
             apart = keys[a, earlier] != keys[b, earlier]
             a, b = a[apart], b[apart]
-        return pa.table({"symbol_a": tile["symbol"].take(a), "symbol_b": tile["symbol"].take(b), "corr": corr[a, b]})
+        return {"symbol_a": tile["symbol"][a], "symbol_b": tile["symbol"][b], "corr": corr[a, b]}
 
     group = ["band", "bucket"]
     hashed = profiles.withColumn("buckets", buckets("profile")).select("*", F.posexplode("buckets").alias(*group))

@@ -77,8 +77,9 @@ def refresh_from_responses(
 
     The outcome of every request is reported, and invalid sentiment answers are quarantined.
     """
-    requests, scores = settle_requests(downloads), newest_history(payloads)
+    requests = settle_requests(downloads)
     with scratch_scope():
+        scores = materialize(newest_history(payloads))
         parsed = materialize(parse_price_downloads(accepted_answers(downloads, requests)))
         _require_input(parsed, scores, tracked, start)
         bars = first_bars(parsed, arrival=["download_id", "line_no"])

@@ -1,6 +1,7 @@
 """What the queries start from: the feeds, and the tables that follow from them."""
 
 from datetime import date, datetime
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 
@@ -21,42 +22,42 @@ HOLDOUT_START = date(2025, 7, 1)
 class Inputs(Feeds):
     """The feeds of a folder, and lazy plans for what a refresh derives from them."""
 
-    @property
+    @cached_property
     def bars(self) -> DataFrame:
         """The first delivery of every symbol and day, tracked or not."""
         return first_bars(self.price_bars)
 
-    @property
+    @cached_property
     def featured_bars(self) -> DataFrame:
         """``bars`` with returns, volatility and volume change."""
         return add_features(self.bars)
 
-    @property
+    @cached_property
     def tracked_bars(self) -> DataFrame:
         """The ``bars`` that a refresh loads."""
         return tracked_since(self.bars, self.tracked_symbols)
 
-    @property
+    @cached_property
     def prices(self) -> DataFrame:
         """The rows of ``price_data``."""
         return derive_prices(self.bars, self.tracked_symbols)
 
-    @property
+    @cached_property
     def scores(self) -> DataFrame:
         """The rows of ``sentiment_index``."""
         return normalize_sentiment(self.sentiment_feed)
 
-    @property
+    @cached_property
     def combined(self) -> DataFrame:
         """The rows of ``combined_metrics``."""
         return combine_metrics(self.prices, self.scores)
 
-    @property
+    @cached_property
     def recent(self) -> DataFrame:
         """``combined`` over the default lookback. Its derived values rest on the whole history."""
         return filter_lookback(self.combined, anchor=latest_date(self.tracked_bars))
 
-    @property
+    @cached_property
     def recent_scores(self) -> DataFrame:
         """``scores`` over the default lookback from their own latest day."""
         return filter_lookback(self.scores)

@@ -11,7 +11,8 @@ from moodtape.schemas import BAR_KEY
 
 def daily_market_series(spark: SparkSession, folder: str) -> DataFrame:
     """The market's daily health, traded notional and volatility over the full history."""
-    return market.daily_market_series(Inputs(spark, folder).combined)
+    inputs = Inputs(spark, folder)
+    return market.daily_market_series(inputs.prices, inputs.scores)
 
 
 def daily_health(spark: SparkSession, folder: str) -> DataFrame:

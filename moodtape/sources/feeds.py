@@ -1,6 +1,7 @@
 """The landed feeds, read with declared schemas."""
 
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -14,42 +15,42 @@ class Feeds:
     spark: SparkSession
     folder: str
 
-    @property
+    @cached_property
     def price_bars(self) -> DataFrame:
         """Daily bars, one row per delivery. ``seq`` is the order of arrival."""
         return self._read("price_bars")
 
-    @property
+    @cached_property
     def price_updates(self) -> DataFrame:
         """Bars delivered since the last full refresh: new days, late days and corrections."""
         return self._read("price_updates")
 
-    @property
+    @cached_property
     def price_downloads(self) -> DataFrame:
         """The price source's raw answers, one row per attempt."""
         return self._read("price_downloads")
 
-    @property
+    @cached_property
     def sentiment_feed(self) -> DataFrame:
         """The sentiment history in use, still as text."""
         return self._read("sentiment_feed")
 
-    @property
+    @cached_property
     def sentiment_payloads(self) -> DataFrame:
         """The sentiment source's raw answers, one row per call."""
         return self._read("sentiment_payloads")
 
-    @property
+    @cached_property
     def tracked_symbols(self) -> DataFrame:
         """The hand-kept list of tickers to load."""
         return self._read("tracked_symbols")
 
-    @property
+    @cached_property
     def watchlists(self) -> DataFrame:
         """Saved dashboard settings: symbols, lookback and momentum window."""
         return self._read("watchlists")
 
-    @property
+    @cached_property
     def audit_log(self) -> DataFrame:
         """What earlier audits logged."""
         return self._read("audit_log")

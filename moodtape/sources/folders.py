@@ -2,7 +2,13 @@
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+
+
+def parquet_writer(rows: DataFrame) -> DataFrameWriter:
+    """A Parquet writer that builds no dictionaries for measurements, which hardly ever repeat."""
+    measurements = [name for name, kind in rows.dtypes if kind in ("double", "bigint")]
+    return rows.write.format("parquet").options(**{f"parquet.enable.dictionary#{name}": False for name in measurements})
 
 
 class Folder:

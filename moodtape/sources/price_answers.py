@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.functions.parsing import calendar_day, looks_like_day, price_value, volume_value
+from moodtape.functions.numeric import finite
+from moodtape.functions.parsing import calendar_day, decimal_value, looks_like_day, once, volume_value
 from moodtape.schemas import BAR_VALUES, PRICES
 
 MAX_ATTEMPTS = 3
@@ -16,16 +17,18 @@ def parse_price_downloads(downloads: DataFrame) -> DataFrame:
     Fields are found by the labels in an answer's first line, so their order is free and an absent
     one is null. A sound line has as many fields as the first and starts with a real day.
     """
-    text = {name: F.get("fields", F.col(f"{name}_at")) for name in BAR_VALUES}
+    text = {name: F.get("fields", f"{name}_at") for name in BAR_VALUES}
     whole = _lines(downloads).where(F.size("fields") == F.col("width"))
-    return whole.select(
+    dated = whole.withColumn("date", once(calendar_day(F.get("fields", 0)))).where(F.col("date").isNotNull())
+    bars = dated.select(
         "download_id",
         "line_no",
         "symbol",
-        calendar_day(F.get("fields", 0)).alias("date"),
-        *(price_value(text[name]).alias(name) for name in PRICES),
+        "date",
+        *(decimal_value(text[name]).alias(name) for name in PRICES),
         volume_value(text["volume"]).alias("volume"),
-    ).where(F.col("date").isNotNull())
+    )
+    return bars.withColumns({name: finite(F.col(name)) for name in PRICES})
 
 
 def rejected_lines(downloads: DataFrame) -> DataFrame:
@@ -36,9 +39,7 @@ def rejected_lines(downloads: DataFrame) -> DataFrame:
         .when(width > F.col("width"), "extra_fields")
         .when(looks_like_day(first) & calendar_day(first).isNull(), "impossible_date")
     )
-    lines = _lines(downloads).select(
-        "download_id", "line_no", "symbol", F.array_join("fields", ",").alias("line"), reason.alias("reason")
-    )
+    lines = _lines(downloads).select("download_id", "line_no", "symbol", "line", reason.alias("reason"))
     return lines.where(F.col("reason").isNotNull() & (F.col("line") != ""))
 
 
@@ -87,19 +88,12 @@ def request_outcomes(requests: DataFrame, bars: DataFrame) -> DataFrame:
 
 def _lines(downloads: DataFrame) -> DataFrame:
     """The lines after each answer's first, split into fields, beside the place of every known label."""
-    answers = downloads.where(F.col("error").isNull()).withColumn("lines", F.split("body", r"\r?\n"))
-    labelled = answers.withColumn("labels", F.split(F.get("lines", 0), ",")).select(
-        "download_id",
-        "symbol",
-        F.transform("lines", lambda line: F.split(line, ",")).alias("lines"),
-        F.size("labels").alias("width"),
-        *(
-            (F.array_position("labels", name.capitalize()) - 1).cast("int").alias(f"{name}_at")
-            for name in BAR_VALUES
-        ),
-    )
+    answers = downloads.where(F.col("error").isNull()).withColumn("lines", once(F.split("body", r"\r?\n")))
+    places = {f"{name}_at": (F.array_position("labels", name.capitalize()) - 1).cast("int") for name in BAR_VALUES}
     return (
-        labelled.select("*", F.posexplode("lines").alias("index", "fields"))
+        answers.withColumn("labels", F.split(F.get("lines", 0), ","))
+        .withColumns({"width": F.size("labels"), **places})
+        .select("*", F.posexplode("lines").alias("index", "line"))
         .where(F.col("index") > 0)
-        .withColumn("line_no", F.col("index") + 1)
+        .select("*", (F.col("index") + 1).alias("line_no"), once(F.split("line", ",")).alias("fields"))
     )

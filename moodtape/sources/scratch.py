@@ -7,7 +7,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtape.sources.folders import TemporaryFolder
+from moodtape.sources.folders import TemporaryFolder, parquet_writer
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -55,7 +55,7 @@ def scratch_scope() -> Iterator[None]:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once, as Parquet. Readers get a cut lineage, column pruning and a true size."""
     path = new_folder(rows.sparkSession, "rows") / "data"
-    rows.write.parquet(path)
+    parquet_writer(rows).save(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

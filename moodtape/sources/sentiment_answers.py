@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.functions.parsing import epoch_day, score_value
+from moodtape.functions.parsing import epoch_day, once, score_value
 
 HTTP_OK = 200
 WHOLE_HISTORY = 0
@@ -21,8 +21,7 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
     """Add each answer's typed ``scores``, and the ``reason`` to reject it, which is null if it is valid."""
     # from_json stops at the end of the first value. Inside an envelope, trailing text is an error too.
     wrapped = F.concat(F.lit('{"answers": ['), "body", F.lit('], "closed": true}'))
-    # Exploding a one-element array keeps later filters from each repeating the parse.
-    parsed = payloads.withColumn("parsed", F.explode(F.array(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON))))
+    parsed = payloads.withColumn("parsed", once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
     answers, scores = F.col("parsed.answers"), F.col("scores")
     whole = F.col("parsed.closed") & F.col("parsed.unreadable").isNull() & (F.size(answers) == 1)
     reason = (
@@ -33,7 +32,7 @@ def screen_payloads(payloads: DataFrame) -> DataFrame:
         .when(scores.isNull() | (F.size(scores) == 0), "no_records")
         .when(F.exists(scores, lambda score: score.date.isNull() | score.fear_greed.isNull()), "bad_record")
     )
-    typed = parsed.withColumn("scores", F.transform(F.get(answers, 0).data, _typed_score))
+    typed = parsed.withColumn("scores", once(F.transform(F.get(answers, 0).data, _typed_score)))
     return typed.withColumn("reason", reason).drop("parsed")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodtape.schemas import Table
-from moodtape.sources.folders import Folder
+from moodtape.sources.folders import Folder, parquet_writer
 
 _CONCURRENT_WRITES = 8
 _publishing = threading.Lock()
@@ -192,10 +192,10 @@ class Change:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         rows = rows.selectExpr(*StructType.fromDDL(table.schema).names)
         if table.by_year:
-            rows.withColumn("year", F.year("date")).write.partitionBy("year").parquet(root / folder)
+            parquet_writer(rows.withColumn("year", F.year("date"))).partitionBy("year").save(root / folder)
             written = [f"{folder}/{year}" for year in root.names(f"{folder}/year=*")]
         else:
-            rows.write.parquet(root / folder)
+            parquet_writer(rows).save(root / folder)
             written = [folder]
         self._after[table.name] = keep + written
         return self._store.scan(table, written)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import TimestampNTZType
 
 from moodtape.functions.times import epoch_seconds
+from moodtape.sources.folders import parquet_writer
 from moodtape.sources.scratch import new_folder, scratch_scope
 from moodtape.streaming.runner import read_landing
 
@@ -36,7 +37,7 @@ def replay(archives: Sequence[Archive], *jobs: Callable[..., StreamingQuery], wa
         folder, streams = new_folder(spark, "replay"), []
         for index, archive in enumerate(archives):
             wave = sum(((_clock(archive) > cut).cast("int") for cut in cuts), F.lit(0))
-            archive.rows.withColumn("wave", wave).write.partitionBy("wave").parquet(folder / f"waiting/{index}")
+            parquet_writer(archive.rows.withColumn("wave", wave)).partitionBy("wave").save(folder / f"waiting/{index}")
             folder.make(f"landed/{index}")
             streams.append(read_landing(spark, folder / f"landed/{index}", archive.rows.schema))
         for wave in range(waves):
