@@ -8,6 +8,8 @@ from decimal import Decimal
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from moodtape.functions.numeric import finite
+
 # Suffixes of compact numbers with the size at which each starts, largest first.
 UNITS = (("T", 1e12), ("B", 1e9), ("M", 1e6), ("K", 1e3))
 NO_VALUE = "—"
@@ -16,11 +18,11 @@ _WORD = 2**62
 
 
 def fixed_point(value: Column, places: int, grouped: bool = False, plus: str = "") -> Column:
-    """``value`` with ``places`` decimals, and thousands commas if ``grouped``; null stays null.
+    """``value`` with ``places`` decimals, and thousands commas if ``grouped``; null unless finite.
 
     A negative value keeps its minus even when it rounds to zero. Any other starts with ``plus``.
     """
-    size = F.abs(value.cast("double"))
+    size = F.abs(finite(value.cast("double")))
     if places:
         fraction = F.format_number(size % 1, places)
         whole = size - size % 1 + fraction.startswith("1").cast("int")

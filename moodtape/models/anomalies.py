@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.operators.features import symbol_history
+from moodtape.schemas import BAR_KEY, BAR_VALUES
 
 ANOMALY_SCORE = 8.0
 
@@ -23,7 +24,7 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = ANOMALY_SCORE) -> Dat
     null or not positive give no signal; the fixed rules report those.
     """
     history = symbol_history()
-    logs = bars.select("symbol", "date", *(F.ln(name).alias(name) for name in ("open", "high", "low", "close", "volume")))
+    logs = bars.select(*BAR_KEY, *(F.ln(name).alias(name) for name in BAR_VALUES))
     steps = logs.withColumns(
         {
             f"{name}_{side}": F.col(name) - neighbour(name, 1).over(history)
@@ -37,10 +38,10 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = ANOMALY_SCORE) -> Dat
         "outside_range": (F.greatest(top - F.col("high"), F.col("low") - bottom), F.abs(F.col("high") - F.col("low"))),
         "volume_spike": (_spike("volume"), F.abs("volume_in")),
     }
-    scores = [
-        F.struct(F.greatest(size / _normal(usual, *_SCALES[name]), F.lit(0.0)).alias("score"), F.lit(name).alias("signal"))
-        for name, (size, usual) in signals.items()
-    ]
+    scores = []
+    for name, (size, usual) in signals.items():
+        ratio = F.greatest(size / _normal(usual, *_SCALES[name]), F.lit(0.0))
+        scores.append(F.struct(ratio.alias("score"), F.lit(name).alias("signal")))
     score = F.col("strongest.score")
     return steps.withColumn("strongest", F.greatest(*scores)).select(
         "symbol",

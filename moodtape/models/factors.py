@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from moodtape.distributed.tiles import as_numpy
 from moodtape.operators.profiles import PROFILE_DAYS, filled_profiles, unit_vectors
 
 FACTORS_SCHEMA = "factor int, date date, loading double, variance_share double"
@@ -40,7 +41,7 @@ def market_factors(prices: DataFrame, count: int = 3) -> DataFrame:
 
 def _outer_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        vectors = unit_vectors(batch["profile"])
+        vectors = unit_vectors(as_numpy(batch["profile"]))
         total = (vectors.T @ vectors).ravel()
         yield pa.record_batch(
             {

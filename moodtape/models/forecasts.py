@@ -11,8 +11,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.functions.labels import SCORE_RANGE
-from moodtape.functions.numeric import NEUTRAL_SCORE, clamp
+from moodtape.functions.numeric import clamp
 from moodtape.operators.bars import Day
 from moodtape.operators.features import VOLATILITY_BARS, symbol_history
 from moodtape.operators.scores import join_daily_score
@@ -21,11 +20,12 @@ from moodtape.sources.scratch import materialize
 # Moves are capped so that a bad print cannot dominate a fit, and lifted so that 0 has a logarithm.
 MAX_MOVE = 0.25
 MIN_MOVE = 1e-4
-MAX_MARKET_MOVE = 0.1
 MOOD_HALF_LIVES = (2, 7, 21)
 MOOD_MEMORY_DAYS = 90
-# A day's market return counts fully in the nowcast's fit once this many symbols stand behind it.
+# A day counts fully in the nowcast's fit once this many symbols trade; thin days count far less.
 BROAD_MARKET = 100
+# Scores are kept this far from the ends of the scale, where log-odds are infinite.
+SCALE_MARGIN = 0.03
 
 _TURBULENCE = ["last_week", "last_month", "usual"]
 _RIDGE = 1e-4
@@ -53,25 +53,33 @@ def large_move_classifier(prices: DataFrame, cutoff: Day, large: float = 0.05) -
 
 
 def sentiment_nowcast(prices: DataFrame, scores: DataFrame, cutoff: Day) -> DataFrame:
-    """Estimate each trading day's score from the market's recent returns, remembered at three half-lives."""
-    move = clamp(F.col("returns"), -MAX_MARKET_MOVE, MAX_MARKET_MOVE)
-    market = prices.groupBy("date").agg(F.zeroifnull(F.avg(move)).alias("move"), F.count("*").alias("symbols"))
+    """Estimate each trading day's score from the market's recent breadth, remembered at three half-lives.
+
+    Breadth is the share of rising symbols less that of falling ones, which no bad print can sway.
+    The regression is on the score's log-odds, so every estimate lies on the scale.
+    """
+    market = prices.groupBy("date").agg(
+        F.zeroifnull(F.avg(F.signum("returns"))).alias("breadth"), F.count("*").alias("symbols")
+    )
     age = F.col("age")
-    memories = {f"half_life_{days}": F.sum(F.col("move") * F.pow(0.5, age / days)) for days in MOOD_HALF_LIVES}
+    memories = {f"half_life_{days}": F.col("breadth") * F.pow(0.5, age / days) for days in MOOD_HALF_LIVES}
     days = (
         market.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(MOOD_MEMORY_DAYS - 1))))
         .groupBy(F.date_add("date", age).alias("date"))
-        .agg(F.max(F.when(age == 0, F.col("symbols"))).alias("symbols"), *(m.alias(n) for n, m in memories.items()))
+        .agg(
+            F.max(F.when(age == 0, F.col("symbols"))).alias("symbols"),
+            *(F.sum(faded).alias(name) for name, faded in memories.items()),
+        )
         .where(F.col("symbols").isNotNull())
     )
     days = materialize(join_daily_score(days, scores))
 
-    score = F.col("fear_greed")
-    training = days.where((F.col("date") < cutoff) & score.isNotNull())
-    weight = F.least("symbols", F.lit(BROAD_MARKET))
-    fitted = _fit(training, list(memories), clamp(score, *SCORE_RANGE), "gaussian", F.lit(NEUTRAL_SCORE), weight)
-    estimate = clamp(fitted, *SCORE_RANGE).cast("double").alias("estimate")
-    return days.where(F.col("date") >= cutoff).select("date", score, estimate)
+    training = days.where((F.col("date") < cutoff) & F.col("fear_greed").isNotNull())
+    share = clamp(F.col("fear_greed") / 100, SCALE_MARGIN, 1 - SCALE_MARGIN)
+    weight = F.least("symbols", F.lit(BROAD_MARKET)) ** 2
+    log_odds = _fit(training, list(memories), F.ln(share / (1 - share)), "gaussian", F.lit(0.0), weight)
+    estimate = (100 * _logistic(log_odds)).alias("estimate")
+    return days.where(F.col("date") >= cutoff).select("date", "fear_greed", estimate)
 
 
 def _with_outcome(prices: DataFrame, column: str, bars_ahead: int) -> DataFrame:
@@ -114,4 +122,8 @@ def _fit(
     vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(examples)
     model = GeneralizedLinearRegression(family=family, regParam=_RIDGE, weightCol="weight", tol=1e-3).fit(vectors)
     linear = sum(F.col(name) * float(slope) for name, slope in zip(features, model.coefficients)) + model.intercept
-    return 1 / (1 + F.exp(-linear)) if family == "binomial" else linear
+    return _logistic(linear) if family == "binomial" else linear
+
+
+def _logistic(log_odds: Column) -> Column:
+    return 1 / (1 + F.exp(-log_odds))

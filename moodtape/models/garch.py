@@ -29,7 +29,7 @@ def conditional_volatility(prices: DataFrame, min_returns: int = 100) -> DataFra
         return pd.DataFrame(map(fit_garch, histories), columns=Fit._fields)
 
     moving = return_histories(prices, min_returns).where(F.exists("returns", lambda value: value * value > 0))
-    fits = moving.select("symbol", F.size("returns").cast("bigint").alias("return_count"), fit_each("returns").alias("fit"))
+    fits = moving.withColumns({"return_count": F.size("returns").cast("bigint"), "fit": fit_each("returns")})
     return fits.select("symbol", "return_count", "fit.alpha", "fit.beta", "fit.log_likelihood", "fit.next_volatility")
 
 

@@ -40,10 +40,10 @@ def confidence_regression(prices: DataFrame, scores: DataFrame, min_bars: int =
 
     first, second, third = (_cov(name, name) for name in PREDICTORS)
     unique = F.col("all_vary") & (F.col("determinant") > _SINGULAR * first * second * third)
-    slopes = {
-        f"{name}_coef": F.when(unique, _determinant([_SCORE if p == name else p for p in PREDICTORS]) / F.col("determinant"))
-        for name in PREDICTORS
-    }
+    slopes = {}
+    for name in PREDICTORS:
+        with_score = _determinant([_SCORE if column == name else column for column in PREDICTORS])
+        slopes[f"{name}_coef"] = F.when(unique, with_score / F.col("determinant"))
     fitted_mean = sum(F.col(f"{name}_coef") * F.col(f"mean_{name}") for name in PREDICTORS)
     explained = sum(F.col(f"{name}_coef") * _cov(name, _SCORE) for name in PREDICTORS)
     return moments.withColumns(slopes).select(

@@ -43,8 +43,8 @@ def window_return(bars: DataFrame, windows: Sequence[int] = MOMENTUM_WINDOWS) ->
 def momentum_history(bars: DataFrame, days: int = DEFAULT_MOMENTUM) -> DataFrame:
     """The ``window_return`` that each bar would have shown on its own day."""
     window = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(-days, 0)
-    momentum = percent_change("close", F.first("close").over(window))
-    return bars.select("symbol", "date", F.first("date").over(window).alias("start_date"), momentum.alias("window_return"))
+    momentum = percent_change("close", F.first("close").over(window)).alias("window_return")
+    return bars.select("symbol", "date", F.first("date").over(window).alias("start_date"), momentum)
 
 
 def asset_scorecard(combined: DataFrame, days: int = DEFAULT_MOMENTUM) -> DataFrame:

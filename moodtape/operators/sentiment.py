@@ -87,7 +87,8 @@ def rolling_sentiment_corr(bars: DataFrame, scores: DataFrame, days: int = 30, m
     window = Window.partitionBy("symbol").orderBy(F.unix_date("date")).rangeBetween(-days, 0)
     # A window never merges partial results, so a constant side has a deviation of exactly 0.
     ratio = F.try_divide(F.covar_pop(x, y).over(window), F.stddev_pop(x).over(window) * F.stddev_pop(y).over(window))
-    rolled = paired.select("symbol", "date", F.count(x).over(window).cast("int").alias("pair_count"), ratio.alias("corr"))
+    pair_count = F.count(x).over(window).cast("int").alias("pair_count")
+    rolled = paired.select("symbol", "date", pair_count, ratio.alias("corr"))
     return rolled.withColumn("corr", F.when(F.col("pair_count") >= min_pairs, clamp(F.col("corr"), -1.0, 1.0)))
 
 

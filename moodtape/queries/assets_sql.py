@@ -5,7 +5,8 @@ from moodtape.queries.inputs_sql import BARS, COMBINED, FEATURED_BARS, RECENT, c
 _AGE = "row_number() OVER (PARTITION BY symbol ORDER BY date DESC, fear_greed DESC)"
 
 WINDOW_RETURN = f"""
-    WITH windows AS (SELECT *, max(date) OVER (PARTITION BY symbol) AS end_date, unnest([7, 30, 90]) AS days FROM {BARS})
+    WITH windows AS (
+        SELECT *, max(date) OVER (PARTITION BY symbol) AS end_date, unnest([7, 30, 90]) AS days FROM {BARS})
     SELECT symbol, days, min(date) AS start_date, end_date,
         (last(close ORDER BY date) / nullif(first(close ORDER BY date), 0) - 1) * 100 AS window_return
     FROM windows WHERE date >= end_date - days GROUP BY symbol, days, end_date"""
@@ -45,7 +46,8 @@ VOLUME_TILES = f"""
 
 MAX_DRAWDOWN = f"""
     WITH falls AS (
-        SELECT symbol, date, close, max(close) OVER (PARTITION BY symbol ORDER BY date) AS peak, 1 - close / peak AS fall
+        SELECT symbol, date, close, max(close) OVER (PARTITION BY symbol ORDER BY date) AS peak,
+            1 - close / peak AS fall
         FROM {BARS} WHERE close > 0),
     worst AS (SELECT * FROM falls QUALIFY row_number() OVER (PARTITION BY symbol ORDER BY fall DESC, date) = 1)
     SELECT symbol, w.fall AS max_drawdown, min(f.date) FILTER (w.fall > 0 AND f.close = w.peak) AS peak_date,
@@ -92,6 +94,7 @@ VOLUME_CHANGE = f"SELECT symbol, date, volume, volume_change FROM {FEATURED_BARS
 PCT_DELTA = f"SELECT * FROM {latest_change(BARS, 'close', 7, 'symbol')}"
 
 TRAILING_MEAN = f"""
-    SELECT symbol, avg(volatility) AS avg_volatility FROM (SELECT * FROM {COMBINED} QUALIFY {_AGE} <= 7) GROUP BY symbol"""
+    SELECT symbol, avg(volatility) AS avg_volatility
+    FROM (SELECT * FROM {COMBINED} QUALIFY {_AGE} <= 7) GROUP BY symbol"""
 
 LATEST_VALUE = f"SELECT symbol, date, close FROM {BARS} QUALIFY date = max(date) OVER (PARTITION BY symbol)"

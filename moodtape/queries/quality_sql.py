@@ -74,7 +74,9 @@ MISSING_SYMBOLS = f"""
 
 SYMBOL_GAPS = f"""
     WITH held AS {BARS},
-    steps AS (SELECT symbol, lag(date) OVER (PARTITION BY symbol ORDER BY date) + 1 AS gap_start, date - 1 AS gap_end FROM held),
+    steps AS (
+        SELECT symbol, lag(date) OVER (PARTITION BY symbol ORDER BY date) + 1 AS gap_start, date - 1 AS gap_end
+        FROM held),
     days AS (SELECT *, unnest(generate_series(gap_start, gap_end, INTERVAL 1 DAY))::DATE AS day FROM steps)
     SELECT symbol, gap_start, gap_end, count(*)::INT AS gap_days,
         (count(*) FILTER (day NOT IN (SELECT date FROM held)))::INT AS outage_days
@@ -143,7 +145,8 @@ AUDIT_RUN_TOTALS = """
 AUDIT_INCIDENTS = """
     WITH checks AS (SELECT rule_name, timestamp, max(issues_found) AS issues FROM audit_log GROUP BY ALL),
     cleared AS (
-        SELECT *, min(timestamp) FILTER (issues <= 0) OVER (PARTITION BY rule_name ORDER BY timestamp DESC) AS cleared_at
+        SELECT *,
+            min(timestamp) FILTER (issues <= 0) OVER (PARTITION BY rule_name ORDER BY timestamp DESC) AS cleared_at
         FROM checks)
     SELECT rule_name, min(timestamp) AS opened_at, cleared_at, count(*) AS check_count, max(issues) AS peak_issues
     FROM cleared WHERE issues > 0 GROUP BY rule_name, cleared_at"""

@@ -17,9 +17,12 @@ MONTHLY_OVERVIEW = """
     WITH bars AS (
         SELECT trunc(date, 'month') AS month, count(*) AS bars, count(DISTINCT symbol) AS symbols
         FROM price_data GROUP BY 1),
-    scores AS (SELECT trunc(date, 'month') AS month, avg(fear_greed) AS mean_score FROM sentiment_index GROUP BY 1),
-    health AS (SELECT trunc(date, 'month') AS month, avg(market_health) AS mean_health FROM combined_metrics GROUP BY 1),
-    audits AS (SELECT trunc(date(timestamp), 'month') AS month, sum(issues_found) AS issues FROM audit_log GROUP BY 1)
+    scores AS (
+        SELECT trunc(date, 'month') AS month, avg(fear_greed) AS mean_score FROM sentiment_index GROUP BY 1),
+    health AS (
+        SELECT trunc(date, 'month') AS month, avg(market_health) AS mean_health FROM combined_metrics GROUP BY 1),
+    audits AS (
+        SELECT trunc(date(timestamp), 'month') AS month, sum(issues_found) AS issues FROM audit_log GROUP BY 1)
     SELECT month, coalesce(bars, 0) AS bar_count, coalesce(symbols, 0) AS symbol_count,
         mean_score, mean_health, coalesce(issues, 0) AS issues
     FROM bars FULL JOIN scores USING (month) FULL JOIN health USING (month) FULL JOIN audits USING (month)

@@ -47,7 +47,8 @@ PRICE_SENTIMENT_SERIES = f"""
 
 SYMBOL_SENTIMENT_CORR = f"""
     SELECT symbol, count(fear_greed) AS scored_bars, {correlation("close", "fear_greed")} AS close_corr,
-        {correlation("volume", "fear_greed")} AS volume_corr, {correlation("volatility", "fear_greed")} AS volatility_corr
+        {correlation("volume", "fear_greed")} AS volume_corr,
+        {correlation("volatility", "fear_greed")} AS volatility_corr
     FROM {FEATURED_BARS} LEFT JOIN {DAILY_SCORES} USING (date) GROUP BY symbol"""
 
 ROLLING_SENTIMENT_CORR = f"""
@@ -57,7 +58,8 @@ ROLLING_SENTIMENT_CORR = f"""
     WINDOW trailing_days AS (PARTITION BY symbol ORDER BY date RANGE INTERVAL 30 DAYS PRECEDING)"""
 
 SENTIMENT_LEAD_LAG = f"""
-    SELECT symbol, lag_days, count(returns + fear_greed) AS pair_count, {correlation("returns", "fear_greed", 30)} AS corr
+    SELECT symbol, lag_days, count(returns + fear_greed) AS pair_count,
+        {correlation("returns", "fear_greed", 30)} AS corr
     FROM (SELECT *, unnest(range(-7, 8))::INT AS lag_days FROM {FEATURED_BARS}) b
     LEFT JOIN {DAILY_SCORES} s ON s.date = b.date - lag_days GROUP BY symbol, lag_days"""
 
@@ -79,7 +81,8 @@ REGIME_EPISODES = f"""
         SELECT *, (lag(date) OVER days, lag(regime) OVER days) IS DISTINCT FROM (date - 1, regime) AS opens
         FROM ({SENTIMENT_REGIME}) WINDOW days AS (ORDER BY date)),
     spells AS (SELECT *, max(date) FILTER (opens) OVER (ORDER BY date) AS start_date FROM marked),
-    episodes AS (SELECT start_date, max(date) AS end_date, regime, avg(fear_greed) AS mean_score FROM spells GROUP BY ALL),
+    episodes AS (
+        SELECT start_date, max(date) AS end_date, regime, avg(fear_greed) AS mean_score FROM spells GROUP BY ALL),
     moves AS (
         SELECT start_date, (last(close ORDER BY date) / first(close ORDER BY date) - 1) * 100 AS move
         FROM {BARS} JOIN spells USING (date) WHERE close > 0 GROUP BY start_date, symbol HAVING count(*) >= 2)

@@ -190,7 +190,8 @@ class Change:
     def _write(self, table: Table, rows: DataFrame, keep: list[str]) -> DataFrame:
         root = self._store.root
         folder = f"{table.name}/{uuid.uuid4().hex}"
-        rows = rows.selectExpr(*StructType.fromDDL(table.schema).names)
+        columns = StructType.fromDDL(table.schema)
+        rows = rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()})" for c in columns))
         if table.by_year:
             parquet_writer(rows.withColumn("year", F.year("date"))).partitionBy("year").save(root / folder)
             written = [f"{folder}/{year}" for year in root.names(f"{folder}/year=*")]

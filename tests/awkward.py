@@ -117,13 +117,13 @@ def _deliveries(rng: random.Random, bars: list[tuple]) -> list[tuple]:
 
 def _download(rng: random.Random, number: int) -> tuple:
     labels = ["Date", *rng.sample(["Open", "High", "Low", "Close", "Close", "Volume", "Adj Close", "close"], 5)]
-    bad_days = ["2025-02-30", "2025-4-1", "0000-01-01", "2025-04-03T00:00", "2025-04-03 9:00+02", " 2025-04-03", "Ticker"]
+    bad_days = ["2025-02-30", "2025-4-1", "0000-01-01", "2025-04-03T00", "2025-04-03 9:00", " 2025-04-03", "Ticker"]
     bad_fields = ["", " 1", "1 ", "NaN", "inf", "1e999", "+.5", "5.", "-1E-3", "1d", "0x1F", "٣", "9" * 19, "1,2"]
-    lines = [labels] + [
-        [_sometimes(rng, 0.15, bad_days, f"{_day(rng.randrange(40, 60)):%Y-%m-%d}")]
-        + [_sometimes(rng, 0.15, bad_fields, str(rng.randrange(1, 999))) for _ in range(_sometimes(rng, 0.1, [0, 2], 5))]
-        for _ in range(rng.choice([0, 12, 25]))
-    ]
+    lines = [labels]
+    for _ in range(rng.choice([0, 12, 25])):
+        day = _sometimes(rng, 0.15, bad_days, f"{_day(rng.randrange(40, 60)):%Y-%m-%d}")
+        width = _sometimes(rng, 0.1, [0, 2], 5)
+        lines.append([day, *(_sometimes(rng, 0.15, bad_fields, str(rng.randrange(1, 999))) for _ in range(width))])
     body = "".join(",".join(line) + rng.choice(["\n", "\r\n"]) for line in lines)
     body = _sometimes(rng, 0.3, [None, "", body[:-1], body[: len(body) // 2], "<html>down</html>"], body)
     error = _sometimes(rng, 0.45, ["", "timed out"], None)
@@ -150,7 +150,8 @@ def _payload(rng: random.Random, number: int) -> tuple:
     bad_records = [None, 5, [], {}, {"value": 1.5, "timestamp": 1}, {"value": True, "timestamp": "1"}, {"value": "1"}]
     records += _sometimes(rng, 0.15, [[record] for record in bad_records], [])
     body = json.dumps({"name": "mood", "data": records, "notes": {"data": []}}, indent=rng.choice([None, 2]))
-    corrupted = [None, "", "null", body[:-1], body + "}", body + body, f"[{body}]", body.replace('"', "'"), '{"data": []}']
+    corrupted = [None, "", "null", body[:-1], body + "}", body + body, f"[{body}]", body.replace('"', "'")]
+    corrupted.append('{"data": []}')
     status = _sometimes(rng, 0.1, [None, 503], 200)
     return number, _day(day), limit, status, _sometimes(rng, 0.25, corrupted, body)
 
@@ -158,10 +159,11 @@ def _payload(rng: random.Random, number: int) -> tuple:
 def _watchlist(rng: random.Random, number: int) -> tuple:
     symbols = rng.choices([*SYMBOLS, "HOT", "HOT", "HOT", "NEVER", None], k=rng.choice([1, 1, 2, 4, 25]))
     symbols = _sometimes(rng, 0.2, [None, [], [None], ["HOT", "TWIN"]], symbols)
-    return number, None, symbols, rng.choice([None, 0, -3, 1, 5, 90, 365, 2**31 - 1]), rng.choice([-1, 0, 7, 30, 90, 400])
+    lookback = rng.choice([None, 0, -3, 1, 5, 90, 365, 2**31 - 1])
+    return number, None, symbols, lookback, rng.choice([-1, 0, 7, 30, 90, 400])
 
 
 def _audit_log(rng: random.Random) -> list[tuple]:
     times = [datetime(2026, 1, 2, 6), *(_day(day) + timedelta(seconds=day) for day in range(40))]
-    issues = [0, 0, 0, -1, 1, 7]
-    return [(rng.choice(["a", "A", "Ä", "🪙"]), rng.randrange(3), rng.choice(issues), rng.choice(times)) for _ in range(200)]
+    rules, issues = ["a", "A", "Ä", "🪙"], [0, 0, 0, -1, 1, 7]
+    return [(rng.choice(rules), rng.randrange(3), rng.choice(issues), rng.choice(times)) for _ in range(200)]

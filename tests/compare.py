@@ -5,6 +5,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pytest
 from pyspark.sql import DataFrame
 
 
@@ -15,6 +16,11 @@ def run_sql(sql: str, folder: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def about(row: tuple, rel: float) -> tuple:
+    """A row whose numbers compare approximately and whose other values compare exactly."""
+    return tuple(pytest.approx(value, rel=rel) if isinstance(value, int | float) else value for value in row)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """The same columns, types and rows in any order. Doubles may differ in their last digits."""
     actual, expected = (rows.toArrow() if isinstance(rows, DataFrame) else rows for rows in (actual, expected))
@@ -25,7 +31,7 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
     actual, expected = (rows.sort_by([(name, "ascending") for name in exact + doubles]) for rows in (actual, expected))
     for name in exact:
         if not actual[name].equals(expected[name]):
-            different = [pair for pair in zip(actual[name].to_pylist(), expected[name].to_pylist()) if pair[0] != pair[1]]
+            different = [(a, b) for a, b in zip(actual[name].to_pylist(), expected[name].to_pylist()) if a != b]
             raise AssertionError(f"{name} differs in {len(different)} rows, first as {different[:3]}")
     for name in doubles:
         assert actual[name].is_null().equals(expected[name].is_null()), f"{name} is null in different rows"
