@@ -16,6 +16,7 @@ from moodtape.queries.catalog import QUERIES
 from moodtape.session import build_session
 from moodtape.sources.database import Database
 from moodtape.sources.feeds import Feeds
+from moodtape.sources.scratch import small_table
 from moodtape.sources.store import MissingTableError, Store
 from moodtape.streaming import liquidity, monitors, prices, sentiment
 from moodtape.streaming.runner import read_landing
@@ -44,7 +45,7 @@ class Run:
     @property
     def tracked(self) -> DataFrame:
         if self.args.symbols:
-            return self.spark.createDataFrame([(symbol,) for symbol in self.args.symbols], "symbol string")
+            return small_table(self.spark, "symbol string", [(symbol,) for symbol in self.args.symbols])
         return self.feeds.tracked_symbols
 
     def landing(self, name: str) -> DataFrame:

@@ -1,23 +1,22 @@
 """Exact medians of groups too large for one task.
 
 Spark's ``median`` keeps every distinct value of a group in memory. Pulling the values into a
-bracket around the middle leaves the median as it is and leaves few distinct values. Quantile
-sketches narrow the brackets of oversized groups about a hundredfold per pass until they fit.
+bracket around the middle leaves the median as it is, and leaves few distinct values. While a
+bracket holds too many, a histogram of it shows which cell has the middle, and that cell becomes
+the next bracket. Six such passes exhaust the precision of a double.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.functions.numeric import clamp
+from moodtape.functions.numeric import clamp, magnitude_cell
 from moodtape.sources.scratch import materialize
 
-VALUES_PER_TASK = 250_000
+VALUES_PER_TASK = 100_000
 
-_GRID = 500
-_SKETCH_ACCURACY = 4 * _GRID
+_CELLS = 1024
 
 
 def aggregate_with_median(
@@ -32,42 +31,31 @@ def aggregate_with_median(
 
     ``rows`` is scanned several times and never shuffled whole, so pass something cheap to read.
     """
-    value, keys = F.col(column), list(keys)
-    sizes = rows.groupBy(*keys).agg(F.count(value).alias("size"))
-    if sizes.where(F.col("size") > values_per_task).isEmpty():
-        return rows.groupBy(*keys).agg(F.median(value).alias(name), *others)
-
-    bracketed = rows.withColumns({"bracket_low": F.lit(-math.inf), "bracket_high": F.lit(math.inf)})
-    while True:
-        brackets = materialize(_narrow(bracketed, keys, value))
-        bracketed = rows.join(brackets.drop("most_inside"), keys)
-        if brackets.where(F.col("most_inside") > values_per_task).isEmpty():
-            middle = F.median(clamp(value, F.col("bracket_low"), F.col("bracket_high")))
-            return bracketed.groupBy(*keys).agg(middle.alias(name), *others)
-
-
-def _narrow(bracketed: DataFrame, keys: list[str], value: Column) -> DataFrame:
-    """Tighter brackets, each with a bound on the number of values strictly inside it.
-
-    A grid step is four times the sketch's rank error, so one spare step on either side is safe.
-    """
-    inside = F.when((value > F.col("bracket_low")) & (value < F.col("bracket_high")), value)
-    fractions = F.expr(f"array({', '.join(f'{step / _GRID}D' for step in range(_GRID + 1))})")
-    summary = bracketed.groupBy(*keys, "bracket_low", "bracket_high").agg(
-        F.count(value).alias("size"),
-        F.count_if(value <= F.col("bracket_low")).alias("below"),
-        F.count(inside).alias("inside"),
-        F.percentile_approx(inside, fractions, _SKETCH_ACCURACY).alias("grid"),
+    value, low, high = F.col(column), F.col("bracket_low"), F.col("bracket_high")
+    brackets = rows.groupBy(*keys).agg(F.count(value).alias("inside"))
+    bracketed, middle, cell = rows, value, magnitude_cell(value)
+    while not brackets.where(F.col("inside") > values_per_task).isEmpty():
+        brackets = materialize(_middle_cells(bracketed.where(value.isNotNull()), keys, value, cell))
+        bracketed = rows.join(brackets.drop("inside"), list(keys), "left")
+        middle = clamp(value, low, high)
+        across = F.floor(F.zeroifnull(F.try_divide(value - low, high - low)) * _CELLS)
+        cell = F.when(value < low, -1).when(value > high, _CELLS + 1).otherwise(across)
+    return bracketed.groupBy(*keys).agg(F.median(middle).alias(name), *others)
+
+
+def _middle_cells(rows: DataFrame, keys: Sequence[str], value: Column, cell: Column) -> DataFrame:
+    """Per group, the tightest bracket that the cells give, and how many values may differ ``inside`` it."""
+    cells = rows.groupBy(*keys, cell.alias("cell")).agg(
+        F.count("*").alias("size"), F.min(value).alias("least"), F.max(value).alias("most")
     )
-    middle = (F.col("size") + 1) / 2 - F.col("below")
-    low_step = F.floor(F.try_divide(F.floor(middle) * _GRID, "inside")) - 1
-    high_step = F.ceil(F.try_divide(F.ceil(middle) * _GRID, "inside")) + 1
-    # A step beyond its own end of the grid finds nothing, and that side of the bracket stays.
-    low = F.get("grid", clamp(low_step, -1, _GRID).cast("int"))
-    high = F.get("grid", clamp(high_step, 0, _GRID + 1).cast("int"))
-    return summary.select(
-        *keys,
-        F.coalesce(low, "bracket_low").alias("bracket_low"),
-        F.coalesce(high, "bracket_high").alias("bracket_high"),
-        (F.col("inside") * (high_step - low_step + 1) / _GRID).alias("most_inside"),
+    ascending = Window.partitionBy(*keys).orderBy("least")
+    whole = ascending.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = cells.withColumns({"reached": F.sum("size").over(ascending), "half": F.sum("size").over(whole) / 2})
+    holders = ranked.where(F.col("half").between(F.col("reached") - F.col("size"), F.col("reached")))
+    # Where two cells share the middle, their facing ends are the two middle values themselves.
+    one_end, other_end = F.max("least"), F.min("most")
+    return holders.groupBy(*keys).agg(
+        F.least(one_end, other_end).alias("bracket_low"),
+        F.greatest(one_end, other_end).alias("bracket_high"),
+        F.when(one_end < other_end, F.sum("size")).otherwise(0).alias("inside"),
     )

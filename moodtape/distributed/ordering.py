@@ -27,6 +27,7 @@ def number_rows(rows: DataFrame, order: Order, name: str = "position") -> DataFr
     ordered = checkpoint(rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order))
     sizes = dict(ordered.groupBy(F.spark_partition_id()).count().collect())
     starts = list(accumulate((sizes.get(index, 0) for index in range(partitions)), initial=1))
+    # Sent as text, the starts reach the JVM in one call however many partitions there are.
     start = F.get(F.from_json(F.lit(str(starts)), "array<bigint>"), F.spark_partition_id())
     return ordered.withColumn(name, start + F.monotonically_increasing_id().bitwiseAND(_PLACE_MASK))
 

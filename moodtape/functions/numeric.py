@@ -6,6 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 NEUTRAL_SCORE = 50
+CELLS_PER_DOUBLING = 32
 
 
 def finite(value: Column) -> Column:
@@ -18,6 +19,12 @@ def clamp(value: Column, low: Column | float, high: Column | float) -> Column:
     return F.when(value < low, low).when(value > high, high).otherwise(value)
 
 
+def magnitude_cell(value: Column) -> Column:
+    """A histogram cell about 2% wide. Doubles span some 2,100 doublings, which bounds the number of cells."""
+    doublings = F.least(F.log2(F.abs(value)), F.lit(1024))
+    return F.signum(value) * F.floor((doublings + 1075) * CELLS_PER_DOUBLING)
+
+
 def change(value: Column | str, base: Column | str) -> Column:
     """Growth from ``base`` to ``value`` as a fraction; null on a null or zero base."""
     return F.try_divide(value, base) - 1

@@ -12,13 +12,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.functions.numeric import clamp, finite
-from moodtape.sources.scratch import materialize
+from moodtape.functions.numeric import clamp, finite, magnitude_cell
+from moodtape.sources.scratch import materialize, small_table
 
 STEPS_SCHEMA = "round_no int, value_count bigint, mean double, threshold double, removed bigint"
 
-# Doubles span about 2,100 doublings, which bounds the first histogram whatever the data.
-_CELLS_PER_DOUBLING = 32
 _CELLS_PER_SPLIT = 512
 
 
@@ -40,21 +38,20 @@ class _Step(NamedTuple):
 
 def clipped_threshold(rows: DataFrame, column: str = "volatility", sigmas: float = 3.0) -> DataFrame:
     """Remove values above the mean plus ``sigmas`` deviations until none is left; one row per step."""
-    value = F.col("value")
     values = materialize(rows.select(finite(F.col(column)).alias("value")).dropna())
-    cells = _summarise(values, F.signum(value), F.floor(F.log2(F.abs(value)) * _CELLS_PER_DOUBLING))
+    cells = _summarise(values, magnitude_cell(F.col("value")))
     while True:
         steps, cut = _replay(cells, sigmas)
         if not cut:
             numbered = [(number, *step) for number, step in enumerate(steps, 1)]
-            return rows.sparkSession.createDataFrame(numbered, STEPS_SCHEMA)
+            return small_table(rows.sparkSession, STEPS_SCHEMA, numbered)
         cells = [cell for cell in cells if cell not in cut] + _split(values, cut)
 
 
-def _summarise(values: DataFrame, *cell: Column | str) -> list[_Cell]:
+def _summarise(values: DataFrame, cell: Column | str) -> list[_Cell]:
     low, high = F.min("value"), F.max("value")
     moments = low, high, F.count("*"), clamp(F.avg("value"), low, high), F.var_pop("value")
-    return [_Cell(*row[len(cell) :]) for row in values.groupBy(*cell).agg(*moments).collect()]
+    return [_Cell(*row[1:]) for row in values.groupBy(cell).agg(*moments).collect()]
 
 
 def _split(values: DataFrame, cells: set[_Cell]) -> list[_Cell]:

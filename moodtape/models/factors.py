@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from moodtape.distributed.tiles import as_numpy
 from moodtape.operators.profiles import PROFILE_DAYS, filled_profiles, unit_vectors
+from moodtape.sources.scratch import small_table
 
 FACTORS_SCHEMA = "factor int, date date, loading double, variance_share double"
 
@@ -36,7 +37,7 @@ def market_factors(prices: DataFrame, count: int = 3) -> DataFrame:
         for factor in range(1, count + 1):
             vector = vectors[:, -factor] * np.sign(max(vectors[:, -factor], key=abs))
             loadings += [(factor, day, float(value), float(shares[-factor])) for day, value in zip(days, vector)]
-    return prices.sparkSession.createDataFrame(loadings, FACTORS_SCHEMA)
+    return small_table(prices.sparkSession, FACTORS_SCHEMA, loadings)
 
 
 def _outer_products(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -54,7 +54,7 @@ def approx_correlated_pairs(
     group = ["band", "bucket"]
     hashed = profiles.withColumn("buckets", buckets("profile")).select("*", F.posexplode("buckets").alias(*group))
     crowded = hashed.groupBy(group).agg(F.ceil(F.count("*") / block_symbols).alias("blocks")).where("blocks > 1")
-    members = hashed.join(crowded, group, "left").fillna({"blocks": 1})
+    members = hashed.join(materialize(crowded), group, "left").fillna({"blocks": 1})
     members = members.withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
     return compare_in_tiles(members, group, verify, "symbol_a string, symbol_b string, corr double")
 

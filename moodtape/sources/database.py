@@ -42,13 +42,12 @@ class Database:
     def transaction(self) -> Iterator["Transaction"]:
         """Statements that are committed together when the block ends, and rolled back if it fails."""
         jvm = self.spark.sparkContext._jvm
-        settings = jvm.PythonUtils.toScalaMap({**self.options, "url": self.url, "dbtable": "unused"})
-        dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JDBCOptions(settings)
-        connection = dialect.createConnectionFactory(options).apply(-1)
+        properties = jvm.java.util.Properties()
+        properties.update(self.options)
+        connection = jvm.java.sql.DriverManager.getConnection(self.url, properties)
         try:
             connection.setAutoCommit(False)
-            yield Transaction(connection, dialect)
+            yield Transaction(connection)
             connection.commit()
         except BaseException:
             connection.rollback()
@@ -60,9 +59,9 @@ class Database:
 class Transaction:
     """An open connection, speaking its database's dialect."""
 
-    def __init__(self, connection, dialect):
+    def __init__(self, connection):
         self._connection = connection
-        self._dialect = dialect
+        self._catalog = connection.getMetaData()
 
     def execute(self, sql: str) -> int:
         """Run a statement and give the number of rows that it changed."""
@@ -73,21 +72,21 @@ class Transaction:
             statement.close()
 
     def has_table(self, table: str) -> bool:
-        catalog = self._connection.getMetaData()
-        stored_name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
-        found = catalog.getTables(self._connection.getCatalog(), self._connection.getSchema(), stored_name, None)
+        stored_name = table.upper() if self._catalog.storesUpperCaseIdentifiers() else table
+        found = self._catalog.getTables(self._connection.getCatalog(), self._connection.getSchema(), stored_name, None)
         try:
             return found.next()
         finally:
             found.close()
 
     def rename(self, table: str, new_name: str) -> None:
-        derby = "Derby" in self._connection.getMetaData().getDatabaseProductName()
+        derby = "Derby" in self._catalog.getDatabaseProductName()
         self.execute(f"RENAME TABLE {table} TO {new_name}" if derby else f"ALTER TABLE {table} RENAME TO {new_name}")
 
     def quoted(self, column: str) -> str:
         """A column name as Spark spelt it when it made the table."""
-        return self._dialect.quoteIdentifier(column)
+        quote = self._catalog.getIdentifierQuoteString()
+        return f"{quote}{column}{quote}"
 
 
 def session_database(spark: SparkSession) -> Database:

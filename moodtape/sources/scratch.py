@@ -1,11 +1,14 @@
 """Working data in the cluster's shared checkpoint folder, where it outlives any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from moodtape.sources.folders import TemporaryFolder, parquet_writer
 
@@ -63,3 +66,10 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute rows once, keeping their partitions and the order inside each."""
     shared_root(rows.sparkSession)
     return rows.checkpoint()
+
+
+def small_table(spark: SparkSession, schema: str, rows: Iterable[Sequence] = ()) -> DataFrame:
+    """A few rows as a DataFrame whose size Spark knows, and which needs no Python workers to read."""
+    struct = StructType.fromDDL(schema)
+    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)

@@ -24,6 +24,7 @@ from pyspark.sql.types import StructType
 
 from moodtape.schemas import Table
 from moodtape.sources.folders import Folder, parquet_writer
+from moodtape.sources.scratch import small_table
 
 _CONCURRENT_WRITES = 8
 _publishing = threading.Lock()
@@ -80,7 +81,7 @@ class Store:
     def scan(self, table: Table, folders: list[str]) -> DataFrame:
         """Some of a table's folders, read with its declared schema."""
         if not folders:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{table.schema}>>)) LIMIT 0")
+            return small_table(self.spark, table.schema)
         return self.spark.read.schema(table.schema).parquet(*(self.root / name for name in folders))
 
     def paths(self, table: Table, released: bool = False) -> list[str]:
@@ -162,9 +163,13 @@ class Change:
         """Add ``rows``, creating the table if need be. Stored files are not touched."""
         return self._start(table, lambda: self._write(table, rows, keep=self._before.get(table.name, [])))
 
-    def upsert(self, table: Table, rows: DataFrame) -> Future[DataFrame]:
-        """Put ``rows`` in place of the stored rows with the same key. ``rows`` is read several times."""
-        return self._start(table, lambda: self._merge(table, rows))
+    def upsert(self, table: Table, rows: DataFrame, replaced: DataFrame | None = None) -> Future[DataFrame]:
+        """Put ``rows``, which are read more than once, in place of the stored rows with the same key.
+
+        A caller that knows which of the keys are already stored passes them as ``replaced``. Years
+        that only gain rows are then not rewritten.
+        """
+        return self._start(table, lambda: self._merge(table, rows, rows if replaced is None else replaced))
 
     def finish(self) -> dict[str, list[str]]:
         """Wait for every write, and give the new folder lists of the tables written."""
@@ -178,12 +183,12 @@ class Change:
         self._writes[table.name] = self._pool.submit(inheritable_thread_target(self._store.spark)(write))
         return self._writes[table.name]
 
-    def _merge(self, table: Table, rows: DataFrame) -> DataFrame:
+    def _merge(self, table: Table, rows: DataFrame, replaced: DataFrame) -> DataFrame:
         stored = touched = self._before.get(table.name, [])
         if table.by_year and stored:
-            years = tuple(f"/year={year}" for (year,) in rows.select(F.year("date")).distinct().collect())
+            years = tuple(f"/year={year}" for (year,) in replaced.select(F.year("date")).distinct().collect())
             touched = [folder for folder in stored if folder.endswith(years)]
-        others = self._store.scan(table, touched).join(rows, list(table.key), "left_anti")
+        others = self._store.scan(table, touched).join(replaced, list(table.key), "left_anti")
         merged = others.unionByName(rows.select(others.columns))
         return self._write(table, merged, keep=[folder for folder in stored if folder not in touched])
 

@@ -70,8 +70,8 @@ def stream_bar_sentiment(
 
         delivered = batch.where(F.col("seq").isNotNull()).select(bars.columns)
         unsettled = first_bars(store.read_or_empty(WAITING_BARS).union(delivered), ["landed_at", "seq"])
-        # Repeats of settled bars can only lie on or after the batch's earliest day; older files are skipped.
-        settled = store.read_or_empty(SETTLED_BARS).where(F.col("date") >= delivered.agg(F.min("date")).scalar())
+        # Looking the batch up in the settled bars first means that a small batch never shuffles them.
+        settled = store.read_or_empty(SETTLED_BARS).join(unsettled, BAR_KEY, "left_semi")
         # One report per day: the calendar bounds the broadcast.
         paired = unsettled.join(settled, BAR_KEY, "left_anti").join(F.broadcast(reports), "date", "left")
 

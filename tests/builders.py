@@ -3,10 +3,9 @@
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, timedelta
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+
+from moodtape.sources.scratch import small_table
 
 
 def day(number: int) -> date:
@@ -14,16 +13,10 @@ def day(number: int) -> date:
     return date(2023, 12, 31) + timedelta(number)
 
 
-def table(spark: SparkSession, schema: str, rows: Iterable[Sequence]) -> DataFrame:
-    struct = StructType.fromDDL(schema)
-    records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
-
-
 def series(spark: SparkSession, column: str, values: Mapping[str, Iterable]) -> DataFrame:
     """Each symbol's values on consecutive days from day 1. ``column`` is a name and a type."""
     rows = [(symbol, day(n), value) for symbol, history in values.items() for n, value in enumerate(history, 1)]
-    return table(spark, f"symbol string, date date, {column}", rows)
+    return small_table(spark, f"symbol string, date date, {column}", rows)
 
 
 def column(rows: DataFrame, name: str, order: Sequence[str] = ("date",)) -> list:

@@ -17,8 +17,8 @@ from moodtape.distributed.salting import HotKeys
 from moodtape.distributed.tiles import compare_in_tiles
 from moodtape.operators import comovement, watchlists
 from moodtape.queries import watchlists_sql
-from moodtape.sources.scratch import materialize
-from tests.builders import series, table, tuples
+from moodtape.sources.scratch import materialize, small_table
+from tests.builders import series, tuples
 from tests.compare import assert_same_rows, run_sql
 
 
@@ -39,7 +39,7 @@ def test_medians_are_exact_for_ties_outliers_and_every_parity(spark):
         **{f"size {size}": [rng.random() for _ in range(size)] for size in (*range(1, 12), 499, 500, 501, 1000, 1001)},
     }
     rows = [(name, value) for name, values in groups.items() for value in [*values, None]] + [("no values", None)]
-    values = materialize(table(spark, "name string, value double", rows).repartition(7))
+    values = materialize(small_table(spark, "name string, value double", rows).repartition(7))
     medians = aggregate_with_median(values, ["name"], "value", "median", F.max("value"), values_per_task=5)
     expected = [(name, statistics.median(values), max(values)) for name, values in groups.items()]
     assert tuples(medians) == sorted([*expected, ("no values", None, None)])
@@ -74,7 +74,7 @@ def test_a_salted_join_spreads_a_hot_key_and_loses_nothing(spark, many_partition
 
 def test_components_of_a_long_chain_and_a_hub(spark):
     chain, hub = [(n, n + 1) for n in range(60)], [(500, n) for n in range(100, 400)]
-    links = table(spark, "a int, b int", [*chain, *hub, (900, 901), (901, 900), (900, 900)])
+    links = small_table(spark, "a int, b int", [*chain, *hub, (900, 901), (901, 900), (900, 900)])
     members = connected_components(links).groupBy("component").agg(F.sort_array(F.collect_list("node")).alias("nodes"))
     assert sorted(row.nodes for row in members.collect()) == [[*range(61)], [*range(100, 400), 500], [900, 901]]
 
@@ -86,7 +86,7 @@ def test_tiles_judge_each_pair_once(spark, many_partitions):
 
     large, small = [f"L{n:02}" for n in range(23)], ["S1", "S2"]
     rows = [(1, s, n % 4, 5) for n, s in enumerate(large)] + [(2, s, 0, 1) for s in small] + [(3, "ALONE", 0, 1)]
-    members = table(spark, "id long, symbol string, block long, blocks long", rows)
+    members = small_table(spark, "id long, symbol string, block long, blocks long", rows)
     pairs = compare_in_tiles(members, ["id"], own_pairs, "a string, b string")
     assert tuples(pairs) == [*combinations(large, 2), *combinations(small, 2)]
 
@@ -94,7 +94,7 @@ def test_tiles_judge_each_pair_once(spark, many_partitions):
 def test_pooled_moments_stay_accurate_far_from_zero(spark):
     x, noise = np.random.default_rng(0).standard_normal((2, 600))
     pairs = zip([0] * 600, (x > 0).astype(int), x + 1e7, x + noise)
-    rows = table(spark, "key int, part int, x double, y double", pairs)
+    rows = small_table(spark, "key int, part int, x double, y double", pairs)
     pooled = pooled_correlation(pair_moments(rows, ["key", "part"]), ["key"]).first()
     assert (pooled.pair_count, pooled.corr) == (600, pytest.approx(np.corrcoef(x, x + noise)[0, 1], rel=1e-7))
 
@@ -124,6 +124,6 @@ def test_long_watchlists_are_compared_in_full(awkward, view, sql):
 def test_a_pair_is_judged_on_its_shared_days_alone(spark):
     moves = list(np.random.default_rng(0).normal(0, 0.01, 91))
     returns = {"A": [1e9, *moves[1:]], "B": [None, *moves[1:36]], "FLAT": [0.3] * 36 + moves[36:]}
-    lists = table(spark, "watchlist_id long, symbols array<string>", [(1, ["A", "B"]), (2, ["B", "FLAT"])])
+    lists = small_table(spark, "watchlist_id long, symbols array<string>", [(1, ["A", "B"]), (2, ["B", "FLAT"])])
     pairs = comovement.watchlist_pair_correlation(series(spark, "returns double", returns), lists)
     assert tuples(pairs) == [("A", "B", 1, 35, pytest.approx(1, abs=1e-12)), ("B", "FLAT", 1, 35, None)]

@@ -10,11 +10,12 @@ from moodtape.functions import parsing, text
 from moodtape.functions.labels import sentiment_band, sentiment_regime
 from moodtape.functions.numeric import finite, market_health
 from moodtape.functions.stats import outlier_threshold, pearson
-from tests.builders import day, table
+from moodtape.sources.scratch import small_table
+from tests.builders import day
 
 
 def evaluate(spark, function, kind, values):
-    rows = table(spark, f"value {kind}", [(value,) for value in values])
+    rows = small_table(spark, f"value {kind}", [(value,) for value in values])
     return [result for (result,) in rows.select(function(F.col("value"))).collect()]
 
 
@@ -65,7 +66,7 @@ def test_only_finite_prices_survive(spark):
 
 
 def test_health_defaults_and_is_not_clamped(spark):
-    rows = table(spark, "v long, s double, f int", [(100, 1.5, None), (None, 0.1, 80), (100, None, 80)])
+    rows = small_table(spark, "v long, s double, f int", [(100, 1.5, None), (None, 0.1, 80), (100, None, 80)])
     assert [health for (health,) in rows.select(market_health("v", "s", "f")).collect()] == [-25, 0, 80]
 
 
@@ -84,7 +85,7 @@ def test_text_fields_are_read_strictly(spark, function, readings):
 
 
 def test_correlation_skips_incomplete_pairs(spark):
-    rows = table(spark, "x int, y int", [(1, 1), (2, 3), (3, 4), (9, None)])
+    rows = small_table(spark, "x int, y int", [(1, 1), (2, 3), (3, 4), (9, None)])
     assert rows.agg(pearson(rows.x, rows.y)).first()[0] == pytest.approx(0.981981, abs=1e-6)
     assert rows.agg(pearson(rows.x, rows.y, min_pairs=4)).first()[0] is None
 

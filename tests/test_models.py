@@ -12,7 +12,8 @@ from moodtape.queries import models
 from moodtape.queries.inputs import HOLDOUT_START
 from moodtape.queries.inputs_sql import DAILY_SCORES
 from moodtape.schemas import BAR_KEY, BARS, SCORES
-from tests.builders import column, day, series, table, tuples
+from moodtape.sources.scratch import small_table
+from tests.builders import column, day, series, tuples
 from tests.compare import about, assert_same_rows, run_sql
 
 
@@ -40,7 +41,7 @@ def test_clipping_equals_the_plain_loop(spark, values):
         threshold = remaining.mean() + 3 * remaining.std()
         expected.append((len(expected) + 1, len(remaining), remaining.mean(), threshold, (remaining > threshold).sum()))
         remaining = remaining[remaining <= threshold]
-    rows = table(spark, "volatility double", [(value,) for value in [*values, None]]).repartition(3)
+    rows = small_table(spark, "volatility double", [(value,) for value in [*values, None]]).repartition(3)
     assert tuples(clipping.clipped_threshold(rows)) == [approx(step, rel=1e-10) for step in expected]
 
 
@@ -73,8 +74,8 @@ def test_regressions_without_a_unique_fit_are_null(spark):
     rows = [("COLLINEAR", day(n), r, 3 * r + 0.1, n) for n, r in enumerate(rng.random(40), 1)]
     rows += [("FLAT VOLUME", day(n), rng.random(), rng.random(), 7) for n in range(1, 41)]
     rows += [("FLAT SCORE", day(n), rng.random(), rng.random(), n) for n in range(41, 81)]
-    prices = table(spark, "symbol string, date date, returns double, volatility double, volume long", rows)
-    scores = table(spark, SCORES, [(day(n), n * n % 17 if n <= 40 else 50) for n in range(1, 81)])
+    prices = small_table(spark, "symbol string, date date, returns double, volatility double, volume long", rows)
+    scores = small_table(spark, SCORES, [(day(n), n * n % 17 if n <= 40 else 50) for n in range(1, 81)])
     assert [row[1:] for row in tuples(regression.confidence_regression(prices, scores))] == [(40, *[None] * 5)] * 3
 
 
@@ -160,7 +161,7 @@ def test_predictions_use_no_later_bar_and_no_held_out_score(awkward):
 @pytest.mark.parametrize("cutoff", [day(1), day(17)], ids=["nothing to learn", "constant features"])
 def test_predictions_exist_without_useful_training_rows(spark, cutoff):
     prices = series(spark, "volatility double", {"A": np.linspace(0.1, 0.2, 30)}).withColumn("returns", F.lit(0.0))
-    scores = table(spark, SCORES, [(day(n), n) for n in range(1, 31)])
+    scores = small_table(spark, SCORES, [(day(n), n) for n in range(1, 31)])
     for values, highest in [
         (column(forecasts.volatility_forecast(prices, cutoff), "predicted"), 1),
         (column(forecasts.large_move_classifier(prices, cutoff), "probability"), 1),
@@ -211,7 +212,7 @@ def test_planted_bad_prints_are_the_only_anomalies(spark):
     rows[400][2] *= 10
     rows[450][6] *= 1000
     rows[460][2:] = [None, 0, -1, None, 0]
-    scored = anomalies.bar_anomaly_scores(table(spark, BARS, [*rows, ("ONE", day(0), 1, 1, 1, 1, 1)]))
+    scored = anomalies.bar_anomaly_scores(small_table(spark, BARS, [*rows, ("ONE", day(0), 1, 1, 1, 1, 1)]))
     assert scored.where("anomaly_score >= 0").count() == len(rows) + 1
     assert tuples(scored.where("is_anomaly").select(*BAR_KEY, "signal")) == [
         ("CALM", day(50), "price_spike"),

@@ -13,13 +13,14 @@ from moodtape.operators.corrections import repair_history
 from moodtape.operators.scores import join_sentiment
 from moodtape.operators.series import chronological, latest_value, pct_delta, trailing_mean
 from moodtape.schemas import AUDIT_LOG, BARS, FEATURES, SCORES
-from tests.builders import column, day, series, table, tuples
+from moodtape.sources.scratch import small_table
+from tests.builders import column, day, series, tuples
 from tests.compare import assert_same_rows
 
 
 def test_a_single_ticker_feed_is_tagged_and_aligned_by_name(spark):
-    first = table(spark, "Date timestamp_ntz, Close float, Volume double", [(datetime(2024, 1, 1, 23), 2.0, np.nan)])
-    second = table(spark, "Open double, Date string", [(np.inf, "2024-01-02")])
+    first = small_table(spark, "Date timestamp_ntz, Close float, Volume double", [(datetime(2024, 1, 1, 23), 2.0, np.nan)])
+    second = small_table(spark, "Open double, Date string", [(np.inf, "2024-01-02")])
     both = union_prices(normalize_prices(first, "A"), normalize_prices(second, "B"))
     assert both.columns == ["date", "close", "volume", "symbol", "open"]
     assert tuples(both) == [(day(1), 2.0, None, "A", None), (day(2), None, None, "B", None)]
@@ -70,8 +71,8 @@ def test_tails_remember_a_close_from_however_far_back(spark):
 
 def test_a_correction_touches_only_the_rows_that_depend_on_it(spark):
     bars = [(symbol, day(n), 1, 1, 1, n * n, 5) for symbol in "AB" for n in range(1, 30)]
-    stored = features.add_features(table(spark, BARS, bars))
-    correction = table(spark, BARS, [("A", day(10), 1, 1, 1, 7, 5), ("B", day(3), 1, 1, 1, 9, 5)])
+    stored = features.add_features(small_table(spark, BARS, bars))
+    correction = small_table(spark, BARS, [("A", day(10), 1, 1, 1, 7, 5), ("B", day(3), 1, 1, 1, 9, 5)])
     repaired = repair_history(stored, correction, replace=True).select("symbol", "date", "action")
     assert tuples(repaired) == [("A", day(10), "updated"), *(("A", day(n), "kept") for n in range(11, 18))]
     assert repair_history(stored, correction, replace=False).isEmpty()
@@ -79,7 +80,7 @@ def test_a_correction_touches_only_the_rows_that_depend_on_it(spark):
 
 def test_two_scores_on_a_day_double_its_bars_and_the_audit_sees_it(spark):
     bars = series(spark, "close double", {"A": [1], "B": [1]})
-    combined = join_sentiment(bars, table(spark, SCORES, [(day(1), 40), (day(1), 40)]))
+    combined = join_sentiment(bars, small_table(spark, SCORES, [(day(1), 40), (day(1), 40)]))
     assert combined.count() == 4
     assert audit_rules.audit_duplicates(combined).first()[1:] == (2, 2)
 
@@ -138,7 +139,7 @@ def test_drawdown_takes_the_earliest_peak_and_trough(spark):
 
 
 def test_the_trail_is_twenty_rows_not_twenty_runs(spark):
-    log = table(spark, AUDIT_LOG.schema, [(rule, 0, 1, datetime(2024, 1, n)) for n in (1, 2, 3) for rule in "abcdefg"])
+    log = small_table(spark, AUDIT_LOG.schema, [(rule, 0, 1, datetime(2024, 1, n)) for n in (1, 2, 3) for rule in "abcdefg"])
     left_out = log.exceptAll(audit_log.recent_audits(log))
     assert tuples(left_out) == [("g", 0, 1, datetime(2024, 1, 1))]
     assert audit_log.outstanding_issues(log).first()[0] == 20

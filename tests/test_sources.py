@@ -11,7 +11,8 @@ from moodtape.plans.publish import publish_to_database
 from moodtape.sources import bar_files
 from moodtape.sources.database import Database, session_database
 from moodtape.sources.price_requests import download_prices
-from tests.builders import day, table, tuples
+from moodtape.sources.scratch import small_table
+from tests.builders import day, tuples
 from tests.compare import assert_same_rows
 
 NOON = datetime(2024, 1, 1, 12)
@@ -26,7 +27,7 @@ def test_requests_are_retried_on_errors_only(spark, store):
             raise ConnectionError("no route")
         return None if symbol == "EMPTY" else f"Date,Close\n{start},1.5\n"
 
-    symbols = table(spark, "symbol string", [("GOOD",), ("GOOD",), ("FLAKY",), ("DOWN",), ("EMPTY",)])
+    symbols = small_table(spark, "symbol string", [("GOOD",), ("GOOD",), ("FLAKY",), ("DOWN",), ("EMPTY",)])
     downloads = download_prices(symbols, fetch, run_id=7, start=day(1), connections=2, first_wait=0)
     intake.fetch_prices(store, downloads)
     assert downloads.count() == 8
@@ -43,7 +44,7 @@ def test_requests_are_retried_on_errors_only(spark, store):
 def test_bad_lines_are_quarantined_but_label_lines_are_not(spark, store):
     body = "Price,Close,Volume\r\nTicker,A,A\r\nDate,,\r\n"
     body += "2024-01-01,1e999,5\n2024-02-30,1,5\n2024-01-02,1,5,6\n\n2024-01-0"
-    intake.parse_downloads(store, table(spark, schemas.PRICE_DOWNLOADS, [(1, 1, "A", NOON, None, body)]))
+    intake.parse_downloads(store, small_table(spark, schemas.PRICE_DOWNLOADS, [(1, 1, "A", NOON, None, body)]))
     assert tuples(store.read(intake.DOWNLOADED_BARS)) == [(1, 4, "A", day(1), None, None, None, None, 5)]
     assert tuples(store.read(intake.REJECTED_LINES).select("line_no", "line", "reason")) == [
         (5, "2024-02-30,1,5", "impossible_date"),
@@ -65,7 +66,7 @@ def test_each_invalid_answer_is_quarantined_with_its_reason(spark, store):
         (200, good.replace("}]", '}, {"value": "4.5", "timestamp": 1}]'), "bad_record"),
     ]
     rows = [(n, NOON, 0, status, body) for n, (status, body, _) in enumerate(answers)] + [(99, NOON, 0, 200, good)]
-    intake.unpack_payloads(store, table(spark, schemas.SENTIMENT_PAYLOADS, rows))
+    intake.unpack_payloads(store, small_table(spark, schemas.SENTIMENT_PAYLOADS, rows))
     assert [row[3:] for row in tuples(store.read(intake.INVALID_PAYLOADS))] == answers
     assert tuples(store.read(intake.PAYLOAD_SCORES)) == [(99, 1, day(2), 40)]
 
@@ -87,7 +88,7 @@ def test_every_format_returns_exactly_what_was_landed(awkward, tmp_path, file_fo
 
 
 def audit_runs(spark, *days):
-    return table(spark, schemas.AUDIT_LOG.schema, [("Rule", 1, 1, datetime(2024, 1, n)) for n in days])
+    return small_table(spark, schemas.AUDIT_LOG.schema, [("Rule", 1, 1, datetime(2024, 1, n)) for n in days])
 
 
 def test_publishing_replaces_tables_and_appends_only_new_runs(spark, awkward):

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from moodtape.schemas import Table
 from moodtape.sources import scratch
+from moodtape.sources.scratch import small_table
 from moodtape.sources.store import ConflictError, MissingTableError, Step
-from tests.builders import day, table, tuples
+from tests.builders import day, tuples
 
 NUMBERS = Table("numbers", "id bigint")
 OTHERS = Table("others", "id bigint")
@@ -31,7 +32,7 @@ def test_a_table_can_be_replaced_by_a_query_on_itself(spark, store):
 
 
 def test_rows_are_stored_with_the_declared_types(spark, store):
-    store.replace(NUMBERS, table(spark, "extra string, id int", [("x", 1)]))
+    store.replace(NUMBERS, small_table(spark, "extra string, id int", [("x", 1)]))
     assert spark.read.parquet(*store.paths(NUMBERS)).dtypes == [("id", "bigint")]
 
 
@@ -46,10 +47,10 @@ def test_one_failed_write_publishes_none(spark, store):
 
 
 def test_an_upsert_rewrites_only_the_years_it_touches(spark, store):
-    store.replace(DAYS, table(spark, DAYS.schema, [(day(0), 1), (day(1), 2), (day(1), 3), (day(2), 4)]))
+    store.replace(DAYS, small_table(spark, DAYS.schema, [(day(0), 1), (day(1), 2), (day(1), 3), (day(2), 4)]))
     untouched, touched = store.paths(DAYS)
     with store.change() as change:
-        change.upsert(DAYS, table(spark, DAYS.schema, [(day(1), 9), (day(400), 8)]))
+        change.upsert(DAYS, small_table(spark, DAYS.schema, [(day(1), 9), (day(400), 8)]))
     assert tuples(store.read(DAYS)) == [(day(0), 1), (day(1), 9), (day(2), 4), (day(400), 8)]
     assert untouched in store.paths(DAYS)
     assert touched not in store.paths(DAYS)

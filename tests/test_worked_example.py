@@ -11,8 +11,8 @@ from moodtape.operators.bars import first_bars
 from moodtape.operators.features import add_features
 from moodtape.operators.scores import combine_metrics
 from moodtape.operators.validation import negative_counts, null_profile
-from moodtape.sources.scratch import materialize
-from tests.builders import day, table, tuples
+from moodtape.sources.scratch import materialize, small_table
+from tests.builders import day, tuples
 from tests.compare import about
 
 DELIVERIES = [
@@ -36,13 +36,13 @@ SCORES = {1: 20, 2: 25, 3: 46, 4: 54, 5: 55, 6: 75, 7: 76, 9: 101, 10: 80}
 @pytest.fixture(scope="module")
 def prices(spark):
     rows = [(seq, symbol, day(n), close, volume) for seq, (symbol, n, close, volume) in enumerate(DELIVERIES)]
-    landed = table(spark, "seq long, symbol string, date date, close double, volume long", reversed(rows))
+    landed = small_table(spark, "seq long, symbol string, date date, close double, volume long", reversed(rows))
     return materialize(add_features(first_bars(landed.repartition(5)).drop("seq")))
 
 
 @pytest.fixture(scope="module")
 def scores(spark):
-    return table(spark, "date date, fear_greed int", [(day(n), score) for n, score in SCORES.items()])
+    return small_table(spark, "date date, fear_greed int", [(day(n), score) for n, score in SCORES.items()])
 
 
 @pytest.fixture(scope="module")
