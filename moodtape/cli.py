@@ -59,7 +59,7 @@ class Run:
             rows.show(self.args.show, truncate=False)
 
 
-def utc_time(text: str) -> datetime:
+def time_in_utc(text: str) -> datetime:
     time = datetime.now(UTC) if text == "now" else datetime.fromisoformat(text)
     return time.astimezone(UTC).replace(tzinfo=None) if time.tzinfo else time
 
@@ -158,6 +158,11 @@ def _queries(run: Run) -> None:
         print(f"{name:30}{query.__doc__}")
 
 
+def _compact(run: Run) -> None:
+    """Merge the many small files that appends have left in a table."""
+    run.store.compact(run.args.table)
+
+
 def _unused(run: Run) -> None:
     """List the store's superseded folders, for whoever looks after retention."""
     print(*run.store.unused_paths(), sep="\n")
@@ -188,7 +193,7 @@ ARGUMENTS = {
     "--store": {"required": True, "help": "folder of stored tables"},
     "--symbols": {"nargs": "+", "help": "tickers to load (default: the tracked_symbols feed)"},
     "--start": {"type": date.fromisoformat, "default": HISTORY_START, "help": "first day to load"},
-    "--at": {"type": utc_time, "default": "now", "help": "UTC time of the run (default: now)"},
+    "--at": {"type": time_in_utc, "default": "now", "help": "UTC time of the run (default: now)"},
     "--released": {"action": "store_true", "help": "read the tables as last released by a nightly run"},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print its first rows)"},
@@ -198,6 +203,7 @@ ARGUMENTS = {
     "text": {"help": "Spark SQL"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "see the queries command"},
     "job": {"choices": STREAMS},
+    "table": {"help": "name of a stored table"},
 }
 
 _LOAD = ["--input", "--store", "--symbols", "--start"]
@@ -220,6 +226,7 @@ COMMANDS: dict[str, tuple[Callable[[Run], None], list[str]]] = {
     "stream": (_stream, ["job", *_LOAD, "--every", "--max-files"]),
     "query": (_query, ["name", "--input", "--output", "--show"]),
     "queries": (_queries, []),
+    "compact": (_compact, ["table", "--store"]),
     "unused": (_unused, ["--store"]),
 }
 

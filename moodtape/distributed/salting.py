@@ -21,8 +21,9 @@ class HotKeys:
 
     def __init__(self, rows: DataFrame, key: str, slice_rows: int = SLICE_ROWS):
         self._key = key
-        size = F.greatest(F.lit(slice_rows), rows.agg(F.count("*") / MAX_HOT_KEYS).scalar())
-        slices = rows.groupBy(key).count().select(key, F.ceil(F.col("count") / size).alias("slices"))
+        counts = rows.where(F.col(key).isNotNull()).groupBy(key).count()
+        size = F.greatest(F.lit(slice_rows), counts.agg(F.sum("count") / MAX_HOT_KEYS).scalar())
+        slices = counts.select(key, F.ceil(F.col("count") / size).alias("slices"))
         self._hot = F.broadcast(slices.where(F.col("slices") > 1))
 
     def join(

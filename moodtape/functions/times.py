@@ -7,10 +7,17 @@ from pyspark.sql import functions as F
 
 SECONDS_PER_DAY = 86_400
 
+_EPOCH = "TIMESTAMP_NTZ '1970-01-01'"
+
 
 def epoch_seconds(time: Column) -> Column:
     """The whole seconds from 1970 to a ``timestamp_ntz``."""
-    return (time - F.expr("TIMESTAMP_NTZ '1970-01-01'")).cast("bigint")
+    return (time - F.expr(_EPOCH)).cast("bigint")
+
+
+def utc_time(seconds: Column) -> Column:
+    """Epoch seconds as a ``timestamp_ntz``."""
+    return F.expr(_EPOCH) + F.make_dt_interval(secs=seconds)
 
 
 def utc_day(seconds: Column) -> Column:

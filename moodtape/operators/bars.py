@@ -42,9 +42,14 @@ def union_prices(*feeds: DataFrame) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), feeds)
 
 
+def on_or_after(column: str, start: Day) -> Column:
+    """Whether a date column has reached ``start``."""
+    return F.col(column) >= F.lit(str(start)).cast("date")
+
+
 def tracked_since(bars: DataFrame, symbols: Symbols, start: Day = HISTORY_START) -> DataFrame:
     """The bars that a refresh loads: those of ``symbols``, from ``start`` on."""
-    return filter_symbols(bars.where(F.col("date") >= F.lit(start).cast("date")), symbols)
+    return filter_symbols(bars.where(on_or_after("date", start)), symbols)
 
 
 def first_bars(landed: DataFrame, arrival: Sequence[str] = ("seq",)) -> DataFrame:

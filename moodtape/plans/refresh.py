@@ -93,7 +93,8 @@ def refresh_from_responses(
 def _require_input(landed: DataFrame, scores: DataFrame, tracked: DataFrame, start: Day) -> None:
     require_rows(landed, "prices")
     require_rows(scores, "readable sentiment scores")
-    require_rows(tracked_since(dated_bars(landed), tracked, start), f"bars of tracked symbols since {start}")
+    last_days = dated_bars(landed).groupBy("symbol").agg(F.max("date").alias("date"))
+    require_rows(tracked_since(last_days, tracked, start), f"bars of tracked symbols since {start}")
 
 
 def _profile(change: Change, tables: MarketTables) -> None:

@@ -3,9 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape.functions import labels
 from moodtape.operators import regimes, scores, sentiment
+from moodtape.operators.scope import filter_lookback
 from moodtape.queries.inputs import Inputs
-from moodtape.sources.sentiment_answers import newest_readings
+from moodtape.sources.scratch import materialize
+from moodtape.sources.sentiment_answers import daily_readings, newest_readings
 
 
 def sentiment_series(spark: SparkSession, folder: str) -> DataFrame:
@@ -14,24 +17,25 @@ def sentiment_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Current sentiment, with its mean over the default lookback, its change and its regime."""
-    return sentiment.sentiment_summary(Inputs(spark, folder).recent_scores)
+    """Sentiment as the source last gave it, with its mean over the default lookback, its change and its regime."""
+    return sentiment.sentiment_summary(filter_lookback(materialize(Inputs(spark, folder).current_scores)))
 
 
 def kpi_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """The sentiment tile."""
-    return sentiment.kpi_sentiment(Inputs(spark, folder).recent_scores)
+    """The sentiment tile, from the scores as the source last gave them."""
+    return sentiment.kpi_sentiment(Inputs(spark, folder).current_scores)
 
 
 def sentiment_regime(spark: SparkSession, folder: str) -> DataFrame:
-    """The desk regime of every scored day."""
-    return regimes.daily_regimes(Inputs(spark, folder).scores)
+    """The desk regime under which every combined row traded; null on a day without a score."""
+    regime = labels.sentiment_regime(F.col("fear_greed")).alias("regime")
+    return Inputs(spark, folder).combined.select("symbol", "date", "fear_greed", regime)
 
 
 def sentiment_band(spark: SparkSession, folder: str) -> DataFrame:
-    """How many scores of each year fell in each chart band; those off the scale have none."""
-    bands = sentiment_series(spark, folder).groupBy(F.year("date").alias("year"), "band")
-    return bands.agg(F.count("*").alias("score_count"))
+    """The chart band of every reading in the archived answers; null off the scale."""
+    band = labels.sentiment_band(F.col("fear_greed")).alias("band")
+    return daily_readings(Inputs(spark, folder).sentiment_payloads).select("payload_id", "date", "fear_greed", band)
 
 
 def join_sentiment(spark: SparkSession, folder: str) -> DataFrame:

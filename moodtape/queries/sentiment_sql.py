@@ -2,6 +2,7 @@
 
 from moodtape.queries.inputs_sql import (
     BARS,
+    COMBINED,
     DAILY_SCORES,
     FEATURED_BARS,
     READINGS,
@@ -11,24 +12,29 @@ from moodtape.queries.inputs_sql import (
     SCORES,
     correlation,
     latest_change,
+    recent,
 )
+from moodtape.queries.refresh_sql import MERGE_SENTIMENT_PAYLOADS
+
+_BAND = f"""CASE WHEN fear_greed BETWEEN 0 AND 100
+    THEN replace(replace({REGIME}, 'Risk-off', 'Fear'), 'Risk-on', 'Greed') END"""
+_CURRENT_SCORES = f"({MERGE_SENTIMENT_PAYLOADS})"
+_DAILY_REGIMES = f"(SELECT *, {REGIME} AS regime FROM {DAILY_SCORES})"
 
 SENTIMENT_SERIES = f"""
-    SELECT date, fear_greed, {REGIME} AS regime,
-        CASE WHEN fear_greed BETWEEN 0 AND 100 THEN
-            CASE regime WHEN 'Risk-off' THEN 'Fear' WHEN 'Risk-on' THEN 'Greed' ELSE regime END END AS band,
-        date >= max(date) OVER () - 90 AS in_lookback
+    SELECT date, fear_greed, {REGIME} AS regime, {_BAND} AS band, date >= max(date) OVER () - 90 AS in_lookback
     FROM {SCORES}"""
 
-KPI_SENTIMENT = f"SELECT *, value || '/100' AS caption FROM {latest_change(RECENT_SCORES, 'fear_greed', 7)}"
+KPI_SENTIMENT = f"SELECT *, value || '/100' AS caption FROM {latest_change(_CURRENT_SCORES, 'fear_greed', 7)}"
 
 SENTIMENT_SUMMARY = f"""
-    SELECT fear_greed AS latest_score, (SELECT avg(fear_greed) FROM {RECENT_SCORES}) AS mean_score, change_pct,
+    WITH series AS {recent(_CURRENT_SCORES)}
+    SELECT fear_greed AS latest_score, (SELECT avg(fear_greed) FROM series) AS mean_score, change_pct,
         {REGIME} AS regime
-    FROM (SELECT value AS fear_greed, change_pct FROM ({KPI_SENTIMENT}))"""
+    FROM (SELECT value AS fear_greed, change_pct FROM {latest_change("series", "fear_greed", 7)})"""
 
-SENTIMENT_REGIME = f"SELECT *, {REGIME} AS regime FROM {DAILY_SCORES}"
-SENTIMENT_BAND = f"SELECT year(date)::INT AS year, band, count(*) AS score_count FROM ({SENTIMENT_SERIES}) GROUP BY ALL"
+SENTIMENT_REGIME = f"SELECT symbol, date, fear_greed, {REGIME} AS regime FROM {COMBINED}"
+SENTIMENT_BAND = f"SELECT payload_id, date, fear_greed, {_BAND} AS band FROM {READINGS}"
 JOIN_SENTIMENT = f"SELECT * FROM {BARS} LEFT JOIN {SCORES} USING (date)"
 
 SENTIMENT_OVERLAY = f"""
@@ -73,13 +79,13 @@ SENTIMENT_AS_KNOWN = f"""
 REGIME_PERFORMANCE = f"""
     SELECT regime, count(*) AS bar_count, avg(returns) AS mean_return, median(returns) AS median_return,
         count(*) FILTER (returns > 0) / count(*) AS up_share
-    FROM {FEATURED_BARS} b JOIN ({SENTIMENT_REGIME}) s ON s.date = b.date - 1
+    FROM {FEATURED_BARS} b JOIN {_DAILY_REGIMES} s ON s.date = b.date - 1
     WHERE returns IS NOT NULL GROUP BY regime"""
 
 REGIME_EPISODES = f"""
     WITH marked AS (
         SELECT *, (lag(date) OVER days, lag(regime) OVER days) IS DISTINCT FROM (date - 1, regime) AS opens
-        FROM ({SENTIMENT_REGIME}) WINDOW days AS (ORDER BY date)),
+        FROM {_DAILY_REGIMES} WINDOW days AS (ORDER BY date)),
     spells AS (SELECT *, max(date) FILTER (opens) OVER (ORDER BY date) AS start_date FROM marked),
     episodes AS (
         SELECT start_date, max(date) AS end_date, regime, avg(fear_greed) AS mean_score FROM spells GROUP BY ALL),

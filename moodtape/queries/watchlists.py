@@ -10,19 +10,19 @@ from moodtape.queries.inputs import Inputs
 def executive_briefing(spark: SparkSession, folder: str) -> DataFrame:
     """The four headline figures of every watchlist, and their changes."""
     inputs = Inputs(spark, folder)
-    return reports.write_executive_briefing(inputs.refreshed_store(), inputs.watchlists)
+    return reports.write_executive_briefing(inputs.dashboard_store(), inputs.watchlists)
 
 
 def market_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """The cross-metric correlation matrix of every watchlist."""
     inputs = Inputs(spark, folder)
-    return reports.write_market_drivers(inputs.refreshed_store(), inputs.watchlists)
+    return reports.write_market_drivers(inputs.dashboard_store(), inputs.watchlists)
 
 
 def sentiment_flow(spark: SparkSession, folder: str) -> DataFrame:
     """Current sentiment over every watchlist's lookback, and its correlation with the list's prices."""
     inputs = Inputs(spark, folder)
-    return reports.write_sentiment_flow(inputs.refreshed_store(), inputs.watchlists)
+    return reports.write_sentiment_flow(inputs.dashboard_store(), inputs.watchlists)
 
 
 def scope_counts(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,8 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from moodtape.operators.bars import HISTORY_START, Day, normalize_prices, tracked_since, union_prices
-from moodtape.operators.scope import Symbols
+from moodtape.operators.bars import HISTORY_START, Day, normalize_prices, on_or_after, union_prices
 from moodtape.schemas import LANDED_BARS
 
 # Options shared by reader and writer, under which any symbol survives the trip unchanged.
@@ -43,8 +42,10 @@ def read_bar_files(spark: SparkSession, folder: str, file_format: str) -> DataFr
 
 
 def read_prices(
-    spark: SparkSession, folders: Mapping[str, str], symbols: Symbols, start: Day = HISTORY_START
+    spark: SparkSession, folders: Mapping[str, str], tracked: DataFrame, start: Day = HISTORY_START
 ) -> DataFrame:
-    """Folders given by file format as one typed table of ``symbols`` from ``start`` on. Repeats stay."""
+    """Folders given by file format as one typed table of the ``tracked`` symbols from ``start`` on. Repeats stay."""
     landed = union_prices(*(read_bar_files(spark, path, name) for name, path in folders.items()))
-    return tracked_since(normalize_prices(landed), symbols, start)
+    bars = normalize_prices(landed).where(on_or_after("date", start))
+    # Repeats stay, so one symbol may crowd this join. With no aggregate on either side, Spark can split it.
+    return bars.join(tracked, "symbol", "left_semi").select(bars.columns)

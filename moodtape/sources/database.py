@@ -30,13 +30,13 @@ class Database:
         """The rows in a table, as counted by the database."""
         return int(self.read(f"(SELECT COUNT(*) AS n FROM {table}) counted").first()[0])
 
-    def create(self, table: str, rows: DataFrame) -> None:
-        """Make a new table of ``rows``. Text becomes VARCHAR, which unlike a CLOB can be compared."""
+    def load(self, table: str, rows: DataFrame) -> None:
+        """Make or replace a table of ``rows``. Text becomes VARCHAR, which unlike a CLOB can be compared."""
         texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.options}
         if texts:
             options["createTableColumnTypes"] = ", ".join(f"{name} VARCHAR({self.text_length})" for name in texts)
-        rows.write.jdbc(self.url, table, properties=options)
+        rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
 
     @contextmanager
     def transaction(self) -> Iterator["Transaction"]:

@@ -1,9 +1,11 @@
 """Raw answers of the sentiment source. One bad record rejects its whole answer."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from moodtape.distributed.ordering import number_rows
 from moodtape.functions.parsing import epoch_day, once, score_value
+from moodtape.functions.times import utc_time
 
 HTTP_OK = 200
 WHOLE_HISTORY = 0
@@ -17,6 +19,18 @@ _STRICT_JSON = {
 }
 
 
+def read_answer_files(spark: SparkSession, folder: str, record_limit: int = WHOLE_HISTORY) -> DataFrame:
+    """Answers saved as one JSON file each, as rows of ``sentiment_payloads`` numbered from the oldest file."""
+    files = spark.read.text(folder, wholetext=True).select(
+        utc_time(F.unix_seconds("_metadata.file_modification_time")).alias("fetched_at"),
+        F.lit(record_limit).alias("record_limit"),
+        F.lit(HTTP_OK).alias("status"),
+        F.col("value").alias("body"),
+        "_metadata.file_path",
+    )
+    return number_rows(files, ["fetched_at", "file_path"], "payload_id").select("payload_id", *files.columns[:-1])
+
+
 def screen_payloads(payloads: DataFrame) -> DataFrame:
     """Add each answer's typed ``scores``, and the ``reason`` to reject it, which is null if it is valid."""
     # from_json stops at the end of the first value. Inside an envelope, trailing text is an error too.

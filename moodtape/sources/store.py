@@ -116,6 +116,15 @@ class Store:
             if step:
                 manifest.steps[step.job] = step.position
 
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many appends have scattered, as files of a good size. Row order is not kept."""
+        folders = self._manifest().tables.get(name)
+        if not folders:
+            raise MissingTableError(f"{self.root.path} has no files of a table {name}")
+        rows = self.spark.read.parquet(*(self.root / folder for folder in folders))
+        table = Table(name, rows.schema.toDDL(), by_year="/year=" in folders[0])
+        self.replace(table, rows.hint("rebalance"))
+
     def unused_paths(self) -> list[str]:
         """Folders that no current or released table refers to. Meaningful while no job is writing."""
         manifest = self._manifest()

@@ -19,7 +19,8 @@ from tests.compare import assert_same_rows
 
 
 def test_a_single_ticker_feed_is_tagged_and_aligned_by_name(spark):
-    first = small_table(spark, "Date timestamp_ntz, Close float, Volume double", [(datetime(2024, 1, 1, 23), 2.0, np.nan)])
+    evening = datetime(2024, 1, 1, 23)
+    first = small_table(spark, "Date timestamp_ntz, Close float, Volume double", [(evening, 2.0, np.nan)])
     second = small_table(spark, "Open double, Date string", [(np.inf, "2024-01-02")])
     both = union_prices(normalize_prices(first, "A"), normalize_prices(second, "B"))
     assert both.columns == ["date", "close", "volume", "symbol", "open"]
@@ -139,7 +140,8 @@ def test_drawdown_takes_the_earliest_peak_and_trough(spark):
 
 
 def test_the_trail_is_twenty_rows_not_twenty_runs(spark):
-    log = small_table(spark, AUDIT_LOG.schema, [(rule, 0, 1, datetime(2024, 1, n)) for n in (1, 2, 3) for rule in "abcdefg"])
+    runs = [(rule, 0, 1, datetime(2024, 1, n)) for n in (1, 2, 3) for rule in "abcdefg"]
+    log = small_table(spark, AUDIT_LOG.schema, runs)
     left_out = log.exceptAll(audit_log.recent_audits(log))
     assert tuples(left_out) == [("g", 0, 1, datetime(2024, 1, 1))]
     assert audit_log.outstanding_issues(log).first()[0] == 20

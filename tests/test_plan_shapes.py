@@ -5,10 +5,12 @@ import re
 from contextlib import redirect_stdout
 
 import pytest
+from pyspark.sql import functions as F
 
 from moodtape.operators import market, series
 from moodtape.operators.features import history_tails
 from moodtape.queries.catalog import QUERIES
+from moodtape.sources import bar_files
 from moodtape.sources.scratch import materialize
 
 
@@ -45,3 +47,13 @@ def test_large_inputs_need_no_nested_loop_global_window_or_python(spark, awkward
     steps = plan(QUERIES[name](spark, awkward_folder))
     assert not re.search("CartesianProduct|NestedLoop|Python", steps)
     assert not re.search(r"Sort .*\n.*Exchange SinglePartition", steps)
+
+
+def test_a_flooding_symbol_is_split_when_landed_files_are_read(awkward, many_partitions, tmp_path, capsys):
+    flood = awkward.price_bars.where("symbol = 'HOT'").withColumn("seq", F.explode(F.sequence(F.lit(1), F.lit(30))))
+    folders = {"parquet": str(tmp_path / "landed")}
+    bar_files.land_bar_files(awkward.price_bars.union(flood).repartition(8), folders)
+    bars = bar_files.read_prices(awkward.spark, folders, awkward.tracked_symbols)
+    bars.toArrow()
+    bars.explain()
+    assert "skew=true" in capsys.readouterr().out

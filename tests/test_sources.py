@@ -1,5 +1,6 @@
 """Requests, quarantines and the database. All answers here are made up, the corrupted ones on purpose."""
 
+import os
 from collections import Counter
 from datetime import datetime
 
@@ -7,11 +8,12 @@ import pytest
 
 from moodtape import schemas
 from moodtape.plans import intake
-from moodtape.plans.publish import publish_to_database
+from moodtape.plans.publish import LOAD_ATTEMPTS, publish_to_database
 from moodtape.sources import bar_files
 from moodtape.sources.database import Database, session_database
 from moodtape.sources.price_requests import download_prices
 from moodtape.sources.scratch import small_table
+from moodtape.sources.sentiment_answers import newest_history, read_answer_files
 from tests.builders import day, tuples
 from tests.compare import assert_same_rows
 
@@ -71,6 +73,16 @@ def test_each_invalid_answer_is_quarantined_with_its_reason(spark, store):
     assert tuples(store.read(intake.PAYLOAD_SCORES)) == [(99, 1, day(2), 40)]
 
 
+def test_answers_saved_as_files_are_numbered_by_age(spark, tmp_path):
+    for name, saved, score in [("a", 1704110400, 40), ("b", 1704000000, 30), ("c", 1704200000, "null")]:
+        file = tmp_path / f"{name}.json"
+        file.write_text(f'{{"data": [\n{{"value": {score}, "timestamp": 1704067200}}\n]}}')
+        os.utime(file, (saved, saved))
+    payloads = read_answer_files(spark, str(tmp_path))
+    assert tuples(payloads.where("payload_id = 2").select("fetched_at")) == [(NOON,)]
+    assert tuples(newest_history(payloads)) == [(day(1), 40)]
+
+
 def test_accepted_and_faulty_bars_together_are_the_input(awkward, store):
     for _ in range(2):
         intake.validate_bars(store, awkward.price_bars)
@@ -100,10 +112,17 @@ def test_publishing_replaces_tables_and_appends_only_new_runs(spark, awkward):
     assert tuples(receipt)[0] == ("audit_log", "appended", 2, 5)
 
 
-def test_rows_loaded_twice_are_never_published(spark, monkeypatch):
-    database, create = session_database(spark), Database.create
+def test_rows_loaded_twice_are_loaded_again_and_never_published(spark, monkeypatch):
+    database, load, loads = session_database(spark), Database.load, Counter()
+
+    def load_with_repeats(self, name, rows):
+        loads[name] += 1
+        load(self, name, rows.union(rows) if loads[name] <= faulty_loads else rows)
+
+    monkeypatch.setattr(Database, "load", load_with_repeats)
+    faulty_loads = 1
     publish_to_database(database, {"numbers": spark.range(2)}, audit_runs(spark, 1))
-    monkeypatch.setattr(Database, "create", lambda self, name, rows: create(self, name, rows.union(rows)))
+    faulty_loads = LOAD_ATTEMPTS
     with pytest.raises(RuntimeError, match="nothing was published"):
         publish_to_database(database, {"numbers": spark.range(5)}, audit_runs(spark, 2))
     assert (database.count("numbers"), database.count("audit_log")) == (2, 1)

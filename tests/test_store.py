@@ -56,6 +56,16 @@ def test_an_upsert_rewrites_only_the_years_it_touches(spark, store):
     assert touched not in store.paths(DAYS)
 
 
+def test_compacting_keeps_the_rows_in_fewer_folders(spark, store):
+    rows = [(day(0), 1), (day(1), 2), (day(1), 2)]
+    for row in rows:
+        with store.change() as change:
+            change.append(DAYS, small_table(spark, DAYS.schema, [row]))
+    store.compact(DAYS.name)
+    assert tuples(store.read(DAYS)) == rows
+    assert [Path(path).name for path in store.paths(DAYS)] == ["year=2023", "year=2024"]
+
+
 def test_overlapping_changes_conflict_only_on_the_same_table(spark, store):
     with store.change() as change:
         change.append(NUMBERS, spark.range(1))
