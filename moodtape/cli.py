@@ -49,14 +49,16 @@ class Run:
         return self.feeds.tracked_symbols
 
     def landing(self, name: str) -> DataFrame:
+        """A feed as a stream. The audit log is followed where audits append to it, in the store."""
+        folder = self.store.root / name if name == schemas.AUDIT_LOG.name else self.feeds.path(name)
         limit = {"maxFilesPerTrigger": self.args.max_files} if self.args.max_files else {}
-        return read_landing(self.spark, self.feeds.path(name), schemas.FEEDS[name], **limit)
+        return read_landing(self.spark, folder, schemas.FEEDS[name], **limit)
 
     def deliver(self, rows: DataFrame) -> None:
         if self.args.output:
             rows.write.parquet(self.args.output)
         else:
-            rows.show(self.args.show, truncate=False)
+            rows.show(self.args.rows, truncate=False)
 
 
 def time_in_utc(text: str) -> datetime:
@@ -117,6 +119,11 @@ def _audit(run: Run) -> None:
     audit.run_audit(run.store, run.args.at).show(truncate=False)
 
 
+def _adopt_log(run: Run) -> None:
+    """Start the store's audit log with the earlier audits in the feeds."""
+    audit.adopt_audit_log(run.store, run.feeds.audit_log)
+
+
 def _nightly(run: Run) -> None:
     """Refresh, audit and release. After a stop, give the same time again."""
     feeds = run.feeds.price_bars, run.feeds.sentiment_feed
@@ -158,9 +165,14 @@ def _queries(run: Run) -> None:
         print(f"{name:30}{query.__doc__}")
 
 
+def _show(run: Run) -> None:
+    """Read any stored table, such as a quarantine, a report or a stream's output."""
+    run.deliver(run.store.read(run.store.describe(run.args.table)))
+
+
 def _compact(run: Run) -> None:
     """Merge the many small files that appends have left in a table."""
-    run.store.compact(run.args.table)
+    run.store.compact(run.store.describe(run.args.table))
 
 
 def _unused(run: Run) -> None:
@@ -168,6 +180,11 @@ def _unused(run: Run) -> None:
     print(*run.store.unused_paths(), sep="\n")
 
 
+def _seed_quotes(run: Run) -> None:
+    """Start the table that the quotes stream keeps current from the landed bars."""
+    prices.seed_latest_quotes(run.store, run.feeds.price_bars)
+
+
 def _stream(run: Run) -> None:
     """Run a streaming job over feeds that are folders of landing files."""
     job, *feeds = STREAMS[run.args.job]
@@ -197,7 +214,7 @@ ARGUMENTS = {
     "--released": {"action": "store_true", "help": "read the tables as last released by a nightly run"},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print its first rows)"},
-    "--show": {"type": int, "default": 20, "help": "number of rows to print"},
+    "--rows": {"type": int, "default": 20, "help": "number of rows to print"},
     "--every": {"help": "interval such as '5 minutes' (default: take what has landed, then end)"},
     "--max-files": {"help": "most files per batch"},
     "text": {"help": "Spark SQL"},
@@ -218,14 +235,17 @@ COMMANDS: dict[str, tuple[Callable[[Run], None], list[str]]] = {
     "validate": (_validate, ["--input", "--store"]),
     "unpack": (_unpack, ["--input", "--store"]),
     "audit": (_audit, ["--store", "--at"]),
+    "adopt-log": (_adopt_log, ["--input", "--store"]),
     "nightly": (_nightly, [*_LOAD, "--at"]),
     "reports": (_reports, ["--input", "--store"]),
     "export": (_export, ["--store"]),
     "publish": (_publish, ["--store", "--url", "--released"]),
-    "sql": (_sql, ["text", "--store", "--released", "--output", "--show"]),
+    "sql": (_sql, ["text", "--store", "--released", "--output", "--rows"]),
+    "seed-quotes": (_seed_quotes, ["--input", "--store"]),
     "stream": (_stream, ["job", *_LOAD, "--every", "--max-files"]),
-    "query": (_query, ["name", "--input", "--output", "--show"]),
+    "query": (_query, ["name", "--input", "--output", "--rows"]),
     "queries": (_queries, []),
+    "show": (_show, ["table", "--store", "--output", "--rows"]),
     "compact": (_compact, ["table", "--store"]),
     "unused": (_unused, ["--store"]),
 }

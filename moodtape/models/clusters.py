@@ -55,11 +55,8 @@ def _standardise(points: DataFrame) -> tuple[DataFrame, int]:
 
 def _nearest(centres: Centres) -> Column:
     """The closest ``cluster`` and the ``distance`` to it."""
-    candidates = (
-        F.struct(F.hypot(F.col("x") - x, F.col("y") - y).alias("distance"), F.lit(cluster).alias("cluster"))
-        for cluster, (x, y) in centres.items()
-    )
-    return F.array_min(F.array(*candidates))
+    candidates = (f"struct(hypot(x - {x}D, y - {y}D) AS distance, {n} AS cluster)" for n, (x, y) in centres.items())
+    return F.expr(f"array_min(array({', '.join(candidates)}))")
 
 
 def _regroup(points: DataFrame, before: Column, after: Column) -> _Regrouping:

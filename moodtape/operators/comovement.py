@@ -12,7 +12,7 @@ from moodtape.distributed.components import connected_components
 from moodtape.distributed.salting import HotKeys
 from moodtape.distributed.tiles import Arrays, compare_in_tiles
 from moodtape.operators.profiles import return_profiles
-from moodtape.operators.watchlists import LISTINGS_PER_SLICE, listed_symbols
+from moodtape.operators.watchlist_scopes import LISTINGS_PER_SLICE, listed_symbols
 from moodtape.sources.scratch import materialize
 
 MIN_SHARED_DAYS = 30

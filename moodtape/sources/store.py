@@ -66,7 +66,8 @@ class Store:
         """A table as last written, or as last ``released`` to dashboard readers."""
         folders = self._folders(table, released)
         if folders is None:
-            raise MissingTableError(f"{self.root.path} has no {'released ' * released}table {table.name}")
+            state = "released" if released else "written"
+            raise MissingTableError(f"{table.name} has not been {state} in {self.root.path}")
         return self.scan(table, folders)
 
     def read_or_empty(self, table: Table, released: bool = False) -> DataFrame:
@@ -116,21 +117,24 @@ class Store:
             if step:
                 manifest.steps[step.job] = step.position
 
-    def compact(self, name: str) -> None:
-        """Rewrite a table that many appends have scattered, as files of a good size. Row order is not kept."""
+    def describe(self, name: str) -> Table:
+        """A table known only by name, with the schema that its files have."""
         folders = self._manifest().tables.get(name)
         if not folders:
             raise MissingTableError(f"{self.root.path} has no files of a table {name}")
-        rows = self.spark.read.parquet(*(self.root / folder for folder in folders))
-        table = Table(name, rows.schema.toDDL(), by_year="/year=" in folders[0])
-        self.replace(table, rows.hint("rebalance"))
+        schema = self.spark.read.parquet(self.root / folders[0]).schema
+        return Table(name, schema.toDDL(), by_year="/year=" in folders[0])
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that many appends have scattered, as files of a good size. Row order is not kept."""
+        self.replace(table, self.read(table).hint("rebalance"))
 
     def unused_paths(self) -> list[str]:
         """Folders that no current or released table refers to. Meaningful while no job is writing."""
         manifest = self._manifest()
-        listed = [*manifest.tables.values(), *manifest.released.values()]
-        used = {folder.partition("/year=")[0] for folders in listed for folder in folders}
-        found = (f"{table}/{name}" for table in manifest.tables for name in self.root.names(f"{table}/*"))
+        used = set().union(*manifest.tables.values(), *manifest.released.values())
+        writes = [f"{table}/{name}" for table in manifest.tables for name in self.root.names(f"{table}/*")]
+        found = (folder for write in writes for folder in _year_folders(self.root, write) or [write])
         return [self.root / folder for folder in found if folder not in used]
 
     def _folders(self, table: Table, released: bool) -> list[str] | None:
@@ -208,9 +212,13 @@ class Change:
         rows = rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()})" for c in columns))
         if table.by_year:
             parquet_writer(rows.withColumn("year", F.year("date"))).partitionBy("year").save(root / folder)
-            written = [f"{folder}/{year}" for year in root.names(f"{folder}/year=*")]
+            written = _year_folders(root, folder)
         else:
             parquet_writer(rows).save(root / folder)
             written = [folder]
         self._after[table.name] = keep + written
         return self._store.scan(table, written)
+
+
+def _year_folders(root: Folder, folder: str) -> list[str]:
+    return [f"{folder}/{year}" for year in root.names(f"{folder}/year=*")]

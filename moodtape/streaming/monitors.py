@@ -62,12 +62,14 @@ def feed_silences(store: Store, silence: timedelta = SILENCE) -> DataFrame:
 def stream_audit_alerts(store: Store, log: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append one alert per failing check to ``alert_outbox``. Runs arrive whole and in time order.
 
-    The state is each rule's last check, which tells a new issue from an ongoing one.
+    The state is each rule's last check, which tells a new issue from an ongoing one. Runs that
+    land a second time, as they do when the log is compacted, raise no second alert.
     """
 
     def apply(batch: DataFrame, change: Change) -> None:
         seen = store.read_or_empty(LAST_CHECKS).withColumn("is_new", F.lit(False))
-        checks = seen.unionByName(distinct_checks(batch).withColumn("is_new", F.lit(True)))
+        already_seen = (F.col("timestamp") <= seen.agg(F.max("timestamp")).scalar()).eqNullSafe(True)
+        checks = seen.unionByName(distinct_checks(batch.where(~already_seen)).withColumn("is_new", F.lit(True)))
         last = F.max("timestamp").alias("timestamp"), F.max_by("issues_found", "timestamp").alias("issues_found")
         change.replace(LAST_CHECKS, checks.groupBy("rule_name").agg(*last))
         change.append(ALERT_OUTBOX, label_alerts(checks).where("is_new"))

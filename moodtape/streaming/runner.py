@@ -48,6 +48,8 @@ def upsert_updates(store: Store, job: str, aggregate: DataFrame, table: Table, e
     """Start a job that mirrors a streaming aggregate in ``table``, writing the groups that each batch changed."""
 
     def apply(changed: DataFrame, change: Change) -> None:
-        change.upsert(table, materialize(changed))
+        changed = materialize(changed)
+        if not changed.isEmpty():
+            change.upsert(table, changed)
 
     return run_batches(store, job, aggregate, apply, every, output_mode="update")

@@ -15,7 +15,7 @@ from moodtape.distributed.moments import pair_moments, pooled_correlation
 from moodtape.distributed.ordering import last_before, number_rows, total_before
 from moodtape.distributed.salting import HotKeys
 from moodtape.distributed.tiles import compare_in_tiles
-from moodtape.operators import comovement, watchlists
+from moodtape.operators import comovement, watchlist_scopes, watchlists
 from moodtape.queries import watchlists_sql
 from moodtape.sources.scratch import materialize, small_table
 from tests.builders import series, tuples
@@ -100,7 +100,7 @@ def test_pooled_moments_stay_accurate_far_from_zero(spark):
 
 
 def test_watchlist_views_are_the_same_when_salted_and_shuffled(awkward, many_partitions, monkeypatch):
-    monkeypatch.setattr(watchlists, "LISTINGS_PER_SLICE", 3)
+    monkeypatch.setattr(watchlist_scopes, "LISTINGS_PER_SLICE", 3)
     combined = materialize(awkward.combined)
     for view, sql in [
         (watchlists.watchlist_trajectory, watchlists_sql.WATCHLIST_TRAJECTORY),

@@ -53,7 +53,15 @@ def test_an_upsert_rewrites_only_the_years_it_touches(spark, store):
         change.upsert(DAYS, small_table(spark, DAYS.schema, [(day(1), 9), (day(400), 8)]))
     assert tuples(store.read(DAYS)) == [(day(0), 1), (day(1), 9), (day(2), 4), (day(400), 8)]
     assert untouched in store.paths(DAYS)
-    assert touched not in store.paths(DAYS)
+    assert store.unused_paths() == [touched]
+
+
+def test_a_year_that_only_gains_rows_is_not_rewritten(spark, store):
+    store.replace(DAYS, small_table(spark, DAYS.schema, [(day(1), 1)]))
+    with store.change() as change:
+        change.upsert(DAYS, small_table(spark, DAYS.schema, [(day(2), 2)]), replaced=small_table(spark, DAYS.schema))
+    assert tuples(store.read(DAYS)) == [(day(1), 1), (day(2), 2)]
+    assert store.unused_paths() == []
 
 
 def test_compacting_keeps_the_rows_in_fewer_folders(spark, store):
@@ -61,7 +69,7 @@ def test_compacting_keeps_the_rows_in_fewer_folders(spark, store):
     for row in rows:
         with store.change() as change:
             change.append(DAYS, small_table(spark, DAYS.schema, [row]))
-    store.compact(DAYS.name)
+    store.compact(store.describe(DAYS.name))
     assert tuples(store.read(DAYS)) == rows
     assert [Path(path).name for path in store.paths(DAYS)] == ["year=2023", "year=2024"]
 

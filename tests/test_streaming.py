@@ -115,3 +115,13 @@ def test_invalid_answers_are_quarantined_once(store, answers):
         sentiment.stream_payload_quarantine(store, answers.stream).awaitTermination()
     rejected = store.read(sentiment.STREAMED_INVALID_PAYLOADS).select("payload_id", "reason")
     assert tuples(rejected) == [(1, "bad_record"), (3, "bad_record")]
+
+
+def test_a_run_that_lands_twice_alerts_once(spark, store, tmp_path):
+    log = Landing(spark, tmp_path, "audit_log")
+    runs = [("Rule", 0, 4, hour(1)), ("Rule", 0, 5, hour(2)), ("Rule", 0, 6, hour(3))]
+    for landed in (runs[:2], runs):
+        log.drop(*landed)
+        monitors.stream_audit_alerts(store, log.stream).awaitTermination()
+    alerts = store.read(monitors.ALERT_OUTBOX).select("issues_found", "previous_issues", "state")
+    assert tuples(alerts) == [(4, None, "new"), (5, 4, "ongoing"), (6, 5, "ongoing")]
