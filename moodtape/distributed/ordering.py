@@ -2,6 +2,7 @@
 
 A window sends each group to one task. Here the ordered rows are cut into blocks of similar size,
 windows run inside the blocks, and one summary row per block and group carries what came before.
+The only windows over a whole group see those summaries, at most one per shuffle partition.
 """
 
 from collections.abc import Sequence

@@ -58,6 +58,22 @@ def awkward_feeds(seed: int = 0) -> dict[str, list[tuple]]:
     }
 
 
+def simulated_market(seed: int = 0) -> dict[str, list[tuple]]:
+    """Faulty bars and scores with something to learn: calm and wild symbols, and a mood that follows prices."""
+    rng, days = random.Random(seed), range(-150, DAYS)
+    market = {day: rng.gauss(0, 1) for day in days}
+    bars, scores, mood = [], [], 0.0
+    for day in days:
+        mood = 0.9 * mood + market[day]
+        scores.append((str(_stamp(day)), _sometimes(rng, 0.03, [None, "-5"], str(round(50 + 9 * mood)))))
+    for number in range(30):
+        price, step = 100.0, rng.uniform(0.002, 0.06)
+        for day in days:
+            price *= math.exp(step * (0.7 * market[day] + rng.gauss(0, 0.7)))
+            bars.append(_bar(rng, f"S{number}", day, price, dirt=0.005))
+    return {"price_bars": _deliveries(rng, bars), "sentiment_feed": scores}
+
+
 def _day(number: int) -> datetime:
     return FIRST_DAY + timedelta(number)
 

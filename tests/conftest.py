@@ -9,7 +9,7 @@ from moodtape.queries.inputs_sql import FEATURED_BARS
 from moodtape.session import build_session
 from moodtape.sources.folders import Folder
 from moodtape.sources.store import Store
-from tests.awkward import awkward_feeds, write_feeds
+from tests.awkward import awkward_feeds, simulated_market, write_feeds
 from tests.compare import run_sql
 
 
@@ -38,18 +38,28 @@ def small_folder():
 
 
 @pytest.fixture(scope="session")
-def market_folder():
-    """Enough symbols and days for estimates and models to be judged."""
+def sample_folder():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
 @pytest.fixture(scope="session")
+def simulated_folder(tmp_path_factory):
+    return write_feeds(tmp_path_factory.mktemp("simulated"), **simulated_market())
+
+
+@pytest.fixture(params=["awkward", "sample"])
+def market_folder(request):
+    """The feeds on which an estimate or a model is judged."""
+    return request.getfixturevalue(f"{request.param}_folder")
+
+
+@pytest.fixture
 def market_bars(market_folder):
     """The market's bars and features as DuckDB derives them, in pandas, by symbol and day."""
     return run_sql(f"SELECT * FROM {FEATURED_BARS} ORDER BY symbol, date", market_folder).to_pandas()
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture
 def market_profiles(market_bars):
     """One row of the last 91 days' returns per symbol that has enough of them."""
     days = [market_bars.date.max() - timedelta(age) for age in range(90, -1, -1)]

@@ -16,12 +16,14 @@ from moodtape.sources.scratch import small_table
 from tests.builders import column, day, series, tuples
 from tests.compare import about, assert_same_rows, run_sql
 
+learnable = pytest.mark.parametrize("market_folder", ["simulated", "sample"], indirect=True)
+
 
 def frame(rows, *order):
     return rows.toArrow().to_pandas().sort_values(list(order), ignore_index=True)
 
 
-@pytest.fixture(scope="module")
+@pytest.fixture
 def market_scores(market_folder):
     return run_sql(f"SELECT * FROM {DAILY_SCORES}", market_folder).to_pandas()
 
@@ -109,6 +111,7 @@ def held_out(market_bars, outcome, bars_ahead):
     return bars[bars.date < HOLDOUT_START], bars[bars.date >= HOLDOUT_START].reset_index(drop=True)
 
 
+@learnable
 def test_the_volatility_forecast_beats_both_naive_ones(spark, market_folder, market_bars):
     past, future = held_out(market_bars, "volatility", 7)
     found = frame(models.volatility_forecast(spark, market_folder), *BAR_KEY)
@@ -119,6 +122,7 @@ def test_the_volatility_forecast_beats_both_naive_ones(spark, market_folder, mar
     assert model < min(naive)
 
 
+@learnable
 def test_large_moves_are_ranked_and_calibrated(spark, market_folder, market_bars):
     past, future = held_out(market_bars, "returns", 1)
     found = frame(models.large_move_classifier(spark, market_folder), *BAR_KEY)
@@ -134,6 +138,7 @@ def test_large_moves_are_ranked_and_calibrated(spark, market_folder, market_bars
     assert ((chance - large) ** 2).mean() < (((past.outcome.dropna().abs() > 0.05).mean() - large) ** 2).mean()
 
 
+@learnable
 def test_the_nowcast_beats_the_average_score(spark, market_folder, market_bars, market_scores):
     found = frame(models.sentiment_nowcast(spark, market_folder), "date")
     assert list(found.date) == sorted(set(market_bars.date[market_bars.date >= HOLDOUT_START]))

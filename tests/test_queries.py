@@ -1,5 +1,6 @@
 """Every query that SQL can state gives the same rows as that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -45,9 +46,18 @@ def check(spark, name, folder):
     return expected.num_rows
 
 
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_folder):
+    """The checks of all selected queries, a few at a time, since each spends most of its time waiting."""
+    selected = [item.callspec.params["name"] for item in request.session.items if "awkward_checks" in item.fixturenames]
+    pool = ThreadPoolExecutor(4)
+    yield {name: pool.submit(check, spark, name, awkward_folder) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
-def test_on_awkward_feeds(spark, awkward_folder, name):
-    assert check(spark, name, awkward_folder) > 0
+def test_on_awkward_feeds(awkward_checks, name):
+    assert awkward_checks[name].result() > 0
 
 
 @pytest.mark.parametrize("name", ["full_refresh", "refresh_from_responses", "run_audit", "executive_briefing"])
