@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from moodtape import schemas
-from moodtape.operators.bars import HISTORY_START, Day, dated_bars, first_bars, tracked_since
+from moodtape.operators.bars import HISTORY_START, Day, first_bars, tracked_since
 from moodtape.operators.coverage import missing_symbols
 from moodtape.operators.features import add_features
 from moodtape.operators.scores import combine_metrics, normalize_sentiment, unreadable_scores
@@ -58,16 +58,17 @@ def full_refresh(
     """Replace the three tables from landed bars and the sentiment feed.
 
     Undated bars and unreadable scores go to quarantine tables; tracked symbols without bars, null
-    counts and negative values go to report tables. Raises ``EmptyInputError`` before any write if
+    counts and negative values go to report tables. Raises ``EmptyInputError`` before it writes any table if
     there is nothing to load.
     """
     scores = normalize_sentiment(sentiment_feed)
-    _require_input(landed, scores, tracked, start)
-    with store.change(step) as change:
-        change.replace(UNDATED_BARS, landed.where(F.col("date").isNull()))
-        change.replace(UNREADABLE_SCORES, unreadable_scores(sentiment_feed))
-        change.replace(MISSING_SYMBOLS, missing_symbols(landed, tracked, start))
-        _profile(change, replace_tables(change, derive_prices(first_bars(landed), tracked, start), scores))
+    with scratch_scope():
+        unloaded = _check_input(landed, scores, tracked, start)
+        with store.change(step) as change:
+            change.replace(UNDATED_BARS, landed.where(F.col("date").isNull()))
+            change.replace(UNREADABLE_SCORES, unreadable_scores(sentiment_feed))
+            change.replace(MISSING_SYMBOLS, unloaded)
+            _profile(change, replace_tables(change, derive_prices(first_bars(landed), tracked, start), scores))
 
 
 def refresh_from_responses(
@@ -81,20 +82,21 @@ def refresh_from_responses(
     with scratch_scope():
         scores = materialize(newest_history(payloads))
         parsed = materialize(parse_price_downloads(accepted_answers(downloads, requests)))
-        _require_input(parsed, scores, tracked, start)
+        unloaded = _check_input(parsed, scores, tracked, start)
         bars = first_bars(parsed, arrival=["download_id", "line_no"])
         with store.change() as change:
             change.replace(REQUEST_OUTCOMES, request_outcomes(requests, parsed))
             change.replace(INVALID_PAYLOADS, invalid_payloads(payloads))
-            change.replace(MISSING_SYMBOLS, missing_symbols(parsed, tracked, start))
+            change.replace(MISSING_SYMBOLS, unloaded)
             _profile(change, replace_tables(change, derive_prices(bars, tracked, start), scores))
 
 
-def _require_input(landed: DataFrame, scores: DataFrame, tracked: DataFrame, start: Day) -> None:
-    require_rows(landed, "prices")
+def _check_input(landed: DataFrame, scores: DataFrame, tracked: DataFrame, start: Day) -> DataFrame:
+    """Raise if there is nothing to load, and otherwise give the tracked symbols that will stay without bars."""
     require_rows(scores, "readable sentiment scores")
-    last_days = dated_bars(landed).groupBy("symbol").agg(F.max("date").alias("date"))
+    last_days = materialize(landed.groupBy("symbol").agg(F.max("date").cast("date").alias("date")))
     require_rows(tracked_since(last_days, tracked, start), f"bars of tracked symbols since {start}")
+    return missing_symbols(last_days, tracked, start)
 
 
 def _profile(change: Change, tables: MarketTables) -> None:

@@ -93,12 +93,15 @@ WATCHLIST_TAIL_RISK = f"""
     FROM tails WHERE day_count >= 20"""
 
 WATCHLIST_PAIR_CORRELATION = f"""
-    WITH listed AS {_LISTED}, moves AS (SELECT * FROM {recent(FEATURED_BARS)} WHERE returns IS NOT NULL),
+    WITH listed AS {_LISTED},
+    moves AS MATERIALIZED (
+        SELECT * FROM {recent(FEATURED_BARS)} SEMI JOIN listed USING (symbol) WHERE returns IS NOT NULL),
     pairs AS (
         SELECT a.symbol AS symbol_a, b.symbol AS symbol_b, count(*) AS watchlist_count
-        FROM listed a JOIN listed b USING (watchlist_id) WHERE a.symbol < b.symbol GROUP BY ALL)
-    SELECT pairs.*, count(*) AS day_count, {correlation("a.returns", "b.returns")} AS corr
-    FROM pairs JOIN moves a ON a.symbol = symbol_a JOIN moves b ON b.symbol = symbol_b AND a.date = b.date
+        FROM listed a JOIN listed b USING (watchlist_id) WHERE a.symbol < b.symbol GROUP BY ALL),
+    one_side AS MATERIALIZED (SELECT pairs.*, date, returns FROM pairs JOIN moves ON symbol = symbol_a)
+    SELECT symbol_a, symbol_b, watchlist_count, count(*) AS day_count, {correlation("a.returns", "b.returns")} AS corr
+    FROM one_side a JOIN moves b ON b.symbol = symbol_b AND a.date = b.date
     GROUP BY symbol_a, symbol_b, watchlist_count HAVING day_count >= 30"""
 
 COMOVEMENT_GROUPS = f"""

@@ -10,7 +10,10 @@ from pyspark.sql import DataFrame
 
 
 def run_sql(sql: str, folder: str) -> pa.Table:
+    """With spilling off, a runaway query fails instead of filling the working directory."""
     with duckdb.connect() as connection:
+        connection.execute("SET temp_directory = ''")
+        connection.execute("SET memory_limit = '8GB'")
         for file in Path(folder).glob("*.parquet"):
             connection.execute(f"CREATE VIEW {file.stem} AS SELECT * FROM '{file}'")
         return pa.table(connection.sql(sql))
