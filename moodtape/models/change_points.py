@@ -17,8 +17,9 @@ _FLAT = 1e-6
 
 
 def volatility_change_points(prices: DataFrame, min_spell: int = MIN_SPELL, penalty: float = PENALTY) -> DataFrame:
-    """One row per symbol and first day of a new spell, with the volatility before and after it.
+    """One row per symbol and first day of a new spell, which ``turns`` either calm or turbulent.
 
+    ``volatility_before`` and ``volatility_after`` are the root mean square returns of the two spells.
     A spell has at least ``min_spell`` returns, and a shift must improve twice the log-likelihood by
     ``penalty`` times the logarithm of the history's length.
     """

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from moodtape.models.histories import return_histories
 
-# The search works in hundredths: a coarse grid, then every hundredth around its best point.
-MAX_PERSISTENCE = 99
+MAX_PERSISTENCE = 0.99
+# The search tries every fifth hundredth, then every hundredth around the best of those.
 COARSE_STEP = 5
 
 
@@ -36,22 +36,22 @@ def conditional_volatility(prices: DataFrame, min_returns: int = 100) -> DataFra
 def fit_garch(returns: np.ndarray) -> Fit:
     """Maximise the Gaussian likelihood of one history over a grid, which no local optimum can trap."""
     squares = np.square(returns)
-    coarse = np.arange(0, MAX_PERSISTENCE, COARSE_STEP)
+    coarse = np.arange(0, 100, COARSE_STEP) / 100
     start = _best_on_grid(squares, coarse, coarse)
     nearby = np.arange(1 - COARSE_STEP, COARSE_STEP)
     alphas, betas = (np.unique(np.maximum(round(100 * value) + nearby, 0)) for value in (start.alpha, start.beta))
-    return _best_on_grid(squares, alphas, betas)
+    return _best_on_grid(squares, alphas / 100, betas / 100)
 
 
 def _best_on_grid(squares: np.ndarray, alphas: np.ndarray, betas: np.ndarray) -> Fit:
     """The variance is the target plus alpha times past surprises decayed by beta, so betas are run once."""
     target = squares.mean()
-    surprises = _decayed_sums(np.concatenate([[0.0], squares - target]), betas / 100)
+    surprises = _decayed_sums(np.concatenate([[0.0], squares - target]), betas)
     alpha_at, beta_at = np.nonzero(alphas[:, None] + betas <= MAX_PERSISTENCE)
-    variances = target + alphas[alpha_at, None] / 100 * surprises[beta_at]
+    variances = target + alphas[alpha_at, None] * surprises[beta_at]
     likelihoods = -0.5 * (np.log(variances[:, :-1]) + squares / variances[:, :-1]).sum(axis=1)
     best = likelihoods.argmax()
-    return Fit(likelihoods[best], alphas[alpha_at[best]] / 100, betas[beta_at[best]] / 100, variances[best, -1] ** 0.5)
+    return Fit(likelihoods[best], alphas[alpha_at[best]], betas[beta_at[best]], variances[best, -1] ** 0.5)
 
 
 def _decayed_sums(values: np.ndarray, decays: np.ndarray) -> np.ndarray:

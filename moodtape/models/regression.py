@@ -6,14 +6,13 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from moodtape.functions.stats import varies
 from moodtape.operators.scores import join_daily_score
 
 PREDICTORS = ("returns", "volatility", "volume")
 
 _SCORE = "fear_greed"
-# Predictors count as collinear when their correlation matrix has a determinant below this.
-_SINGULAR = 1e-13
+# A relative range, or a determinant of correlations, below this is only rounding.
+_ROUNDING = 1e-13
 
 
 def confidence_regression(prices: DataFrame, scores: DataFrame, min_bars: int = 30) -> DataFrame:
@@ -30,7 +29,7 @@ def confidence_regression(prices: DataFrame, scores: DataFrame, min_bars: int =
         .groupBy("symbol")
         .agg(
             F.count("*").alias("bar_count"),
-            F.least(*map(varies, variables)).alias("all_vary"),
+            F.least(*map(_varies, variables)).alias("all_vary"),
             *(F.avg(name).alias(f"mean_{name}") for name in variables),
             *(F.covar_pop(x, y).alias(_cov_name(x, y)) for x, y in combinations_with_replacement(variables, 2)),
         )
@@ -39,7 +38,7 @@ def confidence_regression(prices: DataFrame, scores: DataFrame, min_bars: int =
     )
 
     first, second, third = (_cov(name, name) for name in PREDICTORS)
-    unique = F.col("all_vary") & (F.col("determinant") > _SINGULAR * first * second * third)
+    unique = F.col("all_vary") & (F.col("determinant") > _ROUNDING * first * second * third)
     slopes = {}
     for name in PREDICTORS:
         with_score = _determinant([_SCORE if column == name else column for column in PREDICTORS])
@@ -55,6 +54,10 @@ def confidence_regression(prices: DataFrame, scores: DataFrame, min_bars: int =
     )
 
 
+def _varies(name: str) -> Column:
+    return F.max(name) - F.min(name) > _ROUNDING * F.abs(F.max(name))
+
+
 def _cov_name(x: str, y: str) -> str:
     return f"cov_{min(x, y)}_{max(x, y)}"
 

@@ -11,7 +11,7 @@ from moodtape.operators.audit_log import distinct_checks, label_alerts
 from moodtape.operators.validation import screen_bars
 from moodtape.schemas import Table
 from moodtape.sources.store import Change, Store
-from moodtape.streaming.runner import run_batches, upsert_updates
+from moodtape.streaming.runner import run_batches, upsert_days
 
 ENDED_SILENCES = Table("ended_silences", "symbol string, silent_from timestamp_ntz, resumed_at timestamp_ntz")
 LAST_LANDINGS = Table("last_landings", "symbol string, landed_at timestamp_ntz")
@@ -94,4 +94,4 @@ def stream_landing_quality(
         F.count_if(reasons.contains("negative_")).alias("negative_values"),
     )
     dated = days.withColumn("date", utc_day(F.unix_seconds("window.start")))
-    return upsert_updates(store, "stream_landing_quality", dated, LANDING_QUALITY, every)
+    return upsert_days(store, "stream_landing_quality", dated, LANDING_QUALITY, every)

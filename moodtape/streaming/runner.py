@@ -10,6 +10,10 @@ from moodtape.schemas import Table
 from moodtape.sources.scratch import materialize, scratch_scope
 from moodtape.sources.store import Change, Step, Store
 
+DAILY_STATE_PARTITIONS = 4
+
+_PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
+
 
 def read_landing(spark: SparkSession, folder: str, schema: StructType | str, **options: str) -> DataFrame:
     """The Parquet files under a folder, oldest first. ``options`` may bound a batch, as ``maxFilesPerTrigger`` does."""
@@ -44,12 +48,22 @@ def run_batches(
     return writer.foreachBatch(apply_once).trigger(**trigger).start()
 
 
-def upsert_updates(store: Store, job: str, aggregate: DataFrame, table: Table, every: str | None) -> StreamingQuery:
-    """Start a job that mirrors a streaming aggregate in ``table``, writing the groups that each batch changed."""
+def upsert_days(store: Store, job: str, aggregate: DataFrame, table: Table, every: str | None) -> StreamingQuery:
+    """Mirror a streaming aggregate by day in ``table``, writing the days that each batch changed.
+
+    A stream keeps for good the number of partitions that it starts with. State of one row per day
+    needs only a few, however many the session uses for large tables.
+    """
 
     def apply(changed: DataFrame, change: Change) -> None:
         changed = materialize(changed)
         if not changed.isEmpty():
             change.upsert(table, changed)
 
-    return run_batches(store, job, aggregate, apply, every, output_mode="update")
+    settings = aggregate.sparkSession.conf
+    usual = settings.get(_PARTITIONS_SETTING)
+    settings.set(_PARTITIONS_SETTING, min(int(usual), DAILY_STATE_PARTITIONS))
+    try:
+        return run_batches(store, job, aggregate, apply, every, output_mode="update")
+    finally:
+        settings.set(_PARTITIONS_SETTING, usual)

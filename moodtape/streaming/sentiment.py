@@ -13,7 +13,7 @@ from moodtape.schemas import BAR_KEY, Table
 from moodtape.sources.scratch import materialize
 from moodtape.sources.sentiment_answers import daily_readings, invalid_payloads
 from moodtape.sources.store import Change, Store
-from moodtape.streaming.runner import run_batches, upsert_updates
+from moodtape.streaming.runner import run_batches, upsert_days
 
 SCORE_READINGS = Table(
     "score_readings", "date date, first_score int, fear_greed int, payload_count bigint", key=("date",)
@@ -38,7 +38,7 @@ def stream_sentiment_index(store: Store, payloads: DataFrame, every: str | None
         F.max_by("fear_greed", "payload_id").alias("fear_greed"),
         F.count("*").alias("payload_count"),
     )
-    return upsert_updates(store, "stream_sentiment_index", days, SCORE_READINGS, every)
+    return upsert_days(store, "stream_sentiment_index", days, SCORE_READINGS, every)
 
 
 def stream_payload_quarantine(store: Store, payloads: DataFrame, every: str | None = None) -> StreamingQuery:

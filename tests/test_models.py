@@ -75,10 +75,11 @@ def test_regressions_without_a_unique_fit_are_null(spark):
     rng = np.random.default_rng(0)
     rows = [("COLLINEAR", day(n), r, 3 * r + 0.1, n) for n, r in enumerate(rng.random(40), 1)]
     rows += [("FLAT VOLUME", day(n), rng.random(), rng.random(), 7) for n in range(1, 41)]
+    rows += [("ROUNDING", day(n), rng.random(), 0.1 * n / n, n) for n in range(1, 41)]
     rows += [("FLAT SCORE", day(n), rng.random(), rng.random(), n) for n in range(41, 81)]
     prices = small_table(spark, "symbol string, date date, returns double, volatility double, volume long", rows)
     scores = small_table(spark, SCORES, [(day(n), n * n % 17 if n <= 40 else 50) for n in range(1, 81)])
-    assert [row[1:] for row in tuples(regression.confidence_regression(prices, scores))] == [(40, *[None] * 5)] * 3
+    assert [row[1:] for row in tuples(regression.confidence_regression(prices, scores))] == [(40, *[None] * 5)] * 4
 
 
 def test_clusters_are_settled_and_beat_a_cut_by_risk(spark, market_folder, market_bars):
