@@ -5,7 +5,7 @@ succeeded, one small numbered JSON file in ``<root>/_manifests`` names the folde
 up each table. A job that stops earlier has changed nothing, a job may read the table that it
 replaces, and readers never see half a refresh. Nothing is overwritten or deleted.
 
-One application writes to a store at a time; any number may read.
+Only the newest manifest is ever read. One application writes to a store at a time; any number may read.
 """
 
 import json
