@@ -8,18 +8,21 @@ from pyspark.sql import functions as F
 from moodtape.sources.scratch import materialize
 
 
-def connected_components(links: DataFrame) -> DataFrame:
+def connected_components(links: DataFrame, ordered_passes: int = 0) -> DataFrame:
     """Give every ``node`` of the undirected ``links`` (``a``, ``b``) a ``component``, one of its nodes.
 
     In each pass every node merges into whichever of itself and its neighbours hashes lowest. That
     removes a constant share of the nodes whatever the graph's shape, so even a long chain takes
     logarithmically many passes. A hub's neighbours are reduced before the shuffle, and both sides
     of each join are written tables, which lets adaptive execution split a hub's partition.
+
+    The first ``ordered_passes`` compare the nodes themselves instead of their hashes. A star around
+    its smallest node then merges at once, where hashes would only halve it.
     """
     links = materialize(links.where(F.col("a") != F.col("b")))
     merges = []
     for seed in count():
-        merges.append(materialize(_lowest_neighbours(links, seed)))
+        merges.append(materialize(_lowest_neighbours(links, seed if seed >= ordered_passes else None)))
         links = materialize(_contract(links, merges[-1]))
         if links.isEmpty():
             break
@@ -33,8 +36,9 @@ def connected_components(links: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node")) for end in "ab"]
+def _lowest_neighbours(links: DataFrame, seed: int | None) -> DataFrame:
+    draws = {end: F.lit(0) if seed is None else F.xxhash64(F.lit(seed), end) for end in "ab"}
+    ends = [F.struct(draw.alias("draw"), F.col(end).alias("node")) for end, draw in draws.items()]
     offers = links.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("lower"))
     return offers.groupBy("node").agg(F.min("lower").node.alias("component"))
 
