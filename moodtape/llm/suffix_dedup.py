@@ -6,7 +6,7 @@ into buckets that are sorted apart. A window's bucket is its *anchor*, the small
 shorter strings inside it. Equal windows have equal anchors, so no match is lost, and neighbouring
 windows mostly have too, so they travel together as one *run*.
 
-1. Runs are counted by anchor, without their text. A run alone with its anchor is fresh.
+1. Runs are counted by anchor, without their text. A run whose anchor occurs only once is fresh.
 2. The other runs fetch their bytes, and equal ones are aggregated to the earliest.
 3. Each bucket's suffixes are sorted, and their longest previous factors tell the fresh ones.
 4. Every document loses what is covered by a window that nothing reported as fresh.
@@ -25,16 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodtape.distributed.partitions import spread
-from moodtape.llm.batches import (
-    binary_array,
-    byte_blocks,
-    flat_bytes,
-    list_per_row,
-    merge_ranges,
-    offsets_of,
-    owners_of,
-    ranges,
-)
+from moodtape.llm.batches import byte_blocks, flat_bytes, list_per_row, merge_ranges, offsets_of, owners_of, ranges
 from moodtape.llm.columns import bytes_outside, named, or_empty, ordering_id, text_outside
 from moodtape.llm.previous_factors import longest_previous_factors
 
@@ -145,17 +136,20 @@ def _blocks(batches: Batches, limit: int) -> Iterator[tuple[pa.RecordBatch, np.n
 
 def _all_runs(batches: Batches, width: int) -> Batches:
     for docs, data, offsets in _blocks(batches, _HASHED_AT_ONCE):
-        yield _run_rows(docs, offsets, *_anchored_runs(data, offsets, width))
+        *runs, periodic = _anchored_runs(data, offsets, width)
+        rows = _run_rows(docs, offsets, *runs)
+        # A run that holds its anchor twice may repeat itself, so it is counted twice.
+        yield pa.concat_batches([rows, rows.filter(periodic)])
 
 
 def _shared_runs(batches: Batches, width: int) -> Batches:
     for docs, data, offsets in _blocks(batches, 8 * _HASHED_AT_ONCE):
         gap_starts, gap_ends = _unreported(docs, offsets, width)
         sources = ranges(gap_starts, gap_ends - gap_starts)
-        anchors, starts, sizes = _anchored_runs(data[sources], offsets_of(gap_ends - gap_starts), width)
-        starts, lengths = sources[starts], sizes + width - 1
-        content = binary_array(data[ranges(starts, lengths)], offsets_of(lengths)).cast(pa.binary())
-        yield _run_rows(docs, offsets, anchors, starts, sizes).append_column("bytes", content)
+        anchors, starts, sizes, _ = _anchored_runs(data[sources], offsets_of(gap_ends - gap_starts), width)
+        starts, raw = sources[starts], data.tobytes()
+        content = [raw[start : start + size + width - 1] for start, size in zip(starts.tolist(), sizes.tolist())]
+        yield _run_rows(docs, offsets, anchors, starts, sizes).append_column("bytes", pa.array(content, pa.binary()))
 
 
 def _fresh_runs(batches: Batches, width: int) -> Batches:
@@ -179,27 +173,34 @@ def _removed_spans(batches: Batches, width: int) -> Batches:
 
 
 def _anchored_runs(data: np.ndarray, offsets: np.ndarray, width: int) -> tuple[np.ndarray, ...]:
-    """The anchor, first byte and number of windows of each run in some texts."""
-    if len(data) < width:
-        return (np.zeros(0, np.int64),) * 3
-    hashes, covered = data * _HASH_FACTOR, 1
-    while 2 * covered <= width // 2:
-        hashes ^= hashes >> np.uint64(29)
-        hashes, covered = hashes[:-covered] * _HASH_FACTOR + hashes[covered:], 2 * covered
-    seen, wanted = 1, width - covered + 1
-    while seen < wanted:
-        step = min(seen, wanted - seen)
-        hashes, seen = np.minimum(hashes[:-step], hashes[step:]), seen + step
-
+    """Each run in some texts: its anchor, first byte and number of windows, and whether its anchor recurs in it."""
+    anchors, leading = _window_anchors(data, width)
     stops = _window_stops(offsets, width)
-    cuts = np.sort(np.concatenate([np.flatnonzero(hashes[1:] != hashes[:-1]) + 1, offsets, stops]))
+    cuts = np.sort(np.concatenate([np.flatnonzero(anchors[1:] != anchors[:-1]) + 1, offsets, stops]))
     starts, ends = cuts[:-1][np.diff(cuts) > 0], cuts[1:][np.diff(cuts) > 0]
     inside = starts < stops[owners_of(starts, offsets)]
     starts, ends = starts[inside], ends[inside]
+
     # Periodic text keeps one anchor for as long as it lasts, so long runs are cut.
     parts = -((starts - ends) // _MAX_WINDOWS)
     starts = np.repeat(starts, parts) + _MAX_WINDOWS * ranges(np.zeros_like(parts), parts)
-    return hashes[starts].view(np.int64), starts, np.minimum(np.repeat(ends, parts) - starts, _MAX_WINDOWS)
+    ends = np.minimum(np.repeat(ends, parts), starts + _MAX_WINDOWS)
+    # If a run goes on after a window that begins with the anchor, the anchor occurs again.
+    periodic = np.searchsorted(leading, starts) < np.searchsorted(leading, ends - 1)
+    return anchors[starts].view(np.int64), starts, ends - starts, periodic
+
+
+def _window_anchors(data: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The anchor of every window, and the windows that begin with their anchor's string."""
+    hashes, covered = data * _HASH_FACTOR, 1
+    while 2 * covered <= width // 2:
+        hashes ^= hashes >> np.uint64(29)
+        hashes, covered = hashes[:-covered] * _HASH_FACTOR + hashes[covered:], 2 * covered
+    anchors, seen, wanted = hashes, 1, width - covered + 1
+    while seen < wanted:
+        step = min(seen, wanted - seen)
+        anchors, seen = np.minimum(anchors[:-step], anchors[step:]), seen + step
+    return anchors, np.flatnonzero(anchors == hashes[: len(anchors)])
 
 
 def _window_stops(offsets: np.ndarray, width: int) -> np.ndarray:
