@@ -60,15 +60,16 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Keep the document with the smallest ``doc_id`` of each group, with all its columns.
 
-    Rows that share an id stay or go together, null being one more id after all others. Of rows that
-    also share their text, one stays.
+    Exactly one row of a group stays, also where rows or ids repeat. A null id comes after all
+    others, and different texts under one id are ordered by their hash.
     """
     key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
-    groups = near_duplicate_groups(docs, shingle_words, max_distance)
-    leaders = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(ordering_id().alias(key))
-    kept = docs.withColumn(key, ordering_id()).join(leaders, key, "left_semi")
-    same_row = Window.partitionBy(key, "text").orderBy(F.struct("*").dropFields("text").cast("string"))
-    return kept.withColumn(copy, F.row_number().over(same_row)).where(F.col(copy) == 1).drop(key, copy)
+    keyed = docs.withColumn(key, F.struct(ordering_id().alias("id"), F.xxhash64("text").alias("text")))
+    groups = near_duplicate_groups(keyed.select(F.col(key).alias("doc_id"), "text"), shingle_words, max_distance)
+    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(key))
+    copies = Window.partitionBy(key).orderBy(F.struct("*").dropFields("text").cast("string"))
+    kept = keyed.join(leaders, key, "left_semi").withColumn(copy, F.row_number().over(copies))
+    return kept.where(F.col(copy) == 1).drop(key, copy)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE) -> DataFrame:
