@@ -31,10 +31,10 @@ class Settings:
 
     max_words: int = 2
     hash_bits: int = 18
-    alpha: float = 2.0
-    beta: float = 0.5
+    alpha: float = 20.0
+    beta: float = 1.0
     l1: float = 0.01
-    l2: float = 0.01
+    l2: float = 0.001
     epochs: int = 3
     shards: int = 4
 
