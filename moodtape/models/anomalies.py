@@ -3,10 +3,10 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.operators.features import symbol_history
 from moodtape.schemas import BAR_KEY, BAR_VALUES
 
 ANOMALY_SCORE = 8.0
+NEIGHBOURS = 5
 
 # Per signal, the typical size assumed of a symbol with no history, and the least that any is given.
 # A symbol's own history outweighs the first after a few bars; the second keeps flat series quiet.
@@ -17,21 +17,15 @@ _PRIOR_BARS = 5
 def bar_anomaly_scores(bars: DataFrame, threshold: float = ANOMALY_SCORE) -> DataFrame:
     """Give every bar an ``anomaly_score``, the ``signal`` behind it, and whether it passes ``threshold``.
 
-    Three signals are measured on logarithms: a close that jumps away from both neighbours, an open or
-    close outside the bar's own high and low, and a volume that jumps away from both neighbours. A
-    move that lasts is therefore no anomaly. Each is divided by the symbol's median step or range,
-    which the faults themselves hardly shift, and the largest ratio is the score. Values that are
-    null or not positive give no signal; the fixed rules report those.
+    Three signals are measured on logarithms: a close that stands out from the medians of the known
+    closes before and after it, an open or close outside the bar's own high and low, and a volume
+    that stands out as a close may. So two bad prints in a row are caught, their sound neighbours
+    are not, and a move that lasts is no anomaly. Each signal is divided by its median size for the
+    symbol, which the faults themselves hardly shift, and the largest ratio is the score. Values that
+    are null or not positive give no signal; the fixed rules report those.
     """
-    history = symbol_history()
-    logs = bars.select(*BAR_KEY, *(F.ln(name).alias(name) for name in BAR_VALUES))
-    steps = logs.withColumns(
-        {
-            f"{name}_{side}": F.col(name) - neighbour(name, 1).over(history)
-            for name in ("close", "volume")
-            for side, neighbour in (("in", F.lag), ("out", F.lead))
-        }
-    )
+    logs = bars.select(*BAR_KEY, *(F.ln(name).alias(name) for name in BAR_VALUES)).repartition("symbol")
+    steps = _against_neighbours(_against_neighbours(logs, "close"), "volume")
     top, bottom = F.greatest("open", "close"), F.least("open", "close")
     signals = {
         "price_spike": (_spike("close"), F.abs("close_in")),
@@ -52,9 +46,26 @@ def bar_anomaly_scores(bars: DataFrame, threshold: float = ANOMALY_SCORE) -> Dat
     )
 
 
+def _against_neighbours(logs: DataFrame, name: str) -> DataFrame:
+    """Add a value's distance from the median of the known ones before it (``_in``) and after it (``_out``).
+
+    Near either end of a history a side is too short to outvote two faults, and both sides are pooled.
+    """
+    known = Window.partitionBy("symbol", F.isnull(name)).orderBy("date")
+    frames = {f"{name}_in": known.rowsBetween(-NEIGHBOURS, -1), f"{name}_out": known.rowsBetween(1, NEIGHBOURS)}
+    sides = logs.withColumns({side: F.collect_list(name).over(frame) for side, frame in frames.items()})
+    inner = F.least(*map(F.size, frames)) == NEIGHBOURS
+    pooled = F.concat(*frames, F.array(name))
+    return sides.withColumns({side: F.col(name) - _median(F.when(inner, F.col(side)).otherwise(pooled)) for side in frames})
+
+
+def _median(values: Column) -> Column:
+    return F.get(F.sort_array(values), F.shiftright(F.size(values), 1))
+
+
 def _spike(name: str) -> Column:
-    """How far a value stands out from both neighbours on the same side, or from the only one it has."""
-    before, after = F.coalesce(f"{name}_in", f"{name}_out"), F.coalesce(f"{name}_out", f"{name}_in")
+    """How far a value stands out, in the same direction, from what comes before it and what comes after it."""
+    before, after = F.col(f"{name}_in"), F.col(f"{name}_out")
     return F.when(before * after > 0, F.least(F.abs(before), F.abs(after)))
 
 

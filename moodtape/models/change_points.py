@@ -1,4 +1,8 @@
-"""Shifts between calm and turbulent spells, by penalised optimal partitioning (Jackson and others, 2005)."""
+"""Shifts between calm and turbulent spells, by penalised optimal partitioning (Jackson and others, 2005).
+
+Inside a spell, returns follow Student's t at one scale. Its heavy tails explain a lone bad print
+without a spell, so no return has to be capped.
+"""
 
 import numpy as np
 import pandas as pd
@@ -9,11 +13,9 @@ from moodtape.models.histories import return_histories
 
 MIN_SPELL = 15
 PENALTY = 3.0
-
-# The largest moves of a history are pulled in to this quantile, so that a bad print is not a spell.
-_CAP_QUANTILE = 0.98
-# A flat spell counts as this share of the history's variance, which keeps its logarithm finite.
-_FLAT = 1e-6
+DEGREES_OF_FREEDOM = 5
+# The scales that a spell may have, about 17% apart: from a price that stands still to one that is all noise.
+SCALES = np.geomspace(1e-6, 1e2, 120)
 
 
 def volatility_change_points(prices: DataFrame, min_spell: int = MIN_SPELL, penalty: float = PENALTY) -> DataFrame:
@@ -39,28 +41,34 @@ def volatility_change_points(prices: DataFrame, min_spell: int = MIN_SPELL, pena
     )
 
 
+def misfits(squares: np.ndarray) -> np.ndarray:
+    """Minus twice the log-likelihood of each squared return at each of the ``SCALES``, less a constant."""
+    variances = SCALES**2
+    return np.log(variances) + (DEGREES_OF_FREEDOM + 1) * np.log1p(squares[:, None] / (DEGREES_OF_FREEDOM * variances))
+
+
 def spell_starts(squares: np.ndarray, min_spell: int, penalty: float) -> list[int]:
-    """Where the spells after the first begin, in the best split of squared returns into constant variances."""
-    count, floor = len(squares), _FLAT * squares.mean()
-    totals = np.concatenate([[0.0], squares.cumsum()])
-    cost, last_start = np.full(count + 1, np.inf), np.zeros(count + 1, dtype=int)
+    """Where the spells after the first begin in the best split of squared returns. The work is linear in the days."""
+    count = len(squares)
+    totals = np.vstack([np.zeros(len(SCALES)), misfits(squares).cumsum(axis=0)])
+    cost, best_opening = np.full(count + 1, np.inf), np.full(len(SCALES), np.inf)
     cost[0] = 0.0
     # Ends less than one spell apart cannot build on each other, so they are solved together.
     for first_end in range(min_spell, count + 1, min_spell):
         ends = np.arange(first_end, min(first_end + min_spell, count + 1))
-        lengths = ends[:, None] - np.arange(first_end)
-        fits = lengths * np.log((totals[ends, None] - totals[:first_end]) / lengths + floor)
-        options = np.where(lengths >= min_spell, cost[:first_end] + fits, np.inf)
-        cost[ends], last_start[ends] = options.min(axis=1) + penalty * np.log(count), options.argmin(axis=1)
-    starts = []
-    while count := int(last_start[count]):
-        starts.append(count)
-    return starts[::-1]
+        latest = ends - min_spell
+        openings = np.minimum(np.minimum.accumulate(cost[latest, None] - totals[latest]), best_opening)
+        cost[ends], best_opening = (openings + totals[ends]).min(axis=1) + penalty * np.log(count), openings[-1]
+
+    starts = [count]
+    while end := starts[-1]:
+        allowed = slice(end - min_spell + 1)
+        starts.append(int((cost[allowed] + (totals[end] - totals[allowed]).min(axis=1)).argmin()))
+    return starts[-2:0:-1]
 
 
 def _shifts(returns: np.ndarray, min_spell: int, penalty: float) -> list[dict]:
     squares = np.square(returns)
-    squares = np.minimum(squares, np.quantile(squares, _CAP_QUANTILE, method="lower"))
-    starts = spell_starts(squares, min_spell, penalty) if squares.any() else []
+    starts = spell_starts(squares, min_spell, penalty)
     levels = [spell.mean() ** 0.5 for spell in np.split(squares, starts)]
     return [{"start": start, "before": levels[index], "after": levels[index + 1]} for index, start in enumerate(starts)]

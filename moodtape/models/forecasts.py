@@ -17,13 +17,12 @@ from moodtape.operators.features import VOLATILITY_BARS, symbol_history
 from moodtape.operators.scores import join_daily_score
 from moodtape.sources.scratch import materialize
 
-# Moves are capped so that a bad print cannot dominate a fit, and lifted so that 0 has a logarithm.
+# The default of ``max_move``: in a feature, no single return counts for more, so a bad print cannot dominate it.
 MAX_MOVE = 0.25
+# Moves are lifted by this much, so that 0 has a logarithm.
 MIN_MOVE = 1e-4
 MOOD_HALF_LIVES = (2, 7, 21)
 MOOD_MEMORY_DAYS = 90
-# A day counts fully in the nowcast's fit once this many symbols trade; thin days count far less.
-BROAD_MARKET = 100
 # Scores are kept this far from the ends of the scale, where log-odds are infinite.
 SCALE_MARGIN = 0.03
 
@@ -31,32 +30,41 @@ _TURBULENCE = ["last_week", "last_month", "usual"]
 _RIDGE = 1e-4
 
 
-def volatility_forecast(prices: DataFrame, cutoff: Day, horizon: int = VOLATILITY_BARS) -> DataFrame:
+def volatility_forecast(
+    prices: DataFrame, cutoff: Day, horizon: int = VOLATILITY_BARS, max_move: float = MAX_MOVE
+) -> DataFrame:
     """Predict the volatility ``horizon`` bars ahead, beside the ``actual`` one where that is known.
 
     The regression is on logarithms, so it aims at the typical outcome rather than the mean.
+    ``max_move`` limits what one return adds to a feature; outcomes and forecasts have no limit.
     """
-    bars = _with_outcome(prices, "volatility", horizon)
-    label = F.ln(F.least("outcome", F.lit(MAX_MOVE)) + MIN_MOVE)
+    bars = _with_outcome(prices, "volatility", horizon, max_move)
+    label = F.ln(F.col("outcome") + MIN_MOVE)
     fitted = _fit(_known_before(bars, cutoff), _TURBULENCE, label, "gaussian", untrained=F.col("last_month"))
-    predicted = clamp(F.exp(fitted) - MIN_MOVE, 0.0, 1.0).alias("predicted")
+    predicted = F.greatest(F.exp(fitted) - MIN_MOVE, F.lit(0.0)).alias("predicted")
     return bars.where(F.col("date") >= cutoff).select(
         "symbol", "date", "volatility", F.col("outcome").alias("actual"), predicted
     )
 
 
-def large_move_classifier(prices: DataFrame, cutoff: Day, large: float = 0.05) -> DataFrame:
-    """The probability that a symbol's next bar moves by more than ``large``, by logistic regression."""
-    bars = _with_outcome(prices, "returns", 1).withColumn("large_move", F.abs("outcome") > large)
+def large_move_classifier(prices: DataFrame, cutoff: Day, large: float = 0.05, max_move: float = MAX_MOVE) -> DataFrame:
+    """The probability that a symbol's next bar moves by more than ``large``, by logistic regression.
+
+    Its features are those of ``volatility_forecast``.
+    """
+    bars = _with_outcome(prices, "returns", 1, max_move).withColumn("large_move", F.abs("outcome") > large)
     probability = _fit(_known_before(bars, cutoff), _TURBULENCE, F.col("large_move"), "binomial", untrained=F.lit(0.5))
     return bars.where(F.col("date") >= cutoff).select("symbol", "date", "large_move", probability.alias("probability"))
 
 
-def sentiment_nowcast(prices: DataFrame, scores: DataFrame, cutoff: Day) -> DataFrame:
+def sentiment_nowcast(
+    prices: DataFrame, scores: DataFrame, cutoff: Day, memory_days: int = MOOD_MEMORY_DAYS
+) -> DataFrame:
     """Estimate each trading day's score from the market's recent breadth, remembered at three half-lives.
 
     Breadth is the share of rising symbols less that of falling ones, which no bad print can sway.
-    The regression is on the score's log-odds, so every estimate lies on the scale.
+    The regression is on the score's log-odds, so every estimate lies on the scale. A day weighs
+    by the square of its number of symbols, and is forgotten after ``memory_days``.
     """
     market = prices.groupBy("date").agg(
         F.zeroifnull(F.avg(F.signum("returns"))).alias("breadth"), F.count("*").alias("symbols")
@@ -64,7 +72,7 @@ def sentiment_nowcast(prices: DataFrame, scores: DataFrame, cutoff: Day) -> Data
     age = F.col("age")
     memories = {f"half_life_{days}": F.col("breadth") * F.pow(0.5, age / days) for days in MOOD_HALF_LIVES}
     days = (
-        market.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(MOOD_MEMORY_DAYS - 1))))
+        market.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(memory_days - 1))))
         .groupBy(F.date_add("date", age).alias("date"))
         .agg(
             F.max(F.when(age == 0, F.col("symbols"))).alias("symbols"),
@@ -76,16 +84,16 @@ def sentiment_nowcast(prices: DataFrame, scores: DataFrame, cutoff: Day) -> Data
 
     training = days.where((F.col("date") < cutoff) & F.col("fear_greed").isNotNull())
     share = clamp(F.col("fear_greed") / 100, SCALE_MARGIN, 1 - SCALE_MARGIN)
-    weight = F.least("symbols", F.lit(BROAD_MARKET)) ** 2
+    weight = F.col("symbols") ** 2
     log_odds = _fit(training, list(memories), F.ln(share / (1 - share)), "gaussian", F.lit(0.0), weight)
     estimate = (100 * _logistic(log_odds)).alias("estimate")
     return days.where(F.col("date") >= cutoff).select("date", "fear_greed", estimate)
 
 
-def _with_outcome(prices: DataFrame, column: str, bars_ahead: int) -> DataFrame:
+def _with_outcome(prices: DataFrame, column: str, bars_ahead: int, max_move: float) -> DataFrame:
     """Bars with a volatility, their recent turbulence, and ``column`` of a later bar as the ``outcome``."""
     history = symbol_history()
-    move = clamp(F.abs("returns"), 0.0, MAX_MOVE) + MIN_MOVE
+    move = clamp(F.abs("returns"), 0.0, max_move) + MIN_MOVE
     bars = prices.select(
         "symbol",
         "date",

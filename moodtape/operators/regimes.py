@@ -9,8 +9,6 @@ from moodtape.functions.numeric import percent_change
 from moodtape.operators.scores import daily_scores
 from moodtape.sources.scratch import materialize
 
-_DRAWS = 2**53
-
 
 def daily_regimes(scores: DataFrame) -> DataFrame:
     """Each scored day with its regime. The calendar bounds the result, so it is safe to broadcast."""
@@ -63,21 +61,16 @@ def regime_episodes(bars: DataFrame, scores: DataFrame) -> DataFrame:
 def sentiment_price_sample(bars: DataFrame, scores: DataFrame, size: int = 1000, seed: int = 0) -> DataFrame:
     """A uniform, repeatable sample of ``size`` closes from each regime.
 
-    A hash of symbol and day is each point's draw, and the lowest draws win. Draws above a cut that
-    twice ``size`` plus 200 points are expected to pass cannot matter and are never ranked.
+    A hash of symbol and day is each point's draw, and the lowest draws win. Every task keeps
+    its own lowest before the shuffle.
     """
     scored = bars.where(F.col("close").isNotNull()).join(F.broadcast(daily_regimes(scores)), "date")
     points = scored.select("symbol", "date", "regime", "fear_greed", "close")
     per_regime = F.broadcast(points.groupBy("regime").agg(F.count("*").alias("regime_points")))
-    draw = F.pmod(F.xxhash64(F.lit(seed), "symbol", "date"), F.lit(_DRAWS)) / _DRAWS
+    draw = F.xxhash64(F.lit(seed), "symbol", "date")
     place = F.row_number().over(Window.partitionBy("regime").orderBy(draw, "symbol", "date"))
-    return (
-        points.join(per_regime, "regime")
-        .where(draw * F.col("regime_points") < 2 * size + 200)
-        .withColumn("place", place)
-        .where(F.col("place") <= size)
-        .select(*points.columns, "regime_points")
-    )
+    drawn = points.withColumn("place", place).where(F.col("place") <= size)
+    return drawn.join(per_regime, "regime").select(*points.columns, "regime_points")
 
 
 def _episode_days(scores: DataFrame) -> DataFrame:
