@@ -23,15 +23,15 @@ def return_profiles(prices: DataFrame) -> DataFrame:
     return packed.withColumn("profile", F.transform(ages, lambda age: F.try_element_at("by_age", age))).drop("by_age")
 
 
-def filled_profiles(prices: DataFrame, min_returns: int = 60) -> DataFrame:
-    """The profiles with at least ``min_returns`` returns, gaps read as 0, unless that leaves them constant."""
-    return (
+def filled_profiles(prices: DataFrame, min_returns: int = 60, keep_constant: bool = False) -> DataFrame:
+    """The profiles with at least ``min_returns`` returns, gaps read as 0. By default they must then vary."""
+    filled = (
         return_profiles(prices)
         .where(F.col("return_count") >= min_returns)
         .withColumn("profile", F.transform("profile", lambda value: F.coalesce(value, F.lit(0.0))))
-        .where(F.array_min("profile") < F.array_max("profile"))
         .drop("return_count")
     )
+    return filled if keep_constant else filled.where(F.array_min("profile") < F.array_max("profile"))
 
 
 def unit_vectors(profiles: np.ndarray) -> np.ndarray:

@@ -1,10 +1,14 @@
 """Searching the whole market for assets that move almost identically.
 
-Profiles are hashed by the sides they take of random hyperplanes (Charikar, 2002). Two at a small
-angle usually agree on a whole band of such bits, so only profiles that share a band are compared.
+A profile's signature is the sides that it takes of 256 random hyperplanes (Charikar, 2002). Two
+profiles at a small angle differ in few of those bits, and usually agree on a whole band of them.
+Only symbols and signatures are shuffled per band. Pairs that share a band are screened by the bits
+in which they differ, and only the survivors fetch their profiles.
 """
 
 import math
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -15,10 +19,18 @@ from moodtape.distributed.tiles import Arrays, as_numpy, compare_in_tiles
 from moodtape.operators.profiles import PROFILE_DAYS, filled_profiles, unit_vectors
 from moodtape.sources.scratch import materialize
 
-BUCKET_SYMBOLS = 64
+SIGNATURE_BITS = 256
 BLOCK_SYMBOLS = 1024
 
 
+class Layout(NamedTuple):
+    """``bands`` of ``bits`` each, and the most bits in which two signatures may differ."""
+
+    bits: int
+    bands: int
+    max_distance: int
+
+
 def approx_correlated_pairs(
     prices: DataFrame,
     min_corr: float = 0.95,
@@ -29,38 +41,60 @@ def approx_correlated_pairs(
     """Pairs of symbols whose recent returns correlate by at least ``min_corr``, with the exact figure.
 
     A pair right at the limit is missed with probability ``miss_rate``, closer pairs far less often.
-    A crowded bucket is split into tiles and still compared in full.
+    A crowded bucket is split into tiles and still screened in full.
     """
-    profiles = materialize(filled_profiles(prices).select("symbol", "profile"))
-    bits, bands = band_layout(profiles.count(), min_corr, miss_rate)
-
-    @F.arrow_udf("array<bigint>")
-    def buckets(batch: pa.Array) -> pa.Array:
-        planes = np.random.default_rng(seed).standard_normal((bands, PROFILE_DAYS, bits))
-        vectors = unit_vectors(as_numpy(batch))
-        keys = np.column_stack([(vectors @ band > 0) @ (1 << np.arange(bits)) for band in planes])
-        return pa.ListArray.from_arrays(np.arange(len(keys) + 1) * bands, keys.ravel())
-
-    def verify(tile: Arrays, own: np.ndarray) -> Arrays:
-        vectors, keys = unit_vectors(tile["profile"]), tile["buckets"]
-        corr = np.minimum(vectors @ vectors.T, 1.0)
-        a, b = np.nonzero(own & (corr >= min_corr))
+
+    @F.arrow_udf("struct<unit: array<double>, signature: array<bigint>>")
+    def sign(batch: pa.Array) -> pa.Array:
+        units = unit_vectors(as_numpy(batch))
+        sides = units @ np.random.default_rng(seed).standard_normal((PROFILE_DAYS, SIGNATURE_BITS)) > 0
+        columns = [_as_lists(units), _as_lists(np.packbits(sides, axis=1).view(np.int64))]
+        return pa.StructArray.from_arrays(columns, ["unit", "signature"])
+
+    profiles = materialize(filled_profiles(prices).withColumn("signed", sign("profile")).select("symbol", "signed.*"))
+    layout = band_layout(profiles.count(), min_corr, miss_rate)
+    pairs = _similar_signatures(profiles.drop("unit"), layout, block_symbols, seed)
+    for side in "ab":
+        pairs = pairs.join(profiles.drop("signature").toDF(f"symbol_{side}", f"unit_{side}"), f"symbol_{side}")
+    dot = F.aggregate(F.zip_with("unit_a", "unit_b", lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+    exact = pairs.select("symbol_a", "symbol_b", F.least(dot, F.lit(1.0)).alias("corr"))
+    return exact.where(F.col("corr") >= min_corr)
+
+
+def band_layout(symbols: int, min_corr: float, miss_rate: float) -> Layout:
+    """Bands wide enough to leave most symbols alone in their bucket, and enough of them to hold ``miss_rate``."""
+    bits, flips = max(symbols, 1).bit_length() + 4, math.acos(min_corr) / math.pi
+    distances = range(SIGNATURE_BITS + 1)
+    chances = np.array([math.comb(SIGNATURE_BITS, d) * flips**d * (1 - flips) ** (SIGNATURE_BITS - d) for d in distances])
+    max_distance = int(np.searchsorted(chances.cumsum(), 1 - miss_rate / 2))
+    band_differs = 1 - (1 - np.arange(max_distance + 1) / SIGNATURE_BITS) ** bits
+    bands = next(n for n in count(1) if chances[: max_distance + 1] @ (1 - band_differs**n) >= 1 - miss_rate)
+    return Layout(bits, bands, max_distance)
+
+
+def _similar_signatures(signed: DataFrame, layout: Layout, block_symbols: int, seed: int) -> DataFrame:
+    """Each pair of symbols whose signatures share a band and are close, once."""
+    drawn = np.random.default_rng([seed, 1]).integers(SIGNATURE_BITS, size=(layout.bands, layout.bits))
+    masks = np.packbits((drawn[:, :, None] == np.arange(SIGNATURE_BITS)).any(axis=1), axis=1).view(np.int64)
+
+    def screen(tile: Arrays, own: np.ndarray) -> Arrays:
+        a, b = np.nonzero(own)
+        differing = tile["signature"][a] ^ tile["signature"][b]
+        close = np.flatnonzero(np.bitwise_count(differing.view(np.uint64)).sum(axis=1) <= layout.max_distance)
         # Only the first band in which a pair meets reports it, so no shuffle has to remove repeats.
-        for earlier in range(tile["band"][0]):
-            apart = keys[a, earlier] != keys[b, earlier]
-            a, b = a[apart], b[apart]
-        return {"symbol_a": tile["symbol"][a], "symbol_b": tile["symbol"][b], "corr": corr[a, b]}
+        for earlier in masks[: tile["band"][0] if len(close) else 0]:
+            close = close[(differing[close] & earlier).any(axis=1)]
+        return {"symbol_a": tile["symbol"][a[close]], "symbol_b": tile["symbol"][b[close]]}
 
     group = ["band", "bucket"]
-    hashed = profiles.withColumn("buckets", buckets("profile")).select("*", F.posexplode("buckets").alias(*group))
-    crowded = hashed.groupBy(group).agg(F.ceil(F.count("*") / block_symbols).alias("blocks")).where("blocks > 1")
-    members = hashed.join(materialize(crowded), group, "left").fillna({"blocks": 1})
-    members = members.withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
-    return compare_in_tiles(members, group, verify, "symbol_a string, symbol_b string, corr double")
-
-
-def band_layout(symbols: int, min_corr: float, miss_rate: float) -> tuple[int, int]:
-    """Bits per band, enough to keep buckets small, and then the bands needed to hold ``miss_rate``."""
-    bits = max(4, math.ceil(math.log2(max(symbols, 1) / BUCKET_SYMBOLS)))
-    band_differs = 1 - (1 - math.acos(min_corr) / math.pi) ** bits
-    return bits, math.ceil(math.log(miss_rate, band_differs)) if band_differs else 1
+    each_band = F.posexplode(F.from_json(F.lit(str(masks.tolist())), "array<array<bigint>>")).alias("band", "mask")
+    bucket = F.xxhash64(*(F.col("signature")[word].bitwiseAND(F.col("mask")[word]) for word in range(masks.shape[1])))
+    hashed = signed.select("*", each_band).withColumn("bucket", bucket).drop("mask")
+    sizes = hashed.groupBy(group).count().where(F.col("count") > 1)
+    shared = materialize(sizes.select(*group, F.ceil(F.col("count") / block_symbols).alias("blocks")))
+    members = hashed.join(shared, group).withColumn("block", F.pmod(F.xxhash64("symbol"), "blocks"))
+    return compare_in_tiles(members, group, screen, "symbol_a string, symbol_b string")
+
+
+def _as_lists(matrix: np.ndarray) -> pa.Array:
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
