@@ -10,10 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from moodtape import schemas
 from moodtape.operators.bars import HISTORY_START
+from moodtape.operators.market import DEFAULT_MOMENTUM
+from moodtape.operators.scope import DEFAULT_LOOKBACK
 from moodtape.operators.validation import EmptyInputError
-from moodtape.plans import audit, intake, publish, refresh, reports, updates
+from moodtape.plans import alerts, audit, intake, publish, refresh, reports, updates
+from moodtape.plans.panels import PANELS, Selection
 from moodtape.queries.catalog import QUERIES
 from moodtape.session import build_session
+from moodtape.sources.bar_files import FORMAT_OPTIONS
 from moodtape.sources.database import Database
 from moodtape.sources.feeds import Feeds
 from moodtape.sources.scratch import small_table
@@ -24,6 +28,10 @@ from moodtape.streaming.runner import read_landing
 log = logging.getLogger("moodtape")
 
 
+class UsageError(ValueError):
+    """The arguments of a command do not fit together."""
+
+
 class Run:
     """One invocation: its arguments, and the session, feeds and store that they name."""
 
@@ -36,10 +44,14 @@ class Run:
 
     @property
     def feeds(self) -> Feeds:
+        if not self.args.input:
+            raise UsageError("give --input, the folder of feeds")
         return Feeds(self.spark, self.args.input)
 
     @property
     def store(self) -> Store:
+        if not self.args.store:
+            raise UsageError("give --store, the folder of stored tables")
         return Store(self.spark, self.args.store)
 
     @property
@@ -48,11 +60,14 @@ class Run:
             return small_table(self.spark, "symbol string", [(symbol,) for symbol in self.args.symbols])
         return self.feeds.tracked_symbols
 
+    @property
+    def watchlists(self) -> DataFrame | None:
+        return None if self.args.no_reports else self.feeds.watchlists
+
     def landing(self, name: str) -> DataFrame:
-        """A feed as a stream. The audit log is followed where audits append to it, in the store."""
-        folder = self.store.root / name if name == schemas.AUDIT_LOG.name else self.feeds.path(name)
+        """A feed as a stream."""
         limit = {"maxFilesPerTrigger": self.args.max_files} if self.args.max_files else {}
-        return read_landing(self.spark, folder, schemas.FEEDS[name], **limit)
+        return read_landing(self.spark, self.feeds.path(name), schemas.FEEDS[name], **limit)
 
     def deliver(self, rows: DataFrame) -> None:
         if self.args.output:
@@ -77,6 +92,14 @@ def _refresh_from_responses(run: Run) -> None:
     refresh.refresh_from_responses(run.store, *answers, run.tracked, run.args.start)
 
 
+def _refresh_from_files(run: Run) -> None:
+    """Rebuild the three tables from folders of landed bar files and of sentiment answers."""
+    bar_folders = {name: folder for name in FORMAT_OPTIONS if (folder := getattr(run.args, name))}
+    if not bar_folders:
+        raise UsageError("give at least one of --csv, --json and --parquet")
+    refresh.refresh_from_files(run.store, bar_folders, run.args.answers, run.tracked, run.args.start)
+
+
 def _append(run: Run) -> None:
     """Append the updates that come after each symbol's last stored day."""
     updates.incremental_refresh(run.store, run.feeds.price_updates, run.tracked, run.args.start)
@@ -88,7 +111,7 @@ def _correct(run: Run) -> None:
 
 
 def _load_sentiment(run: Run) -> None:
-    """Replace the stored scores alone, as the refresh stream needs them."""
+    """Replace the stored scores, and rescore the days that change."""
     intake.load_sentiment(run.store, run.feeds.sentiment_feed)
 
 
@@ -98,7 +121,7 @@ def _restate(run: Run) -> None:
 
 
 def _merge_sentiment(run: Run) -> None:
-    """Merge all archived sentiment answers into the score history."""
+    """Merge all archived sentiment answers into the stored scores."""
     updates.merge_sentiment_payloads(run.store, run.feeds.sentiment_payloads)
 
 
@@ -125,15 +148,24 @@ def _adopt_log(run: Run) -> None:
 
 
 def _nightly(run: Run) -> None:
-    """Refresh, audit and release. After a stop, give the same time again."""
+    """Refresh, audit, rebuild the reports and release. After a stop, give the same time again."""
     feeds = run.feeds.price_bars, run.feeds.sentiment_feed
-    audit.nightly_run(run.store, *feeds, run.tracked, run.args.at, run.args.start)
+    audit.nightly_run(run.store, *feeds, run.tracked, run.args.at, run.args.start, run.watchlists)
+
+
+def _release(run: Run) -> None:
+    """After any load: audit, rebuild the reports and release. After a stop, give the same time again."""
+    audit.release_dashboard(run.store, run.watchlists, run.args.at)
 
 
 def _reports(run: Run) -> None:
-    """Replace the briefing, correlation and sentiment tables of all watchlists."""
-    for write in (reports.write_executive_briefing, reports.write_market_drivers, reports.write_sentiment_flow):
-        write(run.store, run.feeds.watchlists)
+    """Rebuild the reports of all watchlists for a preview, without releasing them."""
+    reports.write_reports(run.store, run.feeds.watchlists)
+
+
+def _alerts(run: Run) -> None:
+    """Add the failing checks of newly published audits to the alert outbox."""
+    alerts.alert_on_audits(run.store)
 
 
 def _export(run: Run) -> None:
@@ -155,19 +187,27 @@ def _sql(run: Run) -> None:
 
 
 def _query(run: Run) -> None:
-    """Run a named query over a folder of feeds."""
-    run.deliver(QUERIES[run.args.name](run.spark, run.args.input))
+    """Run a named query over a folder of feeds, or a dashboard panel over a store."""
+    args = run.args
+    choices = {"symbols": args.symbols, "lookback_days": args.lookback, "momentum_days": args.momentum}
+    chosen = {name: value for name, value in choices.items() if value is not None}
+    if args.store and args.name in PANELS:
+        run.deliver(PANELS[args.name](Selection(run.store, released=args.released, **chosen)))
+    elif args.store or args.released or chosen:
+        raise UsageError(f"these options need --store and one of: {', '.join(sorted(PANELS))}")
+    else:
+        run.deliver(QUERIES[args.name](run.spark, run.feeds.folder))
 
 
 def _queries(run: Run) -> None:
-    """List the named queries."""
+    """List the named queries. Those with a star also run over a store."""
     for name, query in QUERIES.items():
-        print(f"{name:30}{query.__doc__}")
+        print(f"{name + '*' * (name in PANELS):30}{query.__doc__}")
 
 
 def _show(run: Run) -> None:
     """Read any stored table, such as a quarantine, a report or a stream's output."""
-    run.deliver(run.store.read(run.store.describe(run.args.table)))
+    run.deliver(run.store.read(run.store.describe(run.args.table), run.args.released))
 
 
 def _compact(run: Run) -> None:
@@ -188,13 +228,18 @@ def _seed_quotes(run: Run) -> None:
 def _stream(run: Run) -> None:
     """Run a streaming job over feeds that are folders of landing files."""
     job, *feeds = STREAMS[run.args.job]
-    scope = {"tracked": run.tracked, "start": run.args.start} if job is prices.stream_refresh else {}
-    job(run.store, *map(run.landing, feeds), every=run.args.every, **scope).awaitTermination()
+    options = {}
+    if job is prices.stream_refresh:
+        options = {"tracked": run.tracked, "start": run.args.start}
+    elif job is prices.stream_volatility_alerts:
+        options = {"watchlists": run.feeds.watchlists, "threshold": run.args.threshold}
+    job(run.store, *map(run.landing, feeds), every=run.args.every, **options).awaitTermination()
 
 
 STREAMS = {
     "refresh": (prices.stream_refresh, "price_bars"),
     "features": (prices.stream_append_features, "price_bars"),
+    "volatility-alerts": (prices.stream_volatility_alerts, "price_bars"),
     "quotes": (prices.stream_latest_quotes, "price_updates"),
     "liquidity": (liquidity.stream_daily_liquidity, "price_bars"),
     "sentiment": (sentiment.stream_sentiment_index, "sentiment_payloads"),
@@ -206,12 +251,18 @@ STREAMS = {
 }
 
 ARGUMENTS = {
-    "--input": {"required": True, "help": "folder of feeds"},
-    "--store": {"required": True, "help": "folder of stored tables"},
-    "--symbols": {"nargs": "+", "help": "tickers to load (default: the tracked_symbols feed)"},
+    "--input": {"help": "folder of feeds"},
+    "--store": {"help": "folder of stored tables"},
+    "--symbols": {"nargs": "+", "help": "tickers (default: all that are tracked or stored)"},
+    "--lookback": {"type": int, "help": f"days before the latest, 0 for all (default: {DEFAULT_LOOKBACK})"},
+    "--momentum": {"type": int, "help": f"days in the momentum window (default: {DEFAULT_MOMENTUM})"},
+    "--threshold": {"type": float, "default": prices.ALERT_VOLATILITY, "help": "volatility above which to alert"},
+    **{f"--{name}": {"help": f"folder of bars as {name} files"} for name in FORMAT_OPTIONS},
+    "--answers": {"required": True, "help": "folder of sentiment answers, named by number as in 17.json"},
+    "--no-reports": {"action": "store_true", "help": "release the tables alone; needs no watchlists"},
     "--start": {"type": date.fromisoformat, "default": HISTORY_START, "help": "first day to load"},
     "--at": {"type": time_in_utc, "default": "now", "help": "UTC time of the run (default: now)"},
-    "--released": {"action": "store_true", "help": "read the tables as last released by a nightly run"},
+    "--released": {"action": "store_true", "help": "read the tables as last released to dashboards"},
     "--url": {"required": True, "help": "JDBC address of the database"},
     "--output": {"help": "new folder for the whole result as Parquet (default: print its first rows)"},
     "--rows": {"type": int, "default": 20, "help": "number of rows to print"},
@@ -223,10 +274,12 @@ ARGUMENTS = {
     "table": {"help": "name of a stored table"},
 }
 
+_READ = ["--store", "--released", "--output", "--rows"]
 _LOAD = ["--input", "--store", "--symbols", "--start"]
 COMMANDS: dict[str, tuple[Callable[[Run], None], list[str]]] = {
     "refresh": (_refresh, _LOAD),
     "refresh-from-responses": (_refresh_from_responses, _LOAD),
+    "refresh-from-files": (_refresh_from_files, [*_LOAD, "--csv", "--json", "--parquet", "--answers"]),
     "append": (_append, _LOAD),
     "correct": (_correct, _LOAD),
     "load-sentiment": (_load_sentiment, ["--input", "--store"]),
@@ -236,16 +289,18 @@ COMMANDS: dict[str, tuple[Callable[[Run], None], list[str]]] = {
     "unpack": (_unpack, ["--input", "--store"]),
     "audit": (_audit, ["--store", "--at"]),
     "adopt-log": (_adopt_log, ["--input", "--store"]),
-    "nightly": (_nightly, [*_LOAD, "--at"]),
+    "nightly": (_nightly, [*_LOAD, "--at", "--no-reports"]),
+    "release": (_release, ["--input", "--store", "--at", "--no-reports"]),
+    "alerts": (_alerts, ["--store"]),
     "reports": (_reports, ["--input", "--store"]),
     "export": (_export, ["--store"]),
     "publish": (_publish, ["--store", "--url", "--released"]),
-    "sql": (_sql, ["text", "--store", "--released", "--output", "--rows"]),
+    "sql": (_sql, ["text", *_READ]),
     "seed-quotes": (_seed_quotes, ["--input", "--store"]),
-    "stream": (_stream, ["job", *_LOAD, "--every", "--max-files"]),
-    "query": (_query, ["name", "--input", "--output", "--rows"]),
+    "stream": (_stream, ["job", *_LOAD, "--every", "--max-files", "--threshold"]),
+    "query": (_query, ["name", "--input", *_READ, "--symbols", "--lookback", "--momentum"]),
     "queries": (_queries, []),
-    "show": (_show, ["table", "--store", "--output", "--rows"]),
+    "show": (_show, ["table", *_READ]),
     "compact": (_compact, ["table", "--store"]),
     "unused": (_unused, ["--store"]),
 }
@@ -266,6 +321,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     log.setLevel(logging.INFO)
     try:
         args.action(Run(args))
+    except UsageError as error:
+        parser.error(str(error))
     except (EmptyInputError, MissingTableError) as error:
         log.error("%s", error)
         return 1

@@ -16,6 +16,7 @@ from moodtape.sources.scratch import materialize
 
 VALUES_PER_TASK = 100_000
 
+_SLICES = 16
 _CELLS = 1024
 
 
@@ -36,7 +37,10 @@ def aggregate_with_median(
     bracketed, middle, cell = rows, value, magnitude_cell(value)
     while not brackets.where(F.col("inside") > values_per_task).isEmpty():
         brackets = materialize(_middle_cells(bracketed.where(value.isNotNull()), keys, value, cell))
-        bracketed = rows.join(brackets.drop("inside"), list(keys), "left")
+        # Should Spark shuffle this join instead of broadcasting it, the slices spread a large group.
+        copied = brackets.drop("inside").withColumn("slice", F.explode(F.sequence(F.lit(0), F.lit(_SLICES - 1))))
+        sliced = rows.withColumn("slice", F.pmod(F.hash(*rows.columns), F.lit(_SLICES)))
+        bracketed = sliced.join(copied, [*keys, "slice"], "left").drop("slice")
         middle = clamp(value, low, high)
         across = F.floor(F.zeroifnull(F.try_divide(value - low, high - low)) * _CELLS)
         cell = F.when(value < low, -1).when(value > high, _CELLS + 1).otherwise(across)

@@ -15,6 +15,7 @@ from moodtape.sources.scratch import materialize
 
 MOMENTUM_WINDOWS = (7, 30, 90)
 SCORECARD_VOLATILITY_ROWS = 7
+MIN_BETA_DAYS = 30
 # A volatility must pass its threshold by this much, so that rounding cannot flag a flat series.
 SPIKE_MARGIN = 1e-9
 
@@ -130,13 +131,18 @@ def volatility_spikes(prices: DataFrame, past_bars: int = 90, min_past: int = 30
     return tested.where(F.col("volatility") - F.col("threshold") > SPIKE_MARGIN)
 
 
-def market_beta(prices: DataFrame, min_days: int = 30) -> DataFrame:
+def market_beta(prices: DataFrame, min_days: int = MIN_BETA_DAYS) -> DataFrame:
     """The least-squares line of each symbol's returns on the market's daily median return."""
+    returns = materialize(prices.select("symbol", "date", "returns").dropna(subset=["returns"]))
+    return betas_against(returns, market_returns(returns), min_days)
+
+
+def betas_against(returns: DataFrame, daily: DataFrame, min_days: int = MIN_BETA_DAYS) -> DataFrame:
+    """The same line on a given ``market_return`` per day."""
     own, market = F.col("returns"), F.col("market_return")
-    returns = materialize(prices.select("symbol", "date", own).where(own.isNotNull()))
     beta = F.when(varies(market), F.try_divide(F.covar_pop(own, market), F.var_pop(market)))
     # One market return per day: the calendar bounds the broadcast.
-    fits = returns.join(F.broadcast(market_returns(returns)), "date").groupBy("symbol").agg(
+    fits = returns.where(own.isNotNull()).join(F.broadcast(daily), "date").groupBy("symbol").agg(
         F.count("*").alias("day_count"),
         beta.alias("beta"),
         (F.avg(own) - beta * F.avg(market)).alias("alpha"),

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.distributed.median import aggregate_with_median
@@ -95,9 +95,9 @@ def daily_movers(prices: DataFrame, count: int = 10) -> DataFrame:
     return moves.where(F.col("position") <= count).select("date", "side", "position", "symbol", "returns")
 
 
-def market_returns(prices: DataFrame) -> DataFrame:
-    """Each day's exact median return as ``market_return``. ``prices`` is scanned more than once."""
-    return aggregate_with_median(prices.dropna(subset=["returns"]), ["date"], "returns", "market_return")
+def market_returns(prices: DataFrame, *others: Column) -> DataFrame:
+    """Each day's exact median return as ``market_return``, beside other aggregates. ``prices`` is scanned repeatedly."""
+    return aggregate_with_median(prices.dropna(subset=["returns"]), ["date"], "returns", "market_return", *others)
 
 
 def liquidity_concentration(bars: DataFrame) -> DataFrame:

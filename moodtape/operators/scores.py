@@ -7,6 +7,8 @@ from moodtape.functions.numeric import market_health
 from moodtape.functions.parsing import epoch_day, score_value
 from moodtape.schemas import BAR_KEY, BAR_VALUES, FEATURES
 
+DAY_SLICES = 16
+
 
 def normalize_sentiment(feed: DataFrame) -> DataFrame:
     """One dated whole score per readable record. Repeats and scores off the scale stay for the audit."""
@@ -32,12 +34,16 @@ def join_daily_score(bars: DataFrame, scores: DataFrame, how: str = "left") -> D
     return bars.join(F.broadcast(daily_scores(scores)), "date", how)
 
 
-def join_sentiment(prices: DataFrame, scores: DataFrame) -> DataFrame:
+def join_sentiment(prices: DataFrame, scores: DataFrame, name: str = "fear_greed") -> DataFrame:
     """Each bar once per score of its day, or once with a null score. Nothing is filled forward.
 
     Repeats leave ``scores`` without a size bound, so Spark decides by size whether to broadcast it.
+    Should it shuffle instead, each day's bars are spread over ``DAY_SLICES`` tasks by their symbol.
     """
-    return prices.join(scores, "date", "left").select(*prices.columns, "fear_greed")
+    sliced = prices.withColumn("day_slice", F.pmod(F.hash("symbol"), F.lit(DAY_SLICES)))
+    every_slice = F.explode(F.sequence(F.lit(0), F.lit(DAY_SLICES - 1))).alias("day_slice")
+    copied = scores.select("date", F.col("fear_greed").alias(name), every_slice)
+    return sliced.join(copied, ["date", "day_slice"], "left").select(*prices.columns, name)
 
 
 def add_market_health(rows: DataFrame) -> DataFrame:
@@ -62,16 +68,11 @@ def merge_readings(stored: DataFrame, readings: DataFrame) -> DataFrame:
     return merged.select("date", score, before, "payload_id", action.alias("action"))
 
 
-def revised_scores(prices: DataFrame, combined: DataFrame, newest: DataFrame) -> DataFrame:
-    """The ``newest`` score of each day on which some bar is not stored as one row with that score.
-
-    Only per-day summaries of the two tables are shuffled.
-    """
-    outdated = F.bool_or(~F.equal_null("old_score", "fear_greed")).alias("outdated")
-    stored = join_daily_score(combined.withColumnRenamed("fear_greed", "old_score"), newest, "inner")
-    days = stored.groupBy("date", "fear_greed").agg(outdated, F.count("*").alias("rows"))
-    compared = days.join(prices.groupBy("date").agg(F.count("*").alias("bars")), "date")
-    return compared.where(F.col("outdated") | (F.col("rows") > F.col("bars"))).select("date", "fear_greed")
+def changed_days(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The days whose scores, repeats included, differ between two histories."""
+    signed = before.withColumn("sign", F.lit(-1)).unionByName(after.withColumn("sign", F.lit(1)))
+    surplus = signed.groupBy("date", "fear_greed").agg(F.sum("sign").alias("surplus"))
+    return surplus.where(F.col("surplus") != 0).select("date").distinct()
 
 
 def restate_rows(combined: DataFrame, revised: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from moodtape.functions.numeric import clamp
 from moodtape.functions.stats import pearson
 from moodtape.operators.bars import first_bars
 from moodtape.operators.scope import DEFAULT_LOOKBACK, latest_date
-from moodtape.operators.scores import daily_scores, join_daily_score
+from moodtape.operators.scores import daily_scores, join_daily_score, join_sentiment
 from moodtape.operators.series import pct_delta
 
 # How many scores back the sentiment tile compares with.
@@ -45,7 +45,7 @@ def sentiment_summary(series: DataFrame) -> DataFrame:
 
 def sentiment_overlay(combined: DataFrame, series: DataFrame) -> DataFrame:
     """Each close and stored score once per series score of its day, or once beside a null."""
-    overlay = combined.join(series.withColumnRenamed("fear_greed", "fear_greed_sentiment"), "date", "left")
+    overlay = join_sentiment(combined, series, "fear_greed_sentiment")
     return overlay.select("symbol", "date", "close", "fear_greed", "fear_greed_sentiment")
 
 

@@ -2,33 +2,54 @@
 
 A watchlist's scope is the rows of the symbols it lists, dated at most ``lookback_days`` before the
 latest of those rows. Popular symbols stand in a large share of all lists, so joins on the symbol
-are salted, and whatever can be summarised once per symbol and start date is summarised before it
+are salted, and whatever can be summarised per symbol is summarised, in one pass, before it
 meets the lists. A window over one watchlist holds either its days, which the calendar bounds, or
 its symbols, which arrived in a single row.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from moodtape.distributed.salting import HotKeys
+from moodtape.operators.scope import latest_date
 
 LIST_ID = "watchlist_id"
 LISTINGS_PER_SLICE = 100
 CALENDAR_DAYS = 10_000 * 366
 
+_PERIOD_DAYS = 64
+
 
 def listed_symbols() -> Column:
     """A watchlist's symbols without nulls, each in the first place where it stands."""
     return F.array_distinct(F.array_compact("symbols"))
 
 
+def listings(watchlists: DataFrame, *settings: Column | str) -> DataFrame:
+    """One row per watchlist and distinct ``symbol`` that it lists."""
+    return watchlists.select(LIST_ID, *settings, F.explode(listed_symbols()).alias("symbol"))
+
+
 def lookback() -> Column:
     """``lookback_days`` as a plain number. Null and 0 mean the full history, a span longer than any."""
     return F.greatest(F.least(F.nullifzero("lookback_days"), F.lit(CALENDAR_DAYS)), F.lit(-1)).alias("lookback")
 
 
+def within_lookback(lists: DataFrame, series: DataFrame) -> DataFrame:
+    """Each of ``lists`` with every row of a market-wide series within its ``lookback`` of the series' last day."""
+    aged = series.withColumn("age", F.datediff(latest_date(series), "date"))
+    oldest = F.least("lookback", series.agg(F.zeroifnull(F.datediff(F.max("date"), F.min("date")))).scalar())
+    reaching = lists.where(F.col("lookback") >= 0).withColumn("oldest", oldest)
+    return reaching.withColumn("age", F.explode(F.sequence(F.lit(0), "oldest"))).join(aged, "age").drop("age", "oldest")
+
+
+def newest_pieces_first(*by: str, then: Column | None = None) -> WindowSpec:
+    """The order in which summaries of the pieces of ``Scopes.summarise`` add up to summaries from each ``start`` on."""
+    return Window.partitionBy("symbol", *by).orderBy(F.desc("start"), *([] if then is None else [then]))
+
+
 class Scopes:
     """Which of ``rows`` every watchlist sees.
 
@@ -37,14 +58,13 @@ class Scopes:
     """
 
     def __init__(self, rows: DataFrame, watchlists: DataFrame):
-        symbol = F.explode(listed_symbols()).alias("symbol")
-        listings = watchlists.select(LIST_ID, lookback(), "momentum_days", symbol)
-        self._popular = HotKeys(listings, "symbol", LISTINGS_PER_SLICE)
+        listed = listings(watchlists, lookback(), "momentum_days")
+        self._popular = HotKeys(listed, "symbol", LISTINGS_PER_SLICE)
 
         spans = rows.groupBy("symbol").agg(F.min("date").alias("first_date"), F.max("date").alias("last_date"))
         cutoff = F.date_sub(F.max("last_date").over(Window.partitionBy(LIST_ID)), F.col("lookback"))
         self.members = (
-            self._popular.join(listings, spans, [LIST_ID])
+            self._popular.join(listed, spans, [LIST_ID])
             .withColumn("since", F.greatest("first_date", cutoff))
             .where(F.col("since") <= F.col("last_date"))
             .drop("first_date")
@@ -52,19 +72,28 @@ class Scopes:
 
     def expand(self, rows: DataFrame) -> DataFrame:
         """Each row once for every watchlist that has it in scope."""
-        listed = self._popular.join(self.members, rows, [LIST_ID], fans_out=True)
-        return listed.where(F.col("date") >= F.col("since"))
+        # Joined by period too, a list is never paired with the years before its lookback.
+        periods = self.members.withColumn("period", F.explode(F.sequence(_period("since"), _period("last_date"))))
+        dated = rows.withColumn("period", _period("date"))
+        listed = self._popular.join(periods, dated, [LIST_ID], also_on=["period"], fans_out=True)
+        return listed.where(F.col("date") >= F.col("since")).drop("period")
 
     def summarise(
-        self,
-        rows: DataFrame,
-        summary: Callable[[DataFrame, list[str]], DataFrame],
-        settings: Sequence[str] = (),
+        self, rows: DataFrame, summary: Callable[[DataFrame], DataFrame], not_before: Column | None = None
     ) -> DataFrame:
-        """The members, each with ``summary(rows, keys)`` of its rows in scope.
+        """The members, each with a summary of its rows from ``start`` on: ``since``, or ``not_before`` if later.
 
-        A summary is made once per symbol, start date and ``settings``, however many lists share it.
+        Each history is cut at all its start dates, so a row is summarised once however many there
+        are. ``summary`` gets the rows with the ``start`` of their piece, and for every piece one more
+        row that is otherwise null. It adds the pieces up along ``newest_pieces_first``.
         """
-        keys = ["symbol", "since", *settings]
-        in_scope = rows.join(self.members.select(keys).distinct(), "symbol").where(F.col("date") >= F.col("since"))
-        return self._popular.join(self.members, summary(in_scope, keys), [LIST_ID], also_on=keys[1:])
+        members = self.members.withColumn("start", F.greatest("since", F.lit(not_before).cast("date")))
+        marked = rows.unionByName(members.select("symbol", "start").distinct(), allowMissingColumns=True)
+        cut_first = Window.partitionBy("symbol").orderBy(F.coalesce("start", "date"), F.isnull("start"))
+        latest_cut = F.max("start").over(cut_first.rowsBetween(Window.unboundedPreceding, 0))
+        pieces = marked.withColumn("start", latest_cut).dropna(subset=["start"])
+        return self._popular.join(members, summary(pieces), [LIST_ID], also_on=["start"])
+
+
+def _period(day: str) -> Column:
+    return F.floor(F.unix_date(day) / _PERIOD_DAYS)

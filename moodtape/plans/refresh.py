@@ -1,6 +1,7 @@
 """Rebuilding the price, sentiment and combined tables from scratch."""
 
 import logging
+from collections.abc import Mapping
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,16 +11,19 @@ from moodtape import schemas
 from moodtape.operators.bars import HISTORY_START, Day, first_bars, tracked_since
 from moodtape.operators.coverage import missing_symbols
 from moodtape.operators.features import add_features
+from moodtape.operators.marks import symbol_marks
 from moodtape.operators.scores import combine_metrics, normalize_sentiment, unreadable_scores
 from moodtape.operators.validation import negative_counts, null_profile, require_rows
 from moodtape.plans.intake import INVALID_PAYLOADS, REQUEST_OUTCOMES, UNREADABLE_SCORES
-from moodtape.schemas import BAR_KEY, BAR_VALUES, COMBINED_METRICS, PRICE_DATA, SENTIMENT_INDEX, Table
+from moodtape.schemas import BAR_KEY, BAR_VALUES, COMBINED_METRICS, PRICE_DATA, SENTIMENT_INDEX, SYMBOL_MARKS, Table
+from moodtape.sources.bar_files import screen_bar_files
 from moodtape.sources.price_answers import accepted_answers, parse_price_downloads, request_outcomes, settle_requests
 from moodtape.sources.scratch import materialize, scratch_scope
-from moodtape.sources.sentiment_answers import invalid_payloads, newest_history
+from moodtape.sources.sentiment_answers import invalid_payloads, newest_history, read_numbered_answers
 from moodtape.sources.store import Change, Step, Store
 
 UNDATED_BARS = Table("undated_bars", schemas.LANDED_BARS)
+UNREADABLE_LINES = Table("unreadable_lines", "file string, line string")
 MISSING_SYMBOLS = Table("missing_symbols", "symbol string, entries bigint, reason string")
 NULL_PROFILE = Table("null_profile", "table_name string, column_name string, row_count bigint, null_count bigint")
 NEGATIVE_COUNTS = Table("negative_counts", "negative_closes bigint, negative_volumes bigint")
@@ -44,6 +48,7 @@ def replace_tables(change: Change, prices: DataFrame, scores: DataFrame) -> Mark
     """Write the three tables. The combined one is built from the other two's files, with no second window."""
     pending = change.replace(PRICE_DATA, prices), change.replace(SENTIMENT_INDEX, scores)
     prices, scores = (write.result() for write in pending)
+    change.replace(SYMBOL_MARKS, symbol_marks(prices))
     return MarketTables(prices, scores, change.replace(COMBINED_METRICS, combine_metrics(prices, scores)).result())
 
 
@@ -91,6 +96,28 @@ def refresh_from_responses(
             _profile(change, replace_tables(change, derive_prices(bars, tracked, start), scores))
 
 
+def refresh_from_files(
+    store: Store, bar_folders: Mapping[str, str], answer_folder: str, tracked: DataFrame, start: Day = HISTORY_START
+) -> None:
+    """``full_refresh`` from landed files: folders of bars by file format, and one of numbered sentiment answers.
+
+    The scores are those of the highest-numbered valid answer. Lines that cannot be read and invalid
+    answers are quarantined, like undated bars.
+    """
+    payloads = read_numbered_answers(store.spark, answer_folder)
+    with scratch_scope():
+        scores = materialize(newest_history(payloads))
+        lines = materialize(screen_bar_files(store.spark, bar_folders))
+        landed = lines.where(F.col("line").isNull()).drop("file", "line")
+        unloaded = _check_input(landed, scores, tracked, start)
+        with store.change() as change:
+            change.replace(UNREADABLE_LINES, lines.where(F.col("line").isNotNull()))
+            change.replace(UNDATED_BARS, landed.where(F.col("date").isNull()))
+            change.replace(INVALID_PAYLOADS, invalid_payloads(payloads))
+            change.replace(MISSING_SYMBOLS, unloaded)
+            _profile(change, replace_tables(change, derive_prices(first_bars(landed), tracked, start), scores))
+
+
 def _check_input(landed: DataFrame, scores: DataFrame, tracked: DataFrame, start: Day) -> DataFrame:
     """Raise if there is nothing to load, and otherwise give the tracked symbols that will stay without bars."""
     require_rows(scores, "readable sentiment scores")

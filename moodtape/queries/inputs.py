@@ -1,5 +1,6 @@
 """What the queries start from: the feeds, and the tables that follow from them."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from functools import cached_property
 
@@ -8,16 +9,17 @@ from pyspark.sql import DataFrame
 from moodtape.operators.bars import first_bars, tracked_since
 from moodtape.operators.features import add_features
 from moodtape.operators.scope import filter_lookback, latest_date
-from moodtape.operators.scores import combine_metrics, daily_scores, merge_readings, normalize_sentiment
+from moodtape.operators.scores import combine_metrics, normalize_sentiment
 from moodtape.plans.refresh import derive_prices, replace_tables
 from moodtape.schemas import COMBINED_METRICS, SENTIMENT_INDEX
 from moodtape.sources.feeds import Feeds
 from moodtape.sources.scratch import new_folder
-from moodtape.sources.sentiment_answers import daily_readings
 from moodtape.sources.store import Store
 
-# Defaults for the queries that need a clock: the time of the audit, and the first day kept from learning.
+# Defaults for the queries that need a clock: the audits before and after the updates,
+# and the first day kept from learning.
 AUDIT_TIME = datetime(2026, 1, 2, 6)
+UPDATE_TIME = datetime(2026, 1, 16, 6)
 HOLDOUT_START = date(2025, 7, 1)
 
 
@@ -64,12 +66,6 @@ class Inputs(Feeds):
         """``scores`` over the default lookback from their own latest day."""
         return filter_lookback(self.scores)
 
-    @cached_property
-    def current_scores(self) -> DataFrame:
-        """One score per day, with the revisions of all archived answers laid over ``scores``."""
-        merged = merge_readings(daily_scores(self.scores), daily_readings(self.sentiment_payloads))
-        return merged.select("date", "fear_greed")
-
     def empty_store(self) -> Store:
         """A new store in the shared scratch folder."""
         return Store(self.spark, new_folder(self.spark, "store").path)
@@ -82,9 +78,9 @@ class Inputs(Feeds):
         return store
 
     def dashboard_store(self) -> Store:
-        """A new store that holds the two tables which the dashboard reads."""
+        """A new store with the two tables that the dashboard reads. It is never updated, so they are not split."""
         store = self.empty_store()
         with store.change() as change:
             change.replace(SENTIMENT_INDEX, self.scores)
-            change.replace(COMBINED_METRICS, self.combined)
+            change.replace(replace(COMBINED_METRICS, by_month=False, by_symbol=False), self.combined)
         return store

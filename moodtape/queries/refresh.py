@@ -2,16 +2,19 @@
 
 from contextlib import suppress
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from moodtape.operators.scores import daily_scores
 from moodtape.operators.validation import EmptyInputError
 from moodtape.plans import audit, publish, refresh, reports, updates
-from moodtape.queries.inputs import AUDIT_TIME, Inputs
+from moodtape.queries.inputs import AUDIT_TIME, UPDATE_TIME, Inputs
 from moodtape.schemas import AUDIT_LOG, BAR_KEY, COMBINED_METRICS, DATA_TABLES, PRICE_DATA, SENTIMENT_INDEX
+from moodtape.sources.bar_files import FORMAT_OPTIONS, land_bar_files
 from moodtape.sources.database import session_database
-from moodtape.sources.sentiment_answers import newest_history
+from moodtape.sources.scratch import new_folder
+from moodtape.sources.sentiment_answers import land_answer_files, newest_history
 
 MONTHLY_OVERVIEW = """
     WITH bars AS (
@@ -50,6 +53,31 @@ def refresh_from_responses(spark: SparkSession, folder: str) -> DataFrame:
     return store.read_or_empty(COMBINED_METRICS)
 
 
+def refresh_from_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The combined table rebuilt from bars landed as CSV, JSON and Parquet files, and answers landed as files."""
+    inputs, landing = Inputs(spark, folder), new_folder(spark, "landing")
+    bar_folders = {file_format: landing / file_format for file_format in FORMAT_OPTIONS}
+    land_bar_files(inputs.price_bars, bar_folders)
+    land_answer_files(inputs.sentiment_payloads, landing / "answers")
+    store = inputs.empty_store()
+    with suppress(EmptyInputError):
+        refresh.refresh_from_files(store, bar_folders, landing / "answers", inputs.tracked_symbols)
+    return store.read_or_empty(COMBINED_METRICS)
+
+
+def release_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Control totals of the released reports after a refresh, after merging the updates, and after releasing those."""
+    inputs = Inputs(spark, folder)
+    store, tracked, watchlists = inputs.empty_store(), inputs.tracked_symbols, inputs.watchlists
+    audit.nightly_run(store, inputs.price_bars, inputs.sentiment_feed, tracked, AUDIT_TIME, watchlists=watchlists)
+    seen = {"first": reports.released_totals(store)}
+    updates.upsert_price_corrections(store, inputs.price_updates, tracked)
+    seen["between"] = reports.released_totals(store)
+    audit.release_dashboard(store, watchlists, UPDATE_TIME)
+    seen["second"] = reports.released_totals(store)
+    return reduce(DataFrame.union, (totals.select(F.lit(stage).alias("stage"), "*") for stage, totals in seen.items()))
+
+
 def nightly_run(spark: SparkSession, folder: str, night: datetime = AUDIT_TIME) -> DataFrame:
     """Refresh, audit and release on top of the earlier audit log, and give the log afterwards."""
     inputs = Inputs(spark, folder)
@@ -85,7 +113,7 @@ def merge_sentiment_payloads(spark: SparkSession, folder: str) -> DataFrame:
     """The score history after merging every archived answer into it."""
     inputs = Inputs(spark, folder)
     store = inputs.empty_store()
-    store.replace(updates.SCORE_HISTORY, daily_scores(inputs.scores))
+    store.replace(SENTIMENT_INDEX, inputs.scores)
     return updates.merge_sentiment_payloads(store, inputs.sentiment_payloads)
 
 

@@ -27,6 +27,9 @@ REFRESH_FROM_RESPONSES = f"""
     SELECT * FROM {scored(priced(one_per_day("accepted", "download_id, line_no")), "history")}
     WHERE EXISTS (FROM history)"""
 
+REFRESH_FROM_FILES = f"""
+    WITH history AS {NEWEST_HISTORY} SELECT * FROM {scored(PRICES, "history")} WHERE EXISTS (FROM history)"""
+
 NIGHTLY_RUN = f"SELECT * FROM audit_log UNION ALL BY NAME ({RUN_AUDIT})"
 
 INCREMENTAL_REFRESH = f"""

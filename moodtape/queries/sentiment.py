@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from moodtape.functions import labels
 from moodtape.operators import regimes, scores, sentiment
-from moodtape.operators.scope import filter_lookback
 from moodtape.queries.inputs import Inputs
-from moodtape.sources.scratch import materialize
 from moodtape.sources.sentiment_answers import daily_readings, newest_readings
 
 
@@ -17,13 +15,13 @@ def sentiment_series(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def sentiment_summary(spark: SparkSession, folder: str) -> DataFrame:
-    """Sentiment as the source last gave it, with its mean over the default lookback, its change and its regime."""
-    return sentiment.sentiment_summary(filter_lookback(materialize(Inputs(spark, folder).current_scores)))
+    """The latest score, with its mean over the default lookback, its change and its regime."""
+    return sentiment.sentiment_summary(Inputs(spark, folder).recent_scores)
 
 
 def kpi_sentiment(spark: SparkSession, folder: str) -> DataFrame:
-    """The sentiment tile, from the scores as the source last gave them."""
-    return sentiment.kpi_sentiment(Inputs(spark, folder).current_scores)
+    """The sentiment tile: the latest score and its change within the default lookback."""
+    return sentiment.kpi_sentiment(Inputs(spark, folder).recent_scores)
 
 
 def sentiment_regime(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,23 +12,20 @@ from moodtape.queries.inputs_sql import (
     SCORES,
     correlation,
     latest_change,
-    recent,
 )
-from moodtape.queries.refresh_sql import MERGE_SENTIMENT_PAYLOADS
 
 _BAND = f"""CASE WHEN fear_greed BETWEEN 0 AND 100
     THEN replace(replace({REGIME}, 'Risk-off', 'Fear'), 'Risk-on', 'Greed') END"""
-_CURRENT_SCORES = f"({MERGE_SENTIMENT_PAYLOADS})"
 _DAILY_REGIMES = f"(SELECT *, {REGIME} AS regime FROM {DAILY_SCORES})"
 
 SENTIMENT_SERIES = f"""
     SELECT date, fear_greed, {REGIME} AS regime, {_BAND} AS band, date >= max(date) OVER () - 90 AS in_lookback
     FROM {SCORES}"""
 
-KPI_SENTIMENT = f"SELECT *, value || '/100' AS caption FROM {latest_change(_CURRENT_SCORES, 'fear_greed', 7)}"
+KPI_SENTIMENT = f"SELECT *, value || '/100' AS caption FROM {latest_change(RECENT_SCORES, 'fear_greed', 7)}"
 
 SENTIMENT_SUMMARY = f"""
-    WITH series AS {recent(_CURRENT_SCORES)}
+    WITH series AS {RECENT_SCORES}
     SELECT fear_greed AS latest_score, (SELECT avg(fear_greed) FROM series) AS mean_score, change_pct,
         {REGIME} AS regime
     FROM (SELECT value AS fear_greed, change_pct FROM {latest_change("series", "fear_greed", 7)})"""

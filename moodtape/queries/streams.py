@@ -4,6 +4,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtape.plans.alerts import ALERT_OUTBOX
 from moodtape.queries.inputs import Inputs
 from moodtape.schemas import COMBINED_METRICS, SENTIMENT_INDEX
 from moodtape.streaming import liquidity, monitors, prices, sentiment
@@ -28,6 +29,15 @@ def stream_append_features(spark: SparkSession, folder: str, waves: int = WAVES)
     return store.read_or_empty(prices.BAR_FEATURES).drop("volume")
 
 
+def stream_volatility_alerts(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
+    """The alerts that each watchlist gets when an asset's volatility rises above 10% or falls back."""
+    inputs = Inputs(spark, folder)
+    store = inputs.empty_store()
+    job = partial(prices.stream_volatility_alerts, store, watchlists=inputs.watchlists)
+    replay([Archive(inputs.price_bars, "seq")], job, waves=waves)
+    return store.read_or_empty(prices.VOLATILITY_ALERTS)
+
+
 def stream_latest_quotes(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:
     """Each symbol's latest bar after the updates have streamed in."""
     inputs = Inputs(spark, folder)
@@ -76,7 +86,7 @@ def stream_audit_alerts(spark: SparkSession, folder: str, waves: int = WAVES) ->
     inputs = Inputs(spark, folder)
     store = inputs.empty_store()
     replay([Archive(inputs.audit_log, "timestamp")], partial(monitors.stream_audit_alerts, store), waves=waves)
-    return store.read_or_empty(monitors.ALERT_OUTBOX)
+    return store.read_or_empty(ALERT_OUTBOX)
 
 
 def stream_landing_quality(spark: SparkSession, folder: str, waves: int = WAVES) -> DataFrame:

@@ -11,6 +11,13 @@ STREAM_APPEND_FEATURES = f"""
             PARTITION BY symbol ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), true))
     SELECT symbol, date, seq, close, returns, volatility, volume_change FROM {featured("advancing")}"""
 
+STREAM_VOLATILITY_ALERTS = f"""
+    WITH crossings AS (
+        SELECT symbol, date, volatility FROM ({STREAM_APPEND_FEATURES}) WHERE volatility IS NOT NULL
+        QUALIFY (volatility > 0.1) <> lag(volatility > 0.1, 1, false) OVER (PARTITION BY symbol ORDER BY date))
+    SELECT watchlist_id, symbol, date, CASE WHEN volatility > 0.1 THEN 'raised' ELSE 'cleared' END AS state, volatility
+    FROM (SELECT DISTINCT watchlist_id, unnest(symbols) AS symbol FROM watchlists) JOIN crossings USING (symbol)"""
+
 STREAM_LATEST_QUOTES = f"""
     SELECT symbol, date, seq, close, volume
     FROM (SELECT *, 0 AS feed FROM {BARS} UNION ALL SELECT *, 1 FROM {typed("price_updates")} WHERE date IS NOT NULL)

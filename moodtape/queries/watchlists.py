@@ -2,9 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from moodtape.operators import comovement, watchlists
+from moodtape.models import portfolios
+from moodtape.operators import briefing, comovement, watchlists
 from moodtape.plans import reports
 from moodtape.queries.inputs import Inputs
+from moodtape.schemas import COMBINED_METRICS, SENTIMENT_INDEX
 
 
 def executive_briefing(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,6 +27,37 @@ def sentiment_flow(spark: SparkSession, folder: str) -> DataFrame:
     return reports.write_sentiment_flow(inputs.dashboard_store(), inputs.watchlists)
 
 
+def briefing_captions(spark: SparkSession, folder: str) -> DataFrame:
+    """The text of every watchlist's headline tiles and of their changes."""
+    inputs = Inputs(spark, folder)
+    store = inputs.dashboard_store()
+    return briefing.briefing_captions(store.read(COMBINED_METRICS), store.read(SENTIMENT_INDEX), inputs.watchlists)
+
+
+def watchlist_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """Every watchlist's latest positions, with each asset's recent volatility and momentum."""
+    inputs = Inputs(spark, folder)
+    return reports.write_watchlist_scorecard(inputs.dashboard_store(), inputs.watchlists)
+
+
+def watchlist_trends(spark: SparkSession, folder: str) -> DataFrame:
+    """The asset and sentiment series behind every watchlist's charts."""
+    inputs = Inputs(spark, folder)
+    return reports.write_watchlist_trends(inputs.dashboard_store(), inputs.watchlists)
+
+
+def watchlist_min_risk_weights(spark: SparkSession, folder: str) -> DataFrame:
+    """The weights that would have made every watchlist calmest, and its risk with those and with equal ones."""
+    inputs = Inputs(spark, folder)
+    return portfolios.min_risk_weights(inputs.featured_bars, inputs.watchlists)
+
+
+def watchlist_stress_test(spark: SparkSession, folder: str) -> DataFrame:
+    """What every watchlist would lose on each of the market's ten worst days."""
+    inputs = Inputs(spark, folder)
+    return portfolios.stress_test(inputs.featured_bars, inputs.watchlists)
+
+
 def scope_counts(spark: SparkSession, folder: str) -> DataFrame:
     """How many assets and records every watchlist puts in scope."""
     inputs = Inputs(spark, folder)

@@ -1,11 +1,13 @@
 """The results of the watchlist queries in DuckDB SQL."""
 
+from moodtape.queries.assets_sql import MARKET_BETA
 from moodtape.queries.inputs_sql import (
     COMBINED,
     FEATURED_BARS,
     REGIME,
     SCORES,
     TRACKED_BARS,
+    compact,
     correlation,
     metric_cells,
     recent,
@@ -51,6 +53,45 @@ SENTIMENT_FLOW = f"""
     SELECT watchlist_id, latest_score, mean_score, change_pct, regime, price_corr
     FROM watchlists LEFT JOIN moods USING (watchlist_id) LEFT JOIN responses USING (watchlist_id)"""
 
+BRIEFING_CAPTIONS = f"""
+    SELECT watchlist_id, kpi AS tile,
+        CASE kpi WHEN 'volatility' THEN printf('%.2f%%', value) WHEN 'sentiment' THEN printf('%.0f/100', value)
+            ELSE {compact("value")} END AS value_text,
+        printf('%.1f%% ', change_pct + 0) || CASE kpi WHEN 'health' THEN 'vs prior window'
+            WHEN 'volatility' THEN 'change' WHEN 'volume' THEN 'WoW' ELSE 'vs last week' END AS change_text
+    FROM ({EXECUTIVE_BRIEFING})
+    UNION ALL
+    SELECT watchlist_id, 'sentiment_average', printf('%.1f/100', mean_score), printf('%.1f%%', change_pct + 0)
+    FROM ({SENTIMENT_FLOW}) WHERE mean_score IS NOT NULL"""
+
+WATCHLIST_SCORECARD = f"""
+    WITH aged AS (
+        SELECT *, row_number() OVER back AS age, first_value(date) OVER back - date <= momentum_days AS in_window
+        FROM {_scope(COMBINED)} WINDOW back AS (PARTITION BY watchlist_id, symbol ORDER BY date DESC, fear_greed DESC)),
+    figures AS (
+        SELECT watchlist_id, symbol, avg(volatility) FILTER (age <= 7) AS avg_volatility,
+            last(close ORDER BY age) FILTER (in_window) AS start_close
+        FROM aged GROUP BY watchlist_id, symbol)
+    SELECT watchlist_id, symbol, date, close, volume, fear_greed, market_health, returns * 100 AS returns_pct,
+        volatility * 100 AS volatility_pct, avg_volatility, (close / nullif(start_close, 0) - 1) * 100 AS window_return
+    FROM aged JOIN figures USING (watchlist_id, symbol) WHERE age = 1"""
+
+WATCHLIST_TRENDS = f"""
+    SELECT watchlist_id, 'asset' AS kind, symbol, date, close, volume, volatility, market_health, fear_greed
+    FROM {_scope(COMBINED)}
+    UNION ALL BY NAME SELECT *, 'sentiment' AS kind FROM {_SERIES}"""
+
+WATCHLIST_STRESS_TEST = f"""
+    WITH bars AS MATERIALIZED {FEATURED_BARS},
+    scenarios AS (
+        SELECT date, median(returns) AS market_return FROM bars GROUP BY date HAVING count(returns) >= 5
+        ORDER BY market_return, date LIMIT 10),
+    held AS (SELECT watchlist_id, symbol FROM {_LISTED} SEMI JOIN bars USING (symbol))
+    SELECT watchlist_id, date, market_return, count(*) AS symbol_count, count(*) - count(returns) AS estimated_count,
+        -avg(coalesce(returns, coalesce(beta, 1) * market_return)) AS loss
+    FROM (FROM held, scenarios) LEFT JOIN bars USING (symbol, date) LEFT JOIN ({MARKET_BETA}) USING (symbol)
+    GROUP BY watchlist_id, date, market_return"""
+
 SCOPE_COUNTS = f"""
     SELECT watchlist_id, coalesce(len(list_distinct(any_value(symbols))), 0) AS symbol_count,
         count(date) AS row_count, min(date) AS first_date, max(date) AS last_date

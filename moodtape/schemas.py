@@ -1,4 +1,4 @@
-"""Declared schemas of the landed feeds and of the four tables that every job shares."""
+"""Declared schemas of the landed feeds and of the tables that every job shares."""
 
 from dataclasses import dataclass
 
@@ -26,28 +26,35 @@ SCORES = "date date, fear_greed int"
 class Table:
     """A stored table.
 
-    ``key`` names the columns by which an upsert finds the rows to replace. A table kept ``by_year``
-    is split on the year of its ``date``, so that an upsert rewrites only the years it touches.
+    ``key`` names the columns by which an upsert finds the rows to replace. A large table is split
+    ``by_month`` of its ``date`` and ``by_symbol``, so that a job reads and rewrites only the parts it needs.
     """
 
     name: str
     schema: str
     key: tuple[str, ...] = ()
-    by_year: bool = False
+    by_month: bool = False
+    by_symbol: bool = False
 
 
 PRICE_DATA = Table(
     "price_data",
     f"{BARS}, returns double, volatility double, volume_change double",
     key=("symbol", "date"),
-    by_year=True,
+    by_month=True,
+    by_symbol=True,
+)
+# Every job that writes price_data keeps this current; see operators.marks.
+SYMBOL_MARKS = Table(
+    "symbol_marks", "symbol string, first_date date, mark date, firm_months array<int>", key=("symbol",), by_symbol=True
 )
 SENTIMENT_INDEX = Table("sentiment_index", SCORES, key=("date",))
 COMBINED_METRICS = Table(
     "combined_metrics",
     f"{PRICE_DATA.schema}, fear_greed int, market_health double",
     key=("symbol", "date"),
-    by_year=True,
+    by_month=True,
+    by_symbol=True,
 )
 AUDIT_LOG = Table(
     "audit_log", "rule_name string, record_count bigint, issues_found bigint, timestamp timestamp_ntz"

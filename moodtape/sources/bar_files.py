@@ -36,9 +36,18 @@ def land_bar_files(bars: DataFrame, folders: Mapping[str, str]) -> None:
 
 def read_bar_files(spark: SparkSession, folder: str, file_format: str) -> DataFrame:
     """One folder of landed rows. A malformed line or a wrong CSV header fails the read."""
-    bars = spark.read.load(folder, file_format, LANDED_BARS, **FORMAT_OPTIONS[file_format])
-    # CSV reads an empty text as null, and every delivery has a symbol.
-    return bars.fillna({"symbol": ""}) if file_format == "csv" else bars
+    return _load(spark, folder, file_format, LANDED_BARS)
+
+
+def screen_bar_files(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    """All rows of folders given by file format. A malformed one comes with its ``line`` and ``file``, else null.
+
+    Spark judges only the columns that a query asks for, so write all of them out before filtering.
+    """
+    lenient = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "line"}
+    file = F.when(F.col("line").isNotNull(), F.col("_metadata.file_path"))
+    parts = (_load(spark, path, name, f"{LANDED_BARS}, line string", **lenient) for name, path in folders.items())
+    return union_prices(*(part.withColumn("file", file) for part in parts))
 
 
 def read_prices(
@@ -49,3 +58,9 @@ def read_prices(
     bars = normalize_prices(landed).where(on_or_after("date", start))
     # Repeats stay, so one symbol may crowd this join. With no aggregate on either side, Spark can split it.
     return bars.join(tracked, "symbol", "left_semi").select(bars.columns)
+
+
+def _load(spark: SparkSession, folder: str, file_format: str, schema: str, **options: str) -> DataFrame:
+    bars = spark.read.load(folder, file_format, schema, **FORMAT_OPTIONS[file_format] | options)
+    # CSV reads an empty text as null, and every delivery has a symbol.
+    return bars.fillna({"symbol": ""}) if file_format == "csv" else bars

@@ -5,11 +5,15 @@ from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from moodtape.sources.scratch import new_folder, runs_in_one_process
 
 URL_SETTING = "spark.moodtape.jdbc.url"
+MIN_TEXT_WIDTH = 255
+# The widest VARCHAR of Derby. Longer text gets the dialect's own large type.
+MAX_TEXT_WIDTH = 32_672
 
 
 @dataclass(frozen=True)
@@ -20,7 +24,6 @@ class Database:
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 8
-    text_length: int = 1024
 
     def read(self, table: str) -> DataFrame:
         """A table or a parenthesised query. Filters and column choices are pushed down."""
@@ -32,10 +35,10 @@ class Database:
 
     def load(self, table: str, rows: DataFrame) -> None:
         """Make or replace a table of ``rows``. Text becomes VARCHAR, which unlike a CLOB can be compared."""
-        texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
+        widths = {name: width for name, width in text_widths(rows).items() if width <= MAX_TEXT_WIDTH}
         options = {"numPartitions": str(self.connections), "batchsize": "10000", **self.options}
-        if texts:
-            options["createTableColumnTypes"] = ", ".join(f"{name} VARCHAR({self.text_length})" for name in texts)
+        if widths:
+            options["createTableColumnTypes"] = ", ".join(f"{name} VARCHAR({width})" for name, width in widths.items())
         rows.write.jdbc(self.url, table, mode="overwrite", properties=options)
 
     @contextmanager
@@ -89,6 +92,13 @@ class Transaction:
         return f"{quote}{column}{quote}"
 
 
+def text_widths(rows: DataFrame) -> dict[str, int]:
+    """For each text column, a width that holds its longest value whether the database counts bytes or characters."""
+    texts = [column.name for column in rows.schema if isinstance(column.dataType, StringType)]
+    widths = [F.greatest(F.max(F.octet_length(name)), F.lit(MIN_TEXT_WIDTH)).alias(name) for name in texts]
+    return rows.agg(*widths).first().asDict() if texts else {}
+
+
 def session_database(spark: SparkSession) -> Database:
     """The database named in the session's settings.
 

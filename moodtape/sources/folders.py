@@ -33,11 +33,6 @@ class Folder:
         """The last path component of everything that matches a glob, in order."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._at(pattern)) or []]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        found = self._fs.globStatus(self._at(pattern))
-        return found[len(found) - 1].getPath().getName() if found else None
-
     def move(self, source: str, target: str) -> None:
         """Rename within the folder. An existing target is never replaced."""
         if self.exists(target) or not self._fs.rename(self._at(source), self._at(target)):

@@ -20,16 +20,16 @@ def download_prices(
     fetch: Fetch,
     run_id: int,
     start: Day = HISTORY_START,
-    connections: int = 5,
+    connections: int | None = None,
     first_wait: float = 1.0,
     first_id: int = 0,
 ) -> DataFrame:
     """Call ``fetch(symbol, start)`` for each distinct symbol and record every attempt as a download.
 
     ``fetch`` returns the source's comma-separated text. An exception is recorded and tried again
-    after a doubling wait; an empty answer is final. At most ``connections`` calls run at a time.
-    Download ids rise from ``first_id``. The answers are written out at once, so that later steps
-    never call the source again.
+    after a doubling wait; an empty answer is final. At most ``connections`` calls run at a time,
+    by default one per core of the cluster. Download ids rise from ``first_id``. The answers are
+    written out at once, so that later steps never call the source again.
     """
 
     def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -37,6 +37,7 @@ def download_prices(
             for symbol in batch["symbol"]:
                 yield pd.DataFrame(_attempts(fetch, symbol, start, first_wait))
 
+    connections = connections or symbols.sparkSession.sparkContext.defaultParallelism
     requests = symbols.select("symbol").distinct().repartition(connections, "symbol")
     answers = requests.mapInPandas(ask, "symbol string, requested_at timestamp_ntz, error string, body string")
     download_id = (F.monotonically_increasing_id() + first_id).alias("download_id")

@@ -4,14 +4,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from moodtape.distributed.ordering import number_rows
+from moodtape.distributed.partitions import spread
 from moodtape.functions.parsing import epoch_day, once, score_value
 from moodtape.functions.times import utc_time
 
 HTTP_OK = 200
 WHOLE_HISTORY = 0
 
-_ANSWER = "struct<data: array<struct<timestamp: string, value: string>>>"
-_ENVELOPE = f"answers array<{_ANSWER}>, closed boolean, unreadable string"
+_PAYLOAD_COLUMNS = ["payload_id", "fetched_at", "record_limit", "status", "body"]
+_ANSWER = "struct<data: array<struct<timestamp: string, value: string>>, seal: string>"
+_ENVELOPE = f"answers array<{_ANSWER}>, unreadable string"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -21,23 +23,35 @@ _STRICT_JSON = {
 
 def read_answer_files(spark: SparkSession, folder: str, record_limit: int = WHOLE_HISTORY) -> DataFrame:
     """Answers saved as one JSON file each, as rows of ``sentiment_payloads`` numbered from the oldest file."""
-    files = spark.read.text(folder, wholetext=True).select(
-        utc_time(F.unix_seconds("_metadata.file_modification_time")).alias("fetched_at"),
-        F.lit(record_limit).alias("record_limit"),
-        F.lit(HTTP_OK).alias("status"),
-        F.col("value").alias("body"),
-        "_metadata.file_path",
-    )
-    return number_rows(files, ["fetched_at", "file_path"], "payload_id").select("payload_id", *files.columns[:-1])
+    numbered = number_rows(_answer_files(spark, folder, record_limit), ["fetched_at", "file_path"], "payload_id")
+    return numbered.select(_PAYLOAD_COLUMNS)
+
+
+def read_numbered_answers(spark: SparkSession, folder: str, record_limit: int = WHOLE_HISTORY) -> DataFrame:
+    """Answers saved as one file each, whose ``payload_id`` is in the name: ``17.json``, or as Spark would name it.
+
+    A file without a number has a null id, and counts as older than all others.
+    """
+    number = F.regexp_extract("file_path", r"/(?:payload_id=)?(-?[0-9]+)(?:\.json|/part-[^/]*)?$", 1)
+    files = _answer_files(spark, folder, record_limit)
+    return files.withColumn("payload_id", number.try_cast("bigint")).select(_PAYLOAD_COLUMNS)
+
+
+def land_answer_files(payloads: DataFrame, folder: str) -> None:
+    """Save the body of each successful call for the whole history as a file of its own, under its id."""
+    whole = payloads.where((F.col("status") == HTTP_OK) & (F.col("record_limit") == WHOLE_HISTORY))
+    spread(whole.select("payload_id", "body").dropna(), "payload_id").write.partitionBy("payload_id").text(folder)
 
 
 def screen_payloads(payloads: DataFrame) -> DataFrame:
     """Add each answer's typed ``scores``, and the ``reason`` to reject it, which is null if it is valid."""
-    # from_json stops at the end of the first value. Inside an envelope, trailing text is an error too.
-    wrapped = F.concat(F.lit('{"answers": ['), "body", F.lit('], "closed": true}'))
+    # from_json stops at the end of the first value, so the body is parsed in a list, followed by its own
+    # digest. No body can hold that, so the digest comes second only if the body is exactly one value.
+    seal = F.sha2("body", 256)
+    wrapped = F.concat(F.lit('{"answers": ['), "body", F.lit(', {"seal": "'), seal, F.lit('"}]}'))
     parsed = payloads.withColumn("parsed", once(F.from_json(wrapped, _ENVELOPE, _STRICT_JSON)))
     answers, scores = F.col("parsed.answers"), F.col("scores")
-    whole = F.col("parsed.closed") & F.col("parsed.unreadable").isNull() & (F.size(answers) == 1)
+    whole = F.col("parsed.unreadable").isNull() & (F.get(answers, 1).seal == seal)
     reason = (
         F.when(F.col("status").isNull(), "no_answer")
         .when(F.col("status") != HTTP_OK, "error_status")
@@ -97,5 +111,15 @@ def newest_history(payloads: DataFrame) -> DataFrame:
     return histories.orderBy(F.desc("payload_id")).limit(1).select(F.inline("scores"))
 
 
+def _answer_files(spark: SparkSession, folder: str, record_limit: int) -> DataFrame:
+    return spark.read.text(folder, wholetext=True, recursiveFileLookup=True).select(
+        utc_time(F.unix_seconds("_metadata.file_modification_time")).alias("fetched_at"),
+        F.lit(record_limit).alias("record_limit"),
+        F.lit(HTTP_OK).alias("status"),
+        F.col("value").alias("body"),
+        "_metadata.file_path",
+    )
+
+
 def _typed_score(record: Column) -> Column:
     return F.struct(epoch_day(record.timestamp).alias("date"), score_value(record.value).alias("fear_greed"))

@@ -11,21 +11,24 @@ Only the newest manifest is ever read. One application writes to a store at a ti
 import json
 import threading
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
+from datetime import date
 from typing import NamedTuple
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from moodtape.schemas import Table
 from moodtape.sources.folders import Folder, parquet_writer
+from moodtape.sources.parts import PART, folders_holding, folders_since, part_name, part_of
 from moodtape.sources.scratch import small_table
 
+PARTITIONS_PER_BUCKET = 200
+
 _CONCURRENT_WRITES = 8
 _publishing = threading.Lock()
 
@@ -56,23 +59,56 @@ class Manifest:
 
 
 class Store:
-    """The tables under one root folder."""
+    """The tables under one root folder.
+
+    New folders are split into ``buckets`` by symbol: by default one for every
+    ``PARTITIONS_PER_BUCKET`` shuffle partitions, the session's own measure of how large its data is.
+    """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int | None = None):
         self.spark = spark
         self.root = Folder(spark, root)
+        self.buckets = buckets or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")) // PARTITIONS_PER_BUCKET)
+        self._version = 0
+
+    def has(self, table: Table) -> bool:
+        """Whether a table has been written."""
+        return self._folders(table, released=False) is not None
 
-    def read(self, table: Table, released: bool = False) -> DataFrame:
-        """A table as last written, or as last ``released`` to dashboard readers."""
+    def read(
+        self, table: Table, released: bool = False, near: DataFrame | None = None, since: date | None = None
+    ) -> DataFrame:
+        """A table as last written, or as last ``released`` to dashboard readers.
+
+        With ``near``, only the folders that can hold its ``symbol`` and ``date`` values are read; the
+        caller still has to pick the rows. With ``since``, earlier rows are left out and their folders unread.
+        """
         folders = self._folders(table, released)
         if folders is None:
             state = "released" if released else "written"
             raise MissingTableError(f"{table.name} has not been {state} in {self.root.path}")
-        return self.scan(table, folders)
+        if near is not None:
+            folders = folders_holding(folders, near)
+        if since is None:
+            return self.scan(table, folders)
+        return self.scan(table, folders_since(folders, since)).where(f"date >= DATE '{since}'")
 
-    def read_or_empty(self, table: Table, released: bool = False) -> DataFrame:
+    def read_or_empty(self, table: Table, released: bool = False, near: DataFrame | None = None) -> DataFrame:
         """Like ``read``, but a table that was never written has no rows."""
-        return self.scan(table, self._folders(table, released) or [])
+        try:
+            return self.read(table, released, near)
+        except MissingTableError:
+            return self.scan(table, [])
+
+    def read_appended(self, table: Table, job: str) -> tuple[DataFrame, Step]:
+        """The rows published since ``job`` last made a change with the step that this also returns.
+
+        After the table was replaced or compacted, that is all of them.
+        """
+        manifest = self._manifest()
+        folders, last = manifest.tables.get(table.name, []), manifest.steps.get(job)
+        unread = folders[folders.index(last) + 1 :] if last in folders else folders
+        return self.scan(table, unread), Step(job, folders[-1] if folders else "")
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole of one table, and read it back."""
@@ -95,8 +131,11 @@ class Store:
         return step.job in steps and steps[step.job] >= step.position
 
     @contextmanager
-    def change(self, step: Step | None = None) -> Iterator["Change"]:
-        """Collect writes, and publish them together with ``step`` if all of them succeed."""
+    def change(self, step: Step | None = None, release: bool = False) -> Iterator["Change"]:
+        """Collect writes, and publish them together with ``step`` if all of them succeed.
+
+        With ``release``, the same publication shows all tables to dashboard readers.
+        """
         before = self._manifest().tables
         with ThreadPoolExecutor(_CONCURRENT_WRITES) as pool:
             change = Change(self, before, pool)
@@ -107,13 +146,16 @@ class Store:
                 if manifest.tables.get(name) != before.get(name):
                     raise ConflictError(f"{name} was changed by another job")
             manifest.tables.update(written)
+            if release:
+                manifest.released = manifest.tables
             if step:
                 manifest.steps[step.job] = step.position
 
-    def release(self, step: Step | None = None) -> None:
-        """Show dashboard readers the tables as they are now."""
+    def release(self, step: Step | None = None, without: Iterable[Table] = ()) -> None:
+        """Show dashboard readers the tables as they are now, but for some that are to be withheld."""
+        withheld = {table.name for table in without}
         with self._next_manifest() as manifest:
-            manifest.released = manifest.tables
+            manifest.released = {name: folders for name, folders in manifest.tables.items() if name not in withheld}
             if step:
                 manifest.steps[step.job] = step.position
 
@@ -123,7 +165,8 @@ class Store:
         if not folders:
             raise MissingTableError(f"{self.root.path} has no files of a table {name}")
         schema = self.spark.read.parquet(self.root / folders[0]).schema
-        return Table(name, schema.toDDL(), by_year="/year=" in folders[0])
+        part = part_of(folders[-1])
+        return Table(name, schema.toDDL(), by_month=part.month is not None, by_symbol=part.buckets > 1)
 
     def compact(self, table: Table) -> None:
         """Rewrite a table that many appends have scattered, as files of a good size. Row order is not kept."""
@@ -134,7 +177,7 @@ class Store:
         manifest = self._manifest()
         used = set().union(*manifest.tables.values(), *manifest.released.values())
         writes = [f"{table}/{name}" for table in manifest.tables for name in self.root.names(f"{table}/*")]
-        found = (folder for write in writes for folder in _year_folders(self.root, write) or [write])
+        found = (folder for write in writes for folder in _part_folders(self.root, write) or [write])
         return [self.root / folder for folder in found if folder not in used]
 
     def _folders(self, table: Table, released: bool) -> list[str] | None:
@@ -142,8 +185,15 @@ class Store:
         return (manifest.released if released else manifest.tables).get(table.name)
 
     def _manifest(self) -> Manifest:
-        newest = self.root.last_name("_manifests/*.json")
-        return Manifest(**json.loads(self.root.read_text(f"_manifests/{newest}"))) if newest else Manifest()
+        """The newest manifest. Versions have no gaps, so a galloping search finds it without listing them."""
+        version, stride = self._version, 1
+        while self.root.exists(_manifest_name(version + stride)):
+            version, stride = version + stride, 2 * stride
+        while stride := stride // 2:
+            if self.root.exists(_manifest_name(version + stride)):
+                version += stride
+        self._version = version
+        return Manifest(**json.loads(self.root.read_text(_manifest_name(version)))) if version else Manifest()
 
     @contextmanager
     def _next_manifest(self) -> Iterator[Manifest]:
@@ -151,7 +201,7 @@ class Store:
             manifest = self._manifest()
             manifest.version += 1
             yield manifest
-            self.root.create_text(f"_manifests/{manifest.version:012d}.json", json.dumps(asdict(manifest)))
+            self.root.create_text(_manifest_name(manifest.version), json.dumps(asdict(manifest)))
 
 
 class Change:
@@ -179,8 +229,8 @@ class Change:
     def upsert(self, table: Table, rows: DataFrame, replaced: DataFrame | None = None) -> Future[DataFrame]:
         """Put ``rows``, which are read more than once, in place of the stored rows with the same key.
 
-        A caller that knows which of the keys are already stored passes them as ``replaced``. Years
-        that only gain rows are then not rewritten.
+        A caller that knows which of the keys are already stored passes them as ``replaced``, or some of
+        their columns to replace all rows that match on those. Parts that only gain rows are then not rewritten.
         """
         return self._start(table, lambda: self._merge(table, rows, rows if replaced is None else replaced))
 
@@ -197,11 +247,10 @@ class Change:
         return self._writes[table.name]
 
     def _merge(self, table: Table, rows: DataFrame, replaced: DataFrame) -> DataFrame:
-        stored = touched = self._before.get(table.name, [])
-        if table.by_year and stored:
-            years = tuple(f"/year={year}" for (year,) in replaced.select(F.year("date")).distinct().collect())
-            touched = [folder for folder in stored if folder.endswith(years)]
-        others = self._store.scan(table, touched).join(replaced, list(table.key), "left_anti")
+        stored = self._before.get(table.name, [])
+        key = [name for name in table.key if name in replaced.columns]
+        touched = folders_holding(stored, replaced.select(key))
+        others = self._store.scan(table, touched).join(replaced, key, "left_anti")
         merged = others.unionByName(rows.select(others.columns))
         return self._write(table, merged, keep=[folder for folder in stored if folder not in touched])
 
@@ -210,9 +259,12 @@ class Change:
         folder = f"{table.name}/{uuid.uuid4().hex}"
         columns = StructType.fromDDL(table.schema)
         rows = rows.selectExpr(*(f"CAST({c.name} AS {c.dataType.simpleString()})" for c in columns))
-        if table.by_year:
-            parquet_writer(rows.withColumn("year", F.year("date"))).partitionBy("year").save(root / folder)
-            written = _year_folders(root, folder)
+        part = part_name(table, self._store.buckets)
+        if part is not None:
+            # Gathering each part gives few files, and sorting it lets Parquet statistics skip rows.
+            gathered = rows.withColumn(PART, part).hint("rebalance", PART).sortWithinPartitions(PART, *table.key)
+            parquet_writer(gathered).partitionBy(PART).save(root / folder)
+            written = _part_folders(root, folder)
         else:
             parquet_writer(rows).save(root / folder)
             written = [folder]
@@ -220,5 +272,9 @@ class Change:
         return self._store.scan(table, written)
 
 
-def _year_folders(root: Folder, folder: str) -> list[str]:
-    return [f"{folder}/{year}" for year in root.names(f"{folder}/year=*")]
+def _part_folders(root: Folder, folder: str) -> list[str]:
+    return [f"{folder}/{part}" for part in root.names(f"{folder}/*=*")]
+
+
+def _manifest_name(version: int) -> str:
+    return f"_manifests/{version:012d}.json"

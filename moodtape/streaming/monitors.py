@@ -1,25 +1,21 @@
 """Streams that watch the feed and the audit log."""
 
 from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from moodtape.functions.times import epoch_seconds, interval, utc_day
-from moodtape.operators.audit_log import distinct_checks, label_alerts
+from moodtape.functions.times import epoch_seconds, interval
 from moodtape.operators.validation import screen_bars
+from moodtape.plans.alerts import alert_on_checks
 from moodtape.schemas import Table
 from moodtape.sources.store import Change, Store
 from moodtape.streaming.runner import run_batches, upsert_days
 
 ENDED_SILENCES = Table("ended_silences", "symbol string, silent_from timestamp_ntz, resumed_at timestamp_ntz")
 LAST_LANDINGS = Table("last_landings", "symbol string, landed_at timestamp_ntz")
-ALERT_OUTBOX = Table(
-    "alert_outbox",
-    "rule_name string, timestamp timestamp_ntz, issues_found bigint, previous_issues bigint, state string",
-)
-LAST_CHECKS = Table("last_checks", "rule_name string, timestamp timestamp_ntz, issues_found bigint")
 LANDING_QUALITY = Table(
     "landing_quality",
     "date date, row_count bigint, faulty_rows bigint, missing_values bigint, negative_values bigint",
@@ -60,38 +56,20 @@ def feed_silences(store: Store, silence: timedelta = SILENCE) -> DataFrame:
 
 
 def stream_audit_alerts(store: Store, log: DataFrame, every: str | None = None) -> StreamingQuery:
-    """Append one alert per failing check to ``alert_outbox``. Runs arrive whole and in time order.
-
-    The state is each rule's last check, which tells a new issue from an ongoing one. Runs that
-    land a second time, as they do when the log is compacted, raise no second alert.
-    """
+    """Apply ``alert_on_checks`` to an audit log that lands as files. The rows of a run arrive together."""
+    return run_batches(store, "stream_audit_alerts", log, partial(alert_on_checks, store), every)
 
-    def apply(batch: DataFrame, change: Change) -> None:
-        seen = store.read_or_empty(LAST_CHECKS).withColumn("is_new", F.lit(False))
-        already_seen = (F.col("timestamp") <= seen.agg(F.max("timestamp")).scalar()).eqNullSafe(True)
-        checks = seen.unionByName(distinct_checks(batch.where(~already_seen)).withColumn("is_new", F.lit(True)))
-        last = F.max("timestamp").alias("timestamp"), F.max_by("issues_found", "timestamp").alias("issues_found")
-        change.replace(LAST_CHECKS, checks.groupBy("rule_name").agg(*last))
-        change.append(ALERT_OUTBOX, label_alerts(checks).where("is_new"))
 
-    return run_batches(store, "stream_audit_alerts", log, apply, every)
-
-
-def stream_landing_quality(
-    store: Store, landed: DataFrame, lateness: str = "3 days", every: str | None = None
-) -> StreamingQuery:
+def stream_landing_quality(store: Store, landed: DataFrame, every: str | None = None) -> StreamingQuery:
     """Count each UTC landing day's deliveries and faults in ``landing_quality``, ahead of the nightly audit.
 
-    A day's counts are updated as its rows arrive, and leave Spark's state once the watermark, which
-    trails the newest landing by ``lateness``, has passed it.
+    A file counts however late it comes, so there is no watermark; the calendar bounds the state.
     """
     reasons = F.col("reasons")
-    timed = screen_bars(landed).withColumn("event_time", F.timestamp_seconds(epoch_seconds(F.col("landed_at"))))
-    days = timed.withWatermark("event_time", lateness).groupBy(F.window("event_time", "1 day")).agg(
+    days = screen_bars(landed).groupBy(F.col("landed_at").cast("date").alias("date")).agg(
         F.count("*").alias("row_count"),
         F.count_if(reasons != "").alias("faulty_rows"),
         F.count_if(reasons.contains("no_")).alias("missing_values"),
         F.count_if(reasons.contains("negative_")).alias("negative_values"),
     )
-    dated = days.withColumn("date", utc_day(F.unix_seconds("window.start")))
-    return upsert_days(store, "stream_landing_quality", dated, LANDING_QUALITY, every)
+    return upsert_days(store, "stream_landing_quality", days, LANDING_QUALITY, every)

@@ -4,10 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from moodtape.distributed.salting import HotKeys
 from moodtape.operators.bars import HISTORY_START, Day, dated_bars, first_bars, tracked_since
-from moodtape.operators.features import continue_features, history_tails
-from moodtape.plans.updates import merge_bars
+from moodtape.operators.features import continue_features, history_tails, symbol_history
+from moodtape.operators.scope import filter_symbols
+from moodtape.operators.series import latest_snapshot
+from moodtape.operators.watchlist_scopes import LIST_ID, LISTINGS_PER_SLICE, listings
+from moodtape.plans.updates import add_missing_marks, merge_bars
 from moodtape.schemas import Table
+from moodtape.sources.scratch import materialize
 from moodtape.sources.store import Change, Store
 from moodtape.streaming.runner import run_batches
 
@@ -16,9 +21,17 @@ BAR_FEATURES = Table(
     "symbol string, date date, seq bigint, close double, volume bigint,"
     " returns double, volatility double, volume_change double",
 )
-FEATURE_TAILS = Table("feature_tails", "symbol string, date date, returns double, close double, volume bigint")
+_TAILS = "symbol string, date date, returns double, close double, volume bigint"
+FEATURE_TAILS = Table("feature_tails", _TAILS, key=("symbol",), by_symbol=True)
+ALERT_TAILS = Table("alert_tails", _TAILS, key=("symbol",), by_symbol=True)
+ALERT_LEVELS = Table("alert_levels", "symbol string, high boolean", key=("symbol",), by_symbol=True)
+VOLATILITY_ALERTS = Table(
+    "volatility_alerts", "watchlist_id bigint, symbol string, date date, state string, volatility double"
+)
 LATEST_QUOTES = Table("latest_quotes", "symbol string, date date, seq bigint, close double, volume bigint")
 
+ALERT_VOLATILITY = 0.1
+
 _QUOTE = ["symbol", "date", "seq", "close", "volume"]
 
 
@@ -34,6 +47,7 @@ def stream_refresh(
     def apply(batch: DataFrame, change: Change) -> None:
         merge_bars(store, change, tracked_since(first_bars(batch), tracked, start), replace=False)
 
+    add_missing_marks(store)
     return run_batches(store, "stream_refresh", landed.drop("landed_at"), apply, every)
 
 
@@ -44,13 +58,40 @@ def stream_append_features(store: Store, landed: DataFrame, every: str | None =
     """
 
     def apply(batch: DataFrame, change: Change) -> None:
-        tails = store.read_or_empty(FEATURE_TAILS)
-        appended = change.append(BAR_FEATURES, continue_features(_advancing_bars(batch), tails)).result()
-        change.replace(FEATURE_TAILS, history_tails(tails.unionByName(appended.select(tails.columns))))
+        change.append(BAR_FEATURES, _extend_histories(store, change, FEATURE_TAILS, batch))
 
     return run_batches(store, "stream_append_features", landed.select(_QUOTE), apply, every)
 
 
+def stream_volatility_alerts(
+    store: Store,
+    landed: DataFrame,
+    watchlists: DataFrame,
+    threshold: float = ALERT_VOLATILITY,
+    every: str | None = None,
+) -> StreamingQuery:
+    """Alert the watchlists of a symbol when its volatility rises above ``threshold``, and when it falls back.
+
+    The bars are those of ``stream_append_features``. Alerts, ``raised`` and ``cleared`` in turn, are
+    appended to ``volatility_alerts`` and never revised. Crossings are found once per symbol, and
+    only they meet the lists.
+    """
+    listed = listings(watchlists)
+    popular = HotKeys(listed, "symbol", LISTINGS_PER_SLICE)
+
+    def apply(batch: DataFrame, change: Change) -> None:
+        bars = _extend_histories(store, change, ALERT_TAILS, batch).dropna(subset=["volatility"])
+        before = store.read_or_empty(ALERT_LEVELS, near=bars).select("symbol", F.col("high").alias("was_high"))
+        levels = bars.withColumn("high", F.col("volatility") > threshold).join(before, "symbol", "left")
+        was_high = F.coalesce(F.lag("high").over(symbol_history()), "was_high", F.lit(False))
+        crossings = materialize(levels.withColumn("was_high", was_high).where(F.col("high") != F.col("was_high")))
+        change.upsert(ALERT_LEVELS, latest_snapshot(crossings), replaced=crossings)
+        alerts = crossings.withColumn("state", F.when(F.col("high"), "raised").otherwise("cleared"))
+        change.append(VOLATILITY_ALERTS, popular.join(listed, alerts, [LIST_ID], fans_out=True))
+
+    return run_batches(store, "stream_volatility_alerts", landed.select(_QUOTE), apply, every)
+
+
 def seed_latest_quotes(store: Store, landed: DataFrame) -> None:
     """Start ``latest_quotes`` with the first delivery of each symbol's latest day."""
     first_of_last_day = F.struct("date", F.bitwise_not("seq"))
@@ -68,6 +109,15 @@ def stream_latest_quotes(store: Store, updates: DataFrame, every: str | None = N
     return run_batches(store, "stream_latest_quotes", dated_bars(updates).select(_QUOTE), apply, every)
 
 
+def _extend_histories(store: Store, change: Change, state: Table, batch: DataFrame) -> DataFrame:
+    """The batch's advancing bars with their features. Only their own symbols' tails are sorted and replaced."""
+    tails = filter_symbols(store.read_or_empty(state, near=batch), batch)
+    bars = materialize(continue_features(_advancing_bars(batch), tails))
+    extended = filter_symbols(tails, bars).unionByName(bars.select(tails.columns))
+    change.upsert(state, history_tails(extended), replaced=bars.select("symbol").distinct())
+    return bars
+
+
 def _advancing_bars(batch: DataFrame) -> DataFrame:
     """The first deliveries that were their symbol's latest day when they arrived."""
     so_far = Window.partitionBy("symbol").orderBy("seq").rowsBetween(Window.unboundedPreceding, 0)

@@ -1,5 +1,6 @@
 """Reading landed files as a stream, and applying each micro-batch to the store exactly once."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -48,22 +49,38 @@ def run_batches(
     return writer.foreachBatch(apply_once).trigger(**trigger).start()
 
 
-def upsert_days(store: Store, job: str, aggregate: DataFrame, table: Table, every: str | None) -> StreamingQuery:
-    """Mirror a streaming aggregate by day in ``table``, writing the days that each batch changed.
+def upsert_days(
+    store: Store,
+    job: str,
+    aggregate: DataFrame,
+    table: Table,
+    every: str | None,
+    also: Callable[[Store, Change, DataFrame], object] | None = None,
+) -> StreamingQuery:
+    """Mirror a streaming aggregate by day in ``table``, and hand ``also`` the days that each batch changed.
 
     A stream keeps for good the number of partitions that it starts with. State of one row per day
-    needs only a few, however many the session uses for large tables.
+    needs only a few, so the stream runs in a session of its own, and other jobs keep their setting.
     """
 
     def apply(changed: DataFrame, change: Change) -> None:
         changed = materialize(changed)
         if not changed.isEmpty():
             change.upsert(table, changed)
+            if also:
+                also(store, change, changed)
+
+    return run_batches(store, job, _with_few_partitions(aggregate), apply, every, output_mode="update")
+
 
-    settings = aggregate.sparkSession.conf
-    usual = settings.get(_PARTITIONS_SETTING)
-    settings.set(_PARTITIONS_SETTING, min(int(usual), DAILY_STATE_PARTITIONS))
+def _with_few_partitions(stream: DataFrame) -> DataFrame:
+    shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
+    own = shared.newSession()
+    for name, value in shared.conf.getAll.items() - own.conf.getAll.items():
+        own.conf.set(name, value)
+    own.conf.set(_PARTITIONS_SETTING, min(int(shared.conf.get(_PARTITIONS_SETTING)), DAILY_STATE_PARTITIONS))
+    stream.createGlobalTempView(view)
     try:
-        return run_batches(store, job, aggregate, apply, every, output_mode="update")
+        return own.table(f"{shared.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
-        settings.set(_PARTITIONS_SETTING, usual)
+        shared.catalog.dropGlobalTempView(view)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from moodtape.functions.times import interval
 from moodtape.operators.bars import dated_bars, first_bars
 from moodtape.plans.intake import INVALID_PAYLOADS
+from moodtape.plans.scores import upsert_scores
 from moodtape.schemas import BAR_KEY, Table
 from moodtape.sources.scratch import materialize
 from moodtape.sources.sentiment_answers import daily_readings, invalid_payloads
@@ -22,7 +23,10 @@ STREAMED_INVALID_PAYLOADS = Table("streamed_invalid_payloads", INVALID_PAYLOADS.
 DAY_REPORTS = Table("day_reports", "date date, fetched_at timestamp_ntz, payload_id bigint, fear_greed int")
 WAITING_BARS = Table("waiting_bars", "symbol string, date date, seq bigint, landed_at timestamp_ntz")
 SETTLED_BARS = Table(
-    "settled_bars", "symbol string, date date, seq bigint, payload_id bigint, fear_greed int", by_year=True
+    "settled_bars",
+    "symbol string, date date, seq bigint, payload_id bigint, fear_greed int",
+    by_month=True,
+    by_symbol=True,
 )
 
 MAX_WAIT = timedelta(hours=48)
@@ -31,14 +35,15 @@ MAX_WAIT = timedelta(hours=48)
 def stream_sentiment_index(store: Store, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
     """Keep each day's first and latest reading in ``score_readings``, whatever order answers arrive in.
 
-    Any day may still be revised, so there is no watermark; the calendar bounds the state.
+    The latest also becomes the day's score in ``sentiment_index``. Any day may still be revised, so
+    there is no watermark; the calendar bounds the state.
     """
     days = daily_readings(payloads).groupBy("date").agg(
         F.min_by("fear_greed", "payload_id").alias("first_score"),
         F.max_by("fear_greed", "payload_id").alias("fear_greed"),
         F.count("*").alias("payload_count"),
     )
-    return upsert_days(store, "stream_sentiment_index", days, SCORE_READINGS, every)
+    return upsert_days(store, "stream_sentiment_index", days, SCORE_READINGS, every, also=upsert_scores)
 
 
 def stream_payload_quarantine(store: Store, payloads: DataFrame, every: str | None = None) -> StreamingQuery:
@@ -69,9 +74,9 @@ def stream_bar_sentiment(
         reports = change.replace(DAY_REPORTS, first_reports).result()
 
         delivered = batch.where(F.col("seq").isNotNull()).select(bars.columns)
-        unsettled = first_bars(store.read_or_empty(WAITING_BARS).union(delivered), ["landed_at", "seq"])
-        # Looking the batch up in the settled bars first means that a small batch never shuffles them.
-        settled = store.read_or_empty(SETTLED_BARS).join(unsettled, BAR_KEY, "left_semi")
+        unsettled = materialize(first_bars(store.read_or_empty(WAITING_BARS).union(delivered), ["landed_at", "seq"]))
+        # Only the settled bars of the batch's months are read, and a small batch never shuffles them.
+        settled = store.read_or_empty(SETTLED_BARS, near=unsettled).join(unsettled, BAR_KEY, "left_semi")
         # One report per day: the calendar bounds the broadcast.
         paired = unsettled.join(settled, BAR_KEY, "left_anti").join(F.broadcast(reports), "date", "left")
 
