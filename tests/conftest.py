@@ -33,13 +33,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def small_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+def samples_root():
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.skip("set TEST_DATA_DIR to the folder that holds the sample tables")
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def sample_folder():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def small_folder(samples_root):
+    return f"{samples_root}/sf0.001"
+
+
+@pytest.fixture(scope="session")
+def sample_folder(samples_root):
+    return f"{samples_root}/sf0.01"
 
 
 @pytest.fixture(scope="session")

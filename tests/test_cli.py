@@ -5,6 +5,8 @@ from datetime import date, datetime
 import pytest
 
 from moodtape.cli import main
+from moodtape.plans.intake import INVALID_PAYLOADS
+from moodtape.plans.refresh import UNREADABLE_LINES
 from moodtape.schemas import AUDIT_LOG, COMBINED_METRICS, PRICE_DATA
 from tests.awkward import awkward_feeds, write_feed
 from tests.builders import tuples
@@ -20,6 +22,31 @@ def test_a_night_for_chosen_symbols_can_be_queried(spark, store, awkward_folder,
     assert main(["sql", sql, "--store", store.root.path, "--released", "--output", output]) == 0
     assert tuples(spark.read.parquet(output)) == [(2, date(2025, 6, 1))]
 
+    panel = ["--store", store.root.path, "--released", "--symbols", "FLAT", "--lookback", "20", "--momentum", "7"]
+    assert main(["query", "top_movers", *panel, "--output", f"{output}-panel"]) == 0
+    assert tuples(spark.read.parquet(f"{output}-panel").select("symbol", "position")) == [("FLAT", 1)]
+    assert main(["show", "watchlist_trends", "--store", store.root.path, "--released"]) == 0
+
+
+def test_one_command_loads_landed_files_and_quarantines_what_it_cannot_read(store, tmp_path):
+    # Made-up files, some of them deliberately corrupted.
+    files = {
+        "csv/bars.csv": "seq,symbol,date,open,high,low,close,volume,landed_at\n"
+        "2,A,2024-01-01T00:00:00,1,1,1,5,10,2024-01-02T00:00:00\n3,A,cut\n",
+        "json/bars.json": '{"seq": 1, "symbol": "A", "date": "2024-01-01T00:00:00", "close": 4}\n{"seq": \n',
+        "answers/9.json": '{"data": [{"value": 9, "timestamp": 1704067200}]}',
+        "answers/10.json": '{"data": [\n{"value": 10, "timestamp": 1704067200}\n]}\n',
+        "answers/11.json": '{"data": [{"value": 11, "timestamp": 1704067200}]} junk',
+    }
+    for name, text in files.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / name).write_text(text)
+    folders = [part for name in ("csv", "json", "answers") for part in (f"--{name}", str(tmp_path / name))]
+    assert main(["refresh-from-files", *folders, "--store", store.root.path, "--symbols", "A"]) == 0
+    assert tuples(store.read(COMBINED_METRICS).select("close", "fear_greed")) == [(4.0, 10)]
+    assert tuples(store.read(UNREADABLE_LINES).select("line")) == [("3,A,cut",), ('{"seq": ',)]
+    assert tuples(store.read(INVALID_PAYLOADS).select("payload_id")) == [(11,)]
+
 
 def test_a_stream_takes_what_has_landed(spark, store, awkward_folder, tmp_path):
     write_feed(tmp_path / "price_bars.parquet" / "first.parquet", "price_bars", awkward_feeds()["price_bars"])
@@ -41,3 +68,5 @@ def test_queries_are_listed_and_run_by_name(spark, awkward_folder, capsys):
     assert "no_usable_date" in capsys.readouterr().out
     with pytest.raises(SystemExit):
         main(["query", "no_such_query", "--input", awkward_folder])
+    with pytest.raises(SystemExit):
+        main(["query", "daily_health", "--input", awkward_folder, "--lookback", "5"])

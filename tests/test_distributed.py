@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from moodtape.distributed.components import connected_components
 from moodtape.distributed.median import aggregate_with_median
-from moodtape.distributed.moments import pair_moments, pooled_correlation
+from moodtape.distributed.moments import pair_moments, pooled_correlation, running_moments
 from moodtape.distributed.ordering import last_before, number_rows, total_before
 from moodtape.distributed.salting import HotKeys
 from moodtape.distributed.tiles import compare_in_tiles
@@ -91,6 +91,16 @@ def test_tiles_judge_each_pair_once(spark, many_partitions):
     assert tuples(pairs) == [*combinations(large, 2), *combinations(small, 2)]
 
 
+def test_running_moments_equal_those_of_each_prefix_far_from_zero(spark):
+    x, y = np.random.default_rng(0).standard_normal((2, 40))
+    rows = [(n // 10, 1e9 + x[n], x[n] + y[n]) for n in range(40)] + [(-1, None, 1.0), (4, 1.0, None)]
+    parts = pair_moments(small_table(spark, "part int, x double, y double", rows), ["part"])
+    found = tuples(pooled_correlation(running_moments(parts, Window.orderBy("part")), ["part"]))
+    expected = [np.corrcoef(x[:n], (x + y)[:n])[0, 1] for n in (10, 20, 30, 40, 40)]
+    assert [row[:2] for row in found] == [(0, 10), (1, 20), (2, 30), (3, 40), (4, 40)]
+    assert [row[2] for row in found] == pytest.approx(expected, rel=1e-6)
+
+
 def test_pooled_moments_stay_accurate_far_from_zero(spark):
     x, noise = np.random.default_rng(0).standard_normal((2, 600))
     pairs = zip([0] * 600, (x > 0).astype(int), x + 1e7, x + noise)

@@ -6,9 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 from pytest import approx
 
-from moodtape.models import anomalies, change_points, clipping, clusters, forecasts, garch, regression
+from moodtape.models import anomalies, change_points, clipping, clusters, forecasts, garch, portfolios, regression
 from moodtape.operators.features import add_features
-from moodtape.queries import models
+from moodtape.queries import models, watchlists
 from moodtape.queries.inputs import HOLDOUT_START
 from moodtape.queries.inputs_sql import DAILY_SCORES
 from moodtape.schemas import BAR_KEY, BARS, SCORES
@@ -227,6 +227,34 @@ def test_planted_bad_prints_are_the_only_anomalies(spark):
     ]
 
 
+def test_two_bad_prints_in_a_row_are_flagged_and_their_sound_neighbours_are_not(spark):
+    walk = 100 * np.exp(np.random.default_rng(1).normal(0, 0.02, 60).cumsum())
+    # Deliberately corrupted: tenfold bars in a pair, before the newest bar, before a null, and at both ends.
+    faults = {"PAIR": [30, 31], "NEWEST": [58], "NULL": [30], "ENDS": [0, 58, 59]}
+    rows = [
+        (symbol, day(n), *[None if (symbol, n) == ("NULL", 32) else close * (10 if n in days else 1)] * 4, 1000)
+        for symbol, days in faults.items()
+        for n, close in enumerate(walk)
+    ]
+    flagged = anomalies.bar_anomaly_scores(small_table(spark, BARS, rows)).where("is_anomaly").select(BAR_KEY)
+    assert tuples(flagged) == sorted((symbol, day(n)) for symbol, days in faults.items() for n in days)
+
+
+def test_short_spells_in_long_histories_are_found_at_their_true_level(spark):
+    rng, returns = np.random.default_rng(0), {}
+    for length, calm in [(15, 0.01), (40, 0.01), (40, 0.0)]:
+        for trial in range(10):
+            levels = np.repeat([calm, 0.1, calm], [1000, length, 1190 - length])
+            returns[f"{length} {calm} {trial}"] = rng.standard_normal(2190) * levels
+    shifts = frame(change_points.volatility_change_points(series(spark, "returns double", returns)), *BAR_KEY)
+    for symbol, history in returns.items():
+        own, length = shifts[shifts.symbol == symbol], int(symbol.split()[0])
+        first, end = ((date - day(1)).days for date in own.date)
+        assert (first, end) == approx((1000, 1000 + length), abs=5)
+        assert own.volatility_after.iloc[0] == approx(np.mean(history[first:end] ** 2) ** 0.5)
+        assert own.volatility_after.iloc[0] == approx(np.mean(history[1000 : 1000 + length] ** 2) ** 0.5, rel=0.12)
+
+
 def test_planted_shifts_in_volatility_are_found(spark):
     noise = np.random.default_rng(0).standard_normal(450)
     returns = {
@@ -251,6 +279,44 @@ def test_spells_are_the_best_of_all_splits():
             yield from ([cut, *rest] for rest in splits(cut))
 
     def cost(cuts):
-        return sum(len(spell) * np.log(spell.mean()) + np.log(len(squares)) for spell in np.split(squares, cuts))
+        spells = np.split(change_points.misfits(squares), cuts)
+        return sum(spell.sum(axis=0).min() + np.log(len(squares)) for spell in spells)
 
     assert change_points.spell_starts(squares, min_spell=4, penalty=1) == min(splits(0), key=cost)
+
+
+def test_a_forecast_follows_a_market_wilder_than_any_cap(spark):
+    prices = series(spark, "volatility double", {"A": [3.0] * 40}).withColumn("returns", F.lit(2.0))
+    assert column(forecasts.volatility_forecast(prices, day(39)), "predicted") == approx([3.0, 3.0])
+
+
+def test_the_calmest_mixture_by_hand():
+    # Unrelated assets weigh by their inverse variances, 1 and 1/4; a riskier copy of the first gets nothing.
+    assert portfolios.nearest_to_origin(np.array([[1.0, 0], [0, 2], [3, 0]]), 1e-9) == approx([0.8, 0.2, 0])
+
+
+@pytest.mark.parametrize("size", [1, 3, 60, 400])
+def test_no_asset_can_make_the_calmest_mixture_calmer(size):
+    rng = np.random.default_rng(size)
+    points = (rng.standard_normal((size, 91)) + rng.standard_normal(91) / 2) * rng.lognormal(0, 2, (size, 1))
+    points = np.vstack([points, points[:2]])
+    weights = portfolios.nearest_to_origin(points, 1e-7)
+    mixture = weights @ points
+    assert weights.min() >= 0 and weights.sum() == approx(1, abs=1e-12)
+    assert np.linalg.norm(mixture) - max((points @ mixture).min() / np.linalg.norm(mixture), 0) <= 1e-6
+
+
+def test_watchlist_weights_are_feasible_and_optimal(spark, market_folder, market_bars):
+    days = pd.date_range(end=market_bars.date.max(), periods=91).date
+    returns = market_bars.pivot(index="symbol", columns="date", values="returns").reindex(columns=days)
+    profiles = returns.dropna(thresh=60).fillna(0)
+    listed = run_sql("SELECT DISTINCT watchlist_id, unnest(symbols) AS symbol FROM watchlists", market_folder).to_pandas()
+    found = frame(watchlists.watchlist_min_risk_weights(spark, market_folder), "watchlist_id")
+    assert len(found) == len(found.merge(listed)) == listed.symbol.isin(profiles.index).sum() > 0
+    for _, held in found.groupby("watchlist_id"):
+        own, weights = profiles.loc[held.symbol].to_numpy(), held.weight.to_numpy()
+        risk, equal_risk = (weights @ own).std(ddof=1), own.mean(axis=0).std(ddof=1)
+        assert weights.min() >= 0 and weights.sum() == approx(1, abs=1e-9)
+        assert np.allclose(held.risk, risk) and np.allclose(held.equal_risk, equal_risk)
+        # No portfolio is calmer than the least covariance of an asset with this one, over this one's risk.
+        assert risk**2 - (np.atleast_2d(np.cov(own)) @ weights).min() <= risk * 1e-4 * equal_risk + 1e-15

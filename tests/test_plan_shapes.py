@@ -7,11 +7,15 @@ from contextlib import redirect_stdout
 import pytest
 from pyspark.sql import functions as F
 
-from moodtape.operators import market, series
+from moodtape.operators import market, series, twins
 from moodtape.operators.features import history_tails
+from moodtape.operators.watchlist_scopes import Scopes
+from moodtape.operators.watchlists import market_drivers
 from moodtape.queries.catalog import QUERIES
+from moodtape.schemas import COMBINED_METRICS, WATCHLISTS
 from moodtape.sources import bar_files
-from moodtape.sources.scratch import materialize
+from moodtape.sources.scratch import materialize, small_table
+from tests.builders import day, tuples
 
 
 def plan(rows, mode="simple"):
@@ -57,3 +61,22 @@ def test_a_flooding_symbol_is_split_when_landed_files_are_read(awkward, many_par
     bars.toArrow()
     bars.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_symbol_in_lists_that_end_on_different_days_is_summarised_once(spark):
+    bars = [("HOT", n) for n in range(1, 101)] + [(f"S{n}", 100 + n) for n in range(1, 41)]
+    combined = small_table(spark, COMBINED_METRICS.schema, [(symbol, day(n), *[n] * 10) for symbol, n in bars])
+    lists = small_table(spark, WATCHLISTS, [(n, None, ["HOT", f"S{n}"], 60, 7) for n in range(1, 41)])
+    seen = []
+    Scopes(combined, lists).summarise(combined, lambda pieces: seen.append(pieces) or pieces.select("symbol", "start"))
+    assert tuples(seen[0].where("symbol = 'HOT'").select("date").dropna()) == [(day(n),) for n in range(41, 101)]
+    cells = market_drivers(combined, lists).where("metric_x = 'close' AND metric_y = 'volume'")
+    assert tuples(cells.select("watchlist_id", "pair_count")) == [(n, 62 - n) for n in range(1, 41)]
+
+
+def test_no_profile_is_copied_per_band(awkward, monkeypatch):
+    shuffled, compare = [], twins.compare_in_tiles
+    monkeypatch.setattr(twins, "compare_in_tiles", lambda rows, *rest: shuffled.append(rows) or compare(rows, *rest))
+    twins.approx_correlated_pairs(awkward.featured_bars)
+    assert not any("double" in kind for _, kind in shuffled[0].dtypes)
+    assert len(shuffled[0].first().signature) == 4

@@ -35,7 +35,10 @@ WITHOUT_SQL = {
     "sentiment_price_sample",
     "volatility_change_points",
     "volatility_forecast",
+    "watchlist_min_risk_weights",
 }
+# Compared in test_release with the SQL of the reports that it releases.
+COMPOSITE = {"release_dashboard"}
 
 
 def check(spark, name, folder):
@@ -55,7 +58,7 @@ def awkward_checks(request, spark, awkward_folder):
     pool.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL])
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITHOUT_SQL | COMPOSITE])
 def test_on_awkward_feeds(awkward_checks, name):
     assert awkward_checks[name].result() > 0
 
@@ -69,6 +72,8 @@ def test_on_ordinary_feeds(spark, small_folder, name):
     "name",
     [
         "refresh_from_responses",
+        "refresh_from_files",
+        "watchlist_stress_test",
         "incremental_refresh",
         "run_audit",
         "null_profile",

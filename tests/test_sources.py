@@ -63,6 +63,9 @@ def test_each_invalid_answer_is_quarantined_with_its_reason(spark, store):
         (200, None, "no_body"),
         (200, good[:-1], "malformed_json"),
         (200, good + " x", "malformed_json"),
+        (200, good + '], "x": [1', "malformed_json"),
+        (200, good + '], "closed": true} junk', "malformed_json"),
+        (200, good + ', {"seal": ""}]} junk', "malformed_json"),
         (200, '{"data": []}', "no_records"),
         (200, good.replace("data", "Data"), "no_records"),
         (200, good.replace("}]", '}, {"value": "4.5", "timestamp": 1}]'), "bad_record"),
@@ -112,6 +115,16 @@ def test_publishing_replaces_tables_and_appends_only_new_runs(spark, awkward):
     assert tuples(receipt)[0] == ("audit_log", "appended", 2, 5)
 
 
+def test_publishing_keeps_long_text_and_new_rows_of_a_known_run(spark):
+    database, run = session_database(spark), audit_runs(spark, 1)
+    symbols = small_table(spark, "symbol string", [("é" * 3000,)])
+    publish_to_database(database, {}, run)
+    log = run.union(run).union(run.replace("Rule", "Long" * 500))
+    publish_to_database(database, {"symbols": symbols}, log)
+    assert_same_rows(database.read("symbols"), symbols)
+    assert_same_rows(database.read("audit_log"), log)
+
+
 def test_rows_loaded_twice_are_loaded_again_and_never_published(spark, monkeypatch):
     database, load, loads = session_database(spark), Database.load, Counter()
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 
 from moodtape.schemas import Table
 from moodtape.sources import scratch
+from moodtape.sources.folders import Folder
 from moodtape.sources.scratch import small_table
-from moodtape.sources.store import ConflictError, MissingTableError, Step
+from moodtape.sources.store import ConflictError, MissingTableError, Step, Store
 from tests.builders import day, tuples
 
 NUMBERS = Table("numbers", "id bigint")
 OTHERS = Table("others", "id bigint")
-DAYS = Table("days", "date date, value int", key=("date",), by_year=True)
+DAYS = Table("days", "date date, value int", key=("date",), by_month=True)
 
 
 def test_an_absent_table_is_an_error_or_empty_as_asked(store):
@@ -46,7 +47,7 @@ def test_one_failed_write_publishes_none(spark, store):
     assert not store.has_reached(Step("job", 1))
 
 
-def test_an_upsert_rewrites_only_the_years_it_touches(spark, store):
+def test_an_upsert_rewrites_only_the_months_it_touches(spark, store):
     store.replace(DAYS, small_table(spark, DAYS.schema, [(day(0), 1), (day(1), 2), (day(1), 3), (day(2), 4)]))
     untouched, touched = store.paths(DAYS)
     with store.change() as change:
@@ -56,7 +57,7 @@ def test_an_upsert_rewrites_only_the_years_it_touches(spark, store):
     assert store.unused_paths() == [touched]
 
 
-def test_a_year_that_only_gains_rows_is_not_rewritten(spark, store):
+def test_a_month_that_only_gains_rows_is_not_rewritten(spark, store):
     store.replace(DAYS, small_table(spark, DAYS.schema, [(day(1), 1)]))
     with store.change() as change:
         change.upsert(DAYS, small_table(spark, DAYS.schema, [(day(2), 2)]), replaced=small_table(spark, DAYS.schema))
@@ -71,7 +72,7 @@ def test_compacting_keeps_the_rows_in_fewer_folders(spark, store):
             change.append(DAYS, small_table(spark, DAYS.schema, [row]))
     store.compact(store.describe(DAYS.name))
     assert tuples(store.read(DAYS)) == rows
-    assert [Path(path).name for path in store.paths(DAYS)] == ["year=2023", "year=2024"]
+    assert [Path(path).name for path in store.paths(DAYS)] == ["part=m202312", "part=m202401"]
 
 
 def test_overlapping_changes_conflict_only_on_the_same_table(spark, store):
@@ -94,6 +95,14 @@ def test_released_tables_stay_put_and_in_use(spark, store):
     assert store.unused_paths() == superseded
 
 
+def test_the_newest_manifest_is_found_without_listing_them(spark, store, monkeypatch):
+    monkeypatch.delattr(Folder, "names")
+    for number in range(1, 20):
+        store.release(Step("job", number))
+        reader = Store(spark, store.root.path)
+        assert reader.has_reached(Step("job", number)) and not reader.has_reached(Step("job", number + 1))
+
+
 def test_scratch_lies_in_the_checkpoint_folder_and_ends_with_its_scope(spark):
     lasting = Path(scratch.new_folder(spark, "test").path.removeprefix("file:"))
     with scratch.scratch_scope():

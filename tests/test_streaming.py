@@ -5,9 +5,11 @@ from datetime import datetime, timedelta
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from moodtape.plans.alerts import ALERT_OUTBOX
 from moodtape.queries import streams, streams_sql
-from moodtape.schemas import FEEDS
-from moodtape.streaming import liquidity, monitors, sentiment
+from moodtape.schemas import FEEDS, SENTIMENT_INDEX
+from moodtape.sources.scratch import small_table
+from moodtape.streaming import liquidity, monitors, runner, sentiment
 from moodtape.streaming.replay import replay
 from moodtape.streaming.runner import read_landing
 from tests.awkward import write_feed
@@ -123,5 +125,29 @@ def test_a_run_that_lands_twice_alerts_once(spark, store, tmp_path):
     for landed in (runs[:2], runs):
         log.drop(*landed)
         monitors.stream_audit_alerts(store, log.stream).awaitTermination()
-    alerts = store.read(monitors.ALERT_OUTBOX).select("issues_found", "previous_issues", "state")
+    alerts = store.read(ALERT_OUTBOX).select("issues_found", "previous_issues", "state")
     assert tuples(alerts) == [(4, None, "new"), (5, 4, "ongoing"), (6, 5, "ongoing")]
+
+
+def test_a_file_that_lands_ten_days_late_is_counted(store, bars):
+    for seq, landed_day in enumerate([12, 13, 2]):
+        bars.drop(bar(seq, "A", 1, 24 * (landed_day - 1)))
+        monitors.stream_landing_quality(store, bars.stream).awaitTermination()
+    counts = store.read(monitors.LANDING_QUALITY).select("date", "row_count")
+    assert tuples(counts) == [(day(2), 1), (day(12), 1), (day(13), 1)]
+
+
+def test_streamed_answers_revise_the_stored_scores_and_leave_the_session_alone(spark, store, answers, monkeypatch):
+    setting, start, seen = "spark.sql.shuffle.partitions", runner.run_batches, []
+
+    def watch(store, job, stream, *rest, **options):
+        seen.extend(session.conf.get(setting) for session in (spark, stream.sparkSession))
+        return start(store, job, stream, *rest, **options)
+
+    monkeypatch.setattr(runner, "run_batches", watch)
+    monkeypatch.setattr(runner, "DAILY_STATE_PARTITIONS", 1)
+    store.replace(SENTIMENT_INDEX, small_table(spark, SENTIMENT_INDEX.schema, [(day(1), 10), (day(2), 20)]))
+    answers.drop(answer(1, 72, 2, 25), answer(2, 73, 3, 30))
+    sentiment.stream_sentiment_index(store, answers.stream).awaitTermination()
+    assert tuples(store.read(SENTIMENT_INDEX)) == [(day(1), 10), (day(2), 25), (day(3), 30)]
+    assert seen == [spark.conf.get(setting), "1"]
