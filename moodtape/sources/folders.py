@@ -33,6 +33,10 @@ class Folder:
         """The last path component of everything that matches a glob, in order."""
         return [status.getPath().getName() for status in self._fs.globStatus(self._at(pattern)) or []]
 
+    def size(self, name: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._at(name)).getLength()
+
     def move(self, source: str, target: str) -> None:
         """Rename within the folder. An existing target is never replaced."""
         if self.exists(target) or not self._fs.rename(self._at(source), self._at(target)):
