@@ -25,22 +25,26 @@ _SYMBOL = "[#*$%&|<>]"
 
 
 class Signal(NamedTuple):
-    """A ratio of two counts. Its limits lie at least ``margin`` outside its quartiles, which often coincide."""
+    """A ratio of two counts. Its limits lie at least ``margin`` outside its quartiles, which often coincide.
+
+    ``smoothing`` is added to the divisor, so that one case among a few is not taken for a high rate.
+    """
 
     name: str
     count: str
     per: str
     margin: float
     limited_below: bool = False
+    smoothing: int = 0
 
     def value(self) -> Column:
-        return F.try_divide(self.count, self.per)
+        return F.try_divide(self.count, F.col(self.per) + self.smoothing)
 
 
 SIGNALS = (
     Signal("word_length", "word_chars", "n_words", margin=2.0, limited_below=True),
     Signal("symbols", "n_symbols", "n_words", margin=0.1),
-    Signal("duplicate_lines", "n_dup_lines", "n_lines", margin=0.3),
+    Signal("duplicate_lines", "n_dup_lines", "n_lines", margin=0.3, smoothing=10),
 )
 
 

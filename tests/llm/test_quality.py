@@ -71,7 +71,8 @@ def test_each_group_is_held_to_its_own_limits_and_a_small_one_to_its_languages(s
         (503, prose(503, 600).replace(" ", ""), "en", "news"),
         (504, "".join(f"Menu\n{prose(seed, 5)}\n" for seed in range(30)), "en", "news"),
     ]
-    docs = small_table(spark, GROUPED_DOCS, [*rows, *rejected, (505, with_symbols(505), "", "tiny")])
+    accepted = [(505, with_symbols(505), "", "tiny"), (506, f"Hello\n{prose(506, 15)}\nHello", "en", "news")]
+    docs = small_table(spark, GROUPED_DOCS, [*rows, *rejected, *accepted])
     found = by_id(judge(measure(docs), fit_limits(measure(docs))))
     broken = {doc_id: row["broken_limits"] for doc_id, row in found.items() if not row["kept"]}
     assert broken == {500: ["symbols"], 501: ["symbols"], 502: ["symbols"], 503: ["word_length"], 504: ["duplicate_lines"]}
