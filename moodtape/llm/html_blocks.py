@@ -94,7 +94,8 @@ class Page:
         in_article = parent.in_article or tag == "article" or "itemprop:articlebody" in names
         # A header inside an article holds its headline; any other heads the site.
         heading = not (in_main or in_article or tag == "body") and bool(tag == "header" or _HEADER_NAME.search(names))
-        self._current = Element(tag, parent, parent.furniture or furniture or heading, in_main, in_article)
+        inherited = parent.furniture and tag != "main"
+        self._current = Element(tag, parent, inherited or furniture or heading, in_main, in_article)
         self._open_tags[tag] += 1
 
     def _end_tag(self, tag: str) -> None:

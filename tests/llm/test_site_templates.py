@@ -24,6 +24,7 @@ MARKUP = {
     '<body class="sidebar"><div class="post has-sidebar">yes<span class="ad">n<span>o</span>o</span></div>': "yes",
     '<main><p>yes<aside>no</aside><section id="comments"><article>no</article></section></main><p>no': "yes",
     '<nav>no</nav><form>no<input></form><div role="navigation">no</div><p hidden>no<p class="reader">yes': "yes",
+    '<div class="content-sidebar-wrap"><main>yes</main><div>no</div></div>': "yes",
     "</div><p>cut short<a href='": "cut short",
     "<p>yes<script>never closed": "yes",
     "<div>" * 20_000 + "deep": "deep",
