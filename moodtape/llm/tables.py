@@ -2,6 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from moodtape.sources.folders import Folder
+
+ROW_GROUP_BYTES = 128 << 20
+
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
     "benchmark": "item_id long, text string",
@@ -12,5 +16,12 @@ SCHEMAS = {
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the tables in ``SCHEMAS``."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    """One of the tables in ``SCHEMAS``.
+
+    Spark cannot split a Parquet row group, so a table of one small file would keep one core busy
+    with all the work on its texts. Such a table is dealt out to every core first.
+    """
+    rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+    if len(rows.inputFiles()) == 1 and Folder(spark, folder).size(f"{name}.parquet") <= ROW_GROUP_BYTES:
+        return rows.repartition(spark.sparkContext.defaultParallelism)
+    return rows

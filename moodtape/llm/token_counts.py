@@ -1,6 +1,7 @@
 """Count the tokens of documents without keeping the tokens. One scan, no shuffle."""
 
 import json
+import os
 import re
 from collections.abc import Iterator
 from functools import partial
@@ -67,6 +68,8 @@ def split_text(text: str, segment_chars: int | None) -> Iterator[str]:
 
 class _TokenCounter:
     def __init__(self, content: Broadcast, batch_bytes: int, segment_chars: int | None):
+        # Spark already runs a task on every core.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_buffer(content.value)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
