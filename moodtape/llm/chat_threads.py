@@ -37,7 +37,7 @@ def link_replies(messages: DataFrame, block_messages: int = BLOCK_MESSAGES) -> D
 
     Repeated rows are one message, and a null text is an empty one. Messages without ``conv_id``
     form one thread; those without ``turn`` come last, and equal turns are ordered by role and a
-    hash of the text. Other columns are ignored.
+    hash of the text. Long texts are parsed whole, other columns are ignored, and no rows give no rows.
     """
     distinct = messages.select("conv_id", "turn", "role", or_empty("text").alias("text")).distinct()
     order = ["conv_id", F.col("turn").asc_nulls_last(), "role", F.xxhash64("text")]
@@ -98,24 +98,26 @@ def _quoted_messages(parsed: DataFrame) -> DataFrame:
     traced = found.where(F.col("level") > 0).join(authors, "passage").where(F.col("author") < F.col("message_id"))
     votes = traced.groupBy("message_id", "level", "author").agg(F.sum("weight").alias("weight"))
     strength = F.struct(-F.col("level"), "weight", "author")
-    return votes.groupBy("message_id").agg(F.max_by("author", strength).alias("author"), F.min("level").alias("quote_level"))
+    chosen = F.max_by("author", strength).alias("author"), F.min("level").alias("quote_level")
+    return votes.groupBy("message_id").agg(*chosen)
 
 
 def _branch_positions(links: DataFrame, block_messages: int) -> DataFrame:
     """Each message's ``branch_id`` and ``position``."""
-    first_replies = links.dropna(subset=["replies_to"]).groupBy("replies_to").agg(F.min("message_id").alias("message_id"))
+    replies = links.dropna(subset=["replies_to"])
+    first_replies = replies.groupBy("replies_to").agg(F.min("message_id").alias("message_id"))
     chains = links.select("message_id").join(first_replies, "message_id", "left")
     blocks = chains.withColumn("block", F.floor(F.col("message_id") / block_messages)).groupBy("block")
     placed = materialize(blocks.applyInArrow(_follow_in_block, "message_id long, head long, steps long, before long"))
 
     # A chain that enters a block from an earlier one hangs some steps below the head of a chain there.
-    reached = placed.select(F.col("message_id").alias("before"), F.col("head").alias("top"), (F.col("steps") + 1).alias("depth"))
+    reached = placed.select("message_id", "head", F.col("steps") + 1).toDF("before", "top", "depth")
     hangs = materialize(placed.select("head", "before").join(reached, "before").drop("before"))
     while not hangs.join(hangs.select(F.col("head").alias("top")), "top", "left_semi").isEmpty():
         above = hangs.toDF("top", "higher", "further")
         depth = F.col("depth") + F.zeroifnull("further")
-        doubled = hangs.join(above, "top", "left").select("head", F.coalesce("higher", "top").alias("top"), depth.alias("depth"))
-        hangs = materialize(doubled)
+        doubled = hangs.join(above, "top", "left").select("head", F.coalesce("higher", "top"), depth)
+        hangs = materialize(doubled.toDF("head", "top", "depth"))
 
     position = F.col("steps") + F.zeroifnull("depth")
     return placed.join(hangs, "head", "left").select(

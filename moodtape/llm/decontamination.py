@@ -27,7 +27,8 @@ BENCHMARK_BLOCK_BYTES = 8 << 20
 # After lower-casing, words are runs of digits, a to z and characters beyond ASCII.
 _WORD_BYTES = bytes(value > 0x7F or chr(value).isalnum() for value in range(256))
 _SEPARATOR, _FIRST_WORD = 1, 2
-_FINDINGS = "n_words long, item_ids array<string>, spans array<struct<start int, end int, first_word int, end_word int>>"
+_SPAN = "struct<start int, end int, first_word int, end_word int>"
+_FINDINGS = f"n_words long, item_ids array<string>, spans array<{_SPAN}>"
 
 
 def find_contamination(
@@ -47,6 +48,8 @@ def find_contamination(
     Null and empty texts have no words, so such documents are clean and such items match nothing.
     Items that share an id count once, and a null id is listed as the empty text. Every row is
     judged by its text alone, whatever its ``doc_id``. An empty benchmark leaves all documents clean.
+    A text longer than a shard is a shard by itself. No rows give no rows, and input columns with
+    the names of the added ones are replaced.
     """
     found = None
     earlier = spare_name(docs, "earlier")
@@ -60,7 +63,8 @@ def find_contamination(
             "item_ids": F.array_union("item_ids", f"{earlier}.item_ids"),
             "spans": _merge_spans(F.concat("spans", f"{earlier}.spans")),
         }
-        found = with_computed(so_far, [or_empty("text")], _FINDINGS, search, shard_bytes).withColumns(both).drop(earlier)
+        found = with_computed(so_far, [or_empty("text")], _FINDINGS, search, shard_bytes)
+        found = found.withColumns(both).drop(earlier)
 
     n_hit = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span.end_word - span.first_word)
     return found.withColumns({"n_hit": n_hit, "item_ids": F.sort_array("item_ids")})
@@ -95,7 +99,7 @@ def _merge_spans(spans: Column) -> Column:
         closing = F.filter(ends, lambda at, i: F.coalesce(at.end_word < F.get(starts, i + 1).first_word, F.lit(True)))
         return F.zip_with(opening, closing, lambda a, b: a.withField("end", b.end).withField("end_word", b.end_word))
 
-    by_end = F.sort_array(F.transform(spans, lambda span: F.struct(span.end.alias("end"), span.end_word.alias("end_word"))))
+    by_end = F.sort_array(F.transform(spans, lambda span: span.dropFields("start", "first_word")))
     return let(F.sort_array(spans), lambda starts: let(by_end, lambda ends: merge(starts, ends)))
 
 

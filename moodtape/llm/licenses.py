@@ -42,7 +42,8 @@ def scan_licenses(
     most ``miss_probability``. Equally good matches are in order of name.
 
     Null and empty texts have no matches and a null ``license``. Rows that share a ``doc_id``, or
-    lack one, are one document that has the matches of them all. Other columns are ignored.
+    lack one, are one document that has the matches of them all. Long texts are scanned whole, other
+    columns are ignored, and no rows give no rows.
     """
     templates = _templates(docs, notices)
     sizes = [row[0] for row in templates.select(F.size("shingles")).collect()]
@@ -81,7 +82,7 @@ def _templates(docs: DataFrame, notices: Sequence[tuple[str, str]]) -> DataFrame
     rows = ((number, *notice) for number, notice in enumerate(notices))
     given = small_table(docs.sparkSession, "template int, license string, text string", rows)
     shingles = let(_words(), _shingles)
-    return given.select("template", "license", F.size(shingles).alias("length"), F.array_distinct(shingles).alias("shingles"))
+    return given.withColumns({"length": F.size(shingles), "shingles": F.array_distinct(shingles)}).drop("text")
 
 
 def _words() -> Column:

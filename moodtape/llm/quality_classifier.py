@@ -58,7 +58,11 @@ class QualityModel:
     weights: np.ndarray
 
     def score(self, docs: DataFrame) -> DataFrame:
-        """Add ``score``, the chance of label 1, from the whole ``text`` alone. Null scores as the empty text."""
+        """Add ``score``, the chance of label 1, from the whole ``text`` alone, however long it is.
+
+        Null scores as the empty text, and repeated rows score alike. No rows give no rows, and an
+        input column named ``score`` is replaced.
+        """
         settings, weights = self.settings, docs.sparkSession.sparkContext.broadcast(self.weights)
 
         def scores(texts: pa.Array) -> list[np.ndarray]:
@@ -78,13 +82,16 @@ def train_quality_model(
     """
     labelled = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = materialize(docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(sample), "doc_id").distinct())
+    texts = docs.select("doc_id", or_empty("text").alias("text"))
+    examples = materialize(texts.join(F.broadcast(sample), "doc_id").distinct())
 
     sums = np.zeros((2, 2**settings.hash_bits + 1))
     for epoch in range(settings.epochs):
         start = docs.sparkSession.sparkContext.broadcast(sums)
-        shuffled = examples.repartition(settings.shards, "doc_id").sortWithinPartitions(F.xxhash64(F.lit(epoch), "doc_id", "text"))
-        changes = shuffled.mapInArrow(partial(_run_shard, start=start, settings=settings), "feature long, z double, n double")
+        draw = F.xxhash64(F.lit(epoch), "doc_id", "text")
+        shuffled = examples.repartition(settings.shards, "doc_id").sortWithinPartitions(draw)
+        run_shard = partial(_run_shard, start=start, settings=settings)
+        changes = shuffled.mapInArrow(run_shard, "feature long, z double, n double")
         mixed = changes.groupBy("feature").agg(F.avg("z").alias("z"), F.avg("n").alias("n")).toArrow()
         start.destroy()
         sums[:, mixed["feature"].to_numpy()] += [mixed["z"].to_numpy(), mixed["n"].to_numpy()]

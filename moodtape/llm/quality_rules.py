@@ -54,6 +54,7 @@ def measure(docs: DataFrame, repeats: bool = True) -> DataFrame:
     ``n_words``; ``word_chars``, their code points; ``n_symbols``, the characters among ``#*$%&|<>``;
     ``n_lines``, the lines with a word; ``n_dup_lines``, those equal to an earlier line; and, with
     ``repeats``, ``n_repeat_words``, the words in any five-word window that the text holds twice.
+    Long texts are counted whole, repeated rows all stay, and input columns of these names are replaced.
     """
     text = or_empty("text")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{_SPACE}]"))
@@ -85,7 +86,8 @@ def fit_limits(measured: DataFrame, fence_width: float = FENCE_WIDTH, min_docs:
     group's documents of ``MIN_WORDS`` or more. Unlike a percentile cut, they reject nothing from
     a group that is all sound. The quartiles come from Greenwald-Khanna sketches, built per task and
     merged. A group of under ``min_docs`` takes its language's limits, and such a language the
-    corpus's. A null language or source is the same group as the empty one.
+    corpus's. A null language or source is the same group as the empty one. Repeated rows all count,
+    and no rows give no limits.
     """
     long_enough = F.col("n_words") >= MIN_WORDS
     quartiles = [
@@ -129,7 +131,10 @@ def judge(measured: DataFrame, limits: DataFrame) -> DataFrame:
 
 
 def filter_by_quality(docs: DataFrame) -> DataFrame:
-    """The rows that ``judge`` keeps under the corpus's own limits, unchanged. Two scans, and no shuffle of text."""
+    """The rows that ``judge`` keeps under the corpus's own limits, with all their columns unchanged.
+
+    It takes two scans and no shuffle of text. Ids play no part, so null and repeated ones are kept as they are.
+    """
     limits = fit_limits(measure(docs.select("text", "lang", "source"), repeats=False))
     packed = docs.select("text", "lang", "source", F.struct("*").alias("row"))
     return judge(measure(packed), limits).where("kept").select("row.*")

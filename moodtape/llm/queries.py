@@ -91,6 +91,7 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The main text of each web page."""
+    """The main text of each web page, and how many of its blocks went with its site's template."""
     extracted = extract_main_text(read_table(spark, folder, "pages"))
-    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+    n_chars = F.length("text").cast("long").alias("n_chars")
+    return extracted.select("page_id", "url", "text", n_chars, "n_template_blocks")

@@ -34,6 +34,8 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     No begin or end token is added, and a control token's string inside a text is ordinary text.
     A character outside the vocabulary becomes its bytes, or one unknown token each if the model has
     no byte fallback. User-defined symbols get no special treatment. Null and empty texts have no tokens.
+    Long texts are encoded whole and repeated rows alike; of equally good unigram paths, the one that
+    ends in the longer piece wins. No rows give no rows, and input columns of the added names are replaced.
     """
     encoder = partial(_Encoder, broadcast_tokenizer(docs.sparkSession, model_file))
     return with_computed(docs, [or_empty("text")], "token_ids array<int>, n_tokens long", encoder)
@@ -45,6 +47,7 @@ def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
     This undoes ``encode_pieces`` up to the model's normalisation; a space mark in the original
     comes back as a space. Control tokens decode to nothing, bytes that form no character to U+FFFD,
     and null or impossible ids like the unknown token. Null and empty lists give the empty text.
+    Every row is kept, and an input column named ``decoded`` is replaced.
     """
     decoder = partial(_Decoder, broadcast_tokenizer(rows.sparkSession, model_file))
     return with_computed(rows, [F.col("token_ids").cast("array<int>")], "decoded string", decoder, 1 << 18)

@@ -49,7 +49,8 @@ def near_duplicate_groups(
 ) -> DataFrame:
     """One row per input row: ``doc_id``, ``fingerprint`` and ``component_id``; see ``group_fingerprints``.
 
-    Texts without words have the fingerprint 0, which links like any other. Other columns are ignored.
+    Texts without words have the fingerprint 0, which links like any other. A long text votes
+    with all its shingles, and a tied bit is 0. Other columns are ignored, and no rows give no rows.
     """
     prints = with_fingerprints(docs.select("doc_id", "text"), shingle_words).drop("text")
     return group_fingerprints(materialize(prints), max_distance)

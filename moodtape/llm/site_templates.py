@@ -52,6 +52,9 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     if there is one. References are decoded, white space is collapsed, and blocks are joined by a space.
 
     Null or empty ``html`` gives the empty text. A page whose ``url`` names no host has no template.
+    Long pages are kept whole, and repeated rows all stay. No rows give no rows, and input columns
+    of the added names are replaced.
+
     Spark broadcasts the templates if they are small, and otherwise splits the partitions of large hosts.
     """
     name = spare_name(pages, "template")

@@ -31,6 +31,7 @@ from moodtape.llm.previous_factors import longest_previous_factors
 
 MIN_BYTES = 100
 BUCKET_RUNS = 5000
+# Bounds a broadcast. Buckets beyond this many of the largest are sorted whole, with the same result.
 MAX_CROWDED_ANCHORS = 1_000_000
 
 Batches = Iterator[pa.RecordBatch]
@@ -53,7 +54,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_runs: int =
 
     Null and short texts have no spans. A null ``doc_id`` comes after all others. Rows with the same
     id and text are one document and get the same result; different texts under one id are taken in
-    their own order.
+    their own order. Long texts are searched whole. No rows give no rows, and input columns with the
+    names of the added ones are replaced.
     """
     found = _with_spans(docs, min_bytes, bucket_runs)
     added = {

@@ -34,6 +34,7 @@ def count_tokens(
     Texts are cut into segments of about ``segment_chars`` where that cannot change the count, and
     encoded ``batch_bytes`` at a time. A stretch without a safe boundary is encoded in one piece,
     and so is every text under a tokenizer for which none is known. Null and empty texts count 0.
+    Repeated rows all stay, no rows give no rows, and input columns of the added names are replaced.
     """
     content = broadcast_tokenizer(docs.sparkSession, tokenizer_file)
     segment_chars = segment_chars if splits_safely(json.loads(content.value)) else None

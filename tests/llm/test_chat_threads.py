@@ -18,14 +18,16 @@ def quoted(text):
 
 
 def test_levels_attributions_and_interleaved_answers():
-    text = "On Monday, Kim wrote:\n\n> Lee schrieb:\n> > first\n>> second\n> third\nanswer one\n> fourth\n\nI wrote:\nthis"
+    text = "On Monday, Kim wrote:\n\n> Lee schrieb:\n> > first\n>> second\n> third\n"
+    text += "answer one\n> fourth\n\nI wrote:\nthis"
     assert split_quotes(text) == ("answer one\nI wrote:\nthis", [(2, " first\n second"), (1, " third"), (1, " fourth")])
     assert split_quotes(" a > b\n") == (" a > b\n", [])
 
 
 def test_passages_survive_wrapping_and_case():
     original = passages("The first sentence is rather long. And the second follows it.")
-    assert len(original.keys() & passages(" the first sentence\n is RATHER long.  And the\n second follows it").keys()) == 2
+    wrapped = passages(" the first sentence\n is RATHER long.  And the\n second follows it")
+    assert len(original.keys() & wrapped.keys()) == 2
     assert passages("ok.") == {}
 
 
@@ -72,7 +74,8 @@ def test_a_random_reply_tree_comes_back_from_its_quotations(spark, block_message
 
 
 def test_nulls_ties_and_quotations_of_nothing(spark):
-    rows = [(None, None, None, None), (None, 1, "b", "> quoted before it is said"), (None, 1, "a", "> never said at all\nhm")]
+    rows = [(None, None, None, None)]
+    rows += [(None, 1, "b", "> quoted before it is said"), (None, 1, "a", "> never said at all\nhm")]
     rows += [(None, 2, "a", "quoted before it is said")]
     rows += [(5, turn, "user", text) for turn, text in enumerate([*ODD_TEXTS, prose(1, 50_000)])]
     found = by_id(link_replies(small_table(spark, MESSAGES, rows)), "message_id")

@@ -80,7 +80,8 @@ def test_a_worked_example(spark):
 def test_odd_texts_and_items(spark):
     passage = prose(1, 40)
     texts = [*ODD_TEXTS, passage, passage.upper(), f"{prose(2, 150_000)} {passage}", "a " * 5000]
-    items = [(1, passage), (1, passage), (1, "two words"), (2, passage[60:]), (None, "A"), (3, None), (4, "?!"), (5, "école")]
+    items = [(1, passage), (1, passage), (1, "two words"), (2, passage[60:])]
+    items += [(None, "A"), (3, None), (4, "?!"), (5, "école")]
     assert_as_brute_force(spark, texts, items)
 
 

@@ -33,7 +33,8 @@ def test_every_notice_is_found_at_every_offset_and_damaged_ones_as_by_brute_forc
     damaged = [" ".join(word for word in text.split() if draw.random() > 0.06) for text in intact]
     texts = [*intact, *damaged, *ODD_TEXTS, f"{prose(3, 60_000)}\nALL RIGHTS\nRESERVED", "all rights reserved " * 3000]
     found = by_id(scan_licenses(documents(spark, texts)))
-    assert [found[number]["license"] for number in range(len(intact))] == [name for name, _ in NOTICES for _ in range(9)]
+    names = [name for name, _ in NOTICES for _ in range(9)]
+    assert [found[number]["license"] for number in range(len(intact))] == names
     for number, text in enumerate(texts):
         assert found[number]["matches"] == brute_force(text)
 

@@ -25,8 +25,8 @@ SCHEMA = (
 )
 FILLED = (1, 1, 1, 1, 0, "user", "en", "web", "http://a.test/", "<p>page", prose(1, 40))
 CLASHING = (
-    "anchor band base_failed bucket computed COPY count counts earlier fingerprint fresh host id item_ids kept key level"
-    " license limits matches message_id n_bytes n_tokens N_WORDS position rest row run score spans start template"
+    "anchor band base_failed bucket computed COPY count counts earlier fingerprint fresh host id item_ids kept key"
+    " level license limits matches message_id n_bytes n_tokens N_WORDS position rest row run score spans start template"
     " token_ids version words dotted.name"
 ).split()
 
@@ -61,7 +61,8 @@ def test_nulls_repeats_clashing_columns_and_no_rows(spark, tokenizer, name):
     assert sorted(map(repr, crowded.select(plain.column_names).to_pylist())) == sorted(map(repr, plain.to_pylist()))
     if name in KEEPING_ALL_COLUMNS:
         assert crowded.column_names == rows.columns + CLASHING
-    assert all(set(crowded[column].to_pylist()) == {"own"} for column in set(crowded.column_names) - set(plain.column_names))
+    for column in set(crowded.column_names) - set(plain.column_names):
+        assert set(crowded[column].to_pylist()) == {"own"}
 
     empty = operator(small_table(spark, SCHEMA)).toArrow()
     assert (empty.num_rows, empty.column_names) == (0, plain.column_names)

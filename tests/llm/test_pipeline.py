@@ -35,9 +35,11 @@ def test_each_stages_decisions_reach_the_tokens(spark, tokenizer, tmp_path):
     folder = write_tables(spark, tmp_path, [(doc_id, text, "en", "web", 0) for doc_id, text in TEXTS.items()])
     found = by_id(corpus_pipeline.run(spark, folder))
     untouched = {doc_id: TEXTS[doc_id] for doc_id in (1, 6, *range(11, 20))}
-    assert {doc_id: row["text"] for doc_id, row in found.items()} == untouched | {7: f"{prose(7, 80)}[]", 8: f"{prose(8, 80)} ."}
+    trimmed = {7: f"{prose(7, 80)}[]", 8: f"{prose(8, 80)} ."}
+    assert {doc_id: row["text"] for doc_id, row in found.items()} == untouched | trimmed
     model = SentencePieceProcessor(model_file=tokenizer(PIECE_MODEL))
-    assert all((row["token_ids"], row["n_chars"]) == (model.encode(row["text"]), len(row["text"])) for row in found.values())
+    for row in found.values():
+        assert (row["token_ids"], row["n_chars"]) == (model.encode(row["text"]), len(row["text"]))
 
 
 def test_an_empty_corpus(spark, tokenizer, tmp_path):
@@ -52,4 +54,5 @@ def test_a_stage_takes_odd_rows_and_keeps_their_columns(spark, tokenizer, tmp_pa
     docs = read_table(spark, folder, "documents").withColumns(dict.fromkeys(["spans", "kept", "rest"], F.lit(7)))
     result = materialize(stage(spark, docs, folder))
     assert result.dtypes[: len(docs.columns)] == docs.dtypes
-    assert {(row.text, row.spans, row.kept, row.rest) for row in result.where("doc_id = 50").collect()} == {(LONG, 7, 7, 7)}
+    clean = result.where("doc_id = 50").select("text", "spans", "kept", "rest")
+    assert set(map(tuple, clean.collect())) == {(LONG, 7, 7, 7)}

@@ -28,7 +28,8 @@ def counts_of(text):
     windows = [tuple(words[at : at + 5]) for at in range(len(words) - 4)]
     times = Counter(windows)
     repeated = {at + shift for at, window in enumerate(windows) if times[window] > 1 for shift in range(5)}
-    return [len(words), sum(map(len, words)), len(re.findall("[#*$%&|<>]", text)), len(lines) - len(set(lines)), len(repeated)]
+    n_symbols = len(re.findall("[#*$%&|<>]", text))
+    return [len(words), sum(map(len, words)), n_symbols, len(lines) - len(set(lines)), len(repeated)]
 
 
 def with_symbols(seed):
@@ -75,7 +76,7 @@ def test_each_group_is_held_to_its_own_limits_and_a_small_one_to_its_languages(s
     docs = small_table(spark, GROUPED_DOCS, [*rows, *rejected, *accepted])
     found = by_id(judge(measure(docs), fit_limits(measure(docs))))
     broken = {doc_id: row["broken_limits"] for doc_id, row in found.items() if not row["kept"]}
-    assert broken == {500: ["symbols"], 501: ["symbols"], 502: ["symbols"], 503: ["word_length"], 504: ["duplicate_lines"]}
+    assert broken == dict.fromkeys([500, 501, 502], ["symbols"]) | {503: ["word_length"], 504: ["duplicate_lines"]}
     assert by_id(filter_by_quality(docs)).keys() == found.keys() - broken.keys()
 
 
@@ -83,7 +84,8 @@ def test_the_rules_on_the_samples(spark, sample_folder, sample_texts, sample_lab
     found = by_id(queries.quality_verdicts(spark, sample_folder))
     for doc_id, text in sample_texts.items():
         assert [found[doc_id][name] for name in COUNTS] == counts_of(text)
-    passing = [(label, found[doc_id]["kept"]) for doc_id, label in sample_labels.items() if not found[doc_id]["base_failed"]]
+    labelled = [(label, found[doc_id]) for doc_id, label in sample_labels.items()]
+    passing = [(label, row["kept"]) for label, row in labelled if not row["base_failed"]]
     assert np.mean([kept for label, kept in passing if label]) >= 0.98
     assert np.mean([kept for label, kept in passing if not label]) <= 0.2
 
@@ -132,7 +134,8 @@ def test_held_out_accuracy_owes_nothing_to_held_out_labels(spark, sample_folder,
     assert np.mean([found[doc_id]["predicted"] == sample_labels[doc_id] for doc_id in held_out]) >= 0.93
 
     flipped = [{"doc_id": doc_id, "quality": label ^ (doc_id in held_out)} for doc_id, label in sample_labels.items()]
-    pq.write_table(pa.Table.from_pylist(flipped, pa.schema({"doc_id": "int64", "quality": "int32"})), tmp_path / "labels.parquet")
+    schema = pa.schema({"doc_id": "int64", "quality": "int32"})
+    pq.write_table(pa.Table.from_pylist(flipped, schema), tmp_path / "labels.parquet")
     pq.write_table(pq.read_table(f"{sample_folder}/documents.parquet"), tmp_path / "documents.parquet")
     again = by_id(queries.quality_scores(spark, str(tmp_path)))
     assert [again[doc_id]["score"] for doc_id in found] == pytest.approx([row["score"] for row in found.values()])

@@ -57,7 +57,8 @@ def test_fingerprints_of_odd_texts(spark):
 
 
 def test_one_shingle_is_its_own_hash(spark):
-    row = with_fingerprints(documents(spark, ["Two\t WORDS"])).withColumn("hash", F.xxhash64(F.lit("two words"))).first()
+    docs = documents(spark, ["Two\t WORDS"]).withColumn("hash", F.xxhash64(F.lit("two words")))
+    row = with_fingerprints(docs).first()
     assert row.fingerprint == row.hash
 
 
@@ -70,7 +71,8 @@ def test_groups_of_chains_and_crowds(spark, radius, shard_size):
     crowd = [2**63 ^ sum(1 << bit for bit in draw.sample(range(0, 64, 3), 4)) for _ in range(150)]
     values = [value - 2**63 for value in [*chain, *crowd, *chain[:5], *(draw.getrandbits(64) for _ in range(30))]]
     prints = dict(zip(draw.sample(range(-500, 500), len(values)), values))
-    found = by_id(group_fingerprints(small_table(spark, "doc_id long, fingerprint long", prints.items()), radius, shard_size))
+    table = small_table(spark, "doc_id long, fingerprint long", prints.items())
+    found = by_id(group_fingerprints(table, radius, shard_size))
     assert {doc_id: row["component_id"] for doc_id, row in found.items()} == components(prints, radius)
 
 

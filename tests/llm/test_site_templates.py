@@ -52,7 +52,8 @@ def test_a_very_long_page_is_kept_whole(spark):
 
 
 def test_recurring_subtrees_go_on_their_own_host_only(spark, many_partitions):
-    urls = ["http://a.test/1", "HTTPS://A.test:8080/2", "//user@a.test?3", "http://b.test/1", "http://b.test/2", "junk", None]
+    urls = ["http://a.test/1", "HTTPS://A.test:8080/2", "//user@a.test?3"]
+    urls += ["http://b.test/1", "http://b.test/2", "junk", None]
     texts = extracted(spark, [(url, unmarked(f"story {number}")) for number, url in enumerate(urls)])
     assert texts[:3] == ["story 0", "story 1", "story 2"]
     assert texts[3:] == [f"Home Shop story {number} We use biscuits." for number in range(3, 7)]
@@ -71,6 +72,7 @@ def test_an_article_loses_only_what_nearly_every_page_has(spark):
 
 def test_the_query_on_the_samples(spark, sample_folder):
     found = by_id(queries.page_texts(spark, sample_folder), "page_id")
+    assert sum(row.pop("n_template_blocks") > 0 for row in found.values()) > len(found) / 2
     for page in pq.read_table(f"{sample_folder}/pages.parquet").to_pylist():
         article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
         text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())

@@ -26,7 +26,8 @@ def brute_force(texts, width):
                 removed[start : start + width] = b"\x01" * width
             seen.add(raw[start : start + width])
         runs = (list(run) for gone, run in groupby(range(len(raw)), removed.__getitem__) if gone)
-        yield [{"start": run[0], "end": run[-1] + 1} for run in runs], bytes(b for b, gone in zip(raw, removed) if not gone)
+        spans = [{"start": run[0], "end": run[-1] + 1} for run in runs]
+        yield spans, bytes(byte for byte, gone in zip(raw, removed) if not gone)
 
 
 def assert_as_brute_force(spark, texts, width, **options):

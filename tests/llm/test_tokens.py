@@ -104,7 +104,8 @@ def test_long_texts_are_cut_only_where_that_is_known_to_be_safe(tokenizer):
 def test_the_queries_on_the_samples(spark, tokenizer, sample_folder, sample_texts):
     model = SentencePieceProcessor(model_file=tokenizer(queries.PIECE_MODEL))
     library = Tokenizer.from_file(tokenizer(queries.COUNTING_TOKENIZER))
-    pieces, counts = by_id(queries.sentence_piece_ids(spark, sample_folder)), by_id(queries.token_counts(spark, sample_folder))
+    pieces = by_id(queries.sentence_piece_ids(spark, sample_folder))
+    counts = by_id(queries.token_counts(spark, sample_folder))
     for doc_id, text in sample_texts.items():
         size = len(library.encode(text or "", add_special_tokens=False))
         assert list(counts[doc_id].values()) == [doc_id, len((text or "").encode()), size, size > 1024]
