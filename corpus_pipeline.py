@@ -3,6 +3,9 @@
 Each stage takes ``(spark, docs, sf_dir)``: the documents that the stage before kept, and the folder
 of tables. All but the last give documents again.
 
+Every stage takes texts of any length whole, gives no rows for no rows, and passes further columns
+through, whatever their names. A null ``doc_id`` counts as one more id, after all others.
+
     spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py TABLES OUTPUT
 """
 
@@ -24,27 +27,27 @@ from moodtape.sources.scratch import new_folder, scratch_scope
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the quality rules reject."""
+    """Drop the documents that the quality rules reject, null and empty ones among them. Repeats stay."""
     return filter_by_quality(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each SimHash group."""
+    """Keep the first document of each SimHash group: one of any repeated rows, and one without words."""
     return drop_near_duplicates(docs)
 
 
 def suffix_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages that occurred earlier."""
+    """Cut out the passages that occurred earlier, and drop what has no text left. Repeated rows fare alike."""
     return _with_text_left(remove_repeats(docs))
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out the passages of the folder's benchmark."""
+    """Cut out the passages of the folder's benchmark, and drop what has no text left. Repeats stay."""
     return _with_text_left(remove_contamination(docs, read_table(spark, sf_dir, "benchmark")))
 
 
 def tokenization(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's ``token_ids`` and ``n_tokens``."""
+    """Add each document's ``token_ids`` and ``n_tokens``, replacing any it has. Null and empty texts get none."""
     return encode_pieces(docs, tokenizer_path(PIECE_MODEL))
 
 
