@@ -56,7 +56,8 @@ def _against_neighbours(logs: DataFrame, name: str) -> DataFrame:
     sides = logs.withColumns({side: F.collect_list(name).over(frame) for side, frame in frames.items()})
     inner = F.least(*map(F.size, frames)) == NEIGHBOURS
     pooled = F.concat(*frames, F.array(name))
-    return sides.withColumns({side: F.col(name) - _median(F.when(inner, F.col(side)).otherwise(pooled)) for side in frames})
+    medians = {side: _median(F.when(inner, F.col(side)).otherwise(pooled)) for side in frames}
+    return sides.withColumns({side: F.col(name) - median for side, median in medians.items()})
 
 
 def _median(values: Column) -> Column:

@@ -53,7 +53,8 @@ def stress_test(prices: DataFrame, watchlists: DataFrame, scenarios: int = SCENA
     """
     returns = materialize(prices.select("symbol", "date", "returns"))
     market = materialize(market_returns(returns, F.count("*").alias("return_count")))
-    worst = market.where(F.col("return_count") >= MIN_SCENARIO_RETURNS).orderBy("market_return", "date").limit(scenarios)
+    broad = market.where(F.col("return_count") >= MIN_SCENARIO_RETURNS)
+    worst = broad.orderBy("market_return", "date").limit(scenarios)
     every_day = worst.agg(F.collect_list(F.struct("date", "market_return"))).scalar()
 
     symbols = returns.select("symbol").distinct().join(betas_against(returns, market), "symbol", "left")

@@ -96,7 +96,7 @@ def daily_movers(prices: DataFrame, count: int = 10) -> DataFrame:
 
 
 def market_returns(prices: DataFrame, *others: Column) -> DataFrame:
-    """Each day's exact median return as ``market_return``, beside other aggregates. ``prices`` is scanned repeatedly."""
+    """Each day's exact median return as ``market_return``, beside ``others``. ``prices`` is scanned repeatedly."""
     return aggregate_with_median(prices.dropna(subset=["returns"]), ["date"], "returns", "market_return", *others)
 
 

@@ -64,10 +64,11 @@ def approx_correlated_pairs(
 def band_layout(symbols: int, min_corr: float, miss_rate: float) -> Layout:
     """Bands wide enough to leave most symbols alone in their bucket, and enough of them to hold ``miss_rate``."""
     bits, flips = max(symbols, 1).bit_length() + 4, math.acos(min_corr) / math.pi
-    distances = range(SIGNATURE_BITS + 1)
-    chances = np.array([math.comb(SIGNATURE_BITS, d) * flips**d * (1 - flips) ** (SIGNATURE_BITS - d) for d in distances])
+    distances = np.arange(SIGNATURE_BITS + 1)
+    ways = np.array([float(math.comb(SIGNATURE_BITS, distance)) for distance in distances])
+    chances = ways * flips**distances * (1 - flips) ** (SIGNATURE_BITS - distances)
     max_distance = int(np.searchsorted(chances.cumsum(), 1 - miss_rate / 2))
-    band_differs = 1 - (1 - np.arange(max_distance + 1) / SIGNATURE_BITS) ** bits
+    band_differs = 1 - (1 - distances[: max_distance + 1] / SIGNATURE_BITS) ** bits
     bands = next(n for n in count(1) if chances[: max_distance + 1] @ (1 - band_differs**n) >= 1 - miss_rate)
     return Layout(bits, bands, max_distance)
 

@@ -143,7 +143,8 @@ def test_the_trends(desk):
 
 def test_the_opening_selection(desk):
     chosen = [(1, 1, "ZIG"), (1, 2, "UP"), (1, 3, "OLD"), (2, 1, "OLD")]
-    assert tuples(desk("default_symbols")) == [(*row, False) for row in chosen] + [(3, 1, "OLD", True), (3, 2, "UP", True)]
+    fallback = [(3, 1, "OLD", True), (3, 2, "UP", True)]
+    assert tuples(desk("default_symbols")) == [(*row, False) for row in chosen] + fallback
 
 
 def test_panels_follow_the_chosen_symbols_lookback_and_momentum(spark, desk_folder):

@@ -310,7 +310,8 @@ def test_watchlist_weights_are_feasible_and_optimal(spark, market_folder, market
     days = pd.date_range(end=market_bars.date.max(), periods=91).date
     returns = market_bars.pivot(index="symbol", columns="date", values="returns").reindex(columns=days)
     profiles = returns.dropna(thresh=60).fillna(0)
-    listed = run_sql("SELECT DISTINCT watchlist_id, unnest(symbols) AS symbol FROM watchlists", market_folder).to_pandas()
+    sql = "SELECT DISTINCT watchlist_id, unnest(symbols) AS symbol FROM watchlists"
+    listed = run_sql(sql, market_folder).to_pandas()
     found = frame(watchlists.watchlist_min_risk_weights(spark, market_folder), "watchlist_id")
     assert len(found) == len(found.merge(listed)) == listed.symbol.isin(profiles.index).sum() > 0
     for _, held in found.groupby("watchlist_id"):

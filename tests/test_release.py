@@ -51,7 +51,8 @@ def test_a_stopped_release_shows_nothing_and_later_reports_follow_later_data(awk
 def test_only_published_audits_alert_and_a_backdated_one_alerts_once(spark, store, stop_at):
     def log(month, issues):
         with store.change() as change:
-            change.append(AUDIT_LOG, small_table(spark, AUDIT_LOG.schema, [("Rule", 0, issues, datetime(2024, month, 1))]))
+            run = [("Rule", 0, issues, datetime(2024, month, 1))]
+            change.append(AUDIT_LOG, small_table(spark, AUDIT_LOG.schema, run))
 
     def outbox():
         alerts.alert_on_audits(store)

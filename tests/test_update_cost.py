@@ -10,7 +10,7 @@ from moodtape.operators.marks import symbol_marks
 from moodtape.operators.scores import combine_metrics
 from moodtape.plans import updates
 from moodtape.plans.refresh import replace_tables
-from moodtape.schemas import BARS, COMBINED_METRICS, PRICE_DATA, SCORES, SENTIMENT_INDEX, SENTIMENT_PAYLOADS, SYMBOL_MARKS
+from moodtape.schemas import BARS, COMBINED_METRICS, FEEDS, PRICE_DATA, SCORES, SENTIMENT_INDEX, SYMBOL_MARKS
 from moodtape.sources.parts import part_of
 from moodtape.sources.scratch import small_table
 from moodtape.sources.store import Store
@@ -99,14 +99,16 @@ def test_scattered_corrections_equal_a_full_refresh(market):
 def test_an_append_reads_back_only_as_far_as_the_symbol_needs(market, scanned):
     market.apply(updates.incremental_refresh, {("DAILY", 246): (None, None), ("DAILY", 247): (3.0, 1)})
     assert months_and_buckets(scanned) == ([8, 9], 1)
-    market.apply(updates.incremental_refresh, {("DAILY", 248): (4.0, 2), ("SPARSE", 300): (2.0, 1), ("NEW", 1): (1.0, 1)})
+    later = {("DAILY", 248): (4.0, 2), ("SPARSE", 300): (2.0, 1), ("NEW", 1): (1.0, 1)}
+    market.apply(updates.incremental_refresh, later)
     assert not superseded(market.store)
     market.assert_as_if_refreshed()
 
 
 def test_a_revised_score_touches_only_its_month(market, scanned):
     body = '{"data": [{"value": 1, "timestamp": 1704067200}, {"value": 7, "timestamp": 1712620800}]}'
-    restated = updates.restate_sentiment(market.store, small_table(market.spark, SENTIMENT_PAYLOADS, [(1, None, 0, 200, body)]))
+    payloads = small_table(market.spark, FEEDS["sentiment_payloads"], [(1, None, 0, 200, body)])
+    restated = updates.restate_sentiment(market.store, payloads)
     assert tuples(restated.select("date", "rows_replaced", "old_score", "fear_greed")) == [(day(100), 2, 0, 7)] * 2
     assert months_and_buckets(scanned)[0] == months_and_buckets(superseded(market.store))[0] == [4]
     market.assert_as_if_refreshed()
