@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from moodtape.distributed.ordering import number_rows
 from moodtape.llm.batches import with_computed
-from moodtape.llm.columns import or_empty
+from moodtape.llm.columns import valid_text
 from moodtape.llm.quotes import passages, split_quotes
 from moodtape.sources.scratch import materialize
 
@@ -39,7 +39,7 @@ def link_replies(messages: DataFrame, block_messages: int = BLOCK_MESSAGES) -> D
     form one thread; those without ``turn`` come last, and equal turns are ordered by role and a
     hash of the text. Long texts are parsed whole, other columns are ignored, and no rows give no rows.
     """
-    distinct = messages.select("conv_id", "turn", "role", or_empty("text").alias("text")).distinct()
+    distinct = messages.select("conv_id", "turn", "role", valid_text("text").alias("text")).distinct()
     order = ["conv_id", F.col("turn").asc_nulls_last(), "role", F.xxhash64("text")]
     numbered = number_rows(distinct, order, "message_id")
     parsed = materialize(with_computed(numbered, [F.col("text")], _PASSAGES, lambda: _parse).drop("text"))

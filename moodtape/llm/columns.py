@@ -26,6 +26,11 @@ def or_empty(name: str) -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit(""))
 
 
+def valid_text(name: str) -> Column:
+    """As ``or_empty``, with bytes that are not UTF-8 read as U+FFFD. Spark lets them through; Python does not."""
+    return F.make_valid_utf8(or_empty(name))
+
+
 def ordering_id(name: str = "doc_id") -> Column:
     """An id column in which null is one more id, after all others."""
     return F.coalesce(F.col(name).cast("long"), F.lit(LAST_ID))

@@ -34,6 +34,8 @@ _MARKUP = re.compile(
     r"|<[!?][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
+# Python refuses to read numbers of thousands of digits, and no character has such a number.
+_ENDLESS_REFERENCE = re.compile(r"&#[0-9]{1000,};?")
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 
 
@@ -60,7 +62,7 @@ class Page:
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
 
-        end = 0
+        html, end = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html), 0
         for markup in _MARKUP.finditer(html):
             if markup.start() > end:
                 self._pending.append(unescape(html[end : markup.start()]))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from moodtape.llm.batches import binary_array, flat_bytes, offsets_of, with_computed
-from moodtape.llm.columns import or_empty
+from moodtape.llm.columns import valid_text
 from moodtape.llm.tokenizer_files import broadcast_tokenizer
 from moodtape.llm.viterbi import MergeLattice, UnigramLattice
 
@@ -38,7 +38,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     ends in the longer piece wins. No rows give no rows, and input columns of the added names are replaced.
     """
     encoder = partial(_Encoder, broadcast_tokenizer(docs.sparkSession, model_file))
-    return with_computed(docs, [or_empty("text")], "token_ids array<int>, n_tokens long", encoder)
+    return with_computed(docs, [valid_text("text")], "token_ids array<int>, n_tokens long", encoder)
 
 
 def decode_pieces(rows: DataFrame, model_file: str) -> DataFrame:
@@ -142,4 +142,4 @@ def _as_text(raw: bytes) -> str:
     try:
         return raw.decode()
     except UnicodeDecodeError:
-        return _ESCAPED_BYTE.sub("�", raw.decode(errors="surrogateescape"))
+        return _ESCAPED_BYTE.sub("\N{REPLACEMENT CHARACTER}", raw.decode(errors="surrogateescape"))

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from moodtape.llm.batches import with_computed
-from moodtape.llm.columns import or_empty, spare_name
+from moodtape.llm.columns import spare_name, valid_text
 from moodtape.llm.html_blocks import Element, Page
 from moodtape.sources.scratch import materialize
 
@@ -30,7 +30,7 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     A list is no longer than the mean number of subtrees per counted page, over ``min_share``.
     """
     hosted = pages.select(_host().alias("host"), "html").dropna(subset=["host"])
-    parsed = with_computed(hosted, [or_empty("html")], "content long, subtrees array<long>", lambda: _hash_pages)
+    parsed = with_computed(hosted, [valid_text("html")], "content long, subtrees array<long>", lambda: _hash_pages)
     hashed = materialize(parsed.drop("html"))
     totals = materialize(hashed.groupBy("host").agg(F.count_distinct("content").alias("total")))
     sightings = hashed.select("host", "content", F.explode("subtrees").alias("subtree"))
@@ -61,7 +61,7 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     template = F.col(name)
     templates = site_templates(pages) if templates is None else templates
     joined = pages.join(templates.select(F.struct("*").alias(name)), _host() == template["host"], "left")
-    inputs = [or_empty("html"), template["recurring"], template["constant"]]
+    inputs = [valid_text("html"), template["recurring"], template["constant"]]
     return with_computed(joined, inputs, "text string, n_template_blocks int", lambda: _extract).drop(name)
 
 

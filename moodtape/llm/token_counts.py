@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from moodtape.llm.batches import byte_blocks, with_computed
-from moodtape.llm.columns import or_empty
+from moodtape.llm.columns import or_empty, valid_text
 from moodtape.llm.tokenizer_files import broadcast_tokenizer
 
 BATCH_BYTES = 1 << 17
@@ -40,7 +40,7 @@ def count_tokens(
     segment_chars = segment_chars if splits_safely(json.loads(content.value)) else None
     counter = partial(_TokenCounter, content, batch_bytes, segment_chars)
     sized = docs.withColumn("n_bytes", F.octet_length(or_empty("text")).cast("long"))
-    return with_computed(sized, [or_empty("text")], "n_tokens long", counter)
+    return with_computed(sized, [valid_text("text")], "n_tokens long", counter)
 
 
 def splits_safely(definition: dict) -> bool:

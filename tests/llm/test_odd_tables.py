@@ -68,6 +68,14 @@ def test_nulls_repeats_clashing_columns_and_no_rows(spark, tokenizer, name):
     assert (empty.num_rows, empty.column_names) == (0, plain.column_names)
 
 
+@pytest.mark.parametrize("name", ["pieces", "count_tokens", "extract_main_text", "find_contamination"])
+def test_bytes_that_are_not_utf8(spark, tokenizer, name):
+    # Deliberately corrupted text.
+    broken = F.lit(b"caf\xe9 \xff\xc3").cast("string")
+    rows = small_table(spark, SCHEMA, [FILLED]).withColumns({"text": broken, "html": broken})
+    assert OPERATORS[name][0](rows).toArrow().num_rows == 1
+
+
 @pytest.mark.parametrize("name", ["filter_by_quality", "scan_licenses"])
 def test_native_operators_run_no_python(spark, name):
     plan = OPERATORS[name][0](small_table(spark, SCHEMA, [FILLED]))._jdf.queryExecution().executedPlan().toString()

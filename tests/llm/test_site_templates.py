@@ -26,6 +26,7 @@ MARKUP = {
     '<nav>no</nav><form>no<input></form><div role="navigation">no</div><p hidden>no<p class="reader">yes': "yes",
     '<div class="content-sidebar-wrap"><main>yes</main><div>no</div></div>': "yes",
     "</div><p>cut short<a href='": "cut short",
+    "&#xD800;&#" + "9" * 5000: "\N{REPLACEMENT CHARACTER}" * 2,
     "<p>yes<script>never closed": "yes",
     "<div>" * 20_000 + "deep": "deep",
     "<p>yes" + "<a " * 20_000: "yes",

@@ -23,7 +23,7 @@ PIECES = st.lists(st.text("abc", min_size=2, max_size=4), max_size=14, unique=Tr
 def scrambled_texts(count):
     """Made-up noise of letters, spacing, contractions and rare characters."""
     draw = random.Random(7)
-    parts = [*"ab eth'sl,.;/1\n\r\t", "  ", "    ", "'ll", "é", "語", "。", " ", "　", "🙂", "<|endoftext|>", "tion"]
+    parts = [*"ab eth'sl,.;/1\n\r\t", "  ", "    ", "'ll", *"é語。\xa0\u3000🙂", "<|endoftext|>", "tion"]
     return ["".join(draw.choices(parts, k=draw.randint(1, 80))) for _ in range(count)]
 
 

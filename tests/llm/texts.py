@@ -14,10 +14,10 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c ",
     "a",
     "Two Words",
-    "nul\x00byte and\x1fcontrol\x85next line end",
+    "nul\x00byte and\x1fcontrol\x85next\xa0line\u2028end",
     "ÉCOLE École école İstanbul straße ǅ",
     "日本語の文章、句読点。スペースなし" * 9,
-    "👩‍👩‍👧 family 🇫🇷 flag \U0010ffff",
+    "👩\u200d👩\u200d👧 family 🇫🇷 flag \U0010ffff",
     "  leading and trailing   \n\n\n",
     "it's  we'll\r\n'quoted' <|endoftext|> <s> </s> <unk> 1234567",
     " " * 70 + "x" + "\n" * 40,
