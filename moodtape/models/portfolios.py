@@ -10,7 +10,7 @@ from moodtape.distributed.tiles import as_numpy
 from moodtape.operators.assets import betas_against
 from moodtape.operators.market import market_returns
 from moodtape.operators.profiles import filled_profiles
-from moodtape.operators.watchlist_scopes import LIST_ID, LISTINGS_PER_SLICE, listed_symbols, listings
+from moodtape.operators.watchlist_scopes import LIST_ID, LISTINGS_PER_SLICE, listings, once_per_distinct_list
 from moodtape.sources.scratch import materialize
 
 RISK_TOLERANCE = 1e-6
@@ -31,18 +31,16 @@ def min_risk_weights(prices: DataFrame, watchlists: DataFrame) -> DataFrame:
     def solve(portfolios: pa.Array) -> pa.Array:
         return pa.array([_solution(as_numpy(profiles.values)) for profiles in portfolios])
 
-    lists = watchlists.select(LIST_ID, F.sort_array(listed_symbols()).alias("symbols"))
-    sets = materialize(lists.groupBy("symbols").agg(F.min(LIST_ID).alias("set_id")))
-    members = sets.select("set_id", F.explode("symbols").alias("symbol"))
-    profiles = filled_profiles(prices, keep_constant=True).select("symbol", "profile")
-    held = HotKeys(members, "symbol", LISTINGS_PER_SLICE).join(members, profiles, ["set_id"])
-    # A set's symbols arrived in a single row, which bounds what is gathered here.
-    gathered = held.groupBy("set_id").agg(F.sort_array(F.collect_list(F.struct("symbol", "profile"))).alias("held"))
-    solved = materialize(gathered.select("set_id", "held.symbol", solve("held.profile").alias("solution")))
-    weighted = F.inline(F.arrays_zip("symbol", "solution.weights")).alias("symbol", "weight")
-    return lists.join(sets.join(solved, "set_id"), "symbols").select(
-        LIST_ID, weighted, "solution.risk", "solution.equal_risk"
-    )
+    def weigh(lists: DataFrame) -> DataFrame:
+        listed, profiles = listings(lists), filled_profiles(prices, keep_constant=True)
+        held = HotKeys(listed, "symbol", LISTINGS_PER_SLICE).join(listed, profiles, [LIST_ID])
+        # A list's symbols arrived in a single row, which bounds what is gathered here.
+        gathered = held.groupBy(LIST_ID).agg(F.sort_array(F.collect_list(F.struct("symbol", "profile"))).alias("held"))
+        solved = materialize(gathered.select(LIST_ID, "held.symbol", solve("held.profile").alias("solution")))
+        weighted = F.inline(F.arrays_zip("symbol", "solution.weights")).alias("symbol", "weight")
+        return solved.select(LIST_ID, weighted, "solution.risk", "solution.equal_risk")
+
+    return once_per_distinct_list(watchlists, weigh, by_lookback=False)
 
 
 def stress_test(prices: DataFrame, watchlists: DataFrame, scenarios: int = SCENARIOS) -> DataFrame:

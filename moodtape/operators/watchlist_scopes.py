@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from moodtape.distributed.salting import HotKeys
 from moodtape.operators.scope import latest_date
+from moodtape.sources.scratch import materialize
 
 LIST_ID = "watchlist_id"
 LISTINGS_PER_SLICE = 100
@@ -37,6 +38,19 @@ def lookback() -> Column:
     return F.greatest(F.least(F.nullifzero("lookback_days"), F.lit(CALENDAR_DAYS)), F.lit(-1)).alias("lookback")
 
 
+def once_per_distinct_list(
+    watchlists: DataFrame, report: Callable[[DataFrame], DataFrame], by_lookback: bool = True
+) -> DataFrame:
+    """A ``report`` that depends only on a list's set of symbols and its lookback, made once for equal lists."""
+    contents = F.struct(F.sort_array(listed_symbols()).alias("symbols"), *[lookback()] * by_lookback)
+    keyed = watchlists.withColumn("contents", contents)
+    first = F.min_by(F.struct(LIST_ID, "symbols", "lookback_days", "momentum_days"), LIST_ID)
+    distinct = materialize(keyed.groupBy("contents").agg(first.alias("first")))
+    twins = materialize(keyed.join(distinct, "contents").select(LIST_ID, F.col("first")[LIST_ID].alias("twin")))
+    rows = report(distinct.select("first.*")).withColumnRenamed(LIST_ID, "twin")
+    return HotKeys(twins, "twin", LISTINGS_PER_SLICE).join(twins, rows, [LIST_ID]).drop("twin")
+
+
 def within_lookback(lists: DataFrame, series: DataFrame) -> DataFrame:
     """Each of ``lists`` with every row of a market-wide series within its ``lookback`` of the series' last day."""
     aged = series.withColumn("age", F.datediff(latest_date(series), "date"))

@@ -2,7 +2,9 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -77,7 +79,9 @@ def _with_few_partitions(stream: DataFrame) -> DataFrame:
     shared, view = stream.sparkSession, f"stream_{uuid.uuid4().hex}"
     own = shared.newSession()
     for name, value in shared.conf.getAll.items() - own.conf.getAll.items():
-        own.conf.set(name, value)
+        # Settings of the whole application are refused, and hold for the new session anyway.
+        with suppress(AnalysisException):
+            own.conf.set(name, value)
     own.conf.set(_PARTITIONS_SETTING, min(int(shared.conf.get(_PARTITIONS_SETTING)), DAILY_STATE_PARTITIONS))
     stream.createGlobalTempView(view)
     try:
