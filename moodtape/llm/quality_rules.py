@@ -4,10 +4,11 @@ Everything here is a Spark expression. Documents are measured inside their own r
 quantile sketches are shuffled, so a source that holds much of the corpus costs no more than another.
 """
 
+import math
 from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from moodtape.llm.columns import let, or_empty, spare_name
@@ -18,8 +19,9 @@ REPEAT_WINDOW = 5
 MAX_REPEAT_PERCENT = 20
 FENCE_WIDTH = 4.0
 MIN_GROUP_DOCS = 50
-SKETCH_ACCURACY = 1000
+SKETCH_ERROR = 0.002
 
+_BUCKET_RATIO = (1 + SKETCH_ERROR) / (1 - SKETCH_ERROR)
 _SPACE = r"\x20\x09-\x0D"
 _SYMBOL = "[#*$%&|<>]"
 
@@ -79,26 +81,39 @@ def measure(docs: DataFrame, repeats: bool = True) -> DataFrame:
     return counted.withColumns({field: F.col(name)[field] for field in counted.schema[name].dataType.names}).drop(name)
 
 
+def sketch_signals(measured: DataFrame) -> DataFrame:
+    """A quantile sketch of each ``signal`` per ``lang`` and ``source``, over documents of ``MIN_WORDS`` or more.
+
+    These are DDSketches (Masson, Rim and Lee, 2019): the ``count`` of values in each logarithmic
+    ``bucket``, null for 0. Any quantile lies within ``SKETCH_ERROR`` of its own size. Sketches merge
+    by adding counts, so they do not depend on partitioning, and a large group's buckets go to many tasks.
+    """
+    buckets = [F.ceil(F.ln(signal.value()) / math.log(_BUCKET_RATIO)).alias(signal.name) for signal in SIGNALS]
+    group = [or_empty(name).alias(name) for name in ("lang", "source")]
+    values = measured.where(F.col("n_words") >= MIN_WORDS).unpivot(group, buckets, "signal", "bucket")
+    return values.groupBy("lang", "source", "signal", "bucket").count()
+
+
 def fit_limits(measured: DataFrame, fence_width: float = FENCE_WIDTH, min_docs: int = MIN_GROUP_DOCS) -> DataFrame:
     """One row per ``lang`` and ``source``, with the ``low`` and ``high`` limit of each signal.
 
     The limits are Tukey's fences, ``fence_width`` interquartile ranges outside the quartiles of the
-    group's documents of ``MIN_WORDS`` or more. Unlike a percentile cut, they reject nothing from
-    a group that is all sound. The quartiles come from Greenwald-Khanna sketches, built per task and
-    merged. A group of under ``min_docs`` takes its language's limits, and such a language the
-    corpus's. A null language or source is the same group as the empty one. Repeated rows all count,
-    and no rows give no limits.
+    group's sketch. Unlike a percentile cut, they reject nothing from a group that is all sound. A
+    group of under ``min_docs`` takes the merged sketch of its language, and such a language that of
+    the corpus. A null language or source is the same group as the empty one. Repeated rows all
+    count, and no rows give no limits.
     """
-    long_enough = F.col("n_words") >= MIN_WORDS
-    quartiles = [
-        F.percentile_approx(F.when(long_enough, signal.value()), [0.25, 0.75], SKETCH_ACCURACY) for signal in SIGNALS
-    ]
-    fences = [_fence(signal, pair, fence_width) for signal, pair in zip(SIGNALS, quartiles, strict=True)]
-    levels = materialize(
-        measured.withColumns({"lang": or_empty("lang"), "source": or_empty("source")})
-        .rollup("lang", "source")
-        .agg(F.count_if(long_enough).alias("n_docs"), F.struct(*fences).alias("fences"))
+    cell = ["signal", "bucket"]
+    sketches = sketch_signals(measured).groupingSets(
+        [["lang", "source", *cell], ["lang", *cell], cell], "lang", "source", *cell
     )
+    # A sketch has a few thousand buckets at most, whatever its number of documents.
+    sketch = Window.partitionBy("lang", "source", "signal")
+    size, reached = F.sum("count").over(sketch), F.sum("count").over(sketch.orderBy("bucket"))
+    ranked = sketches.agg(F.sum("count").alias("count")).withColumns({"n_docs": size, "rank": reached / size})
+    fences = F.struct(*(_fence(signal, fence_width) for signal in SIGNALS))
+    levels = materialize(ranked.groupBy("lang", "source").agg(F.max("n_docs").alias("n_docs"), fences.alias("fences")))
+
     trusted = F.when(F.col("n_docs") >= min_docs, F.col("fences"))
     groups = levels.where(F.col("source").isNotNull()).select("lang", "source", trusted.alias("own"))
     languages = levels.where(F.col("source").isNull()).select("lang", trusted.alias("of_language"))
@@ -140,10 +155,14 @@ def filter_by_quality(docs: DataFrame) -> DataFrame:
     return judge(measure(packed), limits).where("kept").select("row.*")
 
 
-def _fence(signal: Signal, quartiles: Column, width: float) -> Column:
-    reach = F.greatest(width * (quartiles[1] - quartiles[0]), F.lit(signal.margin))
-    low = quartiles[0] - reach if signal.limited_below else F.lit(0.0)
-    return F.struct(low.alias("low"), (quartiles[1] + reach).alias("high")).alias(signal.name)
+def _fence(signal: Signal, width: float) -> Column:
+    """A signal's limits, as an aggregate over the ranked buckets of a sketch."""
+    value = F.zeroifnull((1 - SKETCH_ERROR) * F.pow(_BUCKET_RATIO, F.col("bucket")))
+    own = F.col("signal") == signal.name
+    lower, upper = (F.min(F.when(own & (F.col("rank") >= rank), value)) for rank in (0.25, 0.75))
+    reach = F.greatest(width * (upper - lower), F.lit(signal.margin))
+    low = lower - reach if signal.limited_below else F.lit(0.0)
+    return F.struct(low.alias("low"), (upper + reach).alias("high")).alias(signal.name)
 
 
 def _repeated_words(words: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from moodtape.llm import queries
 from moodtape.llm.ngram_features import ngram_features
 from moodtape.llm.quality_classifier import Settings, train_quality_model
-from moodtape.llm.quality_rules import filter_by_quality, fit_limits, judge, measure
+from moodtape.llm.quality_rules import SKETCH_ERROR, filter_by_quality, fit_limits, judge, measure
 from moodtape.sources.scratch import small_table
 from tests.llm.texts import ODD_TEXTS, by_id, documents, prose
 
@@ -80,6 +80,16 @@ def test_each_group_is_held_to_its_own_limits_and_a_small_one_to_its_languages(s
     assert by_id(filter_by_quality(docs)).keys() == found.keys() - broken.keys()
 
 
+def test_limits_follow_the_exact_quartiles_however_rows_are_partitioned(spark):
+    chars = np.random.default_rng(0).lognormal(8, 1, 2001).astype(int)
+    schema = "lang string, source string, n_words long, word_chars long, n_symbols long, n_lines long, n_dup_lines long"
+    measured = small_table(spark, schema, [("en", "web", 100, count, 0, 1, 0) for count in chars])
+    one, many = (fit_limits(measured.repartition(parts), fence_width=0).first() for parts in (1, 9))
+    assert one == many and one.symbols == (0, 0.1)
+    quartiles = one.word_length.low + 2, one.word_length.high - 2
+    assert quartiles == pytest.approx(np.quantile(chars / 100, [0.25, 0.75]), rel=SKETCH_ERROR)
+
+
 def test_the_rules_on_the_samples(spark, sample_folder, sample_texts, sample_labels):
     found = by_id(queries.quality_verdicts(spark, sample_folder))
     for doc_id, text in sample_texts.items():
