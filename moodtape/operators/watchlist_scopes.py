@@ -92,16 +92,17 @@ class Scopes:
         listed = self._popular.join(periods, dated, [LIST_ID], also_on=["period"], fans_out=True)
         return listed.where(F.col("date") >= F.col("since")).drop("period")
 
-    def summarise(
-        self, rows: DataFrame, summary: Callable[[DataFrame], DataFrame], not_before: Column | None = None
-    ) -> DataFrame:
+    def summarise(self, rows: DataFrame, summary: Callable[[DataFrame], DataFrame], *not_before: Column) -> DataFrame:
         """The members, each with a summary of its rows from ``start`` on: ``since``, or ``not_before`` if later.
 
         Each history is cut at all its start dates, so a row is summarised once however many there
         are. ``summary`` gets the rows with the ``start`` of their piece, and for every piece one more
-        row that is otherwise null. It adds the pieces up along ``newest_pieces_first``.
+        row that is otherwise null. It adds the pieces up along ``newest_pieces_first``. Given
+        several ``not_before``, a member comes once for each, numbered from 0 by ``start_no``.
         """
-        members = self.members.withColumn("start", F.greatest("since", F.lit(not_before).cast("date")))
+        starts = F.array(*(F.greatest("since", day) for day in not_before or ["since"]))
+        numbered = F.posexplode("starts").alias("start_no", "start")
+        members = self.members.withColumn("starts", starts).select(*self.members.columns, numbered)
         marked = rows.unionByName(members.select("symbol", "start").distinct(), allowMissingColumns=True)
         cut_first = Window.partitionBy("symbol").orderBy(F.coalesce("start", "date"), F.isnull("start"))
         latest_cut = F.max("start").over(cut_first.rowsBetween(Window.unboundedPreceding, 0))

@@ -6,6 +6,11 @@ DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A table has a folder per month; listing that many takes less time than starting a job to do it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
+    # Micro-batches repeat their plans. These two let them reuse the code that was generated for the last.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

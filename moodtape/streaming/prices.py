@@ -1,5 +1,7 @@
 """Streams that keep price tables current. Bars arrive in ``seq`` order."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -58,7 +60,7 @@ def stream_append_features(store: Store, landed: DataFrame, every: str | None =
     """
 
     def apply(batch: DataFrame, change: Change) -> None:
-        change.append(BAR_FEATURES, _extend_histories(store, change, FEATURE_TAILS, batch))
+        _extend_histories(store, change, FEATURE_TAILS, batch, lambda bars: change.append(BAR_FEATURES, bars).result())
 
     return run_batches(store, "stream_append_features", landed.select(_QUOTE), apply, every)
 
@@ -80,7 +82,7 @@ def stream_volatility_alerts(
     popular = HotKeys(listed, "symbol", LISTINGS_PER_SLICE)
 
     def apply(batch: DataFrame, change: Change) -> None:
-        bars = _extend_histories(store, change, ALERT_TAILS, batch).dropna(subset=["volatility"])
+        bars = _extend_histories(store, change, ALERT_TAILS, batch, materialize).dropna(subset=["volatility"])
         before = store.read_or_empty(ALERT_LEVELS, near=bars).select("symbol", F.col("high").alias("was_high"))
         levels = bars.withColumn("high", F.col("volatility") > threshold).join(before, "symbol", "left")
         was_high = F.coalesce(F.lag("high").over(symbol_history()), "was_high", F.lit(False))
@@ -109,10 +111,12 @@ def stream_latest_quotes(store: Store, updates: DataFrame, every: str | None = N
     return run_batches(store, "stream_latest_quotes", dated_bars(updates).select(_QUOTE), apply, every)
 
 
-def _extend_histories(store: Store, change: Change, state: Table, batch: DataFrame) -> DataFrame:
-    """The batch's advancing bars with their features. Only their own symbols' tails are sorted and replaced."""
+def _extend_histories(
+    store: Store, change: Change, state: Table, batch: DataFrame, write: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """``write`` the batch's advancing bars with their features. Only their symbols' tails are sorted and replaced."""
     tails = filter_symbols(store.read_or_empty(state, near=batch), batch)
-    bars = materialize(continue_features(_advancing_bars(batch), tails))
+    bars = write(continue_features(_advancing_bars(batch), tails))
     extended = filter_symbols(tails, bars).unionByName(bars.select(tails.columns))
     change.upsert(state, history_tails(extended), replaced=bars.select("symbol").distinct())
     return bars
