@@ -17,8 +17,9 @@ from moodtape.llm.batches import byte_blocks, with_computed
 from moodtape.llm.columns import or_empty, valid_text
 from moodtape.llm.tokenizer_files import broadcast_tokenizer
 
-BATCH_BYTES = 1 << 17
-SEGMENT_CHARS = 1 << 13
+# The library keeps tens of bytes of offsets per byte of text. At these sizes they stay in the processor's cache.
+BATCH_BYTES = 1 << 14
+SEGMENT_CHARS = 1 << 9
 
 # The byte-level pre-tokenizer always splits where white space follows anything else, and where one
 # of these punctuation marks follows a letter or digit. Merges never cross its splits.
