@@ -7,12 +7,15 @@ from html import unescape
 
 from xxhash import xxh64_intdigest
 
+PROSE_CHARS = 200
+
 # Elements of the HTML standard, by how they bear on the text.
 _BLOCKS = frozenset(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
     "footer form h1 h2 h3 h4 h5 h6 header hgroup legend li main menu nav ol p pre section summary table tbody td "
     "tfoot th thead tr ul".split()
 )
+_PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
 _CLOSED_BY_NEXT = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
@@ -41,13 +44,17 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 
 @dataclass(slots=True, eq=False)
 class Element:
-    """An element that can hold blocks. ``subtree`` hashes its tag, its text and the elements inside it."""
+    """An element that can hold blocks. ``subtree`` hashes its tag, its text and the elements inside it.
+
+    It is ``prose`` if it is or holds a paragraph, a heading, or any block of ``PROSE_CHARS``.
+    """
 
     tag: str
     parent: "Element | None"
     furniture: bool = False
     in_main: bool = False
     in_article: bool = False
+    prose: bool = False
     subtree: int = 0
     parts: list[str] = field(default_factory=list)
 
@@ -112,6 +119,7 @@ class Page:
             if text := " ".join("".join(self._pending).split()):
                 self.blocks.append((text, self._current))
                 self._current.parts.append(text)
+                self._current.prose |= len(text) >= PROSE_CHARS or self._current.tag in _PROSE
             self._pending.clear()
 
     def _close(self) -> Element:
@@ -123,6 +131,7 @@ class Page:
             self.elements.append(element)
             if element.parent:
                 element.parent.parts.append(f"\t{element.subtree}")
+                element.parent.prose |= element.prose
         return element
 
 

@@ -16,18 +16,22 @@ from moodtape.llm.html_blocks import Element, Page
 from moodtape.sources.scratch import materialize
 
 MIN_PAGES = 3
-MIN_SHARE = 0.4
 MIN_PAGES_IN_ARTICLE = 10
+# On what share of a host's pages a subtree must recur to be deleted. Menus and adverts rotate, and
+# each section has its own, so little is asked of them. The more a subtree looks like content, the more is.
+MIN_SHARE = 0.005
+MIN_SHARE_OF_PROSE = 0.4
 MIN_SHARE_IN_ARTICLE = 0.8
+MAX_BROADCAST_BYTES = 32 << 20
 
 
 def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: float = MIN_SHARE) -> DataFrame:
     """One row per ``host`` that has a template, from pages with a ``url`` and ``html``.
 
-    ``recurring`` holds the subtrees on at least ``min_pages`` and ``min_share`` of the host's pages.
-    ``constant`` holds those on nearly all, which go even where a page marks them as its article.
-    Pages with the same main text count once, so copies of an article never make it a template.
-    A list is no longer than the mean number of subtrees per counted page, over ``min_share``.
+    ``subtrees`` are the hashes on at least ``min_pages`` and ``min_share`` of the host's ``total``
+    pages, and ``n_pages`` their counts. Pages with the same main text count once, so copies of an
+    article never make it a template. However many pages a host has, its list is no longer than the
+    mean number of subtrees per counted page, over ``min_share``.
     """
     hosted = pages.select(_host().alias("host"), "html").dropna(subset=["host"])
     parsed = with_computed(hosted, [valid_text("html")], "content long, subtrees array<long>", lambda: _hash_pages)
@@ -36,11 +40,10 @@ def site_templates(pages: DataFrame, min_pages: int = MIN_PAGES, min_share: floa
     sightings = hashed.select("host", "content", F.explode("subtrees").alias("subtree"))
     counts = sightings.groupBy("host", "subtree").agg(F.count_distinct("content").alias("n_pages"))
 
-    n_pages, share = F.col("n_pages"), F.col("n_pages") / F.col("total")
-    recurring = counts.where(n_pages >= min_pages).join(totals, "host").where(share >= min_share)
-    constant = F.when((n_pages >= MIN_PAGES_IN_ARTICLE) & (share >= MIN_SHARE_IN_ARTICLE), F.col("subtree"))
-    lists = [F.collect_list("subtree").alias("recurring"), F.collect_list(constant).alias("constant")]
-    return materialize(recurring.groupBy("host").agg(*lists))
+    n_pages = F.col("n_pages")
+    recurring = counts.where(n_pages >= min_pages).join(totals, "host").where(n_pages >= min_share * F.col("total"))
+    lists = recurring.groupBy("host", "total").agg(F.collect_list(F.struct("subtree", "n_pages")).alias("found"))
+    return materialize(lists.select("host", "total", F.col("found.subtree").alias("subtrees"), "found.n_pages"))
 
 
 def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> DataFrame:
@@ -55,13 +58,17 @@ def extract_main_text(pages: DataFrame, templates: DataFrame | None = None) -> D
     Long pages are kept whole, and repeated rows all stay. No rows give no rows, and input columns
     of the added names are replaced.
 
-    Spark broadcasts the templates if they are small, and otherwise splits the partitions of large hosts.
+    Templates of up to ``MAX_BROADCAST_BYTES`` are broadcast. Beyond that the pages are shuffled to
+    them, and adaptive execution splits the partitions of large hosts.
     """
     name = spare_name(pages, "template")
     template = F.col(name)
     templates = site_templates(pages) if templates is None else templates
-    joined = pages.join(templates.select(F.struct("*").alias(name)), _host() == template["host"], "left")
-    inputs = [valid_text("html"), template["recurring"], template["constant"]]
+    (size,) = templates.agg(F.zeroifnull(F.sum(16 * F.size("subtrees") + F.octet_length("host")))).first()
+    packed = templates.select(F.struct("*").alias(name))
+    packed = F.broadcast(packed) if size <= MAX_BROADCAST_BYTES else packed
+    joined = pages.join(packed, _host() == template["host"], "left")
+    inputs = [valid_text("html"), template["host"], template]
     return with_computed(joined, inputs, "text string, n_template_blocks int", lambda: _extract).drop(name)
 
 
@@ -78,19 +85,27 @@ def _hash_pages(htmls: pa.Array) -> tuple[list[int], list[list[int]]]:
     return contents, subtrees
 
 
-def _extract(htmls: pa.Array, recurring: pa.Array, constant: pa.Array) -> tuple[list[str], list[int]]:
-    texts, counts = [], []
-    for page, often, always in zip(map(Page, htmls.to_pylist()), recurring.to_pylist(), constant.to_pylist()):
-        often, always, deleted = set(often or ()), set(always or ()), set()
+def _extract(htmls: pa.Array, hosts: pa.Array, templates: pa.Array) -> tuple[list[str], list[int]]:
+    texts, counts, sites = [], [], {None: ({}, 0)}
+    for row, (html, host) in enumerate(zip(htmls.to_pylist(), hosts.to_pylist(), strict=True)):
+        if host not in sites:
+            lists = (templates[row][name].values.to_numpy().tolist() for name in ("subtrees", "n_pages"))
+            sites[host] = dict(zip(*lists, strict=True)), templates[row]["total"].as_py()
+        page, (n_pages, total), deleted = Page(html), sites[host], set()
         for element in page.elements:
-            template = always if element.in_article or element.in_main else often
-            if element.parent in deleted or element.subtree in template:
+            if element.parent in deleted or _is_template(element, n_pages.get(element.subtree, 0), total):
                 deleted.add(element)
         texts.append(_main_text(page, deleted))
         counts.append(sum(element in deleted for _, element in page.blocks))
     return texts, counts
 
 
+def _is_template(element: Element, n_pages: int, total: int) -> bool:
+    if element.in_article or element.in_main:
+        return n_pages >= max(MIN_PAGES_IN_ARTICLE, MIN_SHARE_IN_ARTICLE * total)
+    return n_pages > 0 and (not element.prose or n_pages >= MIN_SHARE_OF_PROSE * total)
+
+
 def _main_text(page: Page, deleted: set[Element]) -> str:
     blocks = [(text, element) for text, element in page.blocks if not element.furniture]
     in_main = [block for block in blocks if block[1].in_main] or blocks

@@ -2,6 +2,8 @@
 
 import html
 import re
+from collections import defaultdict
+from urllib.parse import urlsplit
 
 import pyarrow.parquet as pq
 
@@ -38,6 +40,10 @@ def extracted(spark, pages):
     return [found[number]["text"] for number in range(len(pages))]
 
 
+def plain(markup):
+    return " ".join(html.unescape(re.sub("<[^>]*>", " ", markup)).split())
+
+
 def unmarked(body):
     """A page whose markup says nothing about which part is the article."""
     return f"<div><div><a>Home</a> <a>Shop</a></div><div><p>{body}</p></div><div><p>We use biscuits.</p></div></div>"
@@ -60,6 +66,13 @@ def test_recurring_subtrees_go_on_their_own_host_only(spark, many_partitions):
     assert texts[3:] == [f"Home Shop story {number} We use biscuits." for number in range(3, 7)]
 
 
+def test_rotating_teasers_go_and_a_paragraph_as_rare_stays(spark, many_partitions, monkeypatch):
+    monkeypatch.setattr("moodtape.llm.site_templates.MAX_BROADCAST_BYTES", 0)
+    stories = [f"story {number}<p>quote {number % 10}" for number in range(30)]
+    pages = [("http://a.test/", f"<div>offer {number % 10}</div><p>{story}") for number, story in enumerate(stories)]
+    assert extracted(spark, pages) == [story.replace("<p>", " ") for story in stories]
+
+
 def test_copies_of_a_page_do_not_make_it_a_template(spark):
     pages = [(number, "http://a.test/", unmarked("the same story")) for number in range(20)]
     assert site_templates(small_table(spark, PAGES, pages + pages)).isEmpty()
@@ -71,10 +84,22 @@ def test_an_article_loses_only_what_nearly_every_page_has(spark):
     assert extracted(spark, pages) == [body.replace("<p>", " ") for body in bodies]
 
 
-def test_the_query_on_the_samples(spark, sample_folder):
-    found = by_id(queries.page_texts(spark, sample_folder), "page_id")
-    assert sum(row.pop("n_template_blocks") > 0 for row in found.values()) > len(found) / 2
-    for page in pq.read_table(f"{sample_folder}/pages.parquet").to_pylist():
-        article = re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1]
-        text = " ".join(html.unescape(re.sub("<[^>]*>", " ", article)).split())
-        assert list(found[page["page_id"]].values()) == [page["page_id"], page["url"], text, len(text)]
+def test_the_query_on_the_samples(spark, samples_root):
+    # The smaller samples have too few pages per host for a menu to recur.
+    folder = f"{samples_root}/sf0.1"
+    pages, articles = pq.read_table(f"{folder}/pages.parquet").to_pylist(), defaultdict(set)
+    for page in pages:
+        page["host"] = urlsplit(page["url"]).hostname
+        page["text"] = plain(re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
+        furniture = re.findall(r"<(li|div|footer)\b[^>]*>(.*?)</\1>", page["html"], re.DOTALL)
+        page["furniture"] = [(page["host"], tag, plain(inner)) for tag, inner in furniture]
+        for key in (page["host"], *page["furniture"]):
+            articles[key].add(page["text"])
+
+    found = by_id(queries.page_texts(spark, folder), "page_id")
+    assert any(row["n_template_blocks"] for row in found.values())
+    for page in pages:
+        needed = max(3, 0.005 * len(articles[page["host"]]))
+        recurring = sum(len(articles[block]) >= needed for block in page["furniture"])
+        expected = [page["page_id"], page["url"], page["text"], len(page["text"]), recurring]
+        assert list(found[page["page_id"]].values()) == expected
