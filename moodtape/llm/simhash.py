@@ -64,13 +64,14 @@ def drop_near_duplicates(
     Exactly one row of a group stays, also where rows or ids repeat. A null id comes after all
     others, and different texts under one id are ordered by their hash.
     """
-    key, copy = spare_name(docs, "key"), spare_name(docs, "copy")
-    keyed = docs.withColumn(key, F.struct(ordering_id().alias("id"), F.xxhash64("text").alias("text")))
-    groups = near_duplicate_groups(keyed.select(F.col(key).alias("doc_id"), "text"), shingle_words, max_distance)
-    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select(F.col("doc_id").alias(key))
+    *key, copy = (spare_name(docs, stem) for stem in ("id", "digest", "copy"))
+    keyed = docs.withColumns(dict(zip(key, [ordering_id(), F.xxhash64("text")], strict=True)))
+    groups = near_duplicate_groups(keyed.select(F.struct(key).alias("doc_id"), "text"), shingle_words, max_distance)
+    leaders = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id.*").distinct()
     copies = Window.partitionBy(key).orderBy(F.struct("*").dropFields("text").cast("string"))
-    kept = keyed.join(leaders, key, "left_semi").withColumn(copy, F.row_number().over(copies))
-    return kept.where(F.col(copy) == 1).drop(key, copy)
+    once = keyed.withColumn(copy, F.row_number().over(copies)).where(F.col(copy) == 1)
+    # The window and the join have the same plain columns as keys, so they share one shuffle of the texts.
+    return once.join(leaders, key).drop(*key, copy)
 
 
 def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, shard_size: int = SHARD_SIZE) -> DataFrame:

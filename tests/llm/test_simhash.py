@@ -85,6 +85,12 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted(map(tuple, drop_near_duplicates(docs).collect()), key=repr) == [(3, text), (8, None), (None, other)]
 
 
+def test_dropping_shuffles_the_texts_once(spark, many_partitions):
+    kept = drop_near_duplicates(small_table(spark, DOCS, enumerate(["one", "two"])))
+    above_the_texts = kept._jdf.queryExecution().executedPlan().toString().partition("LocalTableScan")[0]
+    assert "SortMergeJoin" in above_the_texts and above_the_texts.count("Exchange") == 1
+
+
 def test_the_query_on_the_samples(spark, sample_folder, sample_texts):
     prints = {doc_id: fingerprint(text) for doc_id, text in sample_texts.items()}
     expected = {doc_id: (doc_id, f"{prints[doc_id]:016x}", leader) for doc_id, leader in components(prints, 2).items()}
