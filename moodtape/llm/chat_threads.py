@@ -4,56 +4,55 @@ Quoted passages are joined to their authors by hash, which gives each thread a t
 tree is then cut into *branches*: a message's first reply continues its branch, and every other
 reply opens a new one. So each message appears once, right after the one that it answers.
 
-No step gathers a thread. Joins are on passages or single messages, and a branch's positions are
-found in blocks of consecutive messages, with pointer doubling for the links between blocks.
+Both sides of that join lie in the same thread, so one shuffle by thread serves it.
+Threads of over ``BLOCK_MESSAGES`` would overload a task; ``long_threads`` spreads their joins out.
 """
 
-import numpy as np
+from collections import Counter
+
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from moodtape.distributed.ordering import number_rows
+from moodtape.distributed.ordering import Order
+from moodtape.distributed.partitions import spread
 from moodtape.llm.batches import with_computed
 from moodtape.llm.columns import valid_text
+from moodtape.llm.long_threads import link_long_threads
 from moodtape.llm.quotes import passages, split_quotes
 from moodtape.sources.scratch import materialize
 
 BLOCK_MESSAGES = 10_000
 MESSAGES_PER_CHAT = 64
 
-_PASSAGES = "own string, passages array<struct<passage long, level int, weight int>>"
+_LINKED = "text string, replies_to long, quote_level int, branch_id long, position long"
 
 
 def link_replies(messages: DataFrame, block_messages: int = BLOCK_MESSAGES) -> DataFrame:
     """One row per distinct message (``conv_id``, ``turn``, ``role``, ``text``), with its place in the reply tree.
 
-    ``text`` loses its quotations. ``message_id`` numbers the messages by thread and turn. A message
+    ``text`` loses its quotations. ``message_id`` numbers each thread's messages by turn, from 1. A message
     ``replies_to`` the earlier message of its thread that it quotes at the shallowest ``quote_level``;
     among several, the one quoted at most length, and then the latest. A passage belongs to the
     first message that wrote it. Without a traceable quotation, ``quote_level`` is null and a message
     replies to the one before it, or to none if it is the first. ``branch_id`` is the first message
-    of its branch, and ``position`` counts from 0 along it.
+    of its branch, and ``position`` counts from 0 along it. A thread of over ``block_messages`` rows is
+    spread over many tasks, which changes no result.
 
     Repeated rows are one message, and a null text is an empty one. Messages without ``conv_id``
     form one thread; those without ``turn`` come last, and equal turns are ordered by role and a
     hash of the text. Long texts are parsed whole, other columns are ignored, and no rows give no rows.
     """
-    distinct = messages.select("conv_id", "turn", "role", valid_text("text").alias("text")).distinct()
-    order = ["conv_id", F.col("turn").asc_nulls_last(), "role", F.xxhash64("text")]
-    numbered = number_rows(distinct, order, "message_id")
-    parsed = materialize(with_computed(numbered, [F.col("text")], _PASSAGES, lambda: _parse).drop("text"))
-
-    openers = parsed.groupBy("conv_id").agg(F.min("message_id").alias("message_id"), F.lit(True).alias("opens"))
-    links = parsed.select("message_id").join(_quoted_messages(parsed), "message_id", "left")
-    before = F.when(F.col("opens").isNull(), F.col("message_id") - 1)
-    links = materialize(
-        links.join(openers, "message_id", "left").select(
-            "message_id", F.coalesce("author", before).alias("replies_to"), "quote_level"
-        )
-    )
-    texts = parsed.select("message_id", "conv_id", "turn", "role", F.col("own").alias("text"))
-    return texts.join(links, "message_id").join(_branch_positions(links, block_messages), "message_id")
+    messages = messages.select("conv_id", "turn", "role", valid_text("text").alias("text"))
+    order = [F.col("turn").asc_nulls_last(), "role", F.xxhash64("text")]
+    sizes = messages.groupBy(F.col("conv_id").alias("thread")).count()
+    too_long = materialize(sizes.where(F.col("count") > block_messages))
+    if too_long.isEmpty():
+        return _link_short_threads(messages, order)
+
+    same_thread = F.col("conv_id").eqNullSafe(F.col("thread"))
+    short, long = (messages.join(too_long, same_thread, kind) for kind in ("left_anti", "left_semi"))
+    return _link_short_threads(short, order).unionByName(link_long_threads(long, order, block_messages))
 
 
 def format_chats(linked: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT) -> DataFrame:
@@ -79,59 +78,50 @@ def format_chats(linked: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT)
     )
 
 
-def _parse(texts: pa.Array) -> tuple[list[str], list[list[tuple[int, int, int]]]]:
-    own_texts, hashed = [], []
-    for text in texts.to_pylist():
-        own, quotations = split_quotes(text)
-        blocks = [(0, own), *quotations]
-        own_texts.append(own)
-        hashed.append([(key, level, size) for level, block in blocks for key, size in passages(block).items()])
-    return own_texts, hashed
-
-
-def _quoted_messages(parsed: DataFrame) -> DataFrame:
-    """The ``author`` that each quoting message answers, and the ``quote_level`` at which it quotes them."""
-    found = parsed.select("message_id", "conv_id", F.inline("passages"))
-    found = found.withColumn("passage", F.struct("conv_id", "passage"))
-    # Written out, so that adaptive execution can split a passage that very many messages quote.
-    authors = materialize(found.where(F.col("level") == 0).groupBy("passage").agg(F.min("message_id").alias("author")))
-    traced = found.where(F.col("level") > 0).join(authors, "passage").where(F.col("author") < F.col("message_id"))
-    votes = traced.groupBy("message_id", "level", "author").agg(F.sum("weight").alias("weight"))
-    strength = F.struct(-F.col("level"), "weight", "author")
-    chosen = F.max_by("author", strength).alias("author"), F.min("level").alias("quote_level")
-    return votes.groupBy("message_id").agg(*chosen)
-
-
-def _branch_positions(links: DataFrame, block_messages: int) -> DataFrame:
-    """Each message's ``branch_id`` and ``position``."""
-    replies = links.dropna(subset=["replies_to"])
-    first_replies = replies.groupBy("replies_to").agg(F.min("message_id").alias("message_id"))
-    chains = links.select("message_id").join(first_replies, "message_id", "left")
-    blocks = chains.withColumn("block", F.floor(F.col("message_id") / block_messages)).groupBy("block")
-    placed = materialize(blocks.applyInArrow(_follow_in_block, "message_id long, head long, steps long, before long"))
-
-    # A chain that enters a block from an earlier one hangs some steps below the head of a chain there.
-    reached = placed.select("message_id", "head", F.col("steps") + 1).toDF("before", "top", "depth")
-    hangs = materialize(placed.select("head", "before").join(reached, "before").drop("before"))
-    while not hangs.join(hangs.select(F.col("head").alias("top")), "top", "left_semi").isEmpty():
-        above = hangs.toDF("top", "higher", "further")
-        depth = F.col("depth") + F.zeroifnull("further")
-        doubled = hangs.join(above, "top", "left").select("head", F.coalesce("higher", "top"), depth)
-        hangs = materialize(doubled.toDF("head", "top", "depth"))
-
-    position = F.col("steps") + F.zeroifnull("depth")
-    return placed.join(hangs, "head", "left").select(
-        "message_id", F.coalesce("top", "head").alias("branch_id"), position.alias("position")
-    )
+def _link_short_threads(messages: DataFrame, order: Order) -> DataFrame:
+    thread = Window.partitionBy("conv_id").orderBy(*order, "text")
+    number, is_repeat = F.dense_rank().over(thread).cast("long"), F.row_number().over(thread) > F.rank().over(thread)
+    numbered = spread(messages, "conv_id").select(number.alias("message_id"), "*", is_repeat.alias("is_repeat"))
+    distinct = numbered.where(~F.col("is_repeat")).drop("is_repeat")
+    return with_computed(distinct, [F.col("text"), F.col("message_id")], _LINKED, _ReplyTree)
+
 
+class _ReplyTree:
+    """A streaming hash join over threads in order: each message probes with its quotations, then adds its own passages.
 
-def _follow_in_block(block: pa.Table) -> pa.Table:
-    """Follow each message's chain back to its ``head`` in the block. ``before`` is where a head's chain goes on."""
-    block = block.sort_by("message_id")
-    ids, before = block["message_id"].to_numpy(), block["replies_to"].fill_null(-1).to_numpy()
-    inside = before >= ids[0]
-    heads, steps = np.where(inside, before, ids) - ids[0], inside.astype(np.int64)
-    while inside[heads].any():
-        heads, steps = heads[heads], steps + steps[heads]
-    outside = pa.array(before, mask=inside | (before < 0))
-    return pa.table({"message_id": ids, "head": ids[heads], "steps": steps, "before": outside})
+    It holds the hashes of one thread at a time, and no text.
+    """
+
+    def __init__(self):
+        self._start_thread()
+
+    def __call__(self, texts: pa.Array, message_ids: pa.Array) -> list[tuple]:
+        return list(zip(*map(self._add, texts.to_pylist(), message_ids.to_pylist()), strict=True))
+
+    def _start_thread(self) -> None:
+        self._authors: dict[int, int] = {}
+        self._next_places: dict[int, tuple[int, int]] = {}
+        self._latest = 0
+
+    def _add(self, text: str, message_id: int) -> tuple:
+        if message_id == 1:
+            self._start_thread()
+        if message_id != self._latest + 1:
+            raise RuntimeError(f"message {message_id} of a thread came after message {self._latest}")
+        own, quotations = split_quotes(text)
+        parent, level = self._quoted_message(quotations) or (self._latest or None, None)
+        branch_id, position = self._next_places.pop(parent, (message_id, 0))
+
+        for passage in passages(own):
+            self._authors.setdefault(passage, message_id)
+        self._next_places[message_id], self._latest = (branch_id, position + 1), message_id
+        return own, parent, level, branch_id, position
+
+    def _quoted_message(self, quotations: list[tuple[int, str]]) -> tuple[int, int] | None:
+        """The message that the quotations answer, and the level at which they quote it."""
+        weights: Counter[tuple[int, int]] = Counter()
+        for level, quotation in quotations:
+            for passage, size in passages(quotation).items():
+                if passage in self._authors:
+                    weights[self._authors[passage], level] += size
+        return max(weights, key=lambda found: (-found[1], weights[found], found[0]), default=None)

@@ -5,6 +5,7 @@ import textwrap
 
 import pytest
 
+from moodtape.llm.batches import BLOCK_BYTES
 from moodtape.llm.chat_threads import format_chats, link_replies
 from moodtape.llm.quotes import passages, split_quotes
 from moodtape.sources.scratch import small_table
@@ -17,6 +18,13 @@ def quoted(text):
     return textwrap.indent(text, "> ", lambda line: True)
 
 
+def by_thread(rows, name):
+    listed = rows.toArrow().to_pylist()
+    keyed = {(row["conv_id"], row[name]): row for row in listed}
+    assert len(keyed) == len(listed)
+    return keyed
+
+
 def test_levels_attributions_and_interleaved_answers():
     text = "On Monday, Kim wrote:\n\n> Lee schrieb:\n> > first\n>> second\n> third\n"
     text += "answer one\n> fourth\n\nI wrote:\nthis"
@@ -29,6 +37,7 @@ def test_passages_survive_wrapping_and_case():
     wrapped = passages(" the first sentence\n is RATHER long.  And the\n second follows it")
     assert len(original.keys() & wrapped.keys()) == 2
     assert passages("ok.") == {}
+    assert passages("« Déjà vu », dit-elle — à_demi") == passages("déjà vu dit elle à demi") != {}
 
 
 def test_a_worked_thread(spark):
@@ -41,16 +50,16 @@ def test_a_worked_thread(spark):
         (1, 4, None, "Nothing quoted <|im_end|> here."),
         (2, 0, "user", f"{quoted(question)}\nAnother thread."),
     ]
-    chats = by_id(format_chats(link_replies(small_table(spark, MESSAGES, rows + rows[:2]))), "branch_id")
-    shapes = {branch: (chat["conv_id"], chat["replies_to"], chat["turns"]) for branch, chat in chats.items()}
-    assert shapes == {1: (1, None, [0, 1, 3, 4]), 3: (1, 1, [2]), 6: (2, None, [0])}
-    assert chats[1]["text"] == (
+    chats = by_thread(format_chats(link_replies(small_table(spark, MESSAGES, rows + rows[:2]))), "branch_id")
+    shapes = {branch: (chat["replies_to"], chat["turns"]) for branch, chat in chats.items()}
+    assert shapes == {(1, 1): (None, [0, 1, 3, 4]), (1, 3): (1, [2]), (2, 1): (None, [0])}
+    assert chats[1, 1]["text"] == (
         "<|im_start|>user\nHow do I sort a list?<|im_end|>\n"
         "<|im_start|>assistant\nCall the sorted function.<|im_end|>\n"
         "<|im_start|>user\nThanks!<|im_end|>\n"
         "<|im_start|>unknown\nNothing quoted < |im_end|> here.<|im_end|>\n"
     )
-    assert chats[3]["text"] == "<|im_start|>assistant\nUse a heap instead.<|im_end|>\n"
+    assert chats[1, 3]["text"] == "<|im_start|>assistant\nUse a heap instead.<|im_end|>\n"
 
 
 @pytest.mark.parametrize("block_messages", [10_000, 7])
@@ -78,8 +87,45 @@ def test_nulls_ties_and_quotations_of_nothing(spark):
     rows += [(None, 1, "b", "> quoted before it is said"), (None, 1, "a", "> never said at all\nhm")]
     rows += [(None, 2, "a", "quoted before it is said")]
     rows += [(5, turn, "user", text) for turn, text in enumerate([*ODD_TEXTS, prose(1, 50_000)])]
-    found = by_id(link_replies(small_table(spark, MESSAGES, rows)), "message_id")
-    assert [found[number]["text"] for number in range(1, 5)] == ["hm", "", "quoted before it is said", ""]
-    assert [found[number]["replies_to"] for number in range(1, 7)] == [None, 1, 2, 3, None, 5]
-    assert [found[number + 1]["text"] for number in range(4, len(rows))] == [row[3] or "" for row in rows[4:]]
+    found = by_thread(link_replies(small_table(spark, MESSAGES, rows)), "message_id")
+    unnamed = [found[None, number] for number in range(1, 5)]
+    odd = [found[5, number + 1] for number in range(len(rows) - 4)]
+    assert [row["text"] for row in unnamed] == ["hm", "", "quoted before it is said", ""]
+    assert [row["replies_to"] for row in unnamed + odd] == [None, 1, 2, 3, None, *range(1, len(odd))]
+    assert [row["text"] for row in odd] == [row[3] or "" for row in rows[4:]]
     assert all(row["quote_level"] is None for row in found.values())
+
+
+def test_long_and_short_threads_are_linked_alike(spark):
+    draw = random.Random(9)
+    lines = [f"This is sentence {number:03}." for number in range(150)]
+
+    def message(conv_id):
+        text = "\n".join("> " * draw.choice([0, 1, 1, 2, 3]) + draw.choice(lines) for _ in range(draw.randrange(7)))
+        return conv_id, draw.choice([None, *range(30)]), draw.choice(["a", "b", None]), text or None
+
+    sizes = {None: 90, 1: 150, 2: 40, 3: 12, 4: 1, 5: 9}
+    rows = [message(conv_id) for conv_id, size in sizes.items() for _ in range(size)]
+    rows += [(1, 3, "a", text) for text in ODD_TEXTS]
+    messages = small_table(spark, MESSAGES, rows + draw.sample(rows, 30)).repartition(3)
+
+    whole, split = link_replies(messages), link_replies(messages, block_messages=25)
+    assert whole.dtypes == split.dtypes
+    found = by_thread(whole, "message_id")
+    assert found == by_thread(split, "message_id")
+    assert {row["quote_level"] for row in found.values()} == {None, 1, 2, 3}
+
+
+def test_a_thread_continues_across_batches(spark):
+    own = [prose(turn, 60_000) for turn in range(5)]
+    rows = [(1, turn, "user", f"{quoted(own[0]) if turn else ''}\n{text}") for turn, text in enumerate(own)]
+    assert sum(len(row[3]) for row in rows) > 2 * BLOCK_BYTES
+    found = by_id(link_replies(small_table(spark, MESSAGES, rows)), "turn")
+    assert [found[turn]["replies_to"] for turn in range(5)] == [None, 1, 1, 1, 1]
+
+
+def test_short_threads_take_one_shuffle_to_link_and_one_to_format(spark):
+    messages = small_table(spark, MESSAGES, [(1, 0, "user", "Hello."), (2, 0, "user", "Hello.")])
+    linked = link_replies(messages)
+    plans = (rows._jdf.queryExecution().executedPlan().toString() for rows in (linked, format_chats(linked)))
+    assert [plan.count("Exchange") for plan in plans] == [1, 2]
