@@ -12,6 +12,7 @@ _QUOTE_MARKS = re.compile(r"(?: {0,3}>)+")
 _ATTRIBUTION = re.compile(r"(?:\b(?:wrote|writes|a écrit|escribió) ?|\bschrieb\b[^:]{0,120}):\s*$")
 _SENTENCE_END = re.compile(r"[.!?]\s|[。！？]")
 _NOT_WORD = re.compile(r"[\W_]+")
+_ASCII_NOT_WORD = bytes(value for value in range(128) if not chr(value).isalnum())
 
 
 def split_quotes(text: str) -> tuple[str, list[tuple[int, str]]]:
@@ -44,5 +45,11 @@ def passages(text: str) -> dict[int, int]:
     Sentences survive being wrapped anew, and lines survive being quoted without their neighbours.
     """
     text = text.casefold()
-    normalised = (_NOT_WORD.sub("", part) for part in {*text.split("\n"), *_SENTENCE_END.split(text)})
+    normalised = map(_letters_and_digits, {*text.split("\n"), *_SENTENCE_END.split(text)})
     return {xxh64_intdigest(part.encode()) - 2**63: len(part) for part in normalised if len(part) >= MIN_PASSAGE_CHARS}
+
+
+def _letters_and_digits(text: str) -> str:
+    # Deleting bytes is many times faster than the pattern, which then seldom has anything left to do.
+    text = text.encode().translate(None, _ASCII_NOT_WORD).decode()
+    return text if text.isalnum() else _NOT_WORD.sub("", text)
