@@ -24,13 +24,17 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from moodtape.distributed.ordering import number_rows
 from moodtape.distributed.partitions import spread
 from moodtape.llm.batches import byte_blocks, flat_bytes, list_per_row, merge_ranges, offsets_of, owners_of, ranges
 from moodtape.llm.columns import bytes_outside, named, or_empty, ordering_id, text_outside
 from moodtape.llm.previous_factors import longest_previous_factors
+from moodtape.sources.scratch import materialize
 
 MIN_BYTES = 100
 BUCKET_RUNS = 5000
+# Rows that share an id meet in one task. Beyond this many the documents are renumbered, with the same result.
+ROWS_PER_ID = 100
 # Bounds a broadcast. Buckets beyond this many of the largest are sorted whole, with the same result.
 MAX_CROWDED_ANCHORS = 1_000_000
 
@@ -54,8 +58,8 @@ def find_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES, bucket_runs: int =
 
     Null and short texts have no spans. A null ``doc_id`` comes after all others. Rows with the same
     id and text are one document and get the same result; different texts under one id are taken in
-    their own order. Long texts are searched whole. No rows give no rows, and input columns with the
-    names of the added ones are replaced.
+    their own order, however many they are. Long texts are searched whole. No rows give no rows, and
+    input columns with the names of the added ones are replaced.
     """
     found = _with_spans(docs, min_bytes, bucket_runs)
     added = {
@@ -80,6 +84,19 @@ def remove_repeats(docs: DataFrame, min_bytes: int = MIN_BYTES) -> DataFrame:
 def _with_spans(docs: DataFrame, width: int, bucket_runs: int) -> DataFrame:
     rest = F.struct(*(named(name) for name in docs.columns if name != "text"))
     keyed = docs.select(ordering_id().alias("id"), F.col("text").cast("string").alias("text"), rest.alias("rest"))
+    if keyed.groupBy("id").count().where(F.col("count") > ROWS_PER_ID).isEmpty():
+        return _search(keyed, width, bucket_runs)
+
+    identity = F.struct("id", F.unhex(F.sha2(or_empty("text"), 256)).alias("digest"))
+    numbered = number_rows(keyed.select("id", or_empty("text").alias("text")).distinct(), ["id", "text"], "number")
+    renumbered = materialize(numbered.select(F.col("number").alias("id"), "text", identity.alias("rest")))
+    # Written out, so that adaptive execution can split a row that is repeated very often.
+    found = materialize(_search(renumbered, width, bucket_runs).select(F.col("rest").alias("identity"), "spans"))
+    return keyed.join(found, identity == F.col("identity")).select("text", "rest", "spans")
+
+
+def _search(keyed: DataFrame, width: int, bucket_runs: int) -> DataFrame:
+    """The ``text``, ``rest`` and ``spans`` of each row, where few rows share an ``id``."""
     # All three readers of these rows take every column, so that Spark shuffles them once for all.
     version = F.dense_rank().over(Window.partitionBy("id").orderBy("text")) - 1
     placed = spread(keyed, "id").withColumn("version", version.cast("long"))

@@ -1,5 +1,6 @@
 import hashlib
 import random
+from collections import Counter
 from itertools import groupby
 from os.path import commonprefix
 
@@ -8,7 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from moodtape.llm import queries
+from moodtape.llm import queries, suffix_dedup
 from moodtape.llm.previous_factors import longest_previous_factors, previous_smaller
 from moodtape.llm.suffix_dedup import find_repeats, remove_repeats
 from moodtape.sources.scratch import small_table
@@ -94,6 +95,26 @@ def test_null_and_repeated_ids(spark):
     assert sorted(map(tuple, kept), key=repr) == sorted(expected, key=repr)
 
 
+def test_ids_that_hold_a_third_of_the_rows_are_split(spark, monkeypatch):
+    texts = [f"{prose(seed, 9)} {prose(seed % 7, 12)}" for seed in range(450)] + ODD_TEXTS * 3
+    rows = [([None, 200, number][number % 3], text) for number, text in enumerate(texts)] + [(9, prose(-1, 30))] * 150
+    search, rows_per_id = suffix_dedup._search, []
+
+    def watched(keyed, *options):
+        rows_per_id.extend(row["count"] for row in keyed.groupBy("id").count().collect())
+        return search(keyed, *options)
+
+    monkeypatch.setattr(suffix_dedup, "_search", watched)
+    found = find_repeats(small_table(spark, DOCS, rows).repartition(3), 30).toArrow().to_pylist()
+    assert set(rows_per_id) == {1}
+    assert Counter((row["doc_id"], row["text"]) for row in found) == Counter(rows)
+
+    distinct = sorted({(doc_id is None, doc_id, text or "") for doc_id, text in rows})
+    expected = dict(zip((row[1:] for row in distinct), brute_force((row[2] for row in distinct), 30), strict=True))
+    for row in found:
+        assert (row["spans"], row["kept_bytes"]) == expected[row["doc_id"], row["text"] or ""]
+
+
 def test_the_texts_are_shuffled_once(spark, sample_folder):
     docs = spark.read.parquet(f"{sample_folder}/documents.parquet")
     kept = remove_repeats(docs)
