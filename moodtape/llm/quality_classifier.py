@@ -77,13 +77,14 @@ def train_quality_model(
     """Fit the ``text`` of ``docs`` to the ``quality`` (0 or 1) that ``labels`` gives their ``doc_id``.
 
     Learns from the ``max_examples`` labelled ids that hash lowest. Null ids and labels are skipped,
-    and repeated labels are averaged. Repeated rows are one example. With no example at all, every
-    text scores 0.5. The model does not depend on the order or partitioning of the input.
+    and repeated labels are averaged. An id is one example however many rows have it: the first of
+    their texts in sort order. With no example at all, every text scores 0.5. The model does not
+    depend on the order or partitioning of the input.
     """
     labelled = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.avg("quality").alias("label"))
     sample = labelled.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    texts = docs.select("doc_id", or_empty("text").alias("text"))
-    examples = materialize(texts.join(F.broadcast(sample), "doc_id").distinct())
+    texts = docs.select("doc_id", or_empty("text").alias("text")).join(F.broadcast(sample), "doc_id")
+    examples = materialize(texts.groupBy("doc_id", "label").agg(F.min("text").alias("text")))
 
     sums = np.zeros((2, 2**settings.hash_bits + 1))
     for epoch in range(settings.epochs):

@@ -132,6 +132,14 @@ def test_training_ignores_partitions_repeats_and_null_labels(spark):
     assert all(0 <= row["score"] <= 1 for row in found.values())
 
 
+def test_an_id_with_many_texts_is_one_example(spark):
+    labels, settings = small_table(spark, LABELS, [(0, 1)]), Settings(hash_bits=10, epochs=1)
+    texts = [prose(seed, 20) for seed in range(50)]
+    crowded = documents(spark, texts).selectExpr("0L AS doc_id", "text")
+    alone = train_quality_model(documents(spark, [min(texts)]), labels, settings=settings)
+    assert train_quality_model(crowded, labels, 1, settings).weights == pytest.approx(alone.weights)
+
+
 def test_without_labels_every_text_scores_a_half(spark):
     docs = documents(spark, ODD_TEXTS)
     assert {row.score for row in train_quality_model(docs, small_table(spark, LABELS)).score(docs).collect()} == {0.5}
