@@ -4,12 +4,15 @@ Quoted passages are joined to their authors by hash, which gives each thread a t
 tree is then cut into *branches*: a message's first reply continues its branch, and every other
 reply opens a new one. So each message appears once, right after the one that it answers.
 
-Both sides of that join lie in the same thread, so one shuffle by thread serves it.
+Both sides of that join lie in the same thread, as does each chat, so one shuffle by thread serves all.
 Threads of over ``BLOCK_MESSAGES`` would overload a task; ``long_threads`` spreads their joins out.
 """
 
 from collections import Counter
+from collections.abc import Iterator
+from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -25,9 +28,24 @@ from moodtape.sources.scratch import materialize
 BLOCK_MESSAGES = 10_000
 MESSAGES_PER_CHAT = 64
 
+_CHAT = ["conv_id", "branch_id", "part"]
 _LINKED = "text string, replies_to long, quote_level int, branch_id long, position long"
 
 
+def build_chats(
+    messages: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT, block_messages: int = BLOCK_MESSAGES
+) -> DataFrame:
+    """The rows of ``format_chats(link_replies(messages))``; those two say what becomes of odd rows.
+
+    The task that links a thread also writes its chats, so the texts are shuffled once, not twice.
+    """
+    short, long = _link(messages, block_messages)
+    ordered = _written(short, messages_per_chat).sortWithinPartitions("conv_id", "branch_id", "message.position")
+    schema = ordered.select(*_CHAT, F.array("message").alias("messages")).schema
+    chats = _joined(ordered.mapInArrow(partial(_gather_chats, messages_per_chat=messages_per_chat), schema))
+    return chats if long is None else chats.unionByName(format_chats(long, messages_per_chat))
+
+
 def link_replies(messages: DataFrame, block_messages: int = BLOCK_MESSAGES) -> DataFrame:
     """One row per distinct message (``conv_id``, ``turn``, ``role``, ``text``), with its place in the reply tree.
 
@@ -43,16 +61,8 @@ def link_replies(messages: DataFrame, block_messages: int = BLOCK_MESSAGES) -> D
     form one thread; those without ``turn`` come last, and equal turns are ordered by role and a
     hash of the text. Long texts are parsed whole, other columns are ignored, and no rows give no rows.
     """
-    messages = messages.select("conv_id", "turn", "role", valid_text("text").alias("text"))
-    order = [F.col("turn").asc_nulls_last(), "role", F.xxhash64("text")]
-    sizes = messages.groupBy(F.col("conv_id").alias("thread")).count()
-    too_long = materialize(sizes.where(F.col("count") > block_messages))
-    if too_long.isEmpty():
-        return _link_short_threads(messages, order)
-
-    same_thread = F.col("conv_id").eqNullSafe(F.col("thread"))
-    short, long = (messages.join(too_long, same_thread, kind) for kind in ("left_anti", "left_semi"))
-    return _link_short_threads(short, order).unionByName(link_long_threads(long, order, block_messages))
+    short, long = _link(messages, block_messages)
+    return short if long is None else short.unionByName(long)
 
 
 def format_chats(linked: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT) -> DataFrame:
@@ -62,15 +72,23 @@ def format_chats(linked: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT)
     that the first ``replies_to``. A null role is written as "unknown", an empty message keeps its
     place, and a ChatML mark inside a role or text is broken by a space, so it cannot forge a turn.
     """
+    chats = _written(linked, messages_per_chat).groupBy(_CHAT)
+    return _joined(chats.agg(F.sort_array(F.collect_list("message")).alias("messages")))
+
+
+def _written(linked: DataFrame, messages_per_chat: int) -> DataFrame:
+    """Each ``message`` in ChatML, beside the key of its chat."""
     role = F.coalesce(F.regexp_replace("role", r"\s+", " "), F.lit("unknown"))
     content = F.regexp_replace(F.concat(role, F.lit("\n"), "text"), r"<(?=\|im_(start|end)\|>)", "< ")
     written = F.concat(F.lit("<|im_start|>"), content, F.lit("<|im_end|>\n"))
     message = F.struct("position", "message_id", "turn", "replies_to", written.alias("written"))
-    parts = linked.groupBy("conv_id", "branch_id", F.floor(F.col("position") / messages_per_chat).alias("part"))
-    return parts.agg(F.sort_array(F.collect_list(message)).alias("messages")).select(
-        "conv_id",
-        "branch_id",
-        "part",
+    parts = linked.withColumn("part", F.floor(F.col("position") / messages_per_chat))
+    return parts.select(*_CHAT, message.alias("message"))
+
+
+def _joined(chats: DataFrame) -> DataFrame:
+    return chats.select(
+        *_CHAT,
         F.col("messages")[0]["replies_to"].alias("replies_to"),
         F.col("messages.message_id").alias("message_ids"),
         F.col("messages.turn").alias("turns"),
@@ -78,6 +96,38 @@ def format_chats(linked: DataFrame, messages_per_chat: int = MESSAGES_PER_CHAT)
     )
 
 
+def _gather_chats(batches: Iterator[pa.RecordBatch], messages_per_chat: int) -> Iterator[pa.RecordBatch]:
+    """One row per chat, from whole branches in order. A batch's last chat waits for the rest of its messages."""
+
+    def gathered(rows: pa.RecordBatch, bounds: np.ndarray) -> pa.RecordBatch:
+        messages = pa.ListArray.from_arrays(bounds.astype(np.int32), rows["message"])
+        return rows.select(_CHAT).take(bounds[:-1]).append_column("messages", messages)
+
+    pending = None
+    for batch in batches:
+        pending = batch if pending is None else pa.concat_batches([pending, batch])
+        starts = np.flatnonzero(pending["message"].field("position").to_numpy() % messages_per_chat == 0)
+        if len(starts) > 1:
+            yield gathered(pending, starts)
+            pending = pending[starts[-1] :]
+    if pending:
+        yield gathered(pending, np.array([0, len(pending)]))
+
+
+def _link(messages: DataFrame, block_messages: int) -> tuple[DataFrame, DataFrame | None]:
+    """The linked messages of the short threads, each whole in one partition, and of the long ones, if any."""
+    messages = messages.select("conv_id", "turn", "role", valid_text("text").alias("text"))
+    order = [F.col("turn").asc_nulls_last(), "role", F.xxhash64("text")]
+    sizes = messages.groupBy(F.col("conv_id").alias("thread")).count()
+    too_long = materialize(sizes.where(F.col("count") > block_messages))
+    if too_long.isEmpty():
+        return _link_short_threads(messages, order), None
+
+    same_thread = F.col("conv_id").eqNullSafe(F.col("thread"))
+    short, long = (messages.join(too_long, same_thread, kind) for kind in ("left_anti", "left_semi"))
+    return _link_short_threads(short, order), link_long_threads(long, order, block_messages)
+
+
 def _link_short_threads(messages: DataFrame, order: Order) -> DataFrame:
     thread = Window.partitionBy("conv_id").orderBy(*order, "text")
     number, is_repeat = F.dense_rank().over(thread).cast("long"), F.row_number().over(thread) > F.rank().over(thread)

@@ -6,7 +6,7 @@ import textwrap
 import pytest
 
 from moodtape.llm.batches import BLOCK_BYTES
-from moodtape.llm.chat_threads import format_chats, link_replies
+from moodtape.llm.chat_threads import build_chats, format_chats, link_replies
 from moodtape.llm.quotes import passages, split_quotes
 from moodtape.sources.scratch import small_table
 from tests.llm.texts import ODD_TEXTS, by_id, prose
@@ -124,8 +124,29 @@ def test_a_thread_continues_across_batches(spark):
     assert [found[turn]["replies_to"] for turn in range(5)] == [None, 1, 1, 1, 1]
 
 
-def test_short_threads_take_one_shuffle_to_link_and_one_to_format(spark):
+@pytest.mark.parametrize("block_messages", [10_000, 50])
+def test_chats_written_where_they_are_linked_equal_regrouped_ones(spark, many_partitions, block_messages):
+    draw = random.Random(3)
+
+    def message(conv_id, turn):
+        answered = prose(turn - draw.choice([1, 1, 1, 4]), 9)
+        return conv_id, turn, draw.choice(["a", None]), f"{quoted(answered)}\n{prose(turn, 9)}"
+
+    sizes = {None: 30, 1: 60, 2: 1} | dict.fromkeys(range(3, 25), 7)
+    rows = [message(conv_id, turn) for conv_id, size in sizes.items() for turn in range(4, 4 + size)]
+    rows += [(2, None, None, text) for text in ODD_TEXTS]
+    messages = small_table(spark, MESSAGES, rows + rows[:5]).selectExpr("*", "0 AS part", "'x' AS message")
+
+    direct, regrouped = build_chats(messages, 6, block_messages), format_chats(link_replies(messages), 6)
+    assert direct.dtypes == regrouped.dtypes
+    chats = sorted(direct.collect(), key=repr)
+    assert chats == sorted(regrouped.collect(), key=repr)
+    assert {len(chat.turns) for chat in chats} == set(range(1, 7)) and any(chat.part for chat in chats)
+    assert build_chats(messages.where("false")).collect() == []
+
+
+def test_short_threads_take_one_shuffle_unless_formatted_apart(spark):
     messages = small_table(spark, MESSAGES, [(1, 0, "user", "Hello."), (2, 0, "user", "Hello.")])
     linked = link_replies(messages)
-    plans = (rows._jdf.queryExecution().executedPlan().toString() for rows in (linked, format_chats(linked)))
-    assert [plan.count("Exchange") for plan in plans] == [1, 2]
+    jobs = (build_chats(messages), linked, format_chats(linked))
+    assert [rows._jdf.queryExecution().executedPlan().toString().count("Exchange") for rows in jobs] == [1, 1, 2]

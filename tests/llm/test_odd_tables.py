@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from moodtape.llm import queries
-from moodtape.llm.chat_threads import format_chats, link_replies
+from moodtape.llm.chat_threads import build_chats, format_chats, link_replies
 from moodtape.llm.decontamination import find_contamination, remove_contamination
 from moodtape.llm.licenses import scan_licenses
 from moodtape.llm.quality_classifier import Settings, train_quality_model
@@ -44,6 +44,7 @@ OPERATORS = {
     "scan_licenses": (scan_licenses, 2),
     "score": (lambda rows: train_quality_model(rows, rows, settings=Settings(epochs=1)).score(rows), 3),
     "chats": (lambda rows: format_chats(link_replies(rows)), 2),
+    "build_chats": (build_chats, 2),
     "extract_main_text": (extract_main_text, 3),
 }
 KEEPING_ALL_COLUMNS = {"remove_contamination", "remove_repeats", "drop_near_duplicates", "filter_by_quality"}
