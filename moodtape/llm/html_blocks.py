@@ -17,24 +17,30 @@ _BLOCKS = frozenset(
 )
 _PROSE = frozenset("blockquote h1 h2 h3 h4 h5 h6 p pre".split())
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_FURNITURE = frozenset("aside audio button canvas dialog footer form menu nav object select svg template video".split())
+_FURNITURE = frozenset("aside audio button canvas dialog footer menu nav object select svg template video".split())
 _CLOSED_BY_NEXT = {"li": "li", "dd": "dd dt", "dt": "dd dt", "td": "td th", "th": "td th", "tr": "td th tr"}
 # Words that sites use in an element's class, id or role for what surrounds an article.
 _FURNITURE_NAMES = re.compile(
-    r"(?<![a-z0-9])(?:ads?|advert[a-z]*|banner|breadcrumbs?|comments?|complementary|consent|contentinfo|cookies?|footer"
-    r"|masthead|menu|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo|related|share|sidebar"
-    r"|social|sponsor[a-z]*|subscribe)(?![a-z0-9])"
+    r"(?<![a-z0-9])(?:ads?|advert[a-z]*|banner|bread-?crumbs?|comments?|complementary|consent|contentinfo|cookies?"
+    r"|footer|mast-?head|menu|modal|nav|navbar|navigation|news-?letter|notice|pagination|pop-?up|promo|related|share"
+    r"|side-?bar|social|sponsor[a-z]*|subscribe)(?![a-z0-9])"
 )
 _HEADER_NAME = re.compile(r"(?<![a-z0-9])header(?![a-z0-9])")
-# Class names such as "has-sidebar" describe a layout or a topic, not the element itself.
-_DESCRIPTIVE_NAME = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
+_ARTICLE_NAME = re.compile(r"(?<![a-z0-9])(?:article|entry|post|story)[-_](?:body|content|text)(?![a-z0-9])")
+# Class names such as "has-sidebar" and "comments-open" describe a layout, a topic or a state, not the element itself.
+_DESCRIPTIVE_NAME = re.compile(
+    r"(?<!\S)(?:(?:category|has|no|tag|with|without)[-_]\S*|\S*[a-z0-9][-_](?:closed|disabled|enabled|open)(?!\S))"
+)
+# A name such as "sidebar-right" is given to a sidebar, and as often to the layout that has one.
+_LAYOUT_NAME = re.compile(r"(?<=[-_])sidebar|sidebar(?=[-_])")
+_CAMEL_HUMP = re.compile(r"(?<=[a-z]{2})(?=[A-Z][a-z])")
 
 # Comments, elements whose content is never text of the page, tags, and declarations. Each may be cut short.
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
     r"|<(iframe|noscript|script|style|textarea|title)(?=[\s/>]).*?(?:</\1(?=[\s/>])[^>]*>|\Z)"
     r"""|<(/?)([a-z][^\s/>]*)((?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)(?:>|\Z)"""
-    r"|<[!?][^>]*(?:>|\Z)",
+    r"|<[!?/][^>]*(?:>|\Z)",
     re.IGNORECASE | re.DOTALL | re.ASCII,
 )
 # Python refuses to read numbers of thousands of digits, and no character has such a number.
@@ -46,7 +52,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 class Element:
     """An element that can hold blocks. ``subtree`` hashes its tag, its text and the elements inside it.
 
-    It is ``prose`` if it is or holds a paragraph, a heading, or any block of ``PROSE_CHARS``.
+    It is ``prose`` if it is or holds a paragraph, a heading, or any block of ``PROSE_CHARS``. ``chars`` counts
+    its text outside certain furniture, and it ``holds_article`` if an article or a headline is part of that.
     """
 
     tag: str
@@ -55,6 +62,8 @@ class Element:
     in_main: bool = False
     in_article: bool = False
     prose: bool = False
+    holds_article: bool = False
+    chars: int = 0
     subtree: int = 0
     parts: list[str] = field(default_factory=list)
 
@@ -68,6 +77,7 @@ class Page:
         self._current: Element | None = Element("html", None)
         self._open_tags: Counter[str] = Counter()
         self._pending: list[str] = []
+        self._doubtful: set[Element] = set()
 
         html, end = _ENDLESS_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html), 0
         for markup in _MARKUP.finditer(html):
@@ -83,6 +93,15 @@ class Page:
         while self._current:
             self._close()
         self.elements.reverse()
+        if self._doubtful:
+            self._settle_doubtful()
+
+    def _settle_doubtful(self) -> None:
+        """A form or a sidebar layout is furniture, unless it wraps an article and most of the page's text."""
+        for element in self.elements[1:]:
+            wraps = element.holds_article and 2 * element.chars > self.elements[0].chars
+            if (element in self._doubtful and not wraps) or (element.parent.furniture and element.tag != "main"):
+                element.furniture = True
 
     def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in _VOID or tag == "html" or (tag not in _BLOCKS and attributes.endswith("/")):
@@ -90,8 +109,10 @@ class Page:
             return
         names, hidden = _read_attributes(attributes) if attributes else ("", False)
         named = bool(names and tag not in ("body", "main") and _FURNITURE_NAMES.search(names))
-        furniture = hidden or named or tag in _FURNITURE
-        if not furniture and tag not in _BLOCKS and not self._open_tags[tag]:
+        certain = named and bool(_FURNITURE_NAMES.search(_LAYOUT_NAME.sub("", names)))
+        furniture = hidden or certain or tag in _FURNITURE
+        doubtful = not furniture and (named or tag == "form")
+        if not (furniture or doubtful) and tag not in _BLOCKS and not self._open_tags[tag]:
             return
 
         if tag in _BLOCKS:
@@ -105,7 +126,10 @@ class Page:
         heading = not (in_main or in_article or tag == "body") and bool(tag == "header" or _HEADER_NAME.search(names))
         inherited = parent.furniture and tag != "main"
         self._current = Element(tag, parent, inherited or furniture or heading, in_main, in_article)
+        self._current.holds_article = tag in ("article", "h1", "main") or bool(names and _ARTICLE_NAME.search(names))
         self._open_tags[tag] += 1
+        if doubtful:
+            self._doubtful.add(self._current)
 
     def _end_tag(self, tag: str) -> None:
         if self._open_tags[tag]:
@@ -119,6 +143,7 @@ class Page:
             if text := " ".join("".join(self._pending).split()):
                 self.blocks.append((text, self._current))
                 self._current.parts.append(text)
+                self._current.chars += len(text)
                 self._current.prose |= len(text) >= PROSE_CHARS or self._current.tag in _PROSE
             self._pending.clear()
 
@@ -132,13 +157,16 @@ class Page:
             if element.parent:
                 element.parent.parts.append(f"\t{element.subtree}")
                 element.parent.prose |= element.prose
+                if not element.furniture:
+                    element.parent.chars += element.chars
+                    element.parent.holds_article |= element.holds_article
         return element
 
 
 def _read_attributes(attributes: str) -> tuple[str, bool]:
     """What an element is called, in lower case, and whether it is hidden."""
-    values = {name: "".join(value) for name, *value in _ATTRIBUTE.findall(attributes.lower())}
-    names = [values[key] for key in ("class", "id") if key in values]
+    values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
+    names = [_CAMEL_HUMP.sub("-", values[key]) for key in ("class", "id") if key in values]
     names += [f"{key}:{values[key]}" for key in ("role", "itemprop") if key in values]
-    hidden = "hidden" in values or "display:none" in values.get("style", "").replace(" ", "")
-    return _DESCRIPTIVE_NAME.sub("", " ".join(names)), hidden
+    hidden = "hidden" in values or "display:none" in values.get("style", "").lower().replace(" ", "")
+    return _DESCRIPTIVE_NAME.sub("", " ".join(names).lower()), hidden

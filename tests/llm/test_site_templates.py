@@ -27,6 +27,16 @@ MARKUP = {
     '<main><p>yes<aside>no</aside><section id="comments"><article>no</article></section></main><p>no': "yes",
     '<nav>no</nav><form>no<input></form><div role="navigation">no</div><p hidden>no<p class="reader">yes': "yes",
     '<div class="content-sidebar-wrap"><main>yes</main><div>no</div></div>': "yes",
+    "<form><nav>no</nav><article>yes<button>no</button></article></form>": "yes",
+    "<form><h1>no</h1></form><p>a longer text": "a longer text",
+    "<form><p>nothing but a form</form>": "",
+    '<div class="sidebar-right"><article>yes, this</article><div class="sidebar-left">no</div></div>': "yes, this",
+    '<div class="content-sidebar-wrap"><div class="entry-content">yes</div><div id="sidebar">no no</div></div>': "yes",
+    '<p>a longer text<div class="right-sidebar"><article>no</article></div>': "a longer text",
+    '<div class="sidebar"><article>no</article></div><div id="comments"><article>no</article></div>': "",
+    '<article class="post comments-open">yes<div class="modal--open">no</div></article>': "yes",
+    '<p>yes<div CLASS="commentList">no</div><div id="cookieBanner">no</div><div id="sideBar">no</div>': "yes",
+    "<p>one</ p> t</>wo": "one two",
     "</div><p>cut short<a href='": "cut short",
     "&#xD800;&#" + "9" * 5000: "\N{REPLACEMENT CHARACTER}" * 2,
     "<p>yes<script>never closed": "yes",
