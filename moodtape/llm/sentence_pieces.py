@@ -32,7 +32,7 @@ def encode_pieces(docs: DataFrame, model_file: str) -> DataFrame:
     """Add the ``token_ids`` of each ``text`` under a BPE or unigram model, and their number ``n_tokens``.
 
     No begin or end token is added, and a control token's string inside a text is ordinary text.
-    A character outside the vocabulary becomes its bytes, or one unknown token each if the model has
+    Characters outside the vocabulary become their bytes, or one unknown token per run if the model has
     no byte fallback. User-defined symbols get no special treatment. Null and empty texts have no tokens.
     Long texts are encoded whole and repeated rows alike; of equally good unigram paths, the one that
     ends in the longer piece wins. No rows give no rows, and input columns of the added names are replaced.
@@ -82,7 +82,8 @@ class _Encoder:
         known = self._ids_of(words.dictionary.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
         ids, id_offsets = flat_bytes(pa.array(known, pa.large_binary()).take(words.indices))
         bounds = id_offsets[np.searchsorted(cuts, offsets)] // 4
-        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids.view(np.int32)), np.diff(bounds)
+        ids, bounds = _fold_runs(ids.view(np.int32), bounds, self._model.unk_id())
+        return pa.ListArray.from_arrays(bounds.astype(np.int32), ids), np.diff(bounds)
 
     def _ids_of(self, words: list[str]) -> list[bytes]:
         """The ids of each word, packed as 32-bit integers."""
@@ -99,6 +100,13 @@ class _Encoder:
         return array("i", ids[:1] if self._model.is_unknown(ids[0]) else ids).tobytes()
 
 
+def _fold_runs(ids: np.ndarray, bounds: np.ndarray, token: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keep the first of each run of ``token`` inside a text, and move the texts' bounds to match."""
+    places = np.flatnonzero(ids == token)
+    repeats = np.setdiff1d(places[1:][np.diff(places) == 1], bounds)
+    return np.delete(ids, repeats), bounds - np.searchsorted(repeats, bounds)
+
+
 def _separable_bytes(pieces: list[str]) -> np.ndarray:
     """For every two bytes, whether the second starts a character and no piece holds them side by side."""
     data, offsets = flat_bytes(pa.array(pieces, pa.string()))
