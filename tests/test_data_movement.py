@@ -6,12 +6,15 @@ import pytest
 
 from moodtape.distributed import sieve
 from moodtape.operators import bars
+from moodtape.plans import updates
+from moodtape.queries import refresh, refresh_sql
 from moodtape.schemas import COMBINED_METRICS, PRICE_DATA
 from moodtape.sources.scratch import small_table
 from moodtape.sources.store import Change
 from tests.builders import day, tuples
-from tests.compare import assert_same_rows
+from tests.compare import assert_same_rows, run_sql
 from tests.test_plan_shapes import plan
+from tests.test_update_cost import Market
 
 
 @pytest.fixture
@@ -47,3 +50,31 @@ def test_first_bars_are_the_same_whichever_symbols_flood(spark, monkeypatch, flo
     rows += [(None, "A", day(1), 1.0), (7, "A", day(1), None), (None, "A", day(2), 2.0), (1, "A", None, 3.0)]
     landed = small_table(spark, "seq bigint, symbol string, date date, close double", [*rows, (4, None, day(1), 4.0)])
     assert tuples(bars.first_bars_by_symbol(landed)) == tuples(bars.first_bars(landed))
+
+
+@pytest.mark.parametrize(("words", "passing"), [(1, 10_000), (sieve.SIEVE_WORDS, 1000)])
+def test_a_sieve_loses_no_match_however_full_it_is(spark, monkeypatch, words, passing):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", words)
+    rows, other = spark.range(10_000), spark.range(0, 10_000, 10).selectExpr("int(id) AS id", "id * 2 AS twice")
+    candidates, unmatched = sieve.KeySieve(other, ["id"]).split(rows)
+    assert (candidates.count(), unmatched.count()) == (passing, 10_000 - passing)
+    odd = small_table(spark, "id int, twice bigint", [(None, 1), (10, 2)])
+    rows, other = rows.union(odd.select("id")), other.union(odd)
+    assert tuples(sieve.sparse_left_join(rows, other, ["id"])) == tuples(rows.join(other, "id", "left"))
+
+
+def test_rows_that_a_correction_leaves_alone_are_rewritten_without_a_shuffle(spark, awkward_folder, writes):
+    merged = refresh.upsert_price_corrections(spark, awkward_folder)
+    for rows in (writes[PRICE_DATA], writes[COMBINED_METRICS]):
+        down_to_stored_files = plan(rows).partition("FileScan")[0]
+        assert "LeftAnti" in down_to_stored_files and "Exchange" not in down_to_stored_files
+    assert_same_rows(merged, run_sql(refresh_sql.UPSERT_PRICE_CORRECTIONS, awkward_folder))
+
+
+def test_months_that_slip_through_the_sieve_change_no_repair(spark, tmp_path, monkeypatch, writes):
+    monkeypatch.setattr(sieve, "SIEVE_WORDS", 1)
+    monkeypatch.setattr(sieve, "_BIT_OFFSETS", (63,))
+    market = Market(spark, str(tmp_path / "store with a space"))
+    corrections = {("HOLLOW", 31): (77.0, 7), ("DAILY", 100): (None, 1), ("NEW", 3): (1.0, 1)}
+    market.apply(updates.upsert_price_corrections, corrections)
+    market.assert_as_if_refreshed()
