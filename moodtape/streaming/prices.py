@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from moodtape.distributed.salting import HotKeys
-from moodtape.operators.bars import HISTORY_START, Day, dated_bars, first_bars, tracked_since
+from moodtape.operators.bars import HISTORY_START, Day, dated_bars, first_bars, first_bars_by_symbol, tracked_since
 from moodtape.operators.features import continue_features, history_tails, symbol_history
 from moodtape.operators.scope import filter_symbols
 from moodtape.operators.series import latest_snapshot
@@ -47,7 +47,8 @@ def stream_refresh(
     """
 
     def apply(batch: DataFrame, change: Change) -> None:
-        merge_bars(store, change, tracked_since(first_bars(batch), tracked, start), replace=False)
+        bars = tracked_since(first_bars_by_symbol(batch), tracked, start, gathered=True)
+        merge_bars(store, change, bars, replace=False)
 
     add_missing_marks(store)
     return run_batches(store, "stream_refresh", landed.drop("landed_at"), apply, every)

@@ -7,7 +7,7 @@ import pytest
 from moodtape.distributed import sieve
 from moodtape.operators import bars
 from moodtape.plans import updates
-from moodtape.queries import refresh, refresh_sql
+from moodtape.queries import refresh, refresh_sql, streams
 from moodtape.schemas import COMBINED_METRICS, PRICE_DATA
 from moodtape.sources.scratch import small_table
 from moodtape.sources.store import Change
@@ -78,3 +78,11 @@ def test_months_that_slip_through_the_sieve_change_no_repair(spark, tmp_path, mo
     corrections = {("HOLLOW", 31): (77.0, 7), ("DAILY", 100): (None, 1), ("NEW", 3): (1.0, 1)}
     market.apply(updates.upsert_price_corrections, corrections)
     market.assert_as_if_refreshed()
+
+
+def test_the_bars_of_a_large_batch_are_stored_without_another_shuffle(awkward, writes):
+    streamed = streams.stream_refresh(awkward.spark, awkward.folder)
+    for rows in (writes[PRICE_DATA], writes[COMBINED_METRICS]):
+        stored, _, new = plan(rows).rpartition("\n   +- ")
+        assert "\n+- Union" in stored and not re.search(r"\bExchange", new)
+    assert_same_rows(streamed, awkward.combined)
