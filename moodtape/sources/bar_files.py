@@ -23,14 +23,18 @@ FORMAT_OPTIONS = {
     "json": {"mode": "FAILFAST"},
     "parquet": {},
 }
+_COMPRESSION = {"csv": "gzip", "json": "gzip", "parquet": "zstd"}
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
 def land_bar_files(bars: DataFrame, folders: Mapping[str, str]) -> None:
-    """Deal landed rows out, unchanged, over new folders given by file format. Each row goes to one."""
+    """Deal landed rows out, unchanged, over new folders given by file format. Each row goes to one.
+
+    The files are compressed. A gzip file is read by a single task, but holds only a share of one task's rows.
+    """
     share = F.pmod(F.xxhash64("seq"), F.lit(len(folders)))
     for index, (file_format, folder) in enumerate(folders.items()):
-        writer = bars.where(share == index).write.format(file_format)
+        writer = bars.where(share == index).write.format(file_format).option("compression", _COMPRESSION[file_format])
         writer.options(**FORMAT_OPTIONS[file_format], timestampNTZFormat=_MICROSECONDS).save(folder)
 
 

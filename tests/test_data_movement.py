@@ -9,6 +9,7 @@ from moodtape.operators import bars
 from moodtape.plans import updates
 from moodtape.queries import refresh, refresh_sql, streams
 from moodtape.schemas import COMBINED_METRICS, PRICE_DATA
+from moodtape.sources import bar_files
 from moodtape.sources.scratch import small_table
 from moodtape.sources.store import Change
 from tests.builders import day, tuples
@@ -86,3 +87,13 @@ def test_the_bars_of_a_large_batch_are_stored_without_another_shuffle(awkward, w
         stored, _, new = plan(rows).rpartition("\n   +- ")
         assert "\n+- Union" in stored and not re.search(r"\bExchange", new)
     assert_same_rows(streamed, awkward.combined)
+
+
+@pytest.mark.parametrize("file_format", ["csv", "json"])
+def test_landed_text_takes_under_half_of_its_length_on_disk(awkward, tmp_path, file_format):
+    folder = tmp_path / "landed"
+    bar_files.land_bar_files(awkward.price_bars, {file_format: str(folder)})
+    (length,) = awkward.spark.read.text(str(folder)).selectExpr("sum(octet_length(value))").first()
+    assert sum(file.stat().st_size for file in folder.glob("part-*")) < length / 2
+    screened = bar_files.screen_bar_files(awkward.spark, {file_format: str(folder)})
+    assert_same_rows(screened.drop("line", "file"), awkward.price_bars)
