@@ -11,7 +11,7 @@ from moodtape.queries import refresh, refresh_sql, streams
 from moodtape.schemas import COMBINED_METRICS, PRICE_DATA
 from moodtape.sources import bar_files
 from moodtape.sources.scratch import small_table
-from moodtape.sources.store import Change
+from moodtape.sources.store import Change, Store
 from tests.builders import day, tuples
 from tests.compare import assert_same_rows, run_sql
 from tests.test_plan_shapes import plan
@@ -97,3 +97,13 @@ def test_landed_text_takes_under_half_of_its_length_on_disk(awkward, tmp_path, f
     assert sum(file.stat().st_size for file in folder.glob("part-*")) < length / 2
     screened = bar_files.screen_bar_files(awkward.spark, {file_format: str(folder)})
     assert_same_rows(screened.drop("line", "file"), awkward.price_bars)
+
+
+def test_a_symbol_that_reaches_far_back_drags_no_other_history_into_an_append(spark, tmp_path, monkeypatch):
+    market, seen, tails = Market(spark, str(tmp_path / "store")), [], updates.history_tails
+    market.store = Store(spark, market.store.root.path, buckets=1)
+    market.store.compact(PRICE_DATA)
+    monkeypatch.setattr(updates, "history_tails", lambda rows: seen.append(rows) or tails(rows))
+    market.apply(updates.incremental_refresh, {("DAILY", 246): (None, 1), ("SPARSE", 300): (2.0, 1)})
+    assert tuples(seen[0].where("symbol = 'DAILY'").select("date")) == [(day(n),) for n in range(214, 240)]
+    market.assert_as_if_refreshed()
